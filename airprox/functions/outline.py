@@ -1,0 +1,99 @@
+"""Testing a point against the few edges that its grid cell holds: is it inside, and how far is the edge?
+
+These are Arrow functions because they loop over a list per row. Spark interprets such loops when they
+are written as SQL lambdas, which is several times slower, and exploding the edges into rows would take a
+shuffle of all traffic to bring them together again.
+
+A cell's `edges` and `arcs` are packed arrays of the records below. `outline` is an index into the
+cell's `names`, and the edges of one outline are adjacent.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A straight edge in the plane. Points south of `gate_lat` see one more crossing east of the cell.
+EDGE = np.dtype([("lon1", "f8"), ("lat1", "f8"), ("lon2", "f8"), ("lat2", "f8"), ("gate_lat", "f8"), ("outline", "i8")])
+
+# A great-circle arc: unit vectors to its middle and along it, and the cosine and sine of half its length.
+ARC = np.dtype([("middle", "f8", 3), ("along", "f8", 3), ("cos_half", "f8"), ("sin_half", "f8"), ("outline", "i8")])
+
+
+def holders(lat: str, lon: str) -> Column:
+    """The distinct `names` of the outlines that hold the point: even-odd rule, and on an edge is outside."""
+    return F.array_distinct(F.arrow_udf(_holders, "array<string>")(lat, lon, "edges", "names"))
+
+
+def probe(lat: str, lon: str) -> Column:
+    """A struct: whether the point is `inside`, the `radians` to the nearest arc, and the `outline` concerned."""
+    return F.arrow_udf(_probe, "inside boolean, radians double, outline int")(lat, lon, "edges", "arcs")
+
+
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    lat, lon = np.broadcast_arrays(np.radians(lat), np.radians(lon))
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
+
+
+def closeness(to_middle: np.ndarray, along: np.ndarray, arcs: np.ndarray) -> np.ndarray:
+    """The cosine of the angle to the nearest point of each arc, from a point's dot products with its vectors."""
+    along = np.abs(along)
+    abreast = along * arcs["cos_half"] < to_middle * arcs["sin_half"]
+    to_end = to_middle * arcs["cos_half"] + along * arcs["sin_half"]
+    return np.where(abreast, np.sqrt(to_middle * to_middle + along * along), to_end)
+
+
+def _unpack(column: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All records of a binary column, without copying them, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset) // record.itemsize
+    return np.frombuffer(data or b"", record, ends[-1])[ends[0] :], np.diff(ends)
+
+
+def _holding(lat: np.ndarray, lon: np.ndarray, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, outline) pairs in which the outline holds the row's point."""
+    edges, counts = _unpack(packed, EDGE)
+    row = np.repeat(np.arange(len(counts)), counts)
+    opens = (np.diff(row, prepend=-1) != 0) | (np.diff(edges["outline"], prepend=-1) != 0)
+    starts, y = np.flatnonzero(opens), lat[row]
+    flips, touched = edges["gate_lat"] > y, np.zeros(len(edges), bool)
+
+    level = (np.minimum(edges["lat1"], edges["lat2"]) <= y) & (y <= np.maximum(edges["lat1"], edges["lat2"]))
+    x1, y1, x2, y2 = (edges[name][level] for name in ("lon1", "lat1", "lon2", "lat2"))
+    x, y = lon[row[level]], y[level]
+    with np.errstate(all="ignore"):
+        flips[level] ^= ((y1 > y) != (y2 > y)) & (x < (x2 - x1) * (y - y1) / (y2 - y1) + x1)
+        touched[level] = ((x2 - x1) * (y - y1) == (y2 - y1) * (x - x1)) & ((x - x1) * (x - x2) <= 0)
+
+    held = starts[np.logical_xor.reduceat(flips, starts) & ~np.logical_or.reduceat(touched, starts)]
+    held = held[(np.abs(lat[row[held]]) < 90) & (np.abs(lon[row[held]]) < 180)]
+    return row[held], edges["outline"][held]
+
+
+def _holders(lat: pa.Array, lon: pa.Array, edges: pa.Array, names: pa.Array) -> pa.Array:
+    rows, outlines = _holding(np.asarray(lat), np.asarray(lon), edges)
+    found = names.values.take(np.asarray(names.offsets)[rows] + outlines)
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(lat) + 1)), found)
+
+
+def _probe(lat: pa.Array, lon: pa.Array, edges: pa.Array, packed_arcs: pa.Array) -> pa.Array:
+    lat, lon = np.asarray(lat), np.asarray(lon)
+    arcs, counts = _unpack(packed_arcs, ARC)
+    x, y, z = (np.repeat(axis, counts) for axis in unit_vectors(lat, lon).T)
+    to_middle, along = (x * v[:, 0] + y * v[:, 1] + z * v[:, 2] for v in (arcs["middle"], arcs["along"]))
+    each = closeness(to_middle, along, arcs)
+
+    ends, measured = np.cumsum(counts), counts > 0
+    best, outline = np.zeros(len(lat)), np.zeros(len(lat), np.int32)
+    best[measured] = np.maximum.reduceat(each, (ends - counts)[measured])
+    winners = np.flatnonzero(each == np.repeat(best, counts))
+    outline[np.searchsorted(ends, winners, side="right")] = arcs["outline"][winners]
+
+    inside = np.zeros(len(lat), bool)
+    rows, holding = _holding(lat, lon, edges)
+    inside[rows], outline[rows] = True, holding
+    radians = pa.array(np.arccos(np.clip(best, -1, 1)), mask=~measured)
+    return pa.StructArray.from_arrays([inside, radians, outline], ["inside", "radians", "outline"])

@@ -1,0 +1,45 @@
+"""Point-in-polygon against any set of named borders."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airprox.functions.outline import holders
+from airprox.operators.grid import CELL, with_cell
+from airprox.operators.lookup import Lookup
+from airprox.operators.outline_cells import CELL_DEGREES, enclosing_cells
+from airprox.operators.rings import distinct_rings
+from airprox.operators.staging import computed_once, spread
+
+
+def zone_borders(zones: DataFrame, borders: DataFrame) -> DataFrame:
+    """Each `border` under the `name` of every distinct zone that matches it, compared lower-cased."""
+    names = spread(zones.selectExpr("country AS name"), "name").distinct()
+    return names.join(borders, F.lower("name") == F.lower("country_name")).select("name", "border")
+
+
+@dataclass(frozen=True)
+class BorderMap:
+    """Answers which named borders hold a point, without shuffling the points."""
+
+    cells: Lookup
+
+    @classmethod
+    def build(cls, borders: DataFrame) -> BorderMap:
+        """Index rows of `name` and GeoJSON `border`. A name may have several borders."""
+        return cls(Lookup.of(enclosing_cells(distinct_rings(borders)).drop("arcs")))
+
+    def locate(self, points: DataFrame, into: str, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+        """Add the array `into`: the distinct names that hold the point, empty if none does."""
+        return self._located(points, into, lat, lon, "left")
+
+    def inside(self, points: DataFrame, into: str, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+        """`locate` for only those points that some border holds."""
+        return self._located(points, into, lat, lon, "inner").where(F.size(into) > 0)
+
+    def _located(self, points: DataFrame, into: str, lat: str, lon: str, how: str) -> DataFrame:
+        found = self.cells.attach(with_cell(points, CELL_DEGREES, lat, lon), CELL, how)
+        return computed_once(found, holders(lat, lon).alias(into)).select(*points.columns, into)

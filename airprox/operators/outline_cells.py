@@ -1,0 +1,205 @@
+"""Cutting outlines into grid cells that each hold just enough edges to answer for their points exactly.
+
+Spark copies every edge to the tiles that it matters to, and each tile is then cut into cells on its own.
+
+*Containment.* A ray due east from a point crosses edges in the point's cell and chains of edges wholly
+east of it. A chain is crossed an odd number of times exactly if one of its ends lies north of the point
+and the other does not, and chains end only at *gates*: edges that pass over the meridian on the cell's
+eastern side. So a cell needs its own edges and the parity of the gates north of it.
+
+*Distance.* An arc is dropped from a cell only if the middle of some other arc is nearer than it to all
+four corners. The places where that holds form a convex region, which then includes the whole cell.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Literal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airprox.functions.outline import ARC, EDGE, closeness, unit_vectors
+from airprox.operators.grid import CELL, cover_reach, with_cell
+from airprox.operators.rings import EDGE_ENDS, explode_edges
+from airprox.operators.staging import spread
+
+CELL_DEGREES = 1.0
+CELLS_PER_TILE = 10
+TILE_DEGREES = CELL_DEGREES * CELLS_PER_TILE
+ANY_DISTANCE = 180.0
+
+Side = Literal["inside", "outside"]
+
+
+def enclosing_cells(rings: DataFrame) -> DataFrame:
+    """One row per cell that an outline touches or covers, with the `names` and `edges` to test its points.
+
+    `rings` has `name`, `outline_id` and `ring`. Rings with one `outline_id` form one outline under the
+    even-odd rule.
+    """
+    return _cut(_near_tiles(_edges(rings), "0D").selectExpr("*", "true AS encloses", "0D AS reach"), [], "outside")
+
+
+def nearby_cells(rings: DataFrame, by: Sequence[str], reach: str, tiles: str = "true") -> DataFrame:
+    """`enclosing_cells` for each group, and `arcs` to measure points outside its outlines.
+
+    Distances are exact up to `reach` degrees of arc, an expression that is constant within a group.
+    `tiles` is a condition on a tile's `cell_x` and `cell_y` that leaves out areas of no interest.
+    """
+    placed = _near_tiles(_edges(rings).withColumn("reach", F.expr(reach)), "reach").where(tiles)
+    return _cut(placed.withColumn("encloses", F.lit(True)), by, "outside")
+
+
+def worldwide_cells(rings: DataFrame, by: Sequence[str], side: Side) -> DataFrame:
+    """`enclosing_cells` for each group, and `arcs` to measure points on one side of its outlines, however far."""
+    edges = _edges(rings)
+    columns = [*by, *CELL, "name", "outline_id", *EDGE_ENDS]
+    enclosing = _near_tiles(edges, "0D").selectExpr(*columns, "true AS encloses", "0D AS reach")
+    measuring = _far_tiles(with_cell(edges, TILE_DEGREES, "lat1", "lon1").select(*columns), by)
+    return _cut(enclosing.union(measuring.selectExpr(*columns, "false", f"{ANY_DISTANCE}D")), by, side)
+
+
+def _edges(rings: DataFrame) -> DataFrame:
+    return explode_edges(rings.withColumn("ring_south", F.expr("array_min(transform(ring, vertex -> vertex[1]))")))
+
+
+def _near_tiles(edges: DataFrame, reach: str) -> DataFrame:
+    """Each edge in the tiles within reach. Gates also go south as far as their ring; beyond it they cancel out."""
+    is_gate = f"floor(lon1 / {CELL_DEGREES}D) != floor(lon2 / {CELL_DEGREES}D)"
+    spans = edges.selectExpr(
+        "*",
+        f"IF({is_gate}, ring_south, least(lat1, lat2)) AS south",
+        "greatest(lat1, lat2) AS north",
+        "least(lon1, lon2) AS west",
+        "greatest(lon1, lon2) AS east",
+    )
+    return cover_reach(spans, TILE_DEGREES, reach)
+
+
+def _far_tiles(at_home: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each edge in every tile of the globe to which it may be the nearest among the edges of its own tile."""
+    columns, rows = (np.arange(-limit // TILE_DEGREES, limit // TILE_DEGREES, dtype=np.int32) for limit in (180, 90))
+
+    def scatter(tile: pa.Table) -> pa.Table:
+        column, row, edge = np.nonzero(_may_be_nearest(_arcs(tile), columns, rows, TILE_DEGREES, ANY_DISTANCE))
+        moved = tile.drop_columns(CELL).take(edge)
+        return moved.append_column("cell_x", [columns[column]]).append_column("cell_y", [rows[row]])
+
+    return spread(at_home, *by, *CELL).groupBy(*by, *CELL).applyInArrow(scatter, at_home.schema)
+
+
+def _cut(placed: DataFrame, by: Sequence[str], side: Side) -> DataFrame:
+    """Cut every tile into cells. An edge takes part in containment if it `encloses`, in distance if it has `reach`."""
+
+    def cut(tile: pa.Table) -> pa.Table:
+        cells = _cut_tile(tile, side)
+        for name in by:
+            cells = cells.append_column(name, pa.repeat(tile[name][0], len(cells)))
+        return cells
+
+    tiles = placed.select(*by, *CELL, "name", "outline_id", *EDGE_ENDS, "encloses", "reach")
+    groups = "".join(f", {name} {kind}" for name, kind in tiles.dtypes if name in by)
+    schema = f"cell_x int, cell_y int, names array<string>, edges binary, arcs binary{groups}"
+    return spread(tiles, *by, *CELL).groupBy(*by, *CELL).applyInArrow(cut, schema)
+
+
+def _cut_tile(tile: pa.Table, side: Side) -> pa.Table:
+    columns, rows = (tile[n][0].as_py() * CELLS_PER_TILE + np.arange(CELLS_PER_TILE, dtype=np.int32) for n in CELL)
+    cell_x, cell_y = np.repeat(columns, len(rows)), np.tile(rows, len(columns))
+    _, first_edges, outline = np.unique(tile["outline_id"], return_index=True, return_inverse=True)
+    names = tile["name"].combine_chunks().take(first_edges)
+    tile = tile.select([*EDGE_ENDS, "encloses", "reach"]).append_column("outline", [outline])
+
+    edge_cell, edges, covered = _enclosing_edges(tile.filter(tile["encloses"]), columns, rows)
+    if side == "inside":
+        wanted = np.bincount(edge_cell, minlength=len(cell_x)) > 0
+    else:
+        # A longitude just past 180 is outside every outline, yet is measured from where it wraps to.
+        wanted = ~covered | (np.abs(cell_x + 0.5) * CELL_DEGREES > 177)
+    reach = np.asarray(tile["reach"])
+    candidates = tile.filter((reach > 0) & wanted.any())
+    arcs = _arcs(candidates)
+    arcs["outline"] = candidates["outline"]
+    kept = _may_be_nearest(arcs, columns, rows, CELL_DEGREES, reach.max()).reshape(len(cell_x), -1)
+    arc_cell, chosen = np.nonzero(kept & wanted[:, None])
+    arcs = arcs[chosen]
+
+    present = np.zeros((len(cell_x), len(names)), bool)
+    present[edge_cell, edges["outline"]] = present[arc_cell, arcs["outline"]] = True
+    name_cell, name_no = np.nonzero(present)
+    cell_ends = np.arange(len(cell_x) + 1)
+
+    def packed(cell: np.ndarray, records: np.ndarray) -> pa.Array:
+        records["outline"] = (present.cumsum(axis=1) - 1)[cell, records["outline"]]
+        offsets = (np.searchsorted(cell, cell_ends) * records.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(cell_x), buffers)
+
+    cells = {
+        "cell_x": cell_x,
+        "cell_y": cell_y,
+        "names": pa.ListArray.from_arrays(np.searchsorted(name_cell, cell_ends), names.take(name_no)),
+        "edges": packed(edge_cell, edges),
+        "arcs": packed(arc_cell, arcs),
+    }
+    return pa.table(cells).filter(present.any(axis=1))
+
+
+def _enclosing_edges(tile: pa.Table, columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The cell of each edge record, the records ordered by cell and outline, and the cells that lie wholly inside."""
+    source = np.zeros(len(tile), EDGE)
+    for name in (*EDGE_ENDS, "outline"):
+        source[name] = tile[name]
+    west, east = np.sort(np.floor([source["lon1"] / CELL_DEGREES, source["lon2"] / CELL_DEGREES]), axis=0)
+    south, north = np.sort(np.floor([source["lat1"] / CELL_DEGREES, source["lat2"] / CELL_DEGREES]), axis=0)
+    x, y, cells = columns[:, None, None], rows[None, :, None], len(columns) * len(rows)
+
+    own_cell, own = np.nonzero((((west <= x) & (x <= east)) & ((south <= y) & (y <= north))).reshape(cells, -1))
+    local = source[own]
+    eastern_lat = np.where(local["lon1"] > local["lon2"], local["lat1"], local["lat2"])
+    local["gate_lat"] = np.where(columns[own_cell // len(rows)] < east[own], eastern_lat, -np.inf)
+
+    # An odd number of gates to the north is kept as one edge without a place that every point sees.
+    gate_cell, gate = np.nonzero((((west <= x) & (x < east)) & (south > y)).reshape(cells, -1))
+    odd = np.zeros((cells, source["outline"].max(initial=0) + 1), bool)
+    np.logical_xor.at(odd, (gate_cell, source["outline"][gate]), True)
+    odd_cell, odd_outline = np.nonzero(odd)
+    parities = np.full(len(odd_cell), np.array((np.nan, np.nan, np.nan, np.nan, np.inf, 0), EDGE))
+    parities["outline"] = odd_outline
+
+    odd[own_cell, local["outline"]] = False
+    cell, records = np.concatenate([own_cell, odd_cell]), np.concatenate([local, parities])
+    order = np.lexsort((records["outline"], cell))
+    return cell[order], records[order], odd.any(axis=1)
+
+
+def _arcs(tile: pa.Table) -> np.ndarray:
+    start, end = unit_vectors(tile["lat1"], tile["lon1"]), unit_vectors(tile["lat2"], tile["lon2"])
+    arcs = np.zeros(len(tile), ARC)
+    for direction, half, vector in (("middle", "cos_half", start + end), ("along", "sin_half", end - start)):
+        length = np.linalg.norm(vector, axis=1)
+        arcs[direction], arcs[half] = vector / np.maximum(length, 1e-300)[:, None], length / 2
+    return arcs
+
+
+def _may_be_nearest(arcs: np.ndarray, columns: np.ndarray, rows: np.ndarray, size: float, reach: float) -> np.ndarray:
+    """By column, row and arc: whether the arc can be both the nearest and within reach somewhere in the cell."""
+    if not len(arcs):
+        return np.zeros((len(columns), len(rows), 0), bool)
+    lattice = unit_vectors(np.append(rows, rows[-1] + 1) * size, np.append(columns, columns[-1] + 1)[:, None] * size)
+    to_middle, along = (np.einsum("xyk,ka->xya", lattice, arcs[name].T.copy()) for name in ("middle", "along"))
+    to_arc, nearest_middle = closeness(to_middle, along, arcs), arcs["middle"][to_middle.argmax(axis=2)]
+    corners = [np.s_[:-1, :-1], np.s_[1:, :-1], np.s_[:-1, 1:], np.s_[1:, 1:]]
+
+    horizon = np.cos(np.radians(min(reach + 0.75 * size, 180)))
+    kept = np.any([to_arc[corner] >= horizon for corner in corners], axis=0)
+    # A parallel curves away from the arc between two corners; the margin covers the sliver in between.
+    margin = np.radians(size) ** 2 / 7
+    for rival in (nearest_middle[corner] for corner in corners):
+        angles = (np.arccos(np.clip((lattice[corner] * rival).sum(axis=2), -1, 1)) for corner in corners)
+        bars = (np.cos(np.minimum(angle + margin, np.pi))[:, :, None] for angle in angles)
+        kept &= np.any([to_arc[corner] >= bar for corner, bar in zip(corners, bars)], axis=0)
+    return kept
