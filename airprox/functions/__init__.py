@@ -1 +1,5 @@
-"""Row-level expressions: geometry, time, text, JSON and the risk ladders. None of them shuffles."""
+"""Row-level formulas: geometry, time, text and the risk ladders.
+
+Each takes and returns Spark SQL text, so the same formula serves in `selectExpr`, in a join condition, inside
+a lambda and in `spark.sql`. Wrap one in `pyspark.sql.functions.expr` to get a Column.
+"""

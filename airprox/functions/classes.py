@@ -1,4 +1,4 @@
-"""The ladders that turn distances, severities and flight data into statuses, scores and labels.
+"""The ladders that turn distances, severities and flight data into statuses, scores and labels, as Spark SQL text.
 
 In each ladder the first matching rung wins, and a null matches none.
 """
@@ -7,14 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 INSIDE, NEAR, APPROACHING = "INSIDE", "NEAR", "APPROACHING"
 
 # The alert rings around a zone, in miles: about one and two degrees of latitude.
 NEAR_MILES = 69
 APPROACHING_MILES = 138
+STATUS_MILES = {INSIDE: 0, NEAR: NEAR_MILES, APPROACHING: APPROACHING_MILES}
 
 # The known severities, gravest first, and what they score inside a zone and near it.
 CLOSED = "CLOSED"
@@ -24,6 +22,7 @@ SCORES_NEAR = (7, 5, 3)
 OTHER_SEVERITY_INSIDE = 3
 LOWEST_SCORE = 2
 HIGH_SCORE = 5
+TOP_SCORE = SCORES_INSIDE[0]
 
 # The least score of each label, and the knots and feet that each category must exceed.
 RISK_LABELS = {"🔴 CRITICAL": 8, "🟠 HIGH": HIGH_SCORE, "🟡 MEDIUM": 3}
@@ -37,68 +36,62 @@ LEVEL_FEET_PER_MINUTE = 500
 AIRBORNE_FEET = 1000
 AIRBORNE_KNOTS = 50
 
+IS_AIRBORNE = f"(altitude > {AIRBORNE_FEET} AND velocity > {AIRBORNE_KNOTS})"
+
+# Whether a position is scored at all. Null where a value is missing.
+IS_ELIGIBLE = f"({IS_AIRBORNE} AND heading IS NOT NULL)"
+
+IS_CLOSED = f"severity = '{CLOSED}'"
+
 
-def _ladder(rungs: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
-    first, *rest = rungs
-    ladder = F.when(*first)
-    for rung in rest:
-        ladder = ladder.when(*rung)
-    return ladder.otherwise(otherwise)
+def _ladder(rungs: Iterable[tuple[str, str | int]], otherwise: str | int | None = None) -> str:
+    arms = " ".join(f"WHEN {condition} THEN {value!r}" for condition, value in rungs)
+    return f"CASE {arms} ELSE {'NULL' if otherwise is None else repr(otherwise)} END"
 
 
-def _by_severity(severity: Column, values: Iterable[int], otherwise: int | None = None) -> Column:
-    return _ladder(((severity == name, value) for name, value in zip(SEVERITIES, values)), otherwise)
+def _by_severity(severity: str, values: Iterable[int], otherwise: int | None = None) -> str:
+    return _ladder(((f"{severity} = '{name}'", value) for name, value in zip(SEVERITIES, values)), otherwise)
 
 
-def zone_status(miles: Column) -> Column:
-    return _ladder([(miles == 0, INSIDE), (miles <= NEAR_MILES, NEAR), (miles <= APPROACHING_MILES, APPROACHING)])
+def zone_status(miles: str) -> str:
+    return _ladder((f"{miles} <= {most}", status) for status, most in STATUS_MILES.items())
 
 
-def risk_score(miles: Column, severity: Column) -> Column:
+def risk_score(miles: str, severity: str) -> str:
     inside = _by_severity(severity, SCORES_INSIDE, OTHER_SEVERITY_INSIDE)
     near = _by_severity(severity, SCORES_NEAR, LOWEST_SCORE)
-    return _ladder([(miles == 0, inside), (miles <= NEAR_MILES, near)], LOWEST_SCORE)
+    return f"CASE WHEN {miles} = 0 THEN {inside} WHEN {miles} <= {NEAR_MILES} THEN {near} ELSE {LOWEST_SCORE} END"
 
 
-def risk_label(score: Column) -> Column:
-    return _ladder(((score >= least, label) for label, least in RISK_LABELS.items()), "🟢 LOW")
+def risk_label(score: str) -> str:
+    return _ladder(((f"{score} >= {least}", label) for label, least in RISK_LABELS.items()), "🟢 LOW")
 
 
-def severity_rank(severity: Column) -> Column:
+def severity_rank(severity: str) -> str:
     return _by_severity(severity, range(1, len(SEVERITIES) + 1))
 
 
-def flight_phase(vertical_rate: Column) -> Column:
-    climbing, descending = vertical_rate > LEVEL_FEET_PER_MINUTE, vertical_rate < -LEVEL_FEET_PER_MINUTE
+def flight_phase(vertical_rate: str) -> str:
+    climbing, descending = f"{vertical_rate} > {LEVEL_FEET_PER_MINUTE}", f"{vertical_rate} < -{LEVEL_FEET_PER_MINUTE}"
     return _ladder([(climbing, "CLIMBING"), (descending, "DESCENDING")], "CRUISING")
 
 
-def speed_category(velocity: Column) -> Column:
-    return _ladder(((velocity > knots, name) for name, knots in SPEED_CATEGORIES.items()), "SLOW")
-
-
-def altitude_category(altitude: Column) -> Column:
-    return _ladder(((altitude > feet, name) for name, feet in ALTITUDE_CATEGORIES.items()), "VERY LOW")
-
-
-def heading_direction(heading: Column) -> Column:
-    return _ladder((heading.between(start, end), name) for name, start, end in SECTORS)
+def speed_category(velocity: str) -> str:
+    return _ladder(((f"{velocity} > {knots}", name) for name, knots in SPEED_CATEGORIES.items()), "SLOW")
 
 
-def flight_classes() -> dict[str, Column]:
-    """The four classes of a position, by column name."""
-    return {
-        "flight_phase": flight_phase(F.col("vertical_rate")),
-        "speed_category": speed_category(F.col("velocity")),
-        "altitude_category": altitude_category(F.col("altitude")),
-        "heading_direction": heading_direction(F.col("heading")),
-    }
+def altitude_category(altitude: str) -> str:
+    return _ladder(((f"{altitude} > {feet}", name) for name, feet in ALTITUDE_CATEGORIES.items()), "VERY LOW")
 
 
-def is_airborne() -> Column:
-    return F.expr(f"altitude > {AIRBORNE_FEET} AND velocity > {AIRBORNE_KNOTS}")
+def heading_direction(heading: str) -> str:
+    return _ladder((f"{heading} BETWEEN {start} AND {end}", name) for name, start, end in SECTORS)
 
 
-def is_eligible() -> Column:
-    """Whether a position is scored at all: airborne, with a heading. Null where a value is missing."""
-    return is_airborne() & F.col("heading").isNotNull()
+# The four classes of a position, as aliased columns.
+FLIGHT_CLASSES = (
+    f"{flight_phase('vertical_rate')} AS flight_phase",
+    f"{speed_category('velocity')} AS speed_category",
+    f"{altitude_category('altitude')} AS altitude_category",
+    f"{heading_direction('heading')} AS heading_direction",
+)

@@ -1,59 +1,65 @@
-"""Arithmetic on UTC timestamps without a zone. Nothing here depends on the session's time zone."""
+"""Arithmetic on UTC timestamps without a zone, as Spark SQL text. Nothing depends on the session's time zone."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _UTC_SUFFIX = "+00:00"
-_ISO_UTC = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\+00:00\z"
-
-
-def _since_epoch(time: str) -> str:
-    return f"(({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div {_MICROSECOND})"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_ISO_UTC = _ISO_DATE + r"T\d\d:\d\d:\d\d(\.\d{1,6})?\+00:00\z"
 
 
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def moment(time: datetime | None) -> Column:
-    """A literal. A naive `time` is taken as UTC."""
-    if time is not None and time.tzinfo is not None:
-        time = (time - time.utcoffset()).replace(tzinfo=None)
-    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+def micros_since_epoch(time: str) -> str:
+    return f"(({time} - {EPOCH}) div {MICROSECOND})"
+
+
+def naive_utc(time: datetime) -> datetime:
+    """The UTC wall-clock time. One without a zone is taken to be UTC already."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def moment(time: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{naive_utc(time).isoformat(' ')}'"
+
+
+def interval(span: timedelta) -> str:
+    return f"INTERVAL '{span.total_seconds():f}' SECOND"
 
 
-def slot_no(time: str, width: timedelta) -> Column:
-    """The number of the slot that a time falls in, counted from 1970."""
-    return F.expr(f"({_since_epoch(time)} - pmod({_since_epoch(time)}, {_micros(width)})) div {_micros(width)}")
+def slot_no(time: str, width: timedelta) -> str:
+    """The number of the slot that a time falls in, counted from the year 1."""
+    return f"(({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {interval(width)})"
 
 
-def slot_start(time: str, width: timedelta) -> Column:
+def slot_start(time: str, width: timedelta) -> str:
     """A time floored to a multiple of `width`."""
-    return F.expr(f"{time} - pmod({_since_epoch(time)}, {_micros(width)}) * {_MICROSECOND}")
+    return f"({time} - pmod({micros_since_epoch(time)}, {_micros(width)}) * {MICROSECOND})"
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """The time from `start` to `end`, with its fraction."""
-    return F.expr(f"(({end} - {start}) div {_MICROSECOND}) / 1e6")
+    return f"((({end} - {start}) div {MICROSECOND}) / 1e6)"
 
 
-def to_iso(time: str) -> Column:
+def to_iso(time: str) -> str:
     """Text like 2025-01-31T08:05:00.000000+00:00."""
     text = f"replace(string({time}), ' ', 'T')"
-    return F.expr(f"concat(left({text}, 19), '.', rpad(substr({text}, 21), 6, '0'), '{_UTC_SUFFIX}')")
+    return f"concat(left({text}, 19), '.', rpad(substr({text}, 21), 6, '0'), '{_UTC_SUFFIX}')"
 
 
-def from_iso(text: str) -> Column:
+def from_iso(text: str) -> str:
     """The time in text like that of `to_iso`, with up to six decimals or none; null for anything else."""
-    without_suffix = F.expr(f"left({text}, length({text}) - {len(_UTC_SUFFIX)})")
-    return F.when(F.col(text).rlike(_ISO_UTC), without_suffix.try_cast("timestamp_ntz"))
+    without_suffix = f"left({text}, length({text}) - {len(_UTC_SUFFIX)})"
+    return f"IF({text} RLIKE r'{_ISO_UTC}', try_cast({without_suffix} AS timestamp_ntz), NULL)"
 
 
-def from_iso_date(text: Column) -> Column:
+def from_iso_date(text: str) -> str:
     """The date in text that is exactly a valid yyyy-MM-dd; null for anything else."""
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return rf"IF({text} RLIKE r'{_ISO_DATE}\z', try_cast({text} AS date), NULL)"

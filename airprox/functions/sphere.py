@@ -13,13 +13,21 @@ def on_globe(lat: str = "latitude", lon: str = "longitude") -> str:
     return f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180)"
 
 
-def unit_vector(lat: str = "latitude", lon: str = "longitude") -> dict[str, str]:
-    """The x, y and z of the vector from the centre of the earth to a place."""
-    return {
-        "x": f"cos(radians({lat})) * cos(radians({lon}))",
-        "y": f"cos(radians({lat})) * sin(radians({lon}))",
-        "z": f"sin(radians({lat}))",
-    }
+def unit_vector(prefix: str, lat: str = "latitude", lon: str = "longitude") -> list[str]:
+    """The vector from the centre of the earth to a place, as three columns named `prefix` plus x, y and z.
+
+    They are never null, which spares generated code a check at every use.
+    """
+    return [
+        f"coalesce(cos(radians({lat})) * cos(radians({lon})), 0) AS {prefix}x",
+        f"coalesce(cos(radians({lat})) * sin(radians({lon})), 0) AS {prefix}y",
+        f"coalesce(sin(radians({lat})), 0) AS {prefix}z",
+    ]
+
+
+def dot(one: str, other: str) -> str:
+    """The cosine of the angle between the unit vectors with two prefixes."""
+    return f"({one}x * {other}x + {one}y * {other}y + {one}z * {other}z)"
 
 
 def rounded_miles(radians: str) -> str:
@@ -27,6 +35,26 @@ def rounded_miles(radians: str) -> str:
     return f"(floor({radians} * {EARTH_RADIUS_METRES}D * {MILES_PER_METRE}D * 10 + 0.5D) / 10D)"
 
 
+def in_arc_box(box: str = "") -> str:
+    """Whether `latitude` and `longitude` lie in the area that great-circle arcs between a box's corners enclose.
+
+    The northern and southern sides bulge towards the pole, the more so the wider the box is.
+    """
+    bulge = f"cos(radians(longitude - ({box}min_lon + {box}max_lon) / 2)) / {_cos_half_width(box)}"
+    south, north = (f"tan(radians({box}{side})) * {bulge}" for side in ("min_lat", "max_lat"))
+    return f"({bulge} >= 1 AND tan(radians(latitude)) >= {south} AND tan(radians(latitude)) <= {north})"
+
+
+def arc_box_sides() -> tuple[str, str, str, str]:
+    """South, north, west and east of the rectangle around the area of `in_arc_box`."""
+    south, north = (f"degrees(atan(tan(radians({side})) / {_cos_half_width('')}))" for side in ("min_lat", "max_lat"))
+    return f"least(min_lat, {south})", f"greatest(max_lat, {north})", "min_lon", "max_lon"
+
+
+def _cos_half_width(box: str) -> str:
+    return f"cos(radians({box}max_lon - {box}min_lon) / 2)"
+
+
 def miles_between(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """Great-circle distance by the haversine formula, which stays accurate for short hops."""
     haversine = (

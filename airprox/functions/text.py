@@ -1,10 +1,7 @@
-"""Text clean-up."""
+"""Text clean-up, as Spark SQL text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -13,11 +10,6 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> str:
     """Remove surrounding white space of every kind; Spark's `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def non_empty(name: str) -> Column:
-    """The column, or null where it is empty."""
-    return F.when(F.col(name) != "", F.col(name))
+    return f"btrim({text}, '{WHITE_SPACE}')"

@@ -2,16 +2,52 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airprox.functions import plane
+from airprox.functions import plane, sphere
 from airprox.operators.grid import CELL, cover_box, with_cell
 from airprox.operators.lookup import Lookup
 
-CELL_DEGREES = 5.0
+CELL_DEGREES = 4.0
+
+
+def box_cells(boxes: DataFrame, margin: float = 0.0) -> Lookup:
+    """Each row in every cell that its box, widened by `margin` degrees per side, overlaps."""
+    return Lookup.of(cover_box(boxes, CELL_DEGREES, *plane.box_sides(margin)))
 
 
 def join_boxes(points: DataFrame, boxes: DataFrame, margin: float = 0.0) -> DataFrame:
-    """Pair each point with every row whose box, widened by `margin` degrees per side, holds it."""
-    cells = Lookup.of(cover_box(boxes, CELL_DEGREES, *plane.box_sides(margin)))
-    return cells.attach(with_cell(points, CELL_DEGREES), CELL).where(plane.in_box(margin)).drop(*CELL)
+    """Pair each point with every row whose widened box holds it."""
+    placed = with_cell(points, CELL_DEGREES)
+    return box_cells(boxes, margin).attach(placed, CELL, where=plane.in_box(margin)).drop(*CELL)
+
+
+@dataclass(frozen=True)
+class BoxMap:
+    """Answers which named boxes hold a point, without shuffling or repeating the points."""
+
+    cells: Lookup
+    holds: str
+
+    @classmethod
+    def of_rectangles(cls, boxes: DataFrame) -> BoxMap:
+        """Index rows of a `name` and a box, taken as plain latitude and longitude limits."""
+        return cls(_listed_by_cell(boxes, plane.box_sides()), plane.in_box(box="box."))
+
+    @classmethod
+    def of_arcs(cls, boxes: DataFrame) -> BoxMap:
+        """Index rows of a `name` and a box, taken as the area between great-circle arcs."""
+        return cls(_listed_by_cell(boxes, sphere.arc_box_sides()), sphere.in_arc_box("box."))
+
+    def locate(self, points: DataFrame, into: str) -> DataFrame:
+        """Add the array `into`: the names that hold the point, empty if none does."""
+        found = self.cells.attach(with_cell(points, CELL_DEGREES), CELL, "left")
+        return found.selectExpr(*points.columns, f"coalesce(filter(listed, box -> {self.holds}).name, array()) AS {into}")
+
+
+def _listed_by_cell(boxes: DataFrame, sides: tuple[str, str, str, str]) -> Lookup:
+    cells = cover_box(boxes, CELL_DEGREES, *sides).groupBy(*CELL)
+    return Lookup.of(cells.agg(F.collect_set(F.struct("name", *plane.BOX)).alias("listed")))

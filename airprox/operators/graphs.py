@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.operators.staging import staged, staged_with
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     # A node that occurs in several batches ties their centres together.
     ties = stars.join(least, "node").where("centre != component").selectExpr("centre AS one", "component AS other")
-    ties, remaining = staged_with(ties.distinct(), F.count("*"))
+    ties, remaining = staged_with(ties.distinct())
     if not remaining:
         return least
     merged = connected_components(ties).selectExpr("node AS component", "component AS merged")
@@ -46,20 +46,22 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"node": nodes, "centre": nodes.take(centre)})
 
 
-def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[Column | str]) -> DataFrame:
+def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[str]) -> DataFrame:
     """Replace each row's `label` by that of the root of its chain of parents, and add the `hops` to get there.
 
     `node` is unique, and `parent` is a node or null. Rows of one `neighbourhood` are processed together,
     which only matters for speed: the fewer links leave a neighbourhood, the less remains to be joined.
+    Partitioning by range lets a very large one run on into the next tasks.
     """
     schema = nodes.withColumn("hops", F.lit(0)).schema.toNullable()
-    together = nodes.repartition(*neighbourhood).sortWithinPartitions(*neighbourhood)
-    climbed, waiting = staged_with(together.mapInArrow(_climb_batches, schema), F.count("parent"))
+    order = F.expr(f"xxhash64({', '.join(neighbourhood)})")
+    together = staged(nodes).repartitionByRange(order, "label").sortWithinPartitions(order)
+    climbed, waiting = staged_with(together.mapInArrow(_climb_batches, schema), "count(parent)")
     if waiting:
         relays = climbed.join(climbed.selectExpr("parent AS node").distinct(), "node", "left_semi")
-        relays, waiting = staged_with(relays.select("node", "parent", "label", "hops"), F.count("parent"))
+        relays, waiting = staged_with(relays.select("node", "parent", "label", "hops"), "count(parent)")
         while waiting:
-            relays, waiting = staged_with(_jump(relays, relays), F.count("parent"))
+            relays, waiting = staged_with(_jump(relays, relays), "count(parent)")
         climbed = _jump(climbed, relays)
     return climbed.drop("parent")
 

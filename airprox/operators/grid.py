@@ -1,13 +1,11 @@
 """Square latitude/longitude cells, which turn spatial predicates into equi-joins.
 
 Shapes are copied to every cell that they matter to. A point lies in exactly one cell, so a join on
-the cell never repeats a pair and needs no deduplication afterwards.
+the cell never repeats a pair and needs no deduplication afterwards. Nothing wraps at longitude 180.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from airprox.functions.plane import Segment
@@ -15,72 +13,34 @@ from airprox.functions.plane import Segment
 CELL = ["cell_x", "cell_y"]
 
 
-def _column(lon: str, size: float) -> str:
-    return f"floor(({lon}) / {size}D)"
-
-
-def _wrapped(column: str, size: float) -> str:
-    half = round(180 / size)
-    return f"int(pmod(({column}) % {2 * half} + {half}, {2 * half}) - {half})"
-
-
-def _row(lat: str, size: float) -> str:
-    rows = math.ceil(90 / size)
-    return f"int(greatest({-rows}, least({rows - 1}, floor(({lat}) / {size}D))))"
+def cell_no(degrees: str, size: float) -> str:
+    """SQL for the column or row that a coordinate falls in; null for a coordinate that is absurdly large."""
+    return f"try_cast(floor(({degrees}) / {size}D) AS int)"
 
 
 def with_cell(points: DataFrame, size: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Add each point's cell. Longitudes wrap and latitudes stop at the poles, so `size` must divide 180."""
-    return points.selectExpr("*", f"{_wrapped(_column(lon, size), size)} AS cell_x", f"{_row(lat, size)} AS cell_y")
+    return points.selectExpr("*", f"{cell_no(lon, size)} AS cell_x", f"{cell_no(lat, size)} AS cell_y")
 
 
 def cover_box(shapes: DataFrame, size: float, south: str, north: str, west: str, east: str) -> DataFrame:
-    """Copy each row to every cell that its rectangle overlaps, once, going on past longitude 180."""
-    first = _column(west, size)
-    last = f"least({_column(east, size)}, {first} + {round(360 / size) - 1})"
-    return (
-        shapes.selectExpr("*", f"explode(sequence({first}, {last})) AS column_no")
-        .selectExpr(
-            "*",
-            f"{_wrapped('column_no', size)} AS cell_x",
-            f"explode(sequence({_row(south, size)}, {_row(north, size)})) AS cell_y",
-        )
-        .drop("column_no")
-    )
+    """Copy each row to every cell that its rectangle overlaps."""
+    columns = shapes.selectExpr("*", f"explode(sequence({cell_no(west, size)}, {cell_no(east, size)})) AS cell_x")
+    return columns.selectExpr("*", f"explode(sequence({cell_no(south, size)}, {cell_no(north, size)})) AS cell_y")
 
 
 def overlaps_box(size: float, south: str, north: str, west: str, east: str) -> str:
-    """SQL for whether a row's cell touches a rectangle, which may go on past longitude 180."""
+    """SQL for whether a row's cell overlaps a rectangle."""
     return (
-        f"(cell_y * {size}D <= {north} AND (cell_y + 1) * {size}D >= {south}"
-        f" AND pmod((cell_x + 1) * {size}D - ({west}), 360) <= ({east}) - ({west}) + {size}D + 1e-9)"
-    )
-
-
-def cover_reach(shapes: DataFrame, size: float, reach: str) -> DataFrame:
-    """Copy each row to every cell within `reach` degrees of arc of any great-circle arc inside its rectangle.
-
-    The rectangle is in the columns `south`, `north`, `west` and `east`. Arcs bulge towards the pole, and a
-    degree of longitude shrinks there, so the area to cover is more than the rectangle widened by `reach`.
-    """
-    squeeze = "greatest(cos(radians(east - west) / 2), 1e-12)"
-    bounded = shapes.selectExpr(
-        "*",
-        f"least(south, degrees(atan(tan(radians(south)) / {squeeze}))) AS lowest",
-        f"greatest(north, degrees(atan(tan(radians(north)) / {squeeze}))) AS highest",
-    ).selectExpr(
-        "*",
-        f"""IF(greatest(-lowest, highest) + {reach} >= 89.99 OR east - west >= 180, 180D,
-            degrees(asin(sin(radians({reach})) / cos(radians(greatest(-lowest, highest)))))) AS sideways""",
+        f"cell_y >= {cell_no(south, size)} AND cell_y <= {cell_no(north, size)}"
+        f" AND cell_x >= {cell_no(west, size)} AND cell_x <= {cell_no(east, size)}"
     )
-    covered = cover_box(bounded, size, f"lowest - {reach}", f"highest + {reach}", "west - sideways", "east + sideways")
-    return covered.drop("lowest", "highest", "sideways")
 
 
 def cover_segment(shapes: DataFrame, size: str, line: Segment) -> DataFrame:
     """Copy each row to the cells along its straight segment; `size` is an expression and may vary by row.
 
-    The segment is followed column by column, so a long diagonal costs its length and not its area.
+    The segment is followed column by column, so a long diagonal costs its length and not its area. A row
+    that lacks an end stays once, with a null `cell_y`.
     """
     (x1, y1), (x2, y2) = line
     west, east = f"least({x1}, {x2})", f"greatest({x1}, {x2})"
@@ -93,5 +53,5 @@ def cover_segment(shapes: DataFrame, size: str, line: Segment) -> DataFrame:
     lowest = f"floor(least({enters}, {leaves}) / {size} - 1e-6)"
     highest = f"floor(greatest({enters}, {leaves}) / {size} + 1e-6)"
     return shapes.selectExpr(
-        "*", f"explode(sequence(int(floor({west} / {size})), int(floor({east} / {size})))) AS cell_x"
-    ).selectExpr("*", f"explode(sequence(int({lowest}), int({highest}))) AS cell_y")
+        "*", f"explode_outer(sequence(int(floor({west} / {size})), int(floor({east} / {size})))) AS cell_x"
+    ).selectExpr("*", f"explode_outer(sequence(int({lowest}), int({highest}))) AS cell_y")

@@ -1,4 +1,4 @@
-"""Joining traffic to reference data whose size has been measured."""
+"""Joining traffic to zones, maps and other side tables whose size has been measured."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from airprox.operators.staging import staged_with
 
 BROADCAST_LIMIT_SETTING = "spark.airprox.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
-SALTS = 16
+MAX_SALTS = 256
 
 
 def _is_fixed_width(kind: DataType) -> bool:
@@ -36,7 +36,7 @@ def _bytes_of(value: str, kind: DataType) -> str:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Reference rows, computed once and weighed, to be joined to any amount of traffic.
+    """Rows that are computed once and weighed, to be joined to any amount of traffic.
 
     Up to the limit in `spark.airprox.broadcastLimitBytes` they are broadcast and the traffic stays where
     it is. Beyond it both sides are shuffled, with a salt so that a busy key is shared between tasks.
@@ -48,17 +48,23 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         row_bytes = " + ".join(["8", *(_bytes_of(field.name, field.dataType) for field in rows.schema)])
-        return cls(*staged_with(rows, F.expr(f"coalesce(sum({row_bytes}), 0)")))
+        stored, size_bytes = staged_with(rows, f"sum({row_bytes})")
+        return cls(stored, size_bytes or 0)
 
     @property
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.size_bytes <= int(limit)
 
-    def attach(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `facts`, on the left, to these rows. `how` is inner or one of the left joins."""
-        if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), list(on), how)
-        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-        copies = self.rows.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    def attach(self, facts: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
+        """Join `facts` to the rows that agree on some columns and meet a condition. `how` is inner or a left join."""
+        rows, keys, strategy = self.rows, list(on), "broadcast"
+        if not self.fits_broadcast:
+            salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
+            facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
+            rows = rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+            keys, strategy = [*keys, "salt"], "merge"
+        theirs = {key: f"lookup_{key}" for key in keys}
+        condition = " AND ".join([*(f"{key} = {theirs[key]}" for key in keys), f"({where})"])
+        joined = facts.join(rows.withColumnsRenamed(theirs).hint(strategy), F.expr(condition), how)
+        return joined.drop("salt", *theirs.values())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,43 +10,56 @@ from pyspark.sql import functions as F
 
 from airprox.functions import clock
 
+BLOCK = timedelta(hours=3)
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key.
+
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key, by SQL sort terms. Nulls count as the least.
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row per input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS place_in_key").where("place_in_key = 1").drop("place_in_key")
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    carried: Mapping[str, str],
-    block: timedelta = timedelta(hours=1),
-    backwards: bool = False,
+def with_neighbourhood(
+    rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, **windowed: tuple[str, str]
 ) -> DataFrame:
-    """Add columns of the key's previous row in time, or of its next one if `backwards`; null if there is none.
+    """Add columns, each given as a window function and its frame, over a key's rows in the order of time.
 
-    `carried` maps new names to existing ones, and times are distinct within a key. Each `block` of time
-    is ordered on its own. Only the first and last row of each block then meet, to bridge the blocks.
+    Each block of time is ordered on its own, so a hot key's history is shared between tasks. A row near the
+    edge of its block also visits the next one, so the functions see at least all rows within `reach`.
     """
-    order = F.desc(time) if backwards else F.asc(time)
-    in_block = Window.partitionBy(*keys, clock.slot_no(time, block)).orderBy(order)
-    across_blocks = Window.partitionBy(*keys).orderBy(order)
-    values = F.struct(*(F.col(old).alias(new) for new, old in carried.items()))
-    linked = rows.withColumn("carried", values).withColumns(
-        {"previous": F.lag("carried").over(in_block), "ends_block": F.lead(time).over(in_block).isNull()}
+    first, last = (clock.slot_no(f"{time} {sign} {clock.interval(reach)}", BLOCK) for sign in "-+")
+    in_block = f"PARTITION BY {', '.join([*keys, 'block'])} ORDER BY {time}"
+    visits = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").selectExpr(
+        "*", *(f"{function} OVER ({in_block} {frame}) AS {name}" for name, (function, frame) in windowed.items())
     )
-    bridged = (
-        linked.where("previous IS NULL OR ends_block")
-        .withColumn("bridge", F.lag("carried").over(across_blocks))
-        .where("previous IS NULL")
+    return visits.where(f"block = {clock.slot_no(time, BLOCK)}").drop("block")
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str] = (), within: timedelta | None = None
+) -> DataFrame:
+    """Add the struct `previous`: the `time` and `carried` columns of the key's previous row.
+
+    It is null if there is no such row, or none `within` the given span. Times are distinct within a key.
+    """
+    before = f"lag(struct({', '.join([time, *carried])}))"
+    if within is not None:
+        linked = with_neighbourhood(rows, keys, time, within, previous=(before, ""))
+        is_recent = f"previous.{time} >= {time} - {clock.interval(within)}"
+        return linked.selectExpr(*rows.columns, f"IF({is_recent}, previous, NULL) AS previous")
+
+    # Each block of time is ordered on its own. Only the first and last row of each then meet, to bridge them.
+    in_block = f"OVER (PARTITION BY {', '.join([*keys, 'block'])} ORDER BY {time})"
+    across_blocks = f"OVER (PARTITION BY {', '.join(keys) or 'true'} ORDER BY {time})"
+    linked = rows.selectExpr("*", f"{clock.slot_no(time, BLOCK)} AS block").selectExpr(
+        *rows.columns, f"{before} {in_block} AS previous", f"lead({time}) {in_block} IS NULL AS ends_block"
     )
-    within = linked.where("previous IS NOT NULL")
-    return within.select(*rows.columns, "previous.*").union(bridged.select(*rows.columns, "bridge.*"))
+    ends = linked.where("previous IS NULL OR ends_block").selectExpr("*", f"{before} {across_blocks} AS bridge")
+    bridged = ends.where("previous IS NULL").select(*rows.columns, "bridge")
+    return linked.where("previous IS NOT NULL").drop("ends_block").union(bridged)
 
 
 def slot_spans(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *totals: Column) -> DataFrame:
@@ -55,7 +68,7 @@ def slot_spans(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta,
     No session can end inside a slot, so `with_session` gives the same sessions for the spans as for the
     rows, and a key has one span per slot at most, however many rows it has.
     """
-    slots = rows.groupBy(*keys, clock.slot_no(time, gap).alias("slot"))
+    slots = rows.groupBy(*keys, F.expr(f"{clock.slot_no(time, gap)} AS slot"))
     return slots.agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), *totals)
 
 

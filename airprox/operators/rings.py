@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 RING_TYPE = "array<array<double>>"
 EDGE_ENDS = ["lon1", "lat1", "lon2", "lat2"]
 
+BOX_AS_BORDER = """to_json(named_struct('type', 'Polygon', 'coordinates', array(array(
+    array(min_lon, min_lat), array(max_lon, min_lat), array(max_lon, max_lat), array(min_lon, max_lat)))))"""
+
 
 def polygons(geometry: str) -> Column:
     """The polygons of a Polygon or MultiPolygon text, each an array of rings; null for any other geometry."""
@@ -19,6 +22,14 @@ def polygons(geometry: str) -> Column:
         END""")
 
 
+def as_geojson(shapes: str, is_single: str) -> str:
+    """SQL for an array of polygons as GeoJSON text: a Polygon if it `is_single`, else a MultiPolygon."""
+    return f"""
+        CASE WHEN {shapes} IS NULL THEN NULL
+             WHEN {is_single} THEN to_json(named_struct('type', 'Polygon', 'coordinates', get({shapes}, 0)))
+             ELSE to_json(named_struct('type', 'MultiPolygon', 'coordinates', {shapes})) END"""
+
+
 def is_closed(ring: str) -> str:
     """SQL for whether a ring ends where it starts; null for an empty one."""
     return f"(slice(get({ring}, 0), 1, 2) = slice(try_element_at({ring}, -1), 1, 2))"
@@ -66,28 +77,7 @@ def explode_edges(rings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rings(borders: DataFrame) -> DataFrame:
-    """The rings of each distinct row with a `name` and a `border`. `outline_id` tells the borders apart."""
-    return explode_rings(borders.distinct().withColumn("outline_id", F.xxhash64("name", "border")))
-
-
-def box_as_border() -> Column:
-    """GeoJSON for the area that great-circle arcs between a box's corners enclose.
-
-    The northern and southern arcs are cut into pieces of at most a quarter degree, both of longitude
-    and of length. Distances to the pieces equal those to the whole arcs, and as straight edges they
-    stray by under 40 metres, where a distance rounds to 0.0 miles on either side.
-    """
-    middle, half_width = "(min_lon + max_lon) / 2", "radians(max_lon - min_lon) / 2"
-    steps = "int(ceil(2 * (max_lon - min_lon)))"
-
-    def eastward(lat: str) -> str:
-        tan_apex = f"tan(radians({lat})) / cos({half_width})"
-        half_length = f"asin(cos(radians({lat})) * sin({half_width}))"
-        offsets = f"""sort_array(flatten(transform(sequence(1 - {steps}, {steps} - 1), i -> array(
-            i / {steps} * {half_width}, atan(tan(i / {steps} * {half_length}) * hypot(1, {tan_apex}))))))"""
-        between = f"transform({offsets}, o -> array({middle} + degrees(o), degrees(atan({tan_apex} * cos(o)))))"
-        return f"concat(array(array(min_lon, {lat})), {between}, array(array(max_lon, {lat})))"
-
-    ring = f"concat({eastward('min_lat')}, reverse({eastward('max_lat')}), array(array(min_lon, min_lat)))"
-    return F.expr(f"to_json(named_struct('type', 'Polygon', 'coordinates', array({ring})))")
+def outline_edges(borders: DataFrame) -> DataFrame:
+    """The edges of each distinct row with a GeoJSON `border`. `outline` tells the borders of one owner apart."""
+    rings = explode_rings(borders.distinct().withColumn("outline", F.xxhash64("border")))
+    return explode_edges(rings.drop("polygon_no", "ring_no")).drop("edge_no")

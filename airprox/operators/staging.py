@@ -38,18 +38,18 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged_with(rows: DataFrame, total: Column) -> tuple[DataFrame, Any]:
-    """`staged`, and the value of an aggregate over the rows, taken in the same pass."""
+def staged_with(rows: DataFrame, total: str = "count(*)") -> tuple[DataFrame, Any]:
+    """`staged`, and an aggregate over the rows that is taken in the same pass. Without rows it may be None."""
     observation = Observation()
-    stored = staged(rows.observe(observation, total.alias("total")))
-    return stored, observation.get["total"]
+    stored = staged(rows.observe(observation, F.expr(f"{total} AS total")))
+    return stored, observation.get.get("total")
 
 
 def computed_once(rows: DataFrame, *items: str | Column) -> DataFrame:
     """Add aliased expressions, evaluated exactly once per row.
 
-    Catalyst copies a projected expression into each later filter and lambda that names it, which
-    multiplies the cost of a JSON parse or a search through edges. It copies nothing out of a generator.
+    Spark moves a projected expression into each later filter, lambda and join loop that names it, which
+    multiplies the cost of a JSON parse or of trigonometry. It moves nothing out of a generator.
     """
     fields = [F.expr(item) if isinstance(item, str) else item for item in items]
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
@@ -60,7 +60,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent steps side by side and return their results. Small jobs alone leave a cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        return [future.result() for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return tuple(step.result() for step in running)

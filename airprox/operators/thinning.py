@@ -1,40 +1,40 @@
-"""Douglas-Peucker line thinning, on blocks of bounded length so that no line has to fit into one task."""
+"""Douglas-Peucker line thinning. Its recursion has no SQL form, so it runs on Arrow batches of lines."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def thinned(points: Column | str, tolerance: float) -> Column:
-    """The indexes to keep of an array of structs with `longitude`, `latitude` and `pinned`.
+def thinned(rows: DataFrame, line: str, tolerance: float, at_least: int = 2) -> Column:
+    """What is left of the column `line`, a non-empty array of structs with `longitude` and `latitude`.
 
-    Pinned points and both ends stay. A dropped point lies within `tolerance` degrees of the segment
-    between the kept points around it. If the structs have `seconds`, it lies that close to where one
-    would be at its time, moving evenly along that segment.
+    Both ends stay, and `at_least` so many points in all. A dropped point lies within `tolerance` degrees of
+    the segment between the kept points around it. If the structs have `seconds`, it lies that close to where
+    one would be at its time, moving evenly along that segment.
     """
 
-    def keep(lines: pa.Array) -> pa.Array:
-        ends = np.asarray(lines.offsets) - lines.offsets[0].as_py()
-        flat = lines.flatten()
-        fields = {field.name: np.array(flat.field(field.name)) for field in flat.type}
-        kept = fields.pop("pinned")
-        kept[ends[:-1]] = kept[ends[1:] - 1] = True
-        _split_until_close(kept, tolerance, **fields)
+    def thin(lines: pa.Array) -> pa.Array:
+        points, ends = lines.flatten(), np.asarray(lines.offsets) - lines.offsets[0].as_py()
+        place = np.asarray(points.field("longitude")) + 1j * np.asarray(points.field("latitude"))
+        seconds = np.asarray(points.field("seconds")) if "seconds" in points.type.names else None
+        first, last, kept = ends[:-1], ends[1:] - 1, np.zeros(len(points), bool)
+        kept[first] = kept[last] = True
+        _split_until_close(kept, place, seconds, tolerance)
+        for extra in range(1, at_least - 1):
+            too_few = np.add.reduceat(kept, first) < at_least
+            kept[(first + (last - first) * extra // (at_least - 1))[too_few]] = True
+        _split_until_close(kept, place, seconds, tolerance)
         chosen = np.flatnonzero(kept)
-        offsets = np.searchsorted(chosen, ends)
-        return pa.ListArray.from_arrays(offsets, (chosen - np.repeat(ends[:-1], np.diff(offsets))).astype(np.int32))
+        return pa.ListArray.from_arrays(np.searchsorted(chosen, ends), points.take(chosen))
 
-    return F.arrow_udf(keep, "array<int>")(points)
+    return F.arrow_udf(thin, rows.schema.toNullable()[line].dataType)(line)
 
 
-def _split_until_close(
-    kept: np.ndarray, tolerance: float, longitude: np.ndarray, latitude: np.ndarray, seconds: np.ndarray | None = None
-) -> None:
+def _split_until_close(kept: np.ndarray, place: np.ndarray, seconds: np.ndarray | None, tolerance: float) -> None:
     """Keep the worst point of every stretch that strays too far, for all lines at once, until none does."""
-    place = longitude + 1j * latitude
     undecided = np.flatnonzero(~kept)
     while len(undecided):
         anchors = np.flatnonzero(kept)

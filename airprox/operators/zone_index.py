@@ -5,85 +5,107 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.functions import plane, sphere
-from airprox.functions.outline import probe
-from airprox.operators.grid import CELL, overlaps_box, with_cell
+from airprox.operators import boxes, containment
+from airprox.operators.grid import CELL, cell_no, with_cell
 from airprox.operators.lookup import Lookup
-from airprox.operators.outline_cells import CELL_DEGREES, TILE_DEGREES, nearby_cells
-from airprox.operators.rings import box_as_border, distinct_rings
-from airprox.operators.staging import computed_once, concurrently, spread
+from airprox.operators.nearest_edge import ANY_DISTANCE, EdgeIndex
+from airprox.operators.rings import BOX_AS_BORDER, outline_edges
+from airprox.operators.staging import concurrently, spread, staged
 
 # A position is considered for a zone if it is in the zone's band: within this many degrees of its box.
 BAND_DEGREES = 2.0
 
-# How far outlines are measured, in degrees of arc: just past 138 miles, and just past 999 for boxes in their band.
+# How far borders are measured, in degrees of arc: just past 138 miles.
 REACH_DEGREES = 2.01
-BOX_REACH_DEGREES = 14.5
 
-
-def _shape() -> Column:
-    """Equal for zones with the same outline and band, which share their cells."""
-    return F.xxhash64(F.lower("country"), *plane.BOX).alias("shape")
-
-
-def with_outline(zones: DataFrame, borders: DataFrame) -> DataFrame:
-    """One row per zone and `border` of its name, compared lower-cased. Without one, the box stands in."""
-    joined = zones.join(borders, F.lower("country") == F.lower("country_name"), "left")
-    return joined.select(
-        *zones.columns,
-        F.col("border").isNotNull().alias("has_border"),
-        F.coalesce("border", box_as_border()).alias("border"),
-    )
+# Zones with the same name and box have one shape, which is indexed once.
+_SHAPE = "xxhash64(lower(country), min_lat, max_lat, min_lon, max_lon) AS shape"
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """Zones with their outlines cut into cells. Build it once and measure any number of positions.
+    """Zones and their outlines, laid out by grid cell. Build it once and measure any number of positions.
 
     Its size follows the zone list and the map, never the traffic, so positions are normally measured in
     the task that reads them.
     """
 
     zones: Lookup
-    cells: Lookup
-    beyond_band: bool
+    pieces: Lookup
+    edges: EdgeIndex
+    pairs_if: str
 
     @classmethod
-    def build(cls, zones: DataFrame, borders: DataFrame, beyond_band: bool = False) -> ZoneIndex:
-        """Index `zones` for the positions in their bands or, with `beyond_band`, for all others."""
-
-        def cells() -> Lookup:
-            shapes = spread(zones.select(_shape(), F.lower("country").alias("country"), *plane.BOX), "shape").distinct()
-            rings = distinct_rings(with_outline(shapes, borders).withColumn("name", F.lit("")))
-            if beyond_band:
-                reach, tiles = f"{REACH_DEGREES}D", "true"
-            else:
-                reach = f"IF(has_border, {REACH_DEGREES}D, {BOX_REACH_DEGREES}D)"
-                tiles = overlaps_box(TILE_DEGREES, *plane.box_sides(BAND_DEGREES))
-            return Lookup.of(nearby_cells(rings, ["shape", "has_border"], reach, tiles).drop("names"))
-
-        return cls(*concurrently(zones.sparkSession, lambda: Lookup.of(zones.select("*", _shape())), cells), beyond_band)
-
-    def measure(self, positions: DataFrame, matching: Sequence[str] = (), keep_all: bool = False) -> DataFrame:
-        """Pair positions with the zones in reach: the columns of both, `contained` and `miles_from_zone`.
-
-        `contained` is null for a zone without a border. Some pairs beyond the reach come along, with a
-        distance that is beyond it too. A pair must agree on the `matching` columns. With `keep_all`, every
-        position appears at least once, and rows that are no pair have a null distance.
+    def build(cls, zones: DataFrame, borders: DataFrame) -> ZoneIndex:
+        """Index `zones` for the positions in their bands. A box is measured however far away it is."""
+        bands, outlines = concurrently(
+            zones.sparkSession,
+            lambda: boxes.box_cells(_with_shape(zones, borders), BAND_DEGREES),
+            lambda: _index_outlines(zones, borders, ANY_DISTANCE, area=plane.box_sides(BAND_DEGREES)),
+        )
+        return cls(bands, *outlines, pairs_if=plane.in_box(BAND_DEGREES))
+
+    @classmethod
+    def beyond_bands(cls, zones: DataFrame, borders: DataFrame) -> ZoneIndex:
+        """Index `zones` for the positions that are in reach of them although outside their bands."""
+        pieces, edges = _index_outlines(zones, borders, REACH_DEGREES)
+        covered = _in_box_grid(pieces.rows, containment.CELL_DEGREES)
+        reached = _in_box_grid(edges.cells(), edges.cell_degrees)
+        columns = covered.union(reached).groupBy("shape", "cell_x")
+        cells = columns.agg(F.expr("explode(sequence(min(cell_y), max(cell_y))) AS cell_y"))
+        placed = Lookup.of(_with_shape(zones, borders).join(cells, "shape"))
+        return cls(placed, pieces, edges, pairs_if=f"NOT {plane.in_box(BAND_DEGREES)}")
+
+    def measure(
+        self, positions: DataFrame, where: str = "true", matching: Sequence[str] = (), keep_all: bool = False
+    ) -> DataFrame:
+        """Pair positions with zones: the columns of both, `contained` and `miles_from_zone`.
+
+        `contained` is null for a zone without a border. Beyond the reach of a border, the distance is null or
+        too large. A pair must meet `where` and agree on the `matching` columns. With `keep_all`, a position
+        without any pair appears once, with nulls.
         """
-        how = "left" if keep_all else "inner"
-        near = self.cells.attach(with_cell(positions, CELL_DEGREES), CELL, how)
-        pairs = self.zones.attach(near, ["shape", *matching], how)
-        wanted = f"{'NOT' if self.beyond_band else ''} {plane.in_box(BAND_DEGREES)}"
-        miles = sphere.rounded_miles("IF(probe.inside, 0, probe.radians)")
-        measured = computed_once(
-            pairs if keep_all else pairs.where(wanted), probe("latitude", "longitude").alias("probe")
+        placed, how = with_cell(positions, boxes.CELL_DEGREES), "left" if keep_all else "inner"
+        pairs = self.zones.attach(placed, [*CELL, *matching], how, f"{self.pairs_if} AND ({where})").drop(*CELL)
+        tested = self.pieces.attach(with_cell(pairs, containment.CELL_DEGREES), ["shape", *CELL], "left").selectExpr(
+            *pairs.columns,
+            f"""CASE WHEN has_border THEN exists(pieces, piece -> {containment.holds("piece")}) IS TRUE
+                     WHEN NOT has_border THEN {sphere.in_arc_box()} END AS inside""",
         )
-        return measured.selectExpr(
-            "* EXCEPT (shape, cell_x, cell_y, edges, arcs, has_border, probe)",
-            "IF(has_border, probe.inside, NULL) AS contained",
-            f"IF({wanted}, {miles}, NULL) AS miles_from_zone" if keep_all else f"{miles} AS miles_from_zone",
+        return self.edges.measure(tested, wanted="NOT inside").selectExpr(
+            "* EXCEPT (shape, has_border, inside, radians)",
+            "IF(has_border, inside, NULL) AS contained",
+            f"IF(inside, 0D, {sphere.rounded_miles('radians')}) AS miles_from_zone",
         )
+
+
+def _with_shape(zones: DataFrame, borders: DataFrame) -> DataFrame:
+    names = borders.selectExpr("lower(country_name) AS border_name").distinct()
+    matched = zones.join(names, F.expr("lower(country) = border_name"), "left")
+    return matched.selectExpr(*zones.columns, _SHAPE, "border_name IS NOT NULL AS has_border")
+
+
+def _index_outlines(zones: DataFrame, borders: DataFrame, box_reach: float, **options) -> tuple[Lookup, EdgeIndex]:
+    shapes = spread(zones.selectExpr(_SHAPE, "lower(country) AS name", *plane.BOX), "shape").distinct()
+    outlines = shapes.join(borders, F.expr("name = lower(country_name)"), "left").selectExpr(
+        "shape",
+        *plane.BOX,
+        "border IS NOT NULL AS has_border",
+        f"IF(border IS NULL, {box_reach}D, {REACH_DEGREES}D) AS reach",
+        f"coalesce(border, {BOX_AS_BORDER}) AS border",
+    )
+    edges = staged(outline_edges(outlines))
+
+    def border_pieces() -> Lookup:
+        cells = containment.outline_pieces(edges.where("has_border"), "shape").groupBy("shape", *CELL)
+        return Lookup.of(cells.agg(F.expr("collect_list(struct(edges, odd_gates)) AS pieces")))
+
+    return concurrently(zones.sparkSession, border_pieces, lambda: EdgeIndex.build(edges, **options))
+
+
+def _in_box_grid(cells: DataFrame, size: float) -> DataFrame:
+    return cells.selectExpr("shape", *(f"{cell_no(f'{no} * {size}D', boxes.CELL_DEGREES)} AS {no}" for no in CELL))

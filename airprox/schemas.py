@@ -14,6 +14,10 @@ FEED_POLLS = "poll_id bigint NOT NULL, polled_at timestamp_ntz NOT NULL, http_st
 
 POSITION_MESSAGES = "message_id bigint NOT NULL, logged_at timestamp_ntz NOT NULL, payload string"
 
+PUBLISHED_MESSAGES = f"{POSITION_MESSAGES}, poll_id bigint NOT NULL, entry_no int NOT NULL"
+
+REJECTED_MESSAGES = "message_id bigint NOT NULL, logged_at timestamp_ntz NOT NULL, reject_reason string, payload string"
+
 FLIGHTS = f"{_STATE_VECTOR}, reported_at string, created_at timestamp_ntz NOT NULL"
 
 INGESTED_POSITIONS = f"message_id bigint NOT NULL, {FLIGHTS}"

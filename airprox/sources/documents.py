@@ -7,7 +7,7 @@ in its place only if the text was exactly one well-formed value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.operators.staging import computed_once
@@ -34,22 +34,21 @@ def with_json_array(rows: DataFrame, text: str, into: str) -> DataFrame:
 def _with_json(rows: DataFrame, text: str, kind: str, marker: str, marker_found: str, into: str) -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
     parsed = computed_once(rows, F.from_json(wrapped, f"array<{kind}>", _STRICT).alias(into))
-    return parsed.withColumn(into, F.expr(f"IF({marker_found}, {into}[0], NULL)"))
+    return parsed.withColumn(into, F.expr(f"IF(size({into}) = 2 AND {marker_found}, {into}[0], NULL)"))
 
 
 def _member(variant: str, path: str) -> str:
     return f"try_variant_get({variant}, '$.{path}')"
 
 
-def text_member(variant: str, path: str) -> Column:
-    """A member of a variant if it is a JSON string, else null."""
+def text_member(variant: str, path: str) -> str:
+    """SQL for a member of a variant if it is a JSON string, else null."""
     member = _member(variant, path)
-    return F.expr(f"IF(schema_of_variant({member}) = 'STRING', string({member}), NULL)")
+    return f"IF(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
 
 
-def number_member(variant: str, path: str, if_text: str = "NULL") -> Column:
-    """A member of a variant if it is a JSON number, `if_text` if it is a string, even a quoted number, else null."""
+def number_member(variant: str, path: str, if_text: str = "NULL") -> str:
+    """SQL for a member if it is a JSON number, `if_text` if it is a string, even a quoted number, else null."""
     member = _member(variant, path)
-    return F.expr(f"""
-        CASE schema_of_variant({member}) WHEN 'STRING' THEN {if_text} WHEN 'BOOLEAN' THEN NULL
-        ELSE try_cast({member} AS double) END""")
+    return f"""CASE schema_of_variant({member}) WHEN 'STRING' THEN {if_text} WHEN 'BOOLEAN' THEN NULL
+               ELSE try_cast({member} AS double) END"""

@@ -21,6 +21,9 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._at(name))
 
+    def size_bytes(self) -> int:
+        return self._system.getContentSummary(self._at("")).getLength()
+
     def names_in(self, name: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it does not exist."""
         if not self._system.exists(self._at(name)):

@@ -1,8 +1,8 @@
 """Parquet tables whose changes become visible in one step.
 
 Spark's overwrite mode deletes before it writes, so a reader could see half a table and a stop could lose
-all of it. Here every write goes to a new folder, and a small version file then names the folders that
-make up the table. A table has one writer at a time.
+all of it. Here Spark writes each change to a new folder, and a small version file then names the folders
+that make up the table. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,34 +15,23 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airprox.operators.staging import scratch_folder
 from airprox.sources.files import Folder
 
 _WHOLE = ""
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """The name of a table's partition folders, and how their value follows from a row."""
-
-    name: str
-    value: Callable[[], Column]
-
-
-def by_date(time_column: str) -> Partitioning:
-    return Partitioning("date", lambda: F.to_date(time_column))
-
-
 @dataclass(frozen=True)
 class Layout:
-    """The declaration of a table."""
+    """The declaration of a table. `partition_by` is SQL over its columns, such as `to_date(created_at)`."""
 
     name: str
     schema: str
-    partitioning: Partitioning | None = None
+    partition_by: str | None = None
 
 
 class Load(NamedTuple):
@@ -52,11 +41,26 @@ class Load(NamedTuple):
     number: int
 
 
+class Written(NamedTuple):
+    """What a write added. Repeating a writer's last load reports the same again."""
+
+    rows: int
+    partitions: list[str]
+
+
 @dataclass
 class _Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
+    last_loads: dict[str, tuple[int, Written]] = field(default_factory=dict)
+
+    @property
+    def file(self) -> str:
+        return f"versions/{self.number:012d}.json"
+
+    def needs(self) -> set[str]:
+        """Its own file, and the folder of every write that it draws on."""
+        return {self.file, *("/".join(name.split("/")[:2]) for names in self.folders.values() for name in names)}
 
 
 class Table:
@@ -78,46 +82,41 @@ class Table:
     def partitions(self) -> list[str]:
         return sorted(self._current().folders)
 
-    def last_load(self, writer: str) -> int | None:
-        return self._current().loads.get(writer)
-
-    def has_load(self, load: Load) -> bool:
-        last = self.last_load(load.writer)
-        return last is not None and last >= load.number
+    def next_load(self, writer: str) -> Load:
+        """The load after the writer's last, counted from 0."""
+        return Load(writer, self._current().last_loads.get(writer, (-1,))[0] + 1)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table, or some partitions, as of now. Later changes do not show in the result."""
         folders = self._current().folders
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+        wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         paths = [f"{self._root.path}/{name}" for partition in sorted(wanted) for name in folders[partition]]
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def create(self) -> None:
         """Make the table exist, empty, unless it does."""
         if not self.exists():
-            self._publish(_Version(), {}, None)
+            self._publish(_Version(), {}, {})
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add rows and return their number."""
-        return self.replace_partitions(rows, [], load)
+    def append(self, rows: DataFrame, load: Load | None = None) -> Written:
+        return self._change(rows, load, stays=lambda partition, written: True)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Swap the whole content and return the new number of rows."""
-        return self._change(rows, load, lambda partition, written: False)
+    def replace(self, rows: DataFrame, load: Load | None = None) -> Written:
+        return self._change(rows, load, stays=lambda partition, written: False)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] | None, load: Load | None = None) -> int:
-        """Drop `partitions`, or with None those that `rows` fall in, and add `rows`."""
-        dropped = None if partitions is None else set(partitions)
-        return self._change(rows, load, lambda partition, written: partition not in (written if dropped is None else dropped))
+    def replace_partitions(self, rows: DataFrame, also: Iterable[object] = (), load: Load | None = None) -> Written:
+        """Replace the partitions that `rows` fall in, and `also` these even if no row does."""
+        emptied = set(map(str, also))
+        return self._change(rows, load, stays=lambda partition, written: partition not in emptied.union(written))
 
     def drop_partitions(self, partitions: Iterable[str]) -> None:
         """Take partitions out of the table without touching the others."""
         base, dropped = self._current(), set(partitions)
         if dropped & base.folders.keys():
-            self._publish(base, {key: names for key, names in base.folders.items() if key not in dropped}, None)
+            self._publish(base, {key: names for key, names in base.folders.items() if key not in dropped}, {})
 
     def unused_folders(self) -> list[str]:
         """Data that is no longer part of the table, for the operator or a storage lifecycle rule to remove."""
@@ -127,64 +126,54 @@ class Table:
 
     def _current(self) -> _Version:
         names = self._root.names_in("versions")
-        if not names:
-            return _Version()
-        content = json.loads(self._root.read_text(f"versions/{names[-1]}"))
-        return _Version(content["number"], content["folders"], content["loads"])
-
-    def _change(self, rows: DataFrame, load: Load | None, stays: Callable[[str, dict[str, str]], bool]) -> int:
-        if load and self.has_load(load):
-            return 0
+        return _Version(**json.loads(self._root.read_text(f"versions/{names[-1]}"))) if names else _Version()
+
+    def _change(self, rows: DataFrame, load: Load | None, stays: Callable[[str, Iterable[str]], bool]) -> Written:
         base = self._current()
-        written, count = self._write(rows)
-        folders = {partition: names for partition, names in base.folders.items() if stays(partition, written)}
-        for partition, name in written.items():
+        if load and load.writer in base.last_loads:
+            number, written = base.last_loads[load.writer]
+            if load.number <= number:
+                return Written(*written) if load.number == number else Written(0, [])
+        count, added = self._write(rows)
+        folders = {partition: names for partition, names in base.folders.items() if stays(partition, added)}
+        for partition, name in added.items():
             folders[partition] = [*folders.get(partition, []), name]
-        self._publish(base, folders, load)
-        return count
+        written = Written(count, sorted(added))
+        self._publish(base, folders, {load.writer: (load.number, written)} if load else {})
+        return written
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, str], int]:
+    def _write(self, rows: DataFrame) -> tuple[int, dict[str, str]]:
         columns = []
         for column in self.schema:
             value = f"CAST({column.name} AS {column.dataType.simpleString()})"
             required = f"coalesce({value}, raise_error('{self.layout.name}.{column.name} must not be null'))"
             columns.append(f"{value if column.nullable else required} AS {column.name}")
         counted, folder = Observation(), f"data/{uuid.uuid4().hex}"
-        checked = rows.selectExpr(*columns).observe(counted, F.count("*").alias("rows"))
-        split = self.layout.partitioning
-        writer = checked.withColumn(split.name, split.value()).write.partitionBy(split.name) if split else checked.write
-        writer.parquet(f"{self._root.path}/{folder}")
+        checked = rows.selectExpr(*columns).observe(counted, F.expr("count(*) AS rows"))
+        if split := self.layout.partition_by:
+            checked.selectExpr("*", f"{split} AS part").write.partitionBy("part").parquet(f"{self._root.path}/{folder}")
+        else:
+            checked.write.parquet(f"{self._root.path}/{folder}")
         self._own_files_last_used[folder] = time.monotonic()
-        return self._folders_of(folder), counted.get["rows"]
+        return counted.get.get("rows", 0), self._folders_of(folder)
 
     def _folders_of(self, write: str) -> dict[str, str]:
-        if not self.layout.partitioning:
+        if not self.layout.partition_by:
             return {_WHOLE: write}
-        return {name.split("=", 1)[1]: f"{write}/{name}" for name in self._root.names_in(write)}
-
-    def _publish(self, base: _Version, folders: dict[str, list[str]], load: Load | None) -> None:
-        version = _Version(base.number + 1, folders, {**base.loads, **dict([load] if load else [])})
-        self._root.create_text(_version_file(version), json.dumps({"schema": self.schema.toDDL(), **vars(version)}))
-        now = self._own_files_last_used[_version_file(version)] = time.monotonic()
-        used_before, used_now = _files_of(base), _files_of(version)
-        for name in list(self._own_files_last_used):
-            if name in used_before:
-                self._own_files_last_used[name] = now
-            if name not in used_now and now - self._own_files_last_used[name] >= self._grace.total_seconds():
+        return {name.removeprefix("part="): f"{write}/{name}" for name in self._root.names_in(write)}
+
+    def _publish(self, base: _Version, folders: dict[str, list[str]], loads: dict[str, tuple[int, Written]]) -> None:
+        version = _Version(base.number + 1, folders, base.last_loads | loads)
+        self._root.create_text(version.file, json.dumps(vars(version)))
+        now = self._own_files_last_used[version.file] = time.monotonic()
+        for name in self._own_files_last_used.keys() & base.needs():
+            self._own_files_last_used[name] = now
+        for name in self._own_files_last_used.keys() - version.needs():
+            if now - self._own_files_last_used[name] >= self._grace.total_seconds():
                 self._root.remove(name)
                 del self._own_files_last_used[name]
 
 
-def _version_file(version: _Version) -> str:
-    return f"versions/{version.number:012d}.json"
-
-
-def _files_of(version: _Version) -> set[str]:
-    """The version's own file, and the folder of every write that it draws on."""
-    writes = {"/".join(name.split("/")[:2]) for names in version.folders.values() for name in names}
-    return writes | {_version_file(version)}
-
-
 class Store:
     """A folder of tables, each under the name of its layout."""
 
@@ -192,7 +181,16 @@ class Store:
         self.spark, self.root, self._grace = spark, str(root).rstrip("/"), grace
         self._tables: dict[str, Table] = {}
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Store:
+        """A new, empty store in the cluster's shared folder."""
+        return cls(spark, scratch_folder(spark, "store"))
+
     def __getitem__(self, layout: Layout) -> Table:
         if layout.name not in self._tables:
             self._tables[layout.name] = Table(self.spark, f"{self.root}/{layout.name}", layout, self._grace)
         return self._tables[layout.name]
+
+    def checkpoint(self, job: str) -> str:
+        """Where a stream that writes to this store keeps its progress."""
+        return f"{self.root}/checkpoints/{job}"

@@ -7,8 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airprox import schemas
+from airprox.operators.staging import spread
+from airprox.sources.files import Folder
 from airprox.sources.topics import stream_parquet
 
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+WORTH_A_SHUFFLE_BYTES = 1024 * 1024
+
 SCHEMAS = {
     "flights": schemas.FLIGHTS,
     "position_messages": schemas.POSITION_MESSAGES,
@@ -33,6 +38,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def dealt_out(self, name: str) -> DataFrame:
+        """The table for costly row-by-row work. One too small to split into a task per core is shuffled first."""
+        rows, size = self[name], Folder(self.spark, self._path(name)).size_bytes()
+        too_few_splits = size < SMALLEST_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
+        return spread(rows, *rows.columns[:3]) if too_few_splits and size > WORTH_A_SHUFFLE_BYTES else rows
+
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self._path(name), SCHEMAS[name])
 

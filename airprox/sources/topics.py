@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from airprox import schemas
+from airprox.functions import clock
 from airprox.sources.files import Folder
 
 KAFKA_SCHEME = "kafka://"
@@ -29,7 +30,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Partition and offset together make the id."""
     return records.selectExpr(
         "shiftleft(bigint(partition), 48) | offset AS message_id",
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(timestamp) * INTERVAL '0.000001' SECOND AS logged_at",
+        f"{clock.EPOCH} + unix_micros(timestamp) * {clock.MICROSECOND} AS logged_at",
         "string(value) AS payload",
     )
 
@@ -52,8 +53,11 @@ def read_topic(spark: SparkSession, topic: str, files_per_batch: int | None = No
 
 
 def topic_writer(messages: DataFrame, topic: str) -> DataStreamWriter:
-    """A writer that publishes payloads without a key: at least once to Kafka, exactly once to a folder."""
+    """A writer that publishes payloads without a key: at least once to Kafka, exactly once to a folder.
+
+    A folder keeps all columns of the messages.
+    """
     if address := kafka_address(topic):
         options = {"kafka.bootstrap.servers": address[0], "topic": address[1], "kafka.acks": "all"}
         return messages.selectExpr("payload AS value").writeStream.format("kafka").options(**options)
-    return messages.select("message_id", "logged_at", "payload").writeStream.format("parquet").option("path", topic)
+    return messages.writeStream.format("parquet").option("path", topic)
