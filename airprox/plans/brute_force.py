@@ -1,7 +1,7 @@
 """What the queries return, stated by brute force in DuckDB's SQL. The tests compare the queries with it.
 
-Each file in `sql` is one SELECT over the input tables. It may also read other files by their names, which it
-then lists in a line that starts with `-- reads:`.
+Each file in `sql` is one SELECT over the input tables, and `{{name}}` includes another file. A file can make an
+included one run on other rows by defining a table of the same name in its WITH clause.
 """
 
 from __future__ import annotations
@@ -16,17 +16,10 @@ def names() -> set[str]:
     return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir()}
 
 
-def text(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def needs(name: str) -> list[str]:
-    """The files that a file reads, directly or not, each after those that it reads itself."""
-    direct = re.findall(r"\w+", "".join(re.findall(r"^-- reads:(.*)", text(name), re.MULTILINE)))
-    return list(dict.fromkeys(needed for other in direct for needed in [*needs(other), other]))
+def expanded(sql: str) -> str:
+    """The text with all includes filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{statement(include[1])})", sql)
 
 
 def statement(name: str) -> str:
-    """The file as a statement that needs only the input tables."""
-    parts = ",\n".join(f"{other} AS MATERIALIZED (\n{text(other)})" for other in [*needs(name), name])
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return expanded((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))

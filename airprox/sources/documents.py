@@ -2,17 +2,17 @@
 
 Spark's parsers accept single quotes, NaN and anything after the first value. To be strict in one pass,
 the text is parsed as the first element of an array whose second element is a marker: the marker is found
-in its place only if the text was exactly one well-formed value.
+in its place only if the text was exactly one well-formed value. Spark also carries on after a fault within
+a field, be it a wrong type or broken syntax. Only such texts are scanned again, to tell which it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airprox.operators.staging import computed_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _MARKER = "airprox_end_of_text"
 
 
@@ -21,20 +21,24 @@ def with_json_object(rows: DataFrame, text: str, fields: str, into: str) -> Data
 
     A field of another type than declared is null and leaves the others intact.
     """
-    marker = f'{{"{_MARKER}":true}}'
-    return _with_json(rows, text, f"struct<{fields}, {_MARKER} boolean>", marker, f"get({into}, 1).{_MARKER}", into)
+    kind = f"struct<{fields}, {_MARKER} boolean>"
+    return _with_json(rows, text, kind, f'{{"{_MARKER}":true}}', f"get({into}.items, 1).{_MARKER}", into)
 
 
 def with_json_array(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add an array of variants, null unless the text is one well-formed JSON array."""
-    found = f"try_cast(get(get({into}, 1), 0) AS string) = '{_MARKER}'"
+    found = f"try_cast(get(get({into}.items, 1), 0) AS string) = '{_MARKER}'"
     return _with_json(rows, text, "array<variant>", f'["{_MARKER}"]', found, into)
 
 
 def _with_json(rows: DataFrame, text: str, kind: str, marker: str, marker_found: str, into: str) -> DataFrame:
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    parsed = computed_once(rows, F.from_json(wrapped, f"array<{kind}>", _STRICT).alias(into))
-    return parsed.withColumn(into, F.expr(f"IF(size({into}) = 2 AND {marker_found}, {into}[0], NULL)"))
+    items = f"concat('[', {text}, ',{marker}]')"
+    wrapped = f"""concat('{{"items":', {items}, '}}')"""
+    parsed = computed_once(rows, f"from_json({wrapped}, 'items array<{kind}>, fault string', {_OPTIONS}) AS {into}")
+    is_well_formed = f"{marker_found} AND IF({into}.fault IS NULL, size({into}.items), json_array_length({items})) = 2"
+    return computed_once(parsed, f"IF({is_well_formed}, {into}.items[0], NULL) AS checked").selectExpr(
+        *rows.columns, f"checked AS {into}"
+    )
 
 
 def _member(variant: str, path: str) -> str:

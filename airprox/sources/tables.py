@@ -28,6 +28,14 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """An input table with its declared schema: Parquet, or CSV with a header line if the path ends in `.csv`."""
+    reader = spark.read.schema(SCHEMAS[name])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.parquet(path)
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads `<folder>/<table>.parquet` with the table's declared schema."""
@@ -36,7 +44,7 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return read_table(self.spark, name, self._path(name))
 
     def dealt_out(self, name: str) -> DataFrame:
         """The table for costly row-by-row work. One too small to split into a task per core is shuffled first."""
