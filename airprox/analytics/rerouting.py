@@ -16,7 +16,7 @@ from airprox.operators.crossings import clear_segments
 from airprox.operators.grid import CELL, with_cell
 from airprox.operators.lookup import Lookup
 from airprox.operators.staging import computed_once, spread, staged, staged_with
-from airprox.operators.wavefront import WorldGrid
+from airprox.operators.wavefront import Maze, WorldGrid
 
 AIRFIELD_GRID = WorldGrid(1.0)
 
@@ -41,12 +41,12 @@ def airfield_detours(flights: DataFrame, zones: DataFrame, borders: DataFrame) -
 
     lat, lon = grid.centre("cell")
     centres = spark.range(grid.rows * grid.columns).selectExpr("id AS cell", f"{lat} AS latitude", f"{lon} AS longitude")
-    closed = _cell_numbers(BorderMap.build(closed_borders(zones, borders)).inside(centres, "zones"))
+    maze = Maze(grid, _cell_numbers(BorderMap.build(closed_borders(zones, borders)).inside(centres, "zones")))
     targets = _cell_numbers(airfields)
 
     def search(airfield: pd.DataFrame) -> pd.DataFrame:
         source = airfield.cell.iloc[0]
-        steps = grid.step_counts(grid.mask(closed), source, targets)
+        steps = maze.step_counts(source, targets)
         return pd.DataFrame({"source": source, "target": targets, "steps": steps})[targets > source]
 
     ways = spread(airfields, "cell").groupBy("cell").applyInPandas(search, "source int, target int, steps double")
@@ -69,10 +69,10 @@ def routes_around(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> D
     warned = entering_positions(flights, closed_map).groupBy(*PLACE, "heading", "velocity")
     warned = spread(warned.agg(F.expr("min(struct(minute, restricted_zone)) AS entry")), *PLACE)
     requests = staged(_with_start(_with_goal(warned, closed_map), closed_map, closed))
-    blocked = _cell_numbers(closed_map.cells.rows.selectExpr(f"{grid.number} AS cell"))
+    maze = Maze(grid, _cell_numbers(closed_map.cells.rows.selectExpr(f"{grid.number} AS cell")))
 
     def search(asked: pd.DataFrame) -> pd.DataFrame:
-        return asked.assign(turns=grid.shortest_routes(grid.mask(blocked), asked.start.to_numpy(), asked.goal.iloc[0]))
+        return asked.assign(turns=maze.shortest_routes(asked.start.to_numpy(), asked.goal.iloc[0]))
 
     # One search serves all routes to a goal, and the grid bounds how many there are.
     asked = spread(requests.select("start", "goal").dropna().distinct(), "goal")

@@ -38,12 +38,17 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         nodes = pa.concat_arrays(batch.columns).unique().sort()
         one, other = (np.asarray(pc.index_in(ends, nodes)) for ends in batch.columns)
-        centre = np.arange(len(nodes))
-        while (centre[one] != centre[other]).any():
-            np.minimum.at(centre, np.maximum(centre[one], centre[other]), np.minimum(centre[one], centre[other]))
-            while (centre[centre] != centre).any():
-                centre = centre[centre]
-        yield pa.record_batch({"node": nodes, "centre": nodes.take(centre)})
+        yield pa.record_batch({"node": nodes, "centre": nodes.take(least_connected(len(nodes), one, other))})
+
+
+def least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within a task: for each of `count` nodes, the least one that the links connect it to."""
+    centre = np.arange(count)
+    while (centre[one] != centre[other]).any():
+        np.minimum.at(centre, np.maximum(centre[one], centre[other]), np.minimum(centre[one], centre[other]))
+        while (centre[centre] != centre).any():
+            centre = centre[centre]
+    return centre
 
 
 def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[str]) -> DataFrame:

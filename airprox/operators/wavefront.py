@@ -6,11 +6,15 @@ shares out the searches, and each runs within one task.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from airprox.operators.graphs import least_connected
+
 # Moves as rows and columns.
 STRAIGHT = ((1, 0), (-1, 0), (0, 1), (0, -1))
 DIAGONAL = ((1, 1), (1, -1), (-1, 1), (-1, -1))
@@ -42,59 +46,85 @@ class WorldGrid:
         row, column = f"{number} div {self.columns}", f"{number} % {self.columns}"
         return f"(({row} + 0.5D) * {self.degrees}D - 90)", f"(({column} + 0.5D) * {self.degrees}D - 180)"
 
-    def mask(self, numbers: Sequence[int]) -> np.ndarray:
-        marked = np.zeros(self.rows * self.columns, bool)
-        marked[np.asarray(numbers, int)] = True
-        return marked
+    def at(self, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        return np.minimum(np.maximum(row, 0), self.rows - 1) * self.columns + column % self.columns
+
+
+@dataclass(frozen=True)
+class Maze:
+    """A grid and the numbers of its blocked cells. It travels small, and each task unpacks it once."""
+
+    grid: WorldGrid
+    blocked_cells: Sequence[int]
 
-    def step_counts(self, blocked: np.ndarray, source: int, targets: np.ndarray) -> np.ndarray:
+    def step_counts(self, source: int, targets: np.ndarray) -> np.ndarray:
         """The fewest straight moves to each target that touch no blocked cell; infinite if there is no way."""
-        return self._spread(blocked, source, targets, STRAIGHT, np.ones((self.rows, len(STRAIGHT))))[0][targets]
+        return self._spread(source, targets, STRAIGHT, np.ones((self.grid.rows, len(STRAIGHT))))[0][targets]
 
-    def shortest_routes(self, blocked: np.ndarray, starts: np.ndarray, goal: int) -> list[list[int] | None]:
+    def shortest_routes(self, starts: np.ndarray, goal: int) -> list[list[int] | None]:
         """For each start, the cells at which a short route to the goal turns, with both ends; None without a way."""
-        north, east = np.transpose(STRAIGHT + DIAGONAL)
-        latitude = np.radians((np.arange(self.rows)[:, None] + 0.5 + north / 2) * self.degrees - 90)
-        cost, towards = self._spread(blocked, goal, starts, STRAIGHT + DIAGONAL, np.hypot(north, east * np.cos(latitude)))
+        is_linked = self._regions[starts] == self._regions[goal]
+        _, towards = self._spread(goal, np.append(starts[is_linked], goal), STRAIGHT + DIAGONAL, self._true_lengths)
 
         def route(start: int) -> list[int]:
             way = [start]
             while way[-1] != goal:
                 way.append(towards[way[-1]])
-            return self._pulled_tight(blocked, np.array(way))
+            return self._pulled_tight(np.array(way))
 
-        return [route(start) if np.isfinite(cost[start]) else None for start in starts]
+        return [route(start) if linked else None for start, linked in zip(starts, is_linked)]
 
-    def _at(self, row: np.ndarray, column: np.ndarray) -> np.ndarray:
-        return row.clip(0, self.rows - 1) * self.columns + column % self.columns
+    @cached_property
+    def _blocked(self) -> np.ndarray:
+        return np.isin(np.arange(self.grid.rows * self.grid.columns), self.blocked_cells)
+
+    @cached_property
+    def _regions(self) -> np.ndarray:
+        """Equal for cells with a way between them. This spares a search of the whole globe for an enclosed one."""
+        free = np.flatnonzero(~self._blocked)
+        row, column = np.divmod(free, self.grid.columns)
+        one, other = np.tile(free, 2), np.append(self.grid.at(row + 1, column), self.grid.at(row, column + 1))
+        return least_connected(len(self._blocked), one[~self._blocked[other]], other[~self._blocked[other]])
+
+    @cached_property
+    def _true_lengths(self) -> np.ndarray:
+        north, east = np.transpose(STRAIGHT + DIAGONAL)
+        latitude = (np.arange(self.grid.rows)[:, None] + 0.5 + north / 2) * self.grid.degrees - 90
+        return np.hypot(north, east * np.cos(np.radians(latitude)))
 
     def _spread(
-        self, blocked: np.ndarray, source: int, targets: np.ndarray, moves: Sequence[tuple[int, int]], lengths: np.ndarray
+        self, source: int, targets: np.ndarray, moves: Sequence[tuple[int, int]], lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The cost of reaching each cell and the cell it is reached from, final at least for the targets."""
-        north, east = np.transpose(moves)
-        cost, came_from = np.full(len(blocked), np.inf), np.zeros(len(blocked), np.int32)
+        blocked, at, (north, east) = self._blocked, self.grid.at, np.transpose(moves)
+        cost, came_from = np.full(len(blocked), np.inf), np.empty(len(blocked), np.int32)
         front = np.array([] if blocked[source] else [source], int)
         cost[front] = 0
         while len(front):
-            row, column = np.divmod(front[:, None], self.columns)
-            onward, offer = self._at(row + north, column + east), cost[front, None] + lengths[row[:, 0]]
-            cuts_corner = blocked[self._at(row + north, column)] | blocked[self._at(row, column + east)]
-            origin, move = np.nonzero((offer < cost[onward] - 1e-9) & ~blocked[onward] & ~cuts_corner)
-            onward, offer = onward[origin, move], offer[origin, move]
+            row, column = np.divmod(front, self.grid.columns)
+            onward, offer = at(row[:, None] + north, column[:, None] + east), cost[front, None] + lengths[row]
+            origin, move = np.nonzero(offer < cost[onward] - 1e-9)
+            onward, offer, origin = onward[origin, move], offer[origin, move], front[origin]
+            # A diagonal move must not cut the corner of a blocked cell either.
+            sideways = onward % self.grid.columns - origin % self.grid.columns
+            offer[blocked[onward] | blocked[origin + sideways] | blocked[onward - sideways]] = np.inf
             np.minimum.at(cost, onward, offer)
             won = offer == cost[onward]
-            came_from[onward[won]] = front[origin[won]]
-            front = np.unique(onward[offer < cost[targets].max()])
+            came_from[onward[won]] = origin[won]
+            front = onward[won & (came_from[onward] == origin) & (offer < cost[targets].max())]
         return cost, came_from
 
-    def _pulled_tight(self, blocked: np.ndarray, way: np.ndarray) -> list[int]:
-        """From each turn, go straight to the last cell of the way that is in sight."""
-        row, column = way // self.columns, np.unwrap(way % self.columns, period=self.columns)
+    def _pulled_tight(self, way: np.ndarray) -> list[int]:
+        """From each turn, go straight on for as long as the cells of the way stay in sight."""
+        columns = self.grid.columns
+        place = way // columns + 0.5 + 1j * (np.unwrap(way % columns, period=columns) + 0.5)
+
+        def is_hidden(no: int) -> bool:
+            line = place[turns[-1]] + (place[no] - place[turns[-1]]) * np.arange(no + 2) / (no + 1)
+            row, column = np.floor(line.real).astype(int) * columns, np.floor(line.imag).astype(int) % columns
+            return self._blocked[np.concatenate([row + column, row[1:] + column[:-1], row[:-1] + column[1:]])].any()
+
         turns = [0]
-        while (here := turns[-1]) < len(way) - 1:
-            share = np.linspace(0, 1, 2 * (len(way) - here))[:, None]
-            y, x = (np.floor(axis[here] + 0.5 + share * (axis[here + 1 :] - axis[here])).astype(int) for axis in (row, column))
-            hit = blocked[self._at(y[1:], x[1:])] | blocked[self._at(y[1:], x[:-1])] | blocked[self._at(y[:-1], x[1:])]
-            turns.append(here + 1 + np.flatnonzero(~hit.any(axis=0))[-1])
+        while turns[-1] < len(way) - 1:
+            turns.append(bisect_left(range(len(way)), True, lo=turns[-1] + 2, key=is_hidden) - 1)
         return way[turns].tolist()

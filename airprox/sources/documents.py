@@ -8,6 +8,8 @@ a field, be it a wrong type or broken syntax. Only such texts are scanned again,
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from airprox.operators.staging import computed_once
@@ -41,18 +43,16 @@ def _with_json(rows: DataFrame, text: str, kind: str, marker: str, marker_found:
     )
 
 
-def _member(variant: str, path: str) -> str:
-    return f"try_variant_get({variant}, '$.{path}')"
+def members(variant: str, keys: Iterable[str]) -> str:
+    """SQL for a struct of some members of a JSON object, each a variant; null if the value is no object."""
+    return f"try_cast({variant} AS struct<{', '.join(f'{key}: variant' for key in keys)}>)"
 
 
-def text_member(variant: str, path: str) -> str:
-    """SQL for a member of a variant if it is a JSON string, else null."""
-    member = _member(variant, path)
-    return f"IF(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
+def as_text(variant: str) -> str:
+    """SQL for a variant's value if it is a JSON string, else null. Only strings can be read as binary."""
+    return f"string(try_cast({variant} AS binary))"
 
 
-def number_member(variant: str, path: str, if_text: str = "NULL") -> str:
-    """SQL for a member if it is a JSON number, `if_text` if it is a string, even a quoted number, else null."""
-    member = _member(variant, path)
-    return f"""CASE schema_of_variant({member}) WHEN 'STRING' THEN {if_text} WHEN 'BOOLEAN' THEN NULL
-               ELSE try_cast({member} AS double) END"""
+def as_number(variant: str) -> str:
+    """SQL for a variant's value if it is a JSON number, else null. A plain cast would accept "1" and true."""
+    return f"try_cast(to_json({variant}) AS double)"

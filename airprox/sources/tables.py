@@ -48,12 +48,15 @@ class Tables:
 
     def dealt_out(self, name: str) -> DataFrame:
         """The table for costly row-by-row work. One too small to split into a task per core is shuffled first."""
-        rows, size = self[name], Folder(self.spark, self._path(name)).size_bytes()
-        too_few_splits = size < SMALLEST_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
-        return spread(rows, *rows.columns[:3]) if too_few_splits and size > WORTH_A_SHUFFLE_BYTES else rows
+        return self._on_all_cores(self[name], name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self._path(name), SCHEMAS[name])
+        return self._on_all_cores(stream_parquet(self.spark, self._path(name), SCHEMAS[name]), name)
+
+    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
+        size = Folder(self.spark, self._path(name)).size_bytes()
+        too_few_splits = size < SMALLEST_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
+        return spread(rows, *rows.columns[:3]) if too_few_splits and size > WORTH_A_SHUFFLE_BYTES else rows
 
     def _path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
