@@ -70,9 +70,10 @@ def entering_positions(flights: DataFrame, closed_map: BorderMap, minutes: int =
     """Eligible positions with each `minute` at which their course has them in a `restricted_zone` they are not yet in."""
     moving = flights.where(f"{classes.IS_ELIGIBLE} AND {sphere.on_globe()}").select(*PLACE, "heading", "velocity")
     lat, lon = sphere.destination("latitude", "longitude", "heading", sphere.radians_flown("velocity", "minute"))
-    timed = moving.selectExpr("*", f"explode(sequence(1, {minutes})) AS minute")
-    ahead = closed_map.inside(computed_once(timed, f"{lat} AS lat", f"{lon} AS lon"), "then", "lat", "lon")
-    return closed_map.locate(ahead, "now").selectExpr(*timed.columns, "explode(array_except(then, now)) AS restricted_zone")
+    timed = closed_map.locate(moving, "now").selectExpr("*", f"explode(sequence(1, {minutes})) AS minute")
+    ahead = closed_map.inside(computed_once(timed, f"{lat} AS lat", f"{lon} AS lon"), "later", "lat", "lon")
+    entered = "explode(array_except(later, now)) AS restricted_zone"
+    return ahead.where("later != now").selectExpr(*moving.columns, "minute", entered)
 
 
 def entry_forecast(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from airprox.session import build_session
 from airprox.sources import feed, layouts
 from airprox.sources.geojson import read_geojson_files
 from airprox.sources.store import Store
-from airprox.sources.tables import SCHEMAS, Tables, read_table
+from airprox.sources.tables import SCHEMAS, Tables, newest_files, read_table
 from airprox.sources.topics import read_topic, stream_parquet
 from airprox.streaming import contact, ingest, live, publish, scoring
 from airprox.streaming.runner import StreamRun
@@ -125,7 +125,8 @@ def raise_escalations(spark: SparkSession, args: Namespace) -> None:
 @command("store", "flights")
 def rebuild_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish the snapshot of the latest batch."""
-    snapshot.publish_snapshot(_flights(spark, args), live.CurrentZones.stored_in(args.store).index(), args.store)
+    latest = newest_files(_flights(spark, args), "created_at", timedelta(0))
+    snapshot.publish_snapshot(latest, live.CurrentZones.stored_in(args.store).index(), args.store)
 
 
 @command("store", "flights")
@@ -152,6 +153,14 @@ def expire_flights(spark: SparkSession, args: Namespace) -> None:
     retention.expire_flights(args.store, args.now or datetime.now(UTC))
 
 
+@command("store")
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that purges, expiry and reloads have taken out of the core tables, for you to delete."""
+    for layout in layouts.CORE:
+        for folder in args.store[layout].unused_folders():
+            print(folder)
+
+
 @command("store")
 def show_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of every panel."""

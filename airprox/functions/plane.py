@@ -5,6 +5,9 @@ from __future__ import annotations
 Point = tuple[str, str]
 Segment = tuple[Point, Point]
 
+# South, north, west and east.
+Rectangle = tuple[str, str, str, str]
+
 BOX = ["min_lat", "max_lat", "min_lon", "max_lon"]
 
 
@@ -42,8 +45,8 @@ def crosses(one: Segment, other: Segment) -> str:
     )
 
 
-def box_sides(margin: float = 0.0, box: str = "") -> tuple[str, str, str, str]:
-    """South, north, west and east of a box that is widened by `margin` degrees per side."""
+def box_sides(margin: float = 0.0, box: str = "") -> Rectangle:
+    """The sides of a box that is widened by `margin` degrees per side."""
     return (
         f"{box}min_lat - {margin}D",
         f"{box}max_lat + {margin}D",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from airprox.functions.plane import Rectangle
+
 EARTH_RADIUS_METRES = 6371008.8
 MILES_PER_METRE = 0.000621371
 EARTH_RADIUS_MILES = 3958.760109
@@ -45,8 +47,8 @@ def in_arc_box(box: str = "") -> str:
     return f"({bulge} >= 1 AND tan(radians(latitude)) >= {south} AND tan(radians(latitude)) <= {north})"
 
 
-def arc_box_sides() -> tuple[str, str, str, str]:
-    """South, north, west and east of the rectangle around the area of `in_arc_box`."""
+def arc_box_sides() -> Rectangle:
+    """The rectangle around the area of `in_arc_box`."""
     south, north = (f"degrees(atan(tan(radians({side})) / {_cos_half_width('')}))" for side in ("min_lat", "max_lat"))
     return f"least(min_lat, {south})", f"greatest(max_lat, {north})", "min_lon", "max_lon"
 

@@ -9,18 +9,33 @@ from pyspark.sql import functions as F
 from airprox.analytics.exposure import OPERATOR_PATTERN
 from airprox.analytics.risk import PLACE
 from airprox.functions import classes
-from airprox.models.features import SEED, feature_vector, is_on_last_day
+from airprox.models.features import SEED, feature_vector, fitted, is_on_last_day
+from airprox.operators.staging import staged_with
 
 # All come from the row itself, so that predicting takes no shuffle and works for a first report too.
-_FEATURES = ("altitude", "vertical_rate", "abs(vertical_rate)", f"callsign RLIKE '{OPERATOR_PATTERN}'", "callsign != ''")
+_FEATURES = {
+    "level": "floor(altitude / 500)",
+    "climb": "floor(vertical_rate / 500 + 0.5)",
+    "is_airline": f"sign(length(callsign)) * IF(callsign RLIKE '{OPERATOR_PATTERN}', 1, -1)",
+}
 
 
 def impute_velocities(flights: DataFrame) -> DataFrame:
-    """The last day's positions in the air, with the `predicted_velocity` learned from the days before."""
+    """The last day's positions in the air, with the `predicted_velocity` learned from the days before.
+
+    Rows with equal features teach a regression tree the same as their weighted mean does. So the history is
+    read once, and the tree's many passes run on a small table.
+    """
     copied, held_out = [*PLACE, "altitude", "velocity"], is_on_last_day(flights)
-    flying = flights.where(F.col("altitude") > classes.AIRBORNE_FEET).select(*copied, feature_vector(_FEATURES))
-    training = flying.where(~held_out & F.col("velocity").isNotNull())
-    if training.isEmpty():
+    flying = flights.where(F.col("altitude") > classes.AIRBORNE_FEET).selectExpr(
+        *copied, *(f"{value} AS {name}" for name, value in _FEATURES.items())
+    )
+    alike = flying.where(~held_out & F.col("velocity").isNotNull()).groupBy(*_FEATURES)
+    training, any_rows = staged_with(
+        alike.agg(feature_vector(_FEATURES), F.avg("velocity").alias("label"), F.count("*").alias("weight"))
+    )
+    if not any_rows:
         return flying.where(held_out).selectExpr(*copied, "0D AS predicted_velocity")
-    model = DecisionTreeRegressor(labelCol="velocity", maxDepth=7, maxBins=64, minInstancesPerNode=20, seed=SEED).fit(training)
-    return model.transform(flying.where(held_out)).selectExpr(*copied, "greatest(prediction, 0) AS predicted_velocity")
+    tree = DecisionTreeRegressor(weightCol="weight", maxDepth=6, maxBins=64, minWeightFractionPerNode=0.01, seed=SEED)
+    predicted = fitted(tree, training).transform(flying.where(held_out).select(*copied, feature_vector(_FEATURES)))
+    return predicted.selectExpr(*copied, "greatest(prediction, 0) AS predicted_velocity")

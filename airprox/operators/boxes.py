@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.functions import plane, sphere
+from airprox.functions.plane import Rectangle
 from airprox.operators.grid import CELL, cover_box, with_cell
 from airprox.operators.lookup import Lookup
 
@@ -48,6 +49,6 @@ class BoxMap:
         return found.selectExpr(*points.columns, f"coalesce(filter(listed, box -> {self.holds}).name, array()) AS {into}")
 
 
-def _listed_by_cell(boxes: DataFrame, sides: tuple[str, str, str, str]) -> Lookup:
+def _listed_by_cell(boxes: DataFrame, sides: Rectangle) -> Lookup:
     cells = cover_box(boxes, CELL_DEGREES, *sides).groupBy(*CELL)
     return Lookup.of(cells.agg(F.collect_set(F.struct("name", *plane.BOX)).alias("listed")))

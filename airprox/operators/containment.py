@@ -24,7 +24,7 @@ CELL_DEGREES = 0.5
 
 
 def outline_pieces(edges: DataFrame, owner: str) -> DataFrame:
-    """One row per outline of an `owner` and cell that it touches or covers, with `edges` and `odd_gates`."""
+    """One row per outline of an `owner` and cell, with `edges` and `odd_gates`. Null edges mean wholly inside."""
     boxed = edges.selectExpr(
         "*",
         "least(lat1, lat2) AS south",
@@ -46,8 +46,8 @@ def outline_pieces(edges: DataFrame, owner: str) -> DataFrame:
         owner,
         "cell_x",
         "filled_y AS cell_y",
-        "IF(filled_y = cell_y, edges, array()) AS edges",
-        "filled_y < cell_y OR (passed - gates) % 2 = 1 AS odd_gates",
+        "IF(filled_y = cell_y, edges, NULL) AS edges",
+        "(passed - gates) % 2 = 1 AS odd_gates",
     )
 
 
@@ -76,7 +76,10 @@ class BorderMap:
     def build(cls, borders: DataFrame) -> BorderMap:
         """Index rows of `name` and GeoJSON `border`. A name may have several borders."""
         pieces = outline_pieces(outline_edges(spread(borders, "name")), "name")
-        cells = pieces.groupBy(*CELL).agg(F.expr("collect_list(struct(name, edges, odd_gates)) AS pieces"))
+        cells = pieces.groupBy(*CELL).agg(
+            F.expr("collect_set(name) FILTER (WHERE edges IS NULL) AS covering"),
+            F.expr("collect_list(struct(name, edges, odd_gates)) FILTER (WHERE edges IS NOT NULL) AS pieces"),
+        )
         return cls(Lookup.of(cells))
 
     def locate(self, points: DataFrame, into: str, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -89,5 +92,6 @@ class BorderMap:
 
     def _located(self, points: DataFrame, into: str, lat: str, lon: str, how: str) -> DataFrame:
         found = self.cells.attach(with_cell(points, CELL_DEGREES, lat, lon), CELL, how)
-        names = f"array_distinct(filter(pieces, piece -> {holds('piece', lat, lon)}).name)"
-        return computed_once(found, f"coalesce({names}, array()) AS {into}").drop(*CELL, "pieces")
+        tested = f"array_union(covering, filter(pieces, piece -> {holds('piece', lat, lon)}).name)"
+        named = found.selectExpr(*points.columns, f"IF(size(pieces) > 0, {tested}, covering) AS holders")
+        return computed_once(named, f"coalesce(holders, array()) AS {into}").drop("holders")

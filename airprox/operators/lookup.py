@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from airprox.operators.staging import staged_with
 
 BROADCAST_LIMIT_SETTING = "spark.airprox.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 MAX_SALTS = 256
 
 
@@ -61,10 +61,10 @@ class Lookup:
         rows, keys, strategy = self.rows, list(on), "broadcast"
         if not self.fits_broadcast:
             salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
-            facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
-            rows = rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-            keys, strategy = [*keys, "salt"], "merge"
+            facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS join_salt")
+            rows = rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS join_salt")
+            keys, strategy = [*keys, "join_salt"], "merge"
         theirs = {key: f"lookup_{key}" for key in keys}
         condition = " AND ".join([*(f"{key} = {theirs[key]}" for key in keys), f"({where})"])
         joined = facts.join(rows.withColumnsRenamed(theirs).hint(strategy), F.expr(condition), how)
-        return joined.drop("salt", *theirs.values())
+        return joined.drop("join_salt", *theirs.values())

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airprox.functions import sphere
+from airprox.functions.plane import Rectangle
 from airprox.operators.grid import CELL, cell_no
 from airprox.operators.lookup import Lookup
 from airprox.operators.shortlists import PARTS, shortlisted
@@ -43,7 +44,7 @@ class EdgeIndex:
     def build(
         cls,
         edges: DataFrame,
-        area: tuple[str, str, str, str] = WHOLE_GLOBE,
+        area: Rectangle = WHOLE_GLOBE,
         cell_degrees: float = 1.0,
         carried: Sequence[str] = (),
     ) -> EdgeIndex:

@@ -13,12 +13,16 @@ from airprox.functions import clock
 BLOCK = timedelta(hours=3)
 
 
+def _per(*keys: str) -> str:
+    return f"PARTITION BY {', '.join(keys) or 'true'}"
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key, by SQL sort terms. Nulls count as the least.
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row per input partition.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    place = f"row_number() OVER ({_per(*keys)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{place} AS place_in_key").where("place_in_key = 1").drop("place_in_key")
 
 
@@ -31,7 +35,7 @@ def with_neighbourhood(
     edge of its block also visits the next one, so the functions see at least all rows within `reach`.
     """
     first, last = (clock.slot_no(f"{time} {sign} {clock.interval(reach)}", BLOCK) for sign in "-+")
-    in_block = f"PARTITION BY {', '.join([*keys, 'block'])} ORDER BY {time}"
+    in_block = f"{_per(*keys, 'block')} ORDER BY {time}"
     visits = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").selectExpr(
         "*", *(f"{function} OVER ({in_block} {frame}) AS {name}" for name, (function, frame) in windowed.items())
     )
@@ -52,8 +56,8 @@ def with_previous(
         return linked.selectExpr(*rows.columns, f"IF({is_recent}, previous, NULL) AS previous")
 
     # Each block of time is ordered on its own. Only the first and last row of each then meet, to bridge them.
-    in_block = f"OVER (PARTITION BY {', '.join([*keys, 'block'])} ORDER BY {time})"
-    across_blocks = f"OVER (PARTITION BY {', '.join(keys) or 'true'} ORDER BY {time})"
+    in_block = f"OVER ({_per(*keys, 'block')} ORDER BY {time})"
+    across_blocks = f"OVER ({_per(*keys)} ORDER BY {time})"
     linked = rows.selectExpr("*", f"{clock.slot_no(time, BLOCK)} AS block").selectExpr(
         *rows.columns, f"{before} {in_block} AS previous", f"lead({time}) {in_block} IS NULL AS ends_block"
     )

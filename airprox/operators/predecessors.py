@@ -2,11 +2,13 @@
 
 Points seek a predecessor in their own cube of space, and offer themselves to the cubes within range. Cubes
 need no care at the poles or at longitude 180. A cube with many seekers is split, and each part keeps only the
-offers that can still be the nearest to some point in it. So no offer is ever paired with more than a few seekers.
+offers that can still be the nearest to some point in it. So no offer meets more than a few seekers in a cube.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
@@ -19,72 +21,94 @@ from airprox.operators.staging import computed_once, staged, staged_with
 
 CROWD = 32
 
+_RANGES_PER_CUBE = 12
 _SPLIT = 4
-_RANGES_PER_CUBE = 16
 _SMALLEST_CUBE = 1e-9
 
+_BUCKET = ["cube", "icao24", "moment"]
+_CUBE = "xxhash64(icao24, moment, cube_x, cube_y, cube_z) AS cube"
+_MILES = sphere.miles_between("offer.latitude", "offer.longitude", "latitude", "longitude")
 
-def with_predecessor(
-    points: DataFrame, key: str, time: str, earlier: tuple[timedelta, timedelta], miles: float, crowd: int = CROWD
-) -> DataFrame:
-    """Add `parent`: the `node` of the nearest point of the same `key` that is within `miles`, or null.
 
-    Only points count that are `earlier` by at least the first span and at most the second. Ties go to the least
-    time, latitude and longitude. `points` is read several times and should be staged.
-    """
-    least, most = map(clock.interval, earlier)
-    slot, reach = 3 * (earlier[1] - earlier[0]) or earlier[1], miles / sphere.EARTH_RADIUS_MILES
-    is_timely = f"{time} - offer.{time} >= {least} AND {time} - offer.{time} <= {most}"
-    size, bucket = reach * _RANGES_PER_CUBE, [key, "moment", "cube"]
-
-    def matched(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-        distance = sphere.miles_between("offer.latitude", "offer.longitude", "latitude", "longitude")
-        pairs = seekers.select(*points.columns, "moment", "cube").join(offers, bucket, "left")
-        pairs = pairs.selectExpr("*", f"IF({is_timely}, {distance}, NULL) AS miles")
-        nearest = first_per(pairs, [*bucket, "node"], ["miles NULLS LAST", "offer"])
-        return nearest.selectExpr(*points.columns, f"IF(miles <= {miles}, offer.node, NULL) AS parent")
+@dataclass(frozen=True)
+class Range:
+    """How far away a predecessor may be, and how much earlier it must be. All limits are included."""
+
+    miles: float
+    least_earlier: timedelta
+    most_earlier: timedelta
+
+    @property
+    def radians(self) -> float:
+        return self.miles / sphere.EARTH_RADIUS_MILES
+
+    @property
+    def is_timely(self) -> str:
+        least, most = clock.interval(self.least_earlier), clock.interval(self.most_earlier)
+        return f"created_at - offer.created_at BETWEEN {least} AND {most}"
+
+
+def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
+    """Add `parent`: the `node` of the nearest position of the same address within range, or null.
 
+    Ties go to the least time, latitude and longitude. `points` is read several times and should be staged.
+    """
+    size, slot = within.radians * _RANGES_PER_CUBE, within.least_earlier + within.most_earlier
     placed = computed_once(points, *sphere.unit_vector(""))
-    seekers = placed.selectExpr("*", f"{clock.slot_no(time, slot)} AS moment", f"{_cube(size)} AS cube")
-    slots = ", ".join(clock.slot_no(f"{time} + {span}", slot) for span in (least, most))
-    offers = _in_cubes_around(placed, size, reach).selectExpr(
-        key, f"explode(sequence({slots})) AS moment", "cube", f"struct({time}, latitude, longitude, node) AS offer"
-    )
+    seekers = _in_own_cube(placed, clock.slot_no("created_at", slot), size)
+    offers = _in_cubes_around(placed, within, slot, size)
 
     found = []
     while size > _SMALLEST_CUBE:
-        crowded, any_crowded = staged_with(seekers.groupBy(*bucket).count().where(F.col("count") > crowd))
+        crowded, any_crowded = staged_with(seekers.groupBy("cube").count().where(F.col("count") > CROWD))
         if not any_crowded:
             break
-        found.append(matched(*(side.join(crowded, bucket, "left_anti") for side in (seekers, offers))))
+        found.append(_matched(*(side.join(crowded, "cube", "left_anti") for side in (seekers, offers)), within))
         size /= _SPLIT
-        part = f"struct({clock.micros_since_epoch(time)} AS moment, {_cube(size)} AS cube) AS part"
-        seekers = staged(seekers.join(crowded, bucket, "left_semi").selectExpr("*", part))
-        contenders = offers.join(seekers.select(*bucket, time, "part").distinct(), bucket).where(is_timely)
-        offers = staged(_unbeaten(contenders.select(key, "part.*", "offer"), bucket, size, reach))
-        seekers = seekers.selectExpr("* EXCEPT (moment, cube, part)", "part.*")
-    return reduce(DataFrame.union, found, matched(seekers, offers))
+        seekers = seekers.join(crowded, "cube", "left_semi").selectExpr(*placed.columns, "cube AS whole")
+        seekers = staged(_in_own_cube(seekers, clock.micros_since_epoch("created_at"), size))
+        offers = offers.join(crowded, "cube", "left_semi").selectExpr("cube AS whole", "icao24", "offer")
+        parts = seekers.select("whole", *_BUCKET, "created_at", "cube_x", "cube_y", "cube_z").distinct()
+        offers = staged(_unbeaten(offers.join(parts, ["whole", "icao24"]), within, size))
+    linked = (part.select(*points.columns, "parent") for part in [*found, _matched(seekers, offers, within)])
+    return reduce(DataFrame.union, linked)
 
 
-def _cube(size: float) -> str:
-    return "struct(" + ", ".join(f"floor({axis} / {size}D) AS cube_{axis}" for axis in "xyz") + ")"
+def _in_own_cube(placed: DataFrame, moment: str, size: float) -> DataFrame:
+    corner = (f"floor({axis} / {size}D) AS cube_{axis}" for axis in "xyz")
+    return placed.selectExpr("*", f"{moment} AS moment", *corner).selectExpr("*", _CUBE)
 
 
-def _in_cubes_around(placed: DataFrame, size: float, reach: float) -> DataFrame:
+def _in_cubes_around(placed: DataFrame, within: Range, slot: timedelta, size: float) -> DataFrame:
+    later = (f"created_at + {clock.interval(span)}" for span in (within.least_earlier, within.most_earlier))
+    placed = placed.selectExpr("*", f"explode(sequence({', '.join(clock.slot_no(t, slot) for t in later)})) AS moment")
     for axis in "xyz":
-        ends = ", ".join(f"floor(({axis} {sign} {reach}D) / {size}D)" for sign in "-+")
+        ends = ", ".join(f"floor(({axis} {sign} {within.radians}D) / {size}D)" for sign in "-+")
         placed = placed.selectExpr("*", f"explode(sequence({ends})) AS cube_{axis}")
-    return placed.selectExpr("*", "struct(cube_x, cube_y, cube_z) AS cube")
+    return placed.selectExpr(_CUBE, "icao24", "moment", "struct(created_at, latitude, longitude, node) AS offer")
+
 
+def _matched(seekers: DataFrame, offers: DataFrame, within: Range) -> DataFrame:
+    tests = [f"own.{name} = other.{name}" for name in _BUCKET]
+    tests += [f"abs(latitude - offer.latitude) <= {math.degrees(within.radians) * 1.01}D", within.is_timely]
+    in_range = F.expr(" AND ".join([*tests, f"{_MILES} <= {within.miles}"]))
+    pairs = seekers.alias("own").join(offers.alias("other"), in_range, "left").select("own.*", "offer")
+    return first_per(pairs, ["node", *_BUCKET], [_MILES, "offer"]).selectExpr("*", "offer.node AS parent")
 
-def _unbeaten(offers: DataFrame, bucket: list[str], size: float, reach: float) -> DataFrame:
-    """Drop the offers that are out of range of their cube, or farther than its most central offer from all of it."""
-    at_offer = offers.selectExpr("*", *sphere.unit_vector("", "offer.latitude", "offer.longitude"))
-    centred = computed_once(at_offer, *(f"{a} / {size}D - cube.cube_{a} - 0.5D AS own_{a}" for a in "xyz"))
-    in_range = centred.where(f"sqrt({sphere.dot('own_', 'own_')}) <= {reach / size + 1}D")
-    rivals = in_range.groupBy(*bucket).agg(
+
+def _unbeaten(offers: DataFrame, within: Range, size: float) -> DataFrame:
+    """Drop the offers that are out of range of their cube, or farther than its most central offer from all of it.
+
+    Places are taken from the cube's centre, with its side as the unit.
+    """
+    placed = offers.where(within.is_timely).selectExpr("*", *sphere.unit_vector("", "offer.latitude", "offer.longitude"))
+    centred = computed_once(placed, *(f"{axis} / {size}D - cube_{axis} - 0.5D AS own_{axis}" for axis in "xyz"))
+    gap = " + ".join(f"pow(greatest(abs(own_{axis}) - 0.501D, 0), 2)" for axis in "xyz")
+    in_range = centred.where(f"sqrt({gap}) <= {within.radians / size}D")
+    in_range = staged(in_range.select(*_BUCKET, "offer", "own_x", "own_y", "own_z"))
+    rivals = in_range.groupBy(*_BUCKET).agg(
         *(F.expr(f"min_by(own_{axis}, {sphere.dot('own_', 'own_')}) AS rival_{axis}") for axis in "xyz")
     )
     lead = " + ".join(f"(own_{axis} - rival_{axis}) * (own_{axis} + rival_{axis})" for axis in "xyz")
     leeway = " + ".join(f"abs(own_{axis} - rival_{axis})" for axis in "xyz")
-    return in_range.join(rivals, bucket).where(f"{lead} <= 1.001 * ({leeway})").select(*bucket, "offer")
+    return in_range.join(rivals, _BUCKET).where(f"{lead} <= 1.001 * ({leeway})").select(*_BUCKET, "offer")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airprox.functions.plane import Rectangle
 from airprox.operators.grid import CELL, overlaps_box
 from airprox.operators.staging import spread
 
@@ -27,11 +28,11 @@ _TILE_DEGREES = 8.0
 _LAST_LONGITUDE = 190
 
 
-def shortlisted(edges: DataFrame, size: float, area: tuple[str, str, str, str]) -> DataFrame:
+def shortlisted(edges: DataFrame, size: float, area: Rectangle) -> DataFrame:
     """Copy each edge to the cells of `size` degrees in whose `parts` it may be the nearest of its `shape`.
 
     `size` is a power of two. Left out are cells beyond the edge's `reach`, in degrees of arc, and cells outside
-    the rectangle `area`: south, north, west and east.
+    the `area`.
     """
     on_globe = edges.selectExpr("*", "-0.5D AS cell_x", "-0.5D AS cell_y", "1L AS parts")
     tiles = _narrowed(on_globe, _GLOBE_DEGREES, _TILE_DEGREES, 1).where(overlaps_box(_TILE_DEGREES, *area))

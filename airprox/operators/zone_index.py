@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.functions import plane, sphere
+from airprox.functions.plane import Rectangle
 from airprox.operators import boxes, containment
 from airprox.operators.grid import CELL, cell_no, with_cell
 from airprox.operators.lookup import Lookup
-from airprox.operators.nearest_edge import ANY_DISTANCE, EdgeIndex
+from airprox.operators.nearest_edge import ANY_DISTANCE, WHOLE_GLOBE, EdgeIndex
 from airprox.operators.rings import BOX_AS_BORDER, outline_edges
 from airprox.operators.staging import concurrently, spread, staged
 
@@ -22,8 +23,12 @@ BAND_DEGREES = 2.0
 # How far borders are measured, in degrees of arc: just past 138 miles.
 REACH_DEGREES = 2.01
 
+# Cell sizes in degrees. Fine cells double the index and halve the work per position, which pays from some millions.
+COARSE_CELLS, FINE_CELLS = 1.0, 0.5
+
 # Zones with the same name and box have one shape, which is indexed once.
 _SHAPE = "xxhash64(lower(country), min_lat, max_lat, min_lon, max_lon) AS shape"
+_OUTLINE = ["shape", *plane.BOX, "has_border"]
 
 
 @dataclass(frozen=True)
@@ -35,30 +40,37 @@ class ZoneIndex:
     """
 
     zones: Lookup
+    shapes: Lookup
     pieces: Lookup
     edges: EdgeIndex
     pairs_if: str
 
     @classmethod
-    def build(cls, zones: DataFrame, borders: DataFrame) -> ZoneIndex:
+    def build(cls, zones: DataFrame, borders: DataFrame, cell_degrees: float = COARSE_CELLS) -> ZoneIndex:
         """Index `zones` for the positions in their bands. A box is measured however far away it is."""
-        bands, outlines = concurrently(
+        shapes = _shapes(zones, borders, box_reach=ANY_DISTANCE)
+        listed, bands, outlines = concurrently(
             zones.sparkSession,
-            lambda: boxes.box_cells(_with_shape(zones, borders), BAND_DEGREES),
-            lambda: _index_outlines(zones, borders, ANY_DISTANCE, area=plane.box_sides(BAND_DEGREES)),
+            lambda: Lookup.of(zones.selectExpr("*", _SHAPE)),
+            lambda: boxes.box_cells(shapes.select(*_OUTLINE).distinct(), BAND_DEGREES),
+            lambda: _index_outlines(shapes, plane.box_sides(BAND_DEGREES), cell_degrees),
         )
-        return cls(bands, *outlines, pairs_if=plane.in_box(BAND_DEGREES))
+        return cls(listed, bands, *outlines, pairs_if=plane.in_box(BAND_DEGREES))
 
     @classmethod
     def beyond_bands(cls, zones: DataFrame, borders: DataFrame) -> ZoneIndex:
         """Index `zones` for the positions that are in reach of them although outside their bands."""
-        pieces, edges = _index_outlines(zones, borders, REACH_DEGREES)
+        shapes = _shapes(zones, borders, box_reach=REACH_DEGREES)
+        listed, (pieces, edges) = concurrently(
+            zones.sparkSession,
+            lambda: Lookup.of(zones.selectExpr("*", _SHAPE)),
+            lambda: _index_outlines(shapes, WHOLE_GLOBE, COARSE_CELLS),
+        )
         covered = _in_box_grid(pieces.rows, containment.CELL_DEGREES)
-        reached = _in_box_grid(edges.cells(), edges.cell_degrees)
-        columns = covered.union(reached).groupBy("shape", "cell_x")
+        columns = covered.union(_in_box_grid(edges.cells(), edges.cell_degrees)).groupBy("shape", "cell_x")
         cells = columns.agg(F.expr("explode(sequence(min(cell_y), max(cell_y))) AS cell_y"))
-        placed = Lookup.of(_with_shape(zones, borders).join(cells, "shape"))
-        return cls(placed, pieces, edges, pairs_if=f"NOT {plane.in_box(BAND_DEGREES)}")
+        around = Lookup.of(shapes.select(*_OUTLINE).distinct().join(cells, "shape"))
+        return cls(listed, around, pieces, edges, pairs_if=f"NOT {plane.in_box(BAND_DEGREES)}")
 
     def measure(
         self, positions: DataFrame, where: str = "true", matching: Sequence[str] = (), keep_all: bool = False
@@ -66,45 +78,47 @@ class ZoneIndex:
         """Pair positions with zones: the columns of both, `contained` and `miles_from_zone`.
 
         `contained` is null for a zone without a border. Beyond the reach of a border, the distance is null or
-        too large. A pair must meet `where` and agree on the `matching` columns. With `keep_all`, a position
-        without any pair appears once, with nulls.
+        too large. A position must meet `where` and agree with the zone on the `matching` columns. With
+        `keep_all`, every position appears at least once, and rows that are no pair have nulls.
         """
         placed, how = with_cell(positions, boxes.CELL_DEGREES), "left" if keep_all else "inner"
-        pairs = self.zones.attach(placed, [*CELL, *matching], how, f"{self.pairs_if} AND ({where})").drop(*CELL)
-        tested = self.pieces.attach(with_cell(pairs, containment.CELL_DEGREES), ["shape", *CELL], "left").selectExpr(
-            *pairs.columns,
-            f"""CASE WHEN has_border THEN exists(pieces, piece -> {containment.holds("piece")}) IS TRUE
+        near = self.shapes.attach(placed, CELL, how, f"{self.pairs_if} AND ({where})").drop(*CELL)
+        tested = self.pieces.attach(with_cell(near, containment.CELL_DEGREES), ["shape", *CELL], "left").selectExpr(
+            *positions.columns,
+            "shape",
+            "has_border",
+            f"""CASE WHEN has_border THEN (is_covered OR exists(pieces, piece -> {containment.holds("piece")})) IS TRUE
                      WHEN NOT has_border THEN {sphere.in_arc_box()} END AS inside""",
         )
-        return self.edges.measure(tested, wanted="NOT inside").selectExpr(
+        # The zones' texts join last, so that the geometry does not drag them along.
+        return self.zones.attach(self.edges.measure(tested, wanted="NOT inside"), ["shape", *matching], how).selectExpr(
             "* EXCEPT (shape, has_border, inside, radians)",
-            "IF(has_border, inside, NULL) AS contained",
-            f"IF(inside, 0D, {sphere.rounded_miles('radians')}) AS miles_from_zone",
+            "IF(has_border AND country IS NOT NULL, inside, NULL) AS contained",
+            f"IF(country IS NULL, NULL, IF(inside, 0D, {sphere.rounded_miles('radians')})) AS miles_from_zone",
         )
 
 
-def _with_shape(zones: DataFrame, borders: DataFrame) -> DataFrame:
-    names = borders.selectExpr("lower(country_name) AS border_name").distinct()
-    matched = zones.join(names, F.expr("lower(country) = border_name"), "left")
-    return matched.selectExpr(*zones.columns, _SHAPE, "border_name IS NOT NULL AS has_border")
-
-
-def _index_outlines(zones: DataFrame, borders: DataFrame, box_reach: float, **options) -> tuple[Lookup, EdgeIndex]:
-    shapes = spread(zones.selectExpr(_SHAPE, "lower(country) AS name", *plane.BOX), "shape").distinct()
-    outlines = shapes.join(borders, F.expr("name = lower(country_name)"), "left").selectExpr(
+def _shapes(zones: DataFrame, borders: DataFrame, box_reach: float) -> DataFrame:
+    """Each distinct name and box with every `border` of that name, compared lower-cased, or else with the box."""
+    distinct = spread(zones.selectExpr(_SHAPE, "lower(country) AS name", *plane.BOX), "shape").distinct()
+    return distinct.join(borders, F.expr("name = lower(country_name)"), "left").selectExpr(
         "shape",
         *plane.BOX,
         "border IS NOT NULL AS has_border",
         f"IF(border IS NULL, {box_reach}D, {REACH_DEGREES}D) AS reach",
         f"coalesce(border, {BOX_AS_BORDER}) AS border",
     )
-    edges = staged(outline_edges(outlines))
+
+
+def _index_outlines(shapes: DataFrame, area: Rectangle, cell_degrees: float) -> tuple[Lookup, EdgeIndex]:
+    edges = staged(outline_edges(shapes))
 
     def border_pieces() -> Lookup:
         cells = containment.outline_pieces(edges.where("has_border"), "shape").groupBy("shape", *CELL)
-        return Lookup.of(cells.agg(F.expr("collect_list(struct(edges, odd_gates)) AS pieces")))
+        pieces = F.expr("collect_list(struct(edges, odd_gates)) AS pieces")
+        return Lookup.of(cells.agg(F.expr("any(edges IS NULL) AS is_covered"), pieces))
 
-    return concurrently(zones.sparkSession, border_pieces, lambda: EdgeIndex.build(edges, **options))
+    return concurrently(shapes.sparkSession, border_pieces, lambda: EdgeIndex.build(edges, area, cell_degrees))
 
 
 def _in_box_grid(cells: DataFrame, size: float) -> DataFrame:

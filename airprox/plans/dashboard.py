@@ -12,7 +12,7 @@ from airprox.sources.store import Store
 
 def _published(spark: SparkSession, data_dir: str) -> Dashboard:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    publish_snapshot(inputs["flights"], inputs.zone_index(), store)
+    publish_snapshot(*inputs.present(), store)
     return Dashboard.open(store, inputs.zones)
 
 

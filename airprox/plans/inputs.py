@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airprox.analytics import risk
-from airprox.operators.zone_index import ZoneIndex
-from airprox.sources.tables import Tables
+from airprox.operators.zone_index import COARSE_CELLS, FINE_CELLS, ZoneIndex
+from airprox.sources.tables import Tables, newest_files
+
+LARGE_TRAFFIC_BYTES = 64 * 1024 * 1024
 
 
 class Inputs(Tables):
@@ -24,7 +26,13 @@ class Inputs(Tables):
         return self.dealt_out("flights")
 
     def zone_index(self) -> ZoneIndex:
-        return ZoneIndex.build(self.zones, self.borders)
+        """An index for measuring all stored positions."""
+        is_large = self.size_bytes("flights") > LARGE_TRAFFIC_BYTES
+        return ZoneIndex.build(self.zones, self.borders, FINE_CELLS if is_large else COARSE_CELLS)
 
     def risk_pairs(self) -> DataFrame:
         return risk.risk_pairs(self.traffic, self.zone_index())
+
+    def present(self) -> tuple[DataFrame, ZoneIndex]:
+        """The part of the stored positions that holds all recent ones, and an index for measuring it."""
+        return newest_files(self["flights"], "created_at", risk.RECENT), ZoneIndex.build(self.zones, self.borders)

@@ -12,14 +12,12 @@ from airprox.sources.store import Store
 
 def risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each aircraft of the last two minutes with its worst nearby zone, scored and labelled."""
-    inputs = Inputs(spark, data_dir)
-    return risk.register_risk_view(inputs["flights"], inputs.zone_index())
+    return risk.register_risk_view(*Inputs(spark, data_dir).present())
 
 
 def risk_view_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the older form of the risk view, which drops aircraft outside a known border."""
-    inputs = Inputs(spark, data_dir)
-    return risk.register_risk_view(inputs["flights"], inputs.zone_index(), outside=risk.Outside.EXCLUDE)
+    return risk.register_risk_view(*Inputs(spark, data_dir).present(), outside=risk.Outside.EXCLUDE)
 
 
 def risk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airprox import schemas
 from airprox.operators.staging import spread
@@ -36,6 +38,19 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def newest_files(table: DataFrame, time: str, span: timedelta) -> DataFrame:
+    """The files of a table that have a row within `span` of its greatest `time`. Finding them reads one column.
+
+    Spark cannot skip Parquet data by a timestamp without a zone, so a plain filter would read the whole table.
+    """
+    if len(table.inputFiles()) < 2:
+        return table
+    path = F.col("_metadata.file_path")
+    files = table.groupBy(path.alias("path")).agg(F.max(time).alias("last"))
+    newest = files.where(F.col("last") >= files.agg(F.max("last")).scalar() - F.lit(span))
+    return table.where(path.isin([file.path for file in newest.collect()]))
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads `<folder>/<table>.parquet` with the table's declared schema."""
@@ -53,8 +68,11 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         return self._on_all_cores(stream_parquet(self.spark, self._path(name), SCHEMAS[name]), name)
 
+    def size_bytes(self, name: str) -> int:
+        return Folder(self.spark, self._path(name)).size_bytes()
+
     def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
-        size = Folder(self.spark, self._path(name)).size_bytes()
+        size = self.size_bytes(name)
         too_few_splits = size < SMALLEST_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
         return spread(rows, *rows.columns[:3]) if too_few_splits and size > WORTH_A_SHUFFLE_BYTES else rows
 

@@ -32,6 +32,8 @@ def test_the_stages_one_by_one_give_the_monitors_snapshot(awkward, store, tmp_pa
     assert "Risk Level" in capsys.readouterr().out
     run("expire-flights", store=store.root, now="2025-03-11T01:00+01:00")
     assert store[layouts.FLIGHTS].partitions() == []
+    run("list-unused", store=store.root)
+    assert f"{store.root}/flights/data/" in capsys.readouterr().out
 
 
 def test_borders_load_from_plain_geojson_and_csv_files(store, tmp_path):

@@ -3,6 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
+from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -10,6 +11,9 @@ import pytest
 from airprox.operators import graphs, staging
 from airprox.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from airprox.sources.documents import with_json_array, with_json_object
+from airprox.sources.tables import newest_files, read_table
+from tests.rows import flight
+from tests.support import write_table
 from tests.test_queries import check_query
 
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
@@ -73,6 +77,15 @@ def test_roots_of_a_chain_that_leaves_every_neighbourhood(spark):
     assert sorted(found) == [(no, "0", no) for no in range(300)]
 
 
+def test_only_files_with_recent_rows_are_read_again(spark, tmp_path):
+    folder = tmp_path / "odd name%"
+    for name, seconds in {"old": [0, 79], "mixed": [10, 80], "new": [200]}.items():
+        write_table([flight(name, 0, 0, second) for second in seconds], "flights", folder / f"{name}.parquet")
+    recent = newest_files(read_table(spark, "flights", str(folder)), "created_at", timedelta(minutes=2))
+    (folder / "old.parquet").write_text("unreadable")
+    assert sorted(row.icao24 for row in recent.collect()) == ["mixed", "mixed", "new"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     spark = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     spark.conf.get.return_value = None
