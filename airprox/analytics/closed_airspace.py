@@ -31,7 +31,8 @@ def incursion_depths(flights: DataFrame, zones: DataFrame, borders: DataFrame) -
         "*",
         "xxhash64(name) AS shape",
         f"{ANY_DISTANCE}D AS reach",
-        *(f"{end}({axis}1) OVER (PARTITION BY name) AS {end}_{axis}" for axis in ("lat", "lon") for end in ("min", "max")),
+        *(f"min({axis}1) OVER (PARTITION BY name) AS min_{axis}" for axis in ("lat", "lon")),
+        *(f"max({axis}1) OVER (PARTITION BY name) AS max_{axis}" for axis in ("lat", "lon")),
     )
     closed_map, index = concurrently(
         flights.sparkSession, lambda: BorderMap.build(closed), lambda: EdgeIndex.build(edges, plane.box_sides())
@@ -67,7 +68,7 @@ def nearest_closed_zone(flights: DataFrame, zones: DataFrame, borders: DataFrame
 
 
 def entering_positions(flights: DataFrame, closed_map: BorderMap, minutes: int = FORECAST_MINUTES) -> DataFrame:
-    """Eligible positions with each `minute` at which their course has them in a `restricted_zone` they are not yet in."""
+    """Eligible positions with each `minute` at which their course has led them into a new `restricted_zone`."""
     moving = flights.where(f"{classes.IS_ELIGIBLE} AND {sphere.on_globe()}").select(*PLACE, "heading", "velocity")
     lat, lon = sphere.destination("latitude", "longitude", "heading", sphere.radians_flown("velocity", "minute"))
     timed = closed_map.locate(moving, "now").selectExpr("*", f"explode(sequence(1, {minutes})) AS minute")

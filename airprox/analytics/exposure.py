@@ -33,7 +33,9 @@ def kpi_timeline(flights: DataFrame, index: ZoneIndex) -> DataFrame:
         F.expr(f"count(DISTINCT IF(zone_status = '{classes.INSIDE}', restricted_zone, NULL)) AS active_conflict_zones"),
         *map(F.expr, SCORE_COUNTS),
     )
-    seen = flights.groupBy("created_at").agg(F.count("*").alias("positions"), F.countDistinct("icao24").alias("aircraft"))
+    seen = flights.groupBy("created_at").agg(
+        F.count("*").alias("positions"), F.countDistinct("icao24").alias("aircraft")
+    )
     return seen.join(flagged, "created_at", "left").fillna(0)
 
 
@@ -116,7 +118,7 @@ def zone_quantiles(pairs: DataFrame) -> DataFrame:
         "restricted_zone",
         "zone_status",
         "pairs",
-        *(f"{name}[{no}] AS {name}_p{percent}" for name, wanted in percents.items() for no, percent in enumerate(wanted)),
+        *(f"{name}[{no}] AS {name}_p{percent}" for name in percents for no, percent in enumerate(percents[name])),
     )
 
 

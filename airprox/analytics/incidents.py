@@ -58,7 +58,7 @@ def dark_gaps(flights: DataFrame, index: ZoneIndex) -> DataFrame:
     """The silences that began inside or near a zone and ended with a new report."""
     last_state = ["restricted_zone", "zone_status", "miles_from_zone", "risk_score"]
     worst = first_per(risk.scored_positions(flights, index), risk.MOMENT, [*risk.WORST_FIRST, "restricted_zone"])
-    linked = with_previous(worst.select(*risk.MOMENT, *last_state), ["icao24"], "created_at", last_state, LONGEST_SILENCE)
+    linked = with_previous(worst, ["icao24"], "created_at", last_state, LONGEST_SILENCE)
     silent = linked.where(f"created_at - previous.created_at > {clock.interval(CONTACT_GAP)}")
     return silent.where(F.col("previous.zone_status").isin(classes.INSIDE, classes.NEAR)).selectExpr(
         "icao24",

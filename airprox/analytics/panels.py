@@ -10,7 +10,7 @@ from airprox.functions import classes
 # The headline counts by score.
 HEADLINE_SCORES = {"inside_closed": 10, "near_closed_or_inside_high_risk": 7, "near_high_risk_or_inside_restricted": 5}
 
-# Display titles that are not simply the column's name in capitalised words. Map widgets look for lower-case coordinates.
+# Display titles other than the column's name in capitalised words. Map widgets look for lower-case coordinates.
 _TITLES = {
     "altitude_ft": "Altitude ft",
     "icao24": "ICAO24",

@@ -40,7 +40,8 @@ def airfield_detours(flights: DataFrame, zones: DataFrame, borders: DataFrame) -
     airfields = counts.where(F.col("count") * AIRFIELD_IF_ONE_IN >= (total or 0))
 
     lat, lon = grid.centre("cell")
-    centres = spark.range(grid.rows * grid.columns).selectExpr("id AS cell", f"{lat} AS latitude", f"{lon} AS longitude")
+    cells = spark.range(grid.rows * grid.columns).toDF("cell")
+    centres = cells.selectExpr("cell", f"{lat} AS latitude", f"{lon} AS longitude")
     maze = Maze(grid, _cell_numbers(BorderMap.build(closed_borders(zones, borders)).inside(centres, "zones")))
     targets = _cell_numbers(airfields)
 
@@ -112,7 +113,8 @@ def _with_start(warned: DataFrame, closed_map: BorderMap, closed: DataFrame) ->
     """Add `start`: the nearest free cell whose centre the aircraft can reach without crossing a closed border."""
     around = with_cell(warned, ROUTE_GRID.degrees)
     for axis in CELL:
-        around = around.withColumn(axis, F.expr(f"explode(sequence({axis} - {_JOINING_CELLS}, {axis} + {_JOINING_CELLS}))"))
+        nearby = F.sequence(F.col(axis) - _JOINING_CELLS, F.col(axis) + _JOINING_CELLS)
+        around = around.withColumn(axis, F.explode(nearby))
     lat, lon = ROUTE_GRID.centre("cell")
     legs = _with_open_cell(around, closed_map).selectExpr(
         *warned.columns, "cell", "longitude AS lon1", "latitude AS lat1", f"{lon} AS lon2", f"{lat} AS lat2"

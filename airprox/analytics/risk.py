@@ -19,7 +19,9 @@ RECENT = timedelta(minutes=2)
 # One aircraft in one batch.
 MOMENT = ["icao24", "created_at"]
 PLACE = [*MOMENT, "latitude", "longitude"]
-STATE = ["icao24", "callsign", "latitude", "longitude", "altitude", "heading", "velocity", "vertical_rate", "created_at"]
+STATE = [
+    "icao24", "callsign", "latitude", "longitude", "altitude", "heading", "velocity", "vertical_rate", "created_at"
+]
 
 PAIR_COLUMNS = [
     *STATE, "restricted_zone", "severity", "reason", "miles_from_zone", "zone_area", "zone_status", "risk_score",
@@ -48,7 +50,9 @@ class Outside(Enum):
 VIEW_NAMES = {Outside.MEASURE: "flight_risk_analytics", Outside.EXCLUDE: "flight_risk_analytics_exclude"}
 
 
-def zone_distances(positions: DataFrame, index: ZoneIndex, within: float | None = classes.APPROACHING_MILES) -> DataFrame:
+def zone_distances(
+    positions: DataFrame, index: ZoneIndex, within: float | None = classes.APPROACHING_MILES
+) -> DataFrame:
     """Every position's distance to each zone of the index, up to `within` miles if that is given."""
     pairs = index.measure(positions.select(*PLACE))
     near = pairs if within is None else pairs.where(F.col("miles_from_zone") <= within)
@@ -57,7 +61,7 @@ def zone_distances(positions: DataFrame, index: ZoneIndex, within: float | None
 
 def zone_candidates(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Every eligible position with each zone in whose band it lies."""
-    pairs = join_boxes(flights.where(classes.IS_ELIGIBLE), zones.select("country", "severity", *plane.BOX), BAND_DEGREES)
+    pairs = join_boxes(flights.where(classes.IS_ELIGIBLE), zones, BAND_DEGREES)
     return pairs.selectExpr(*PLACE, "country AS restricted_zone", "severity", f"{plane.in_box()} AS in_box")
 
 
@@ -78,7 +82,7 @@ def scored_positions(positions: DataFrame, index: ZoneIndex, matching: Sequence[
 
 
 def with_worst_score(positions: DataFrame, index: ZoneIndex, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of each position and its highest `risk_score`. Equal ones are merged, and counted in `repeats`.
+    """The `keep` columns of each position and its highest `risk_score`. Equal ones are merged into `repeats`.
 
     Positions are grouped before they are paired, so that bringing the pairs together takes no second shuffle.
     """

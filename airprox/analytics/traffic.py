@@ -63,7 +63,7 @@ def hotspots(flights: DataFrame) -> DataFrame:
 
     # Each cell links to itself, to the east and to the three cells north of it.
     offsets = F.lit([0, 1, row_length - 1, row_length, row_length + 1])
-    reaching = dense.select("node", F.explode(offsets).alias("offset")).selectExpr("node AS one", "node + offset AS other")
+    reaching = dense.withColumn("offset", F.explode(offsets)).selectExpr("node AS one", "node + offset AS other")
     links = reaching.join(dense.selectExpr("node AS other"), "other", "left_semi")
     labelled = staged(dense.join(connected_components(links), "node"))
     areas = labelled.groupBy("component").agg(

@@ -44,7 +44,7 @@ OPTIONS = {
         "type": lambda seconds: timedelta(seconds=float(seconds)),
         "default": None,
     },
-    "now": {"help": "the present time in ISO 8601; by default the clock's", "type": datetime.fromisoformat, "default": None},
+    "now": {"help": "the present time in ISO 8601", "type": datetime.fromisoformat, "default": None},
     "name": {"help": "one of those that list-queries shows", "choices": QUERIES, "metavar": "QUERY"},
 }
 
@@ -71,7 +71,8 @@ def run_monitor(spark: SparkSession, args: Namespace) -> None:
 @command("map", "overrides", "aliases", "store")
 def load_borders(spark: SparkSession, args: Namespace) -> None:
     """Replace the polygon and border tables by a downloaded map."""
-    files = read_geojson_files(spark, args.map) if args.map.endswith("json") else read_table(spark, "border_files", args.map)
+    is_table = not args.map.endswith("json")
+    files = read_table(spark, "border_files", args.map) if is_table else read_geojson_files(spark, args.map)
     overrides = read_table(spark, "name_overrides", args.overrides)
     borders.load_borders(files, overrides, read_table(spark, "region_aliases", args.aliases), args.store)
 

@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 DETAILS = ("registration", "aircraft_type", "description", "category")
 
 _SEEN = "first_seen timestamp_ntz, last_seen timestamp_ntz, reports bigint"
+_REPORT_ORDER = "polled_at, poll_id, entry_no"
 _DATED = "struct<polled_at: timestamp_ntz, poll_id: bigint, entry_no: int, value: string>"
 
 REGISTER = Layout(
@@ -41,12 +42,16 @@ def merge_polls(polls: DataFrame, store: Store) -> int:
     seen = feed.extended_records(fresh).where("icao24 != ''").selectExpr(
         "icao24",
         "nullif(registration, '') AS seen_as",
-        *(f"IF({name} != '', struct(polled_at, poll_id, entry_no, {name} AS value), NULL) AS {name}" for name in DETAILS),
+        *(f"IF({name} != '', struct({_REPORT_ORDER}, {name} AS value), NULL) AS {name}" for name in DETAILS),
         "polled_at AS first_seen",
         "polled_at AS last_seen",
         "1L AS reports",
     )
-    totals = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("reports").alias("reports")]
+    totals = [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("reports").alias("reports"),
+    ]
     merged = sightings.read().unionByName(seen).groupBy("icao24", "seen_as")
     sightings.replace(merged.agg(*(F.max(name).alias(name) for name in DETAILS), *totals), load)
 

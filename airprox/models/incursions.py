@@ -45,7 +45,7 @@ def incursion_cases(flights: DataFrame, index: ZoneIndex) -> DataFrame:
     ).selectExpr("* EXCEPT (latitude, longitude)", "lat AS latitude", "lon AS longitude")
 
     distances = (
-        F.expr(f"coalesce(min(IF(minute = {minute}, miles_from_zone, NULL)), {classes.APPROACHING_MILES}) AS miles_{name}")
+        F.expr(f"min(IF(minute = {minute}, miles_from_zone, {classes.APPROACHING_MILES})) AS miles_{name}")
         for name, minute in (("now", _NOW), ("soon", _SOON), ("later", _LATER))
     )
     close = risk.risk_pairs(moved, index).groupBy(*CASE).agg(*distances, F.max("velocity").alias("velocity"))

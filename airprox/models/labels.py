@@ -36,7 +36,8 @@ _WAY_OF_FLYING = (
 def predict_categories(records: DataFrame) -> DataFrame:
     """A category for each aircraft that is held out or does not broadcast exactly one, from the way it flies."""
     flown = records.where("icao24 != ''").groupBy("icao24").agg(
-        F.expr("IF(min(category) = max(category), min(category), NULL) AS known_category"), feature_vector(_WAY_OF_FLYING)
+        F.expr("IF(min(category) = max(category), min(category), NULL) AS known_category"),
+        feature_vector(_WAY_OF_FLYING),
     )
     aircraft, is_wanted = staged(flown), F.expr(f"known_category IS NULL OR {IS_HELD_OUT}")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=SEED)
@@ -54,7 +55,8 @@ def predict_severities(reports: DataFrame) -> DataFrame:
         (F.col("run_at") > reports.agg(F.max("run_at")).scalar() - F.lit(RECENT_RUNS)).alias("is_recent"),
         F.expr(r"regexp_extract_all(upper(lower(reason)), r'\p{L}+', 0) AS words"),
     )
-    counted = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True).transform(staged(worded))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
+    counted = hashing.transform(staged(worded))
     training = counted.where("NOT is_recent AND reported_severity IS NOT NULL")
     predicted = _classified(NaiveBayes(smoothing=0.1), training, "reported_severity", counted.where("is_recent"))
     # With nothing to learn from, assume the worst.

@@ -46,7 +46,8 @@ class BoxMap:
     def locate(self, points: DataFrame, into: str) -> DataFrame:
         """Add the array `into`: the names that hold the point, empty if none does."""
         found = self.cells.attach(with_cell(points, CELL_DEGREES), CELL, "left")
-        return found.selectExpr(*points.columns, f"coalesce(filter(listed, box -> {self.holds}).name, array()) AS {into}")
+        names = f"filter(listed, box -> {self.holds}).name"
+        return found.selectExpr(*points.columns, f"coalesce({names}, array()) AS {into}")
 
 
 def _listed_by_cell(boxes: DataFrame, sides: Rectangle) -> Lookup:

@@ -88,4 +88,5 @@ def _climb_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         while (top[top] != top).any():
             top, hops = top[top], hops + hops[top]
         columns = dict(zip(batch.schema.names, batch.columns))
-        yield pa.record_batch({**columns, **{name: batch[name].take(top) for name in ("parent", "label")}, "hops": hops})
+        inherited = {name: batch[name].take(top) for name in ("parent", "label")}
+        yield pa.record_batch({**columns, **inherited, "hops": hops})

@@ -101,7 +101,8 @@ def _unbeaten(offers: DataFrame, within: Range, size: float) -> DataFrame:
 
     Places are taken from the cube's centre, with its side as the unit.
     """
-    placed = offers.where(within.is_timely).selectExpr("*", *sphere.unit_vector("", "offer.latitude", "offer.longitude"))
+    timely = offers.where(within.is_timely)
+    placed = timely.selectExpr("*", *sphere.unit_vector("", "offer.latitude", "offer.longitude"))
     centred = computed_once(placed, *(f"{axis} / {size}D - cube_{axis} - 0.5D AS own_{axis}" for axis in "xyz"))
     gap = " + ".join(f"pow(greatest(abs(own_{axis}) - 0.501D, 0), 2)" for axis in "xyz")
     in_range = centred.where(f"sqrt({gap}) <= {within.radians / size}D")

@@ -31,8 +31,10 @@ def flights_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = Inputs(spark, data_dir)["flights"]
     store = _stored_copy(flights)
     expired = retention.expire_flights(store, now=flights.agg(F.max("created_at")).first()[0] or datetime.max)
-    rows = flights.selectExpr("created_at", "false AS remains").union(store[FLIGHTS].read().selectExpr("created_at", "true"))
+    before, after = flights.select("created_at"), store[FLIGHTS].read().select("created_at")
+    rows = before.withColumn("remains", F.lit(False)).union(after.withColumn("remains", F.lit(True)))
     days = rows.groupBy(F.to_date("created_at").alias("partition_date")).agg(
         F.count_if(~F.col("remains")).alias("rows_before"), F.count_if("remains").alias("rows_after")
     )
-    return days.select("partition_date", "rows_before", F.col("partition_date").isin(expired).alias("expired"), "rows_after")
+    is_expired = F.col("partition_date").isin(expired).alias("expired")
+    return days.select("partition_date", "rows_before", is_expired, "rows_after")

@@ -8,7 +8,8 @@ WITH points AS (FROM flights), bordered AS (
     FROM bordered LEFT JOIN flights ON true LEFT JOIN {{zone_holders}} USING (latitude, longitude, restricted_zone)
 )
 SELECT restricted_zone, count(*) FILTER (in_box AND in_border) AS in_both,
-       count(*) FILTER (in_box AND NOT in_border) AS box_only, count(*) FILTER (in_border AND NOT in_box) AS border_only,
+       count(*) FILTER (in_box AND NOT in_border) AS box_only,
+       count(*) FILTER (in_border AND NOT in_box) AS border_only,
        box_only / nullif(in_both + box_only, 0) AS false_positive_share
 FROM tested
 GROUP BY restricted_zone

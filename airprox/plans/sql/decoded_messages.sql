@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT *, try_cast(payload AS JSON) AS body,
            [if(json_type(member) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), member::TEXT, NULL) FOR member
-            IN json_extract(body, ['latitude', 'longitude', 'altitude', 'heading', 'velocity', 'vertical_rate'])] AS numbers,
+            IN json_extract(body, ['latitude', 'longitude', 'altitude', 'heading', 'velocity', 'vertical_rate'])]
+              AS numbers,
            [round(number::DECIMAL(38, 18), 1)::DOUBLE FOR number IN numbers[3:]] AS rounded
     FROM position_messages
 )

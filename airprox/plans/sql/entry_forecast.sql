@@ -12,5 +12,6 @@ SELECT icao24, created_at, later.restricted_zone, min(minute)::INT AS minutes_to
 FROM courses
 JOIN closed AS later ON later.latitude = to_latitude AND later.longitude = to_longitude
 ANTI JOIN closed AS own
-  ON own.latitude = courses.latitude AND own.longitude = courses.longitude AND own.restricted_zone = later.restricted_zone
+  ON own.latitude = courses.latitude AND own.longitude = courses.longitude
+    AND own.restricted_zone = later.restricted_zone
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH fresh AS (
     WHERE numbers['lat'] IS NOT NULL AND numbers['lon'] IS NOT NULL AND numbers['seen_pos'] <= 30
 )
 SELECT poll_id, entry_no, polled_at, lower(stripped[1]) AS icao24, stripped[2] AS callsign, stripped[3] AS registration,
-       stripped[4] AS aircraft_type, stripped[5] AS description, numbers['lat'] AS latitude, numbers['lon'] AS longitude,
+       stripped[4] AS aircraft_type, stripped[5] AS description, numbers['lat'] AS latitude,
+       numbers['lon'] AS longitude,
        if(texts['alt_baro'] IS NULL, numbers['alt_baro'], 0) AS altitude,
        if(texts['alt_geom'] IS NULL, numbers['alt_geom'], 0) AS altitude_geom,
        numbers['gs'] AS velocity, numbers['track'] AS heading,

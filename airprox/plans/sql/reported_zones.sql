@@ -10,5 +10,6 @@ WITH elements AS (
     FROM elements
 )
 SELECT run_at, entry_no, reported_country, country, texts[2] AS reason, min_lat, max_lat, min_lon, max_lon,
-       texts[3] AS severity, if(regexp_full_match(texts[4], '\d{4}-\d\d-\d\d'), try_cast(texts[4] AS DATE), NULL) AS since
+       texts[3] AS severity,
+       if(regexp_full_match(texts[4], '\d{4}-\d\d-\d\d'), try_cast(texts[4] AS DATE), NULL) AS since
 FROM members LEFT JOIN country_bounds ON lower(reported_country) = lower(country)

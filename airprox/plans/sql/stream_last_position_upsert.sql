@@ -7,4 +7,5 @@ FROM (
     FROM flights WHERE regexp_full_match(reported_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?\+00:00')
 )
 WHERE event_time IS NOT NULL
-ORDER BY event_time DESC, latitude DESC, longitude DESC, altitude DESC NULLS LAST, callsign DESC NULLS LAST, from_stream DESC
+ORDER BY event_time DESC, latitude DESC, longitude DESC, altitude DESC NULLS LAST, callsign DESC NULLS LAST,
+         from_stream DESC

@@ -6,4 +6,5 @@ WITH spaces AS (SELECT '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$' AS padding), coun
     LEFT JOIN country_borders ON true
     GROUP BY ALL
 )
-SELECT country, zone_rows, border_rows, border_rows = 0 AS uses_box, uses_box AND alike > 0 AS lost_by_padding FROM counted
+SELECT country, zone_rows, border_rows, border_rows = 0 AS uses_box, uses_box AND alike > 0 AS lost_by_padding
+FROM counted

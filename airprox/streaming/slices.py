@@ -41,4 +41,5 @@ class Summary:
             changed = {no + ahead for no in touched for ahead in range(self.looks_back + 1)}
             needed = {no - back for no in changed for back in range(self.looks_back + 1)}
             results = self.summarise(store[self.partials].read(needed))
-            store[self.result].replace_partitions(results.where(F.expr(self.result.partition_by).isin(*changed)), changed)
+            is_changed = F.expr(self.result.partition_by).isin(*changed)
+            store[self.result].replace_partitions(results.where(is_changed), also=changed)

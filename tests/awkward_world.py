@@ -34,13 +34,17 @@ def tables() -> dict[str, list[dict]]:
     return {
         "country_borders": _borders(rng),
         "restricted_airspace": zones,
-        "country_bounds": [*{row["country"].lower().strip(): row for row in zones[::-1]}.values(), box("Far", 1, 1, 2, 2)],
+        "country_bounds": [
+            *{row["country"].lower().strip(): row for row in zones[::-1]}.values(), box("Far", 1, 1, 2, 2)
+        ],
         "flights": _tracks(rng) + _odd_positions(rng),
         "position_messages": _messages(rng),
         "feed_polls": _polls(rng),
         "zone_reports": _reports(),
         "border_files": _map_files(rng),
-        "name_overrides": [{"source_name": "Old Elbow", "country_name": "Elbow"}, {"source_name": "x", "country_name": "y"}],
+        "name_overrides": [
+            {"source_name": "Old Elbow", "country_name": "Elbow"}, {"source_name": "x", "country_name": "y"}
+        ],
         "region_aliases": [
             {"alias_name": alias, "country_name": country}
             for alias, country in [("Elbow (West)", "Elbow")] * 2 + [("Chained", "Elbow (West)"), ("Lost", "elbow")]
@@ -140,13 +144,17 @@ def _messages(rng: random.Random) -> list[dict]:
         icao24 = SHARED if no % 3 == 0 else rng.choice([f"a{no % 16:05x}"] * 9 + ["", 42])
         place = lat + rng.uniform(-1.5, 1.5), lon + rng.uniform(-1.5, 1.5)
         rows.append(message(no * 7919 % 10007, round(seconds), icao24, *place, **details))
-    rows += [{**row, "message_id": -no, "logged_at": at(rng.uniform(-3000, 890))} for no, row in enumerate(rows[::9], 1)]
+    rows += [
+        {**row, "message_id": -no, "logged_at": at(rng.uniform(-3000, 890))} for no, row in enumerate(rows[::9], 1)
+    ]
     rows += [message(30000 + no, 900 + no, f"d{no % 7}", lat, lon) for no, (lat, lon) in enumerate(HUBS)]
 
     good = json.dumps({"icao24": "e1", "latitude": 12.5, "longitude": 12.5})
-    junk = [None, "", " ", "null", "{}", f"[{good}]", f"{good} trailing", good + good, good[:-1], good.replace('"', "'"),
+    junk = [None, "", " ", "null", "{}", f"[{good}]", f"{good} more", good + good, good[:-1], good.replace('"', "'"),
             good.replace("12.5", '"12.5"', 1), good.replace("longitude", "Longitude"), good.replace('"e1"', "null")]
-    return rows + [{"message_id": 20000 + no, "logged_at": at(1000 + no), "payload": text} for no, text in enumerate(junk)]
+    return rows + [
+        {"message_id": 20000 + no, "logged_at": at(1000 + no), "payload": text} for no, text in enumerate(junk)
+    ]
 
 
 def _polls(rng: random.Random) -> list[dict]:
@@ -176,7 +184,9 @@ def _polls(rng: random.Random) -> list[dict]:
         fields |= {"lat": rng.choice([lat + rng.random()] * 9 + [str(lat), None]), "lon": lon}
         return {key: value for key, value in fields.items() if rng.random() < 0.95}
 
-    rows = [poll(no, no // 4 * 30 + no % 2 * 0.25, *(aircraft() for _ in range(25)), None, 3, "x", []) for no in range(16)]
+    rows = [
+        poll(no, no // 4 * 30 + no % 2 * 0.25, *(aircraft() for _ in range(25)), None, 3, "x", []) for no in range(16)
+    ]
     statuses = [poll(100 + no, 500, aircraft(), http_status=status) for no, status in enumerate([None, 400, 503])]
     bodies = [None, "", "<html>", "[]", "{}", '{"ac": []}', '{"ac": {"lat": 1}}', '{"ac": null}', '{"ac": [1]}',
               rows[0]["body"][:-2], rows[0]["body"] + "!", f"[{rows[0]['body']}]"]
@@ -188,7 +198,9 @@ def _reports() -> list[dict]:
         return {"country": country, "severity": severity, "reason": f"It is {severity}.", "since": since, "min_lat": 0}
 
     usual = [entry("Elbow"), entry(" ÖSTERN\n", "HIGH RISK", "2023-02-29"), entry("Twice", None, "2024-2-1")]
-    varied = [*usual, entry("elbow"), entry("Elbow", "RESTRICTED", 2024), entry(" Nowhere ", 5), entry(None), "Elbow", None]
+    varied = [
+        *usual, entry("elbow"), entry("Elbow", "RESTRICTED", 2024), entry(" Nowhere ", 5), entry(None), "Elbow", None
+    ]
     text = json.dumps(usual)
     runs = [
         (-200 * DAY, [varied]),
@@ -209,7 +221,8 @@ def _reports() -> list[dict]:
 
 
 def _map_files(rng: random.Random) -> list[dict]:
-    star = [[round(31 + 2 * math.sin(no * 0.8 * math.pi), 3), round(31 + 2 * math.cos(no * 0.8 * math.pi), 3)] for no in range(5)]
+    angles = [no * 0.8 * math.pi for no in range(5)]
+    star = [[round(31 + 2 * math.sin(angle), 3), round(31 + 2 * math.cos(angle), 3)] for angle in angles]
     whole = map_file(
         1,
         feature("Old Elbow", [ELBOW[:-1], square(11, 11, 12.5, 12)], ISO_A3="ELB"),
@@ -225,7 +238,9 @@ def _map_files(rng: random.Random) -> list[dict]:
     )
     return [
         whole,
-        map_file(2, feature("Polar", [ragged(0, 82, 2.5, rng, stretch=6)]), feature("Flat", [[[5, 5], [6, 6], [5, 5]]])),
+        map_file(
+            2, feature("Polar", [ragged(0, 82, 2.5, rng, stretch=6)]), feature("Flat", [[[5, 5], [6, 6], [5, 5]]])
+        ),
         map_file(3),
         {**map_file(4), "geojson": whole["geojson"][:-9]},
         {**map_file(5), "geojson": '{"type": "FeatureCollection"}'},

@@ -49,7 +49,9 @@ def message(message_id: int, seconds: float, icao24: str, latitude: float, longi
 
 
 def poll(poll_id: int, seconds: float, *aircraft: object, **others) -> dict:
-    return {"poll_id": poll_id, "polled_at": at(seconds), "http_status": 200, "body": json.dumps({"ac": aircraft}), **others}
+    return {
+        "poll_id": poll_id, "polled_at": at(seconds), "http_status": 200, "body": json.dumps({"ac": aircraft}), **others
+    }
 
 
 def report(report_id: int, seconds: float, response: list | str | None, attempt: int = 1) -> dict:

@@ -17,11 +17,13 @@ def test_nearest_closed_zone(world):
     for latitude, longitude, zone, miles in world.expected("closed_zone_distances"):
         true[latitude, longitude][zone] = miles
     rows = world.run("approx_nearest_closed_zone").collect()
-    on_globe = "SELECT icao24, created_at, latitude, longitude FROM flights WHERE abs(latitude) <= 90 AND abs(longitude) <= 180"
+    on_globe = """
+        SELECT icao24, created_at, latitude, longitude FROM flights
+        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180"""
     assert_same_rows([row[:4] for row in rows], world.sql(on_globe).fetchall())
     for row in rows:
         by_zone = true[row.latitude, row.longitude]
-        assert abs(row.miles - min(by_zone.values())) < 1e-3 and abs(row.miles - by_zone[row.restricted_zone]) < 1e-3, row
+        assert [min(by_zone.values()), by_zone[row.restricted_zone]] == pytest.approx([row.miles] * 2, abs=1e-3), row
 
 
 def exact_aircraft(world, days="true"):
@@ -32,7 +34,9 @@ def exact_aircraft(world, days="true"):
 
 
 def assert_close_counts(estimates, exact):
-    assert {(zone, day): pairs for zone, day, pairs, _ in estimates} == {key: pairs for key, (pairs, _) in exact.items()}
+    assert {
+        (zone, day): pairs for zone, day, pairs, _ in estimates
+    } == {key: pairs for key, (pairs, _) in exact.items()}
     for zone, day, _, aircraft in estimates:
         assert aircraft == pytest.approx(exact[zone, day][1], rel=0.05, abs=2)
 
@@ -48,7 +52,8 @@ def test_sketches_answer_for_a_range_of_days(awkward, store):
 
 
 def test_quantiles(world):
-    groups = world.sql("SELECT *, miles_from_zone AS miles FROM {{risk_pairs}}").df().groupby(["restricted_zone", "zone_status"])
+    pairs = world.sql("SELECT *, miles_from_zone AS miles FROM {{risk_pairs}}").df()
+    groups = pairs.groupby(["restricted_zone", "zone_status"])
     rows = world.run("approx_zone_quantiles").collect()
     assert {row[:2]: row.pairs for row in rows} == groups.size().to_dict()
     for row in rows:
@@ -86,7 +91,9 @@ def test_thinned_rings(world):
     kept = defaultdict(dict)
     for *ring, vertex_no, longitude, latitude in world.run("border_simplify").collect():
         kept[tuple(ring)][vertex_no] = [longitude, latitude]
-    rings = "WITH country_borders AS {{map_features}} SELECT (file_id, feature_no, polygon_no, ring_no), ring FROM {{border_rings}}"
+    rings = """
+        WITH country_borders AS {{map_features}}
+        SELECT (file_id, feature_no, polygon_no, ring_no), ring FROM {{border_rings}}"""
     used = needed = 0
     for key, ring in world.sql(rings).fetchall():
         line, own = np.array([complex(*vertex) for vertex in ring]), kept.pop(key)

@@ -105,7 +105,9 @@ def test_a_history_rerun_replaces_its_days_only(spark, index, store):
     corrected = [flight("b", 12.5, 12.5, DAY), flight("far", -60, -60, 2 * DAY)]
     for flights in (first, corrected, corrected):
         snapshot.backfill_history(frame(spark, "flights", flights), index, store)
-    assert_same_rows(store[snapshot.HISTORY].read().select("icao24", "created_at").collect(), [("a", at(0)), ("b", at(DAY))])
+    assert_same_rows(
+        store[snapshot.HISTORY].read().select("icao24", "created_at").collect(), [("a", at(0)), ("b", at(DAY))]
+    )
 
 
 def test_the_monitor_finishes_after_a_stop_without_doubling_rows(spark, awkward, store):

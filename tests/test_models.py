@@ -18,7 +18,8 @@ def test_incursion_cases_and_their_ranking(world):
     rows = world.run("incursion_model").collect()
     cases = world.sql(f"""
         WITH closest AS MATERIALIZED (
-            SELECT icao24, restricted_zone, created_at, min(miles_from_zone) AS miles FROM {{{{risk_pairs}}}} GROUP BY ALL
+            SELECT icao24, restricted_zone, created_at, min(miles_from_zone) AS miles
+            FROM {{{{risk_pairs}}}} GROUP BY ALL
         )
         SELECT icao24, restricted_zone, created_at, EXISTS (
             FROM closest AS later WHERE later.icao24 = own.icao24 AND later.restricted_zone = own.restricted_zone
@@ -41,7 +42,9 @@ def test_incursion_features_do_not_look_ahead(awkward):
 
 def test_velocities_beat_the_mean(sample):
     rows = sample.run("velocity_imputation_model").collect()
-    wanted = f"SELECT icao24, created_at, latitude, longitude, altitude, velocity FROM flights WHERE altitude > 1000 AND {LAST_DAY}"
+    wanted = f"""
+        SELECT icao24, created_at, latitude, longitude, altitude, velocity FROM flights
+        WHERE altitude > 1000 AND {LAST_DAY}"""
     assert_same_rows([row[:6] for row in rows], sample.sql(wanted).fetchall())
     [(mean,)] = sample.sql(f"SELECT avg(velocity) FROM flights WHERE altitude > 1000 AND NOT {LAST_DAY}").fetchall()
     true, predicted = np.array([row[5:] for row in rows if row.velocity is not None]).T
@@ -68,13 +71,16 @@ def test_severities_of_recent_entries(sample):
     rows = sample.run("zone_severity_model").collect()
     wanted = sample.sql("""
         SELECT run_at, entry_no, if(severity IN ('CLOSED', 'HIGH RISK', 'RESTRICTED'), severity, NULL)
-        FROM {{reported_zones}} WHERE reason != '' AND run_at > (SELECT max(run_at) FROM zone_reports) - INTERVAL 60 DAY""")
+        FROM {{reported_zones}}
+        WHERE reason != '' AND run_at > (SELECT max(run_at) FROM zone_reports) - INTERVAL 60 DAY""")
     assert_same_rows([row[:3] for row in rows], wanted.fetchall())
     assert np.mean([row.predicted_severity == row.reported_severity for row in rows if row.reported_severity]) >= 0.8
 
 
 def test_a_severity_rests_on_the_reason_alone_whatever_its_case(spark):
-    old = [{"reason": "Große Gefahr", "severity": "HIGH RISK"}, *[{"reason": "Permit needed", "severity": "RESTRICTED"}] * 2]
+    old = [{"reason": "Große Gefahr", "severity": "HIGH RISK"}, *[
+        {"reason": "Permit needed", "severity": "RESTRICTED"}
+    ] * 2]
     new = [{"reason": reason, "severity": "CLOSED"} for reason in ("GROSSE", "große", "PERMIT", "")]
     reports = frame(spark, "zone_reports", [report(1, 0, old), report(2, 60 * DAY, new)])
     predicted = labels.predict_severities(reports).orderBy("entry_no").collect()
@@ -84,11 +90,13 @@ def test_a_severity_rests_on_the_reason_alone_whatever_its_case(spark):
 def test_models_with_little_or_nothing_to_learn_from(spark, awkward):
     one_day = frame(spark, "flights", [flight("a", 9.5, 11.5)])
     assert [row.predicted_velocity for row in velocity.impute_velocities(one_day).collect()] == [0]
-    assert {row.probability for row in incursions.predict_incursions(one_day, awkward.inputs.zone_index()).collect()} == {0.5}
+    chances = incursions.predict_incursions(one_day, awkward.inputs.zone_index())
+    assert {row.probability for row in chances.collect()} == {0.5}
 
     def categories(*addresses):
         aircraft = [{"hex": address, "lat": 0, "lon": 0, "seen_pos": 0, "category": "A1"} for address in addresses]
-        return labels.predict_categories(extended_records(frame(spark, "feed_polls", [poll(1, 0, *aircraft)]))).collect()
+        polls = frame(spark, "feed_polls", [poll(1, 0, *aircraft)])
+        return labels.predict_categories(extended_records(polls)).collect()
 
     assert categories("aaaaa0") == [("aaaaa0", "A1", None)]
     assert categories("aaaaa0", "aaaaa4") == [("aaaaa0", "A1", "A1")]
@@ -114,23 +122,30 @@ def test_regimes_explain_most_of_the_spread(sample):
     assert sum(row.squared_error for row in rows) <= 0.6 * sum(row.positions for row in rows)
 
 
-@pytest.mark.parametrize("altitudes", [[5000, 5000], [2000, 2001, 2001, 40000], [2000, 2001, 2002, 2003, 2004, 2005, 40000]])
+@pytest.mark.parametrize(
+    "altitudes", [[5000, 5000], [2000, 2001, 2001, 40000], [2000, 2001, 2002, 2003, 2004, 2005, 40000]]
+)
 def test_regimes_of_few_distinct_points(spark, altitudes):
-    found = regimes.flight_regimes(frame(spark, "flights", [flight("a", 0, 0, altitude=feet) for feet in altitudes])).collect()
+    flights = frame(spark, "flights", [flight("a", 0, 0, altitude=feet) for feet in altitudes])
+    found = regimes.flight_regimes(flights).collect()
     assert len({row.altitude for row in found}) == len(found) == min(6, len(set(altitudes)))
     assert sum(row.positions for row in found) == len(altitudes) and {row.velocity for row in found} == {400}
 
 
 def test_circling_and_weaving_rank_above_plain_tracks(spark, tmp_path):
     rng, flights = np.random.default_rng(5), []
-    turns = {f"plain{no}": rng.normal(0, 1, 20) for no in range(80)} | {"circling": [36] * 20, "weaving": [70, -70] * 10}
+    turns = {
+        f"plain{no}": rng.normal(0, 1, 20) for no in range(80)
+    } | {"circling": [36] * 20, "weaving": [70, -70] * 10}
     for name, changes in turns.items():
         place, heading, knots = rng.uniform(0, 3) + 1j * rng.uniform(0, 3), rng.uniform(0, 360), rng.uniform(250, 480)
         for no, change in enumerate(changes):
             details = {"heading": heading % 360, "velocity": knots + rng.normal(0, 2)}
             flights.append(flight(name, place.real, place.imag, 30 * no, **details))
             place, heading = place + knots / 7200 * np.exp(1j * np.radians(heading)), heading + change
-    flights += [flight("plain0", 50, 50, 95), flight("alone", 1, 1), *(flight("far", 40, 40, seconds) for seconds in (0, 30))]
+    flights += [
+        flight("plain0", 50, 50, 95), flight("alone", 1, 1), *(flight("far", 40, 40, seconds) for seconds in (0, 30))
+    ]
     world = World.of(spark, tmp_path, flights=flights * 2, restricted_airspace=[zone("Square", "CLOSED", 0, 0, 3, 3)])
 
     ranked = world.run("track_anomaly_scores").collect()

@@ -29,7 +29,9 @@ def test_detours(world):
         WHERE altitude = 0 AND latitude >= -90 AND latitude < 90 AND longitude >= -180 AND longitude < 180
         GROUP BY lat, lon QUALIFY count(*) * 200 >= sum(count(*)) OVER () ORDER BY ALL""").fetchall()
     closed = world.sql("""
-        WITH points AS (SELECT lat + 0.5e0 AS latitude, lon + 0.5e0 AS longitude FROM range(-90, 90) a(lat), range(-180, 180) b(lon))
+        WITH points AS (
+            SELECT lat + 0.5e0 AS latitude, lon + 0.5e0 AS longitude FROM range(-90, 90) a(lat), range(-180, 180) b(lon)
+        )
         SELECT floor(latitude)::INT, floor(longitude)::INT FROM {{zone_holders}} WHERE is_closed""").fetchall()
     direct, around = ({field: steps_from(field, avoided) for field in airfields} for avoided in (set(), set(closed)))
     expected = [(*one, *other, direct[one][other], around[one].get(other)) for one, other in combinations(airfields, 2)]

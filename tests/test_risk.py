@@ -34,7 +34,7 @@ def test_distances(spark, index):
         "rounds to inside": ((-0.0007, 2), False, 0),
         "a degree south": ((-1, 2), False, 1),
         "off a corner": ((0, -1.5), False, 1.5),
-        "in the hole": ((2, 1.25), False, math.degrees(math.asin(math.cos(math.radians(2)) * math.sin(math.radians(0.25))))),
+        "in the hole": ((2, 1.25), False, 0.25 * math.cos(math.radians(2))),
         "past 180": ((0, 181), False, 1),
         "under the bulge of a box": ((53, -90), None, math.degrees(math.atan(math.sqrt(2))) - 53),
         "above a box, in its bulge": ((71.5, -90), None, 0),
@@ -50,13 +50,16 @@ def test_distances(spark, index):
 def test_scores_by_distance_and_severity(spark):
     severities = "array('CLOSED', 'HIGH RISK', 'RESTRICTED', 'closed', NULL)"
     scores = f"transform({severities}, severity -> {classes.risk_score('miles', 'severity')})"
-    rows = spark.sql(f"SELECT {classes.zone_status('miles')}, {scores} FROM explode(array(0, 0.1, 69, 69.1, 138, 138.1)) AS t(miles)")
+    distances = "explode(array(0, 0.1, 69, 69.1, 138, 138.1)) AS distances(miles)"
+    rows = spark.sql(f"SELECT {classes.zone_status('miles')}, {scores} FROM {distances}")
     near, far = ("NEAR", [7, 5, 3, 2, 2]), ("APPROACHING", [2] * 5)
     assert rows.collect() == [("INSIDE", [10, 7, 5, 3, 3]), near, near, far, far, (None, [2] * 5)]
 
 
 def test_the_view_takes_the_present_time_and_prefers_the_smaller_zone(spark, index):
-    flights = frame(spark, "flights", [flight("old", 5, 65, -120.001), flight("recent", 5, 65, -120), flight("new", 1, 61, 500)])
+    flights = frame(
+        spark, "flights", [flight("old", 5, 65, -120.001), flight("recent", 5, 65, -120), flight("new", 1, 61, 500)]
+    )
     risk.register_risk_view(flights, index, now=at(0))
     found = spark.sql("SELECT icao24, restricted_zone, risk_label FROM flight_risk_analytics ORDER BY 1").collect()
     assert found == [("new", "Large", "🟠 HIGH"), ("recent", "Small", "🟠 HIGH")]
@@ -70,6 +73,8 @@ def test_the_older_view_drops_near_misses_of_borders_but_keeps_far_boxes(spark,
 
 def test_alerts_round_halves_up_and_have_display_titles(spark, index):
     flights = frame(spark, "flights", [flight("a", -0.005, 2, altitude=1000.5, velocity=138.5)])
-    alerts = panels.with_titles(panels.alert_feed(risk.risk_view(flights, index).selectExpr("*", "created_at AS snapshot_time")))
+    alerts = panels.with_titles(
+        panels.alert_feed(risk.risk_view(flights, index).selectExpr("*", "created_at AS snapshot_time"))
+    )
     shown = alerts.select("Risk Level", "Zone Status", "Miles From Zone", "Altitude ft", "Speed Knots")
     assert shown.collect() == [("🟠 HIGH", "NEAR", 0, 1001, 139)]

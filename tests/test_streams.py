@@ -121,14 +121,18 @@ def test_quarantine_counts_each_reason(awkward, topic):
     for part in scrambled(awkward):
         topic.send(part)
     topic.drain(lambda stream, store, run: ingest.quarantine_rejects(stream, str(topic.folder / "rejects"), run))
-    assert topic.reported == dict(awkward.sql("SELECT reject_reason, count(*) FROM {{message_rejects}} GROUP BY ALL").fetchall())
+    assert topic.reported == dict(
+        awkward.sql("SELECT reject_reason, count(*) FROM {{message_rejects}} GROUP BY ALL").fetchall()
+    )
 
 
 def test_live_job_sees_a_zone_reload_and_outlives_a_batch_of_junk(spark, topic, store):
     bounds, zones = frame(spark, "country_bounds", [box("Square", 0, 0, 2, 2)]), live.CurrentZones.stored_in(store)
 
     def snapshot_after(severity, messages):
-        refresh_zones(frame(spark, "zone_reports", [report(1, 0, [{"country": "Square", "severity": severity}])]), bounds, store)
+        refresh_zones(
+            frame(spark, "zone_reports", [report(1, 0, [{"country": "Square", "severity": severity}])]), bounds, store
+        )
         topic.send(messages)
         topic.drain(lambda stream, store, run: live.monitor_positions(stream, zones, store, run))
         return [(row.icao24, row.risk_score, row.snapshot_time) for row in store[layouts.SNAPSHOT].read().collect()]
@@ -167,7 +171,9 @@ def test_new_research_answers_take_effect_within_one_run(awkward, topic):
     for no in range(3):
         topic.send([message(no, 30 * no, "a", 12.5, 12.5)])
     tables = awkward.inputs["country_bounds"], awkward.inputs.borders
-    store = topic.drain(lambda stream, store, run: scoring.score_across_reloads(stream, read_reports, *tables, store, run))
+    store = topic.drain(
+        lambda stream, store, run: scoring.score_across_reloads(stream, read_reports, *tables, store, run)
+    )
     assert_same_rows(
         store[scoring.BATCH_HEADLINES.result].read().collect(),
         [(at(0), at(-10), 1, 1, 0, 0, 1), (at(30), at(-10), 1, 1, 0, 0, 1), (at(60), at(50), 1, 1, 1, 0, 0)],
