@@ -28,7 +28,7 @@ ROUTE_GRID = WorldGrid(containment.CELL_DEGREES)
 # An aircraft may join the grid this many cells from where it is.
 _JOINING_CELLS = 2
 
-# Past the entry, the course is probed for clear air at growing distances, up to about half way round the earth.
+# Past the entry, the course is probed for clear air at growing distances, up to about the far side of the earth.
 _FIRST_PROBE_MILES, _PROBE_GROWTH, _PROBES = 40, 1.2, 32
 
 
@@ -63,7 +63,8 @@ def routes_around(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> D
     """For each position that is about to enter closed airspace: a route to where its course is clear again.
 
     The route's legs are straight in the longitude/latitude plane. The first crosses no closed border, and the
-    others touch no grid cell that has any closed airspace in it. Without such a route, its columns are null.
+    others touch no grid cell that has any closed airspace in it. The `outcome` says if there is none: because
+    the aircraft is already in closed airspace or hemmed in by it, or because the far side is cut off.
     """
     grid, closed = ROUTE_GRID, closed_borders(zones, borders)
     closed_map = BorderMap.build(closed)
@@ -86,6 +87,8 @@ def routes_around(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> D
         *PLACE,
         "entry.restricted_zone",
         "entry.minute AS minutes_to_entry",
+        """CASE WHEN start IS NULL THEN 'no_way_out' WHEN turns IS NULL THEN 'no_way_around'
+                ELSE 'routed' END AS outcome""",
         f"{goal_lat} AS rejoin_latitude",
         f"{goal_lon} AS rejoin_longitude",
         f"{sphere.miles_between('latitude', 'longitude', goal_lat, goal_lon)} AS direct_miles",

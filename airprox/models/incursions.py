@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airprox.analytics import risk
 from airprox.functions import classes, clock, sphere
-from airprox.models.features import SEED, feature_vector, fitted, is_on_last_day
+from airprox.models.features import SEED, feature_vector, fitted, in_fixed_order, start_of_last_day
 from airprox.operators.ordered import with_neighbourhood
 from airprox.operators.staging import computed_once, staged
 from airprox.operators.zone_index import ZoneIndex
@@ -64,10 +64,13 @@ def incursion_cases(flights: DataFrame, index: ZoneIndex) -> DataFrame:
 def predict_incursions(flights: DataFrame, index: ZoneIndex) -> DataFrame:
     """The cases of the last day, with the `probability` of entering as learned from the days before."""
     cases = staged(incursion_cases(flights, index).select(*CASE, "entered", feature_vector(_FEATURES)))
-    held_out = is_on_last_day(flights)
-    training = cases.where(~held_out).withColumn("label", F.col("entered").cast("double"))
+    midnight = start_of_last_day(flights)
+    held_out = F.col("created_at") >= midnight
+    # The labels of the last minutes before midnight would give away what happens after it.
+    training = cases.where(F.col("created_at") + F.lit(HORIZON) < midnight).selectExpr("*", "double(entered) AS label")
     if training.isEmpty():
         return cases.where(held_out).select(*CASE, "entered", F.lit(0.5).alias("probability"))
-    model = fitted(RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=5, seed=SEED), training)
+    forest = RandomForestClassifier(numTrees=16, maxDepth=6, minInstancesPerNode=5, seed=SEED)
+    model = fitted(forest, in_fixed_order(training, *CASE))
     entering = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return model.transform(cases.where(held_out)).select(*CASE, "entered", entering.alias("probability"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.functions import classes
-from airprox.models.features import SEED, feature_vector, fitted
+from airprox.models.features import SEED, feature_vector, fitted, in_fixed_order
 from airprox.operators.staging import staged
 from airprox.sources import zone_reports
 
@@ -41,7 +41,8 @@ def predict_categories(records: DataFrame) -> DataFrame:
     )
     aircraft, is_wanted = staged(flown), F.expr(f"known_category IS NULL OR {IS_HELD_OUT}")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=SEED)
-    predicted = _classified(forest, aircraft.where(~is_wanted), "known_category", aircraft.where(is_wanted))
+    training = in_fixed_order(aircraft.where(~is_wanted), "icao24")
+    predicted = _classified(forest, training, "known_category", aircraft.where(is_wanted))
     return predicted.selectExpr("icao24", "known_category", "predicted AS predicted_category")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airprox.analytics.exposure import OPERATOR_PATTERN
 from airprox.analytics.risk import PLACE
 from airprox.functions import classes
-from airprox.models.features import SEED, feature_vector, fitted, is_on_last_day
+from airprox.models.features import SEED, feature_vector, fitted, start_of_last_day
 from airprox.operators.staging import staged_with
 
 # All come from the row itself, so that predicting takes no shuffle and works for a first report too.
@@ -26,7 +26,7 @@ def impute_velocities(flights: DataFrame) -> DataFrame:
     Rows with equal features teach a regression tree the same as their weighted mean does. So the history is
     read once, and the tree's many passes run on a small table.
     """
-    copied, held_out = [*PLACE, "altitude", "velocity"], is_on_last_day(flights)
+    copied, held_out = [*PLACE, "altitude", "velocity"], F.col("created_at") >= start_of_last_day(flights)
     flying = flights.where(F.col("altitude") > classes.AIRBORNE_FEET).selectExpr(
         *copied, *(f"{value} AS {name}" for name, value in _FEATURES.items())
     )

@@ -1,8 +1,10 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from airprox.operators.zone_index import COARSE_CELLS, ZoneIndex
 from airprox.session import build_session
 from airprox.sources.store import Store
 from tests import awkward_world
@@ -24,6 +26,23 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_zone_indexes():
+    """Most tests index the same zones and borders, so each distinct index is built only once."""
+    build, built = ZoneIndex.build, []
+
+    def build_once(zones, borders, cell_degrees=COARSE_CELLS):
+        for their_zones, their_borders, index in built:
+            is_same = zones.sameSemantics(their_zones) and borders.sameSemantics(their_borders)
+            if is_same and index.edges.cell_degrees == cell_degrees:
+                return index
+        built.append((zones, borders, build(zones, borders, cell_degrees)))
+        return built[-1][-1]
+
+    with mock.patch.object(ZoneIndex, "build", build_once):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample(spark):
     return World(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -46,7 +46,7 @@ def test_zone_refresh_reports_and_survives_a_failed_run(awkward, store, caplog):
     reports, bounds = awkward.inputs["zone_reports"], awkward.inputs["country_bounds"]
     refresh = zones.refresh_zones(reports, bounds, store)
     assert (refresh.run_at, refresh.parsed, refresh.loaded) == (at(DAY), 13, 9)
-    assert sorted(row.country for row in refresh.skipped.collect()) == ["", "", "", "Nowhere"]
+    assert refresh.skipped == ["", "", "", "Nowhere"]
     assert sorted(row.run_at for row in refresh.failed_runs.collect()) == [at(-1.5 * DAY), at(300), at(3 * DAY)]
     assert "3 runs had no good attempt" in caplog.text
 

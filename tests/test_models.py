@@ -34,10 +34,16 @@ def test_incursion_cases_and_their_ranking(world):
         assert area_under_curve >= 0.9
 
 
-def test_incursion_features_do_not_look_ahead(awkward):
-    flights, index, cut = awkward.inputs["flights"], awkward.inputs.zone_index(), "created_at <= '2025-03-09 12:02:00'"
-    with_future = incursions.incursion_cases(flights, index).where(cut).drop("entered").collect()
-    assert_same_rows(incursions.incursion_cases(flights.where(cut), index).drop("entered").collect(), with_future)
+def test_incursion_chances_rest_on_no_later_position(awkward):
+    index, soon_after_midnight = awkward.inputs.zone_index(), "created_at <= '2025-03-09 00:00:30'"
+
+    def chances(known):
+        predicted = incursions.predict_incursions(awkward.inputs["flights"].where(known), index)
+        return predicted.where(soon_after_midnight).drop("entered").collect()
+
+    with_future = chances("created_at < '2025-03-10'")
+    assert with_future
+    assert_same_rows(chances(soon_after_midnight), with_future)
 
 
 def test_velocities_beat_the_mean(sample):

@@ -8,12 +8,14 @@ from unittest import mock
 
 import pytest
 
+from airprox.analytics.risk import zone_distances
 from airprox.operators import graphs, staging
 from airprox.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from airprox.operators.zone_index import FINE_CELLS, ZoneIndex
 from airprox.sources.documents import with_json_array, with_json_object
 from airprox.sources.tables import newest_files, read_table
 from tests.rows import flight
-from tests.support import write_table
+from tests.support import assert_same_rows, write_table
 from tests.test_queries import check_query
 
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
@@ -61,6 +63,11 @@ def test_results_are_the_same_when_no_group_fits_a_batch(awkward, name):
         check_query(awkward, name)
 
 
+def test_fine_cells_give_the_same_distances(awkward):
+    index = ZoneIndex.build(awkward.inputs.zones, awkward.inputs.borders, FINE_CELLS)
+    assert_same_rows(zone_distances(awkward.inputs["flights"], index).collect(), awkward.expected("zone_distances"))
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(1).sample(range(600), 600)
     chains = [nodes[:400], nodes[400:599]]

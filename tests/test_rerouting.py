@@ -33,8 +33,12 @@ def test_detours(world):
             SELECT lat + 0.5e0 AS latitude, lon + 0.5e0 AS longitude FROM range(-90, 90) a(lat), range(-180, 180) b(lon)
         )
         SELECT floor(latitude)::INT, floor(longitude)::INT FROM {{zone_holders}} WHERE is_closed""").fetchall()
-    direct, around = ({field: steps_from(field, avoided) for field in airfields} for avoided in (set(), set(closed)))
-    expected = [(*one, *other, direct[one][other], around[one].get(other)) for one, other in combinations(airfields, 2)]
+    around = {field: steps_from(field, set(closed)) for field in airfields}
+    direct = steps_from((-90, -180), set())
+    expected = [
+        (*one, *other, direct[other[0] - one[0] - 90, (other[1] - one[1]) % 360 - 180], around[one].get(other))
+        for one, other in combinations(airfields, 2)
+    ]
     assert any(row[4] != row[5] for row in expected)
     assert_same_rows(world.run("reroute_detours").collect(), expected)
 
@@ -72,7 +76,7 @@ def test_a_route_takes_the_shorter_side_also_across_longitude_180(spark, tmp_pat
         ],
     )
     enclosed, outside = sorted(world.run("reroute_paths").collect())
-    assert enclosed.route is None
+    assert (enclosed.outcome, enclosed.route, outside.outcome) == ("no_way_around", None, "routed")
     assert max(lat for _, lat in json.loads(outside.route)["coordinates"]) == 2.25
     goal = complex(outside.rejoin_longitude + 360, outside.rejoin_latitude)
     taut = np.abs(np.diff([175.25 + 0.25j, 176.1 + 1.9j, 181.9 + 1.9j, goal])).sum() * 69.09
