@@ -12,14 +12,6 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _ISO_UTC = _ISO_DATE + r"T\d\d:\d\d:\d\d(\.\d{1,6})?\+00:00\z"
 
 
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def micros_since_epoch(time: str) -> str:
-    return f"(({time} - {EPOCH}) div {MICROSECOND})"
-
-
 def naive_utc(time: datetime) -> datetime:
     """The UTC wall-clock time. One without a zone is taken to be UTC already."""
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
@@ -40,7 +32,8 @@ def slot_no(time: str, width: timedelta) -> str:
 
 def slot_start(time: str, width: timedelta) -> str:
     """A time floored to a multiple of `width`."""
-    return f"({time} - pmod({micros_since_epoch(time)}, {_micros(width)}) * {MICROSECOND})"
+    excess = f"pmod(({time} - {EPOCH}) div {MICROSECOND}, {width // timedelta(microseconds=1)})"
+    return f"({time} - {excess} * {MICROSECOND})"
 
 
 def seconds_between(start: str, end: str) -> str:

@@ -49,16 +49,19 @@ def incursion_cases(flights: DataFrame, index: ZoneIndex) -> DataFrame:
         for name, minute in (("now", _NOW), ("soon", _SOON), ("later", _LATER))
     )
     close = risk.risk_pairs(moved, index).groupBy(*CASE).agg(*distances, F.max("velocity").alias("velocity"))
-    span = clock.interval(HORIZON)
-    labelled = with_neighbourhood(
+    linked = with_neighbourhood(
         close.where(F.col("miles_now") <= classes.NEAR_MILES),
-        CASE[:2],
+        ["icao24", "restricted_zone"],
         "created_at",
         HORIZON,
-        entered=("any(miles_now = 0)", f"RANGE BETWEEN CURRENT ROW AND {span} FOLLOWING"),
-        was_inside=("any(miles_now = 0)", f"RANGE BETWEEN {span} PRECEDING AND CURRENT ROW"),
+        next_inside="lead(IF(miles_now = 0, created_at, NULL)) IGNORE NULLS",
+        last_inside="lag(IF(miles_now = 0, created_at, NULL)) IGNORE NULLS",
+    )
+    return linked.where("miles_now > 0").selectExpr(
+        *close.columns,
+        f"(next_inside - created_at <= {clock.interval(HORIZON)}) IS TRUE AS entered",
+        f"(created_at - last_inside <= {clock.interval(HORIZON)}) IS TRUE AS was_inside",
     )
-    return labelled.where("miles_now > 0")
 
 
 def predict_incursions(flights: DataFrame, index: ZoneIndex) -> DataFrame:

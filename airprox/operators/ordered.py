@@ -26,10 +26,8 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.selectExpr("*", f"{place} AS place_in_key").where("place_in_key = 1").drop("place_in_key")
 
 
-def with_neighbourhood(
-    rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, **windowed: tuple[str, str]
-) -> DataFrame:
-    """Add columns, each given as a window function and its frame, over a key's rows in the order of time.
+def with_neighbourhood(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, **windowed: str) -> DataFrame:
+    """Add columns, each given as a window function such as `lag`, over a key's rows in the order of time.
 
     Each block of time is ordered on its own, so a hot key's history is shared between tasks. A row near the
     edge of its block also visits the next one, so the functions see at least all rows within `reach`.
@@ -37,7 +35,7 @@ def with_neighbourhood(
     first, last = (clock.slot_no(f"{time} {sign} {clock.interval(reach)}", BLOCK) for sign in "-+")
     in_block = f"{_per(*keys, 'block')} ORDER BY {time}"
     visits = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").selectExpr(
-        "*", *(f"{function} OVER ({in_block} {frame}) AS {name}" for name, (function, frame) in windowed.items())
+        "*", *(f"{function} OVER ({in_block}) AS {name}" for name, function in windowed.items())
     )
     return visits.where(f"block = {clock.slot_no(time, BLOCK)}").drop("block")
 
@@ -51,7 +49,7 @@ def with_previous(
     """
     before = f"lag(struct({', '.join([time, *carried])}))"
     if within is not None:
-        linked = with_neighbourhood(rows, keys, time, within, previous=(before, ""))
+        linked = with_neighbourhood(rows, keys, time, within, previous=before)
         is_recent = f"previous.{time} >= {time} - {clock.interval(within)}"
         return linked.selectExpr(*rows.columns, f"IF({is_recent}, previous, NULL) AS previous")
 

@@ -42,10 +42,10 @@ class Range:
     def radians(self) -> float:
         return self.miles / sphere.EARTH_RADIUS_MILES
 
-    @property
-    def is_timely(self) -> str:
+    def is_timely(self, old_enough_at: str = "created_at", young_enough_at: str = "created_at") -> str:
+        """SQL for whether an `offer` has the right age."""
         least, most = clock.interval(self.least_earlier), clock.interval(self.most_earlier)
-        return f"created_at - offer.created_at BETWEEN {least} AND {most}"
+        return f"{old_enough_at} - offer.created_at >= {least} AND {young_enough_at} - offer.created_at <= {most}"
 
 
 def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
@@ -66,9 +66,11 @@ def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
         found.append(_matched(*(side.join(crowded, "cube", "left_anti") for side in (seekers, offers)), within))
         size /= _SPLIT
         seekers = seekers.join(crowded, "cube", "left_semi").selectExpr(*placed.columns, "cube AS whole")
-        seekers = staged(_in_own_cube(seekers, clock.micros_since_epoch("created_at"), size))
+        seekers = staged(_in_own_cube(seekers, clock.slot_no("created_at", slot / _SPLIT), size))
         offers = offers.join(crowded, "cube", "left_semi").selectExpr("cube AS whole", "icao24", "offer")
-        parts = seekers.select("whole", *_BUCKET, "created_at", "cube_x", "cube_y", "cube_z").distinct()
+        parts = seekers.groupBy("whole", *_BUCKET, "cube_x", "cube_y", "cube_z").agg(
+            F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+        )
         offers = staged(_unbeaten(offers.join(parts, ["whole", "icao24"]), within, size))
     linked = (part.select(*points.columns, "parent") for part in [*found, _matched(seekers, offers, within)])
     return reduce(DataFrame.union, linked)
@@ -90,26 +92,27 @@ def _in_cubes_around(placed: DataFrame, within: Range, slot: timedelta, size: fl
 
 def _matched(seekers: DataFrame, offers: DataFrame, within: Range) -> DataFrame:
     tests = [f"own.{name} = other.{name}" for name in _BUCKET]
-    tests += [f"abs(latitude - offer.latitude) <= {math.degrees(within.radians) * 1.01}D", within.is_timely]
+    tests += [f"abs(latitude - offer.latitude) <= {math.degrees(within.radians) * 1.01}D", within.is_timely()]
     in_range = F.expr(" AND ".join([*tests, f"{_MILES} <= {within.miles}"]))
     pairs = seekers.alias("own").join(offers.alias("other"), in_range, "left").select("own.*", "offer")
     return first_per(pairs, ["node", *_BUCKET], [_MILES, "offer"]).selectExpr("*", "offer.node AS parent")
 
 
 def _unbeaten(offers: DataFrame, within: Range, size: float) -> DataFrame:
-    """Drop the offers that are out of range of their cube, or farther than its most central offer from all of it.
+    """Drop the offers that are out of range of their cube, or farther than its rival from all of it.
 
-    Places are taken from the cube's centre, with its side as the unit.
+    The rival is the most central of the offers that are timely for every seeker. Places are taken from the
+    cube's centre, with its side as the unit.
     """
-    timely = offers.where(within.is_timely)
+    timely = offers.where(within.is_timely("last_at", "first_at"))
     placed = timely.selectExpr("*", *sphere.unit_vector("", "offer.latitude", "offer.longitude"))
     centred = computed_once(placed, *(f"{axis} / {size}D - cube_{axis} - 0.5D AS own_{axis}" for axis in "xyz"))
     gap = " + ".join(f"pow(greatest(abs(own_{axis}) - 0.501D, 0), 2)" for axis in "xyz")
     in_range = centred.where(f"sqrt({gap}) <= {within.radians / size}D")
-    in_range = staged(in_range.select(*_BUCKET, "offer", "own_x", "own_y", "own_z"))
-    rivals = in_range.groupBy(*_BUCKET).agg(
-        *(F.expr(f"min_by(own_{axis}, {sphere.dot('own_', 'own_')}) AS rival_{axis}") for axis in "xyz")
-    )
+    rank = f"IF({within.is_timely('first_at', 'last_at')}, {sphere.dot('own_', 'own_')}, NULL) AS rank"
+    in_range = staged(in_range.selectExpr(*_BUCKET, "offer", "own_x", "own_y", "own_z", rank))
+    rivals = in_range.groupBy(*_BUCKET).agg(*(F.min_by(f"own_{axis}", "rank").alias(f"rival_{axis}") for axis in "xyz"))
     lead = " + ".join(f"(own_{axis} - rival_{axis}) * (own_{axis} + rival_{axis})" for axis in "xyz")
     leeway = " + ".join(f"abs(own_{axis} - rival_{axis})" for axis in "xyz")
-    return in_range.join(rivals, _BUCKET).where(f"{lead} <= 1.001 * ({leeway})").select(*_BUCKET, "offer")
+    unbeaten = in_range.join(rivals, _BUCKET).where(f"({lead} > 1.001 * ({leeway})) IS NOT TRUE")
+    return unbeaten.select(*_BUCKET, "offer")

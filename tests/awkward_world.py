@@ -127,7 +127,8 @@ def _odd_positions(rng: random.Random) -> list[dict]:
     for batch, spread in enumerate([0.3, 0.001, 0.3, 0.02]):
         crowd = [(12 + rng.uniform(0, spread), 8 + rng.uniform(0, spread)) for _ in range(120)]
         rows += [flight(SHARED, lat, lon, 5000 + 30 * batch) for lat, lon in crowd]
-    return rows
+    unbatched = [(rng.uniform(12, 12.1), rng.uniform(9.95, 10.05), rng.uniform(6000, 6080)) for _ in range(900)]
+    return rows + [flight(SHARED, *place) for place in unbatched]
 
 
 def _messages(rng: random.Random) -> list[dict]:
