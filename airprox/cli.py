@@ -208,4 +208,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.store = Store(spark, args.store)
     if "checkpoint" in args:
         args.run = StreamRun(args.checkpoint, args.every)
-    args.command(spark, args)
+    try:
+        args.command(spark, args)
+    except KeyboardInterrupt:
+        raise SystemExit("interrupted; run the same command again to go on") from None
