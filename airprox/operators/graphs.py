@@ -1,11 +1,12 @@
 """Chains and connected components of any length.
 
-Both algorithms first finish what they can inside each Arrow batch and then work on the much smaller
-graph of what is left between batches. Every pass is staged, so lineage stays short.
+Both algorithms first finish what they can within bounded shares of the graph and then work on the much smaller
+graph of what is left between those. Every pass is staged, so lineage stays short.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,28 +17,31 @@ from pyspark.sql import functions as F
 
 from airprox.operators.staging import staged, staged_with
 
+LINKS_PER_TASK = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For undirected links from `one` to `other`: each `node` and its `component`, the least node connected to it."""
     kind = dict(links.dtypes)["one"]
-    ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    ordered = ordered.repartitionByRange("one", "other").sortWithinPartitions("one", "other")
-    stars = staged(ordered.mapInArrow(_contract_batches, f"node {kind}, centre {kind}"))
+    ordered, count = staged_with(links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other"))
+    tasks = math.ceil((count or 1) / links_per_task)
+    shares = ordered.repartitionByRange(tasks, "one", "other") if tasks > 1 else ordered.coalesce(1)
+    stars = staged(shares.mapInArrow(_contract, f"node {kind}, centre {kind}"))
+    if tasks == 1:
+        return stars.toDF("node", "component")
     least = stars.groupBy("node").agg(F.min("centre").alias("component"))
 
-    # A node that occurs in several batches ties their centres together.
+    # A node that occurs in several tasks ties their centres together.
     ties = stars.join(least, "node").where("centre != component").selectExpr("centre AS one", "component AS other")
-    ties, remaining = staged_with(ties.distinct())
-    if not remaining:
-        return least
-    merged = connected_components(ties).selectExpr("node AS component", "component AS merged")
+    merged = connected_components(ties.distinct(), links_per_task).toDF("component", "merged")
     return least.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = pa.concat_arrays(batch.columns).unique().sort()
-        one, other = (np.asarray(pc.index_in(ends, nodes)) for ends in batch.columns)
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if share := list(batches):
+        links = pa.concat_batches(share)
+        nodes = pa.concat_arrays(links.columns).unique().sort()
+        one, other = (np.asarray(pc.index_in(ends, nodes)) for ends in links.columns)
         yield pa.record_batch({"node": nodes, "centre": nodes.take(least_connected(len(nodes), one, other))})
 
 

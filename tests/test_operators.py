@@ -72,8 +72,7 @@ def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(1).sample(range(600), 600)
     chains = [nodes[:400], nodes[400:599]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(nodes[-1], nodes[-1])]
-    with settings(spark, TINY_BATCHES):
-        found = graphs.connected_components(spark.createDataFrame(links, "one int, other int")).collect()
+    found = graphs.connected_components(spark.createDataFrame(links, "one int, other int"), links_per_task=50).collect()
     assert dict(found) == {node: min(chain) for chain in [*chains, nodes[-1:]] for node in chain}
 
 
