@@ -16,7 +16,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airprox.llm.arrays import GOLDEN, SpanHashes, bounds_of, flat_bytes, groups, mixed, numbered, owners, ranges, run_bounds
+from airprox.llm.arrays import (
+    GOLDEN,
+    SpanHashes,
+    bounds_of,
+    flat_bytes,
+    groups,
+    mixed,
+    numbered,
+    owners,
+    ranges,
+    run_bounds,
+)
 from airprox.llm.words import word_spans
 
 
@@ -110,7 +121,9 @@ def _early_levels(elements: np.ndarray, weights: np.ndarray, horizon: np.ndarray
     return tuple(map(np.concatenate, zip(*levels)))
 
 
-def _record_points(earliest: np.ndarray, bag: np.ndarray, seed: np.ndarray, time: np.ndarray, horizon: np.ndarray) -> None:
+def _record_points(
+    earliest: np.ndarray, bag: np.ndarray, seed: np.ndarray, time: np.ndarray, horizon: np.ndarray
+) -> None:
     """Follow each level's process to its bag's horizon, in bursts that grow so that small bags take few rounds."""
     size, drawn = earliest.shape[1], 0
     while len(bag):

@@ -23,7 +23,9 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, truth: np.ndarray, trees: int = 50, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+    def fit(
+        cls, rows: np.ndarray, truth: np.ndarray, trees: int = 50, depth: int = 5, rate: float = 0.3
+    ) -> BoostedTrees:
         """Newton boosting of the logistic loss. Features lie from 0 to `LEVELS - 1`, so every split is tried."""
         width, features = 1 << depth, rows.shape[1]
         model = cls(np.zeros((trees, width), int), np.zeros((trees, width), int), np.zeros((trees, width)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,8 @@ def _trees(nodes: DataFrame, count: int, min_cosine: float, block_vectors: int)
                 yield placed.append_column("distance", pa.array(chord(cosines.max(axis=1))))
 
     schema = "node long, copies long, content array<double>, pivot long, distance double"
-    placed = nodes.select("node", "copies", "content").mapInArrow(to_cells, schema).withColumn("dimensions", F.size("content"))
+    placed = nodes.select("node", "copies", "content").mapInArrow(to_cells, schema)
+    placed = placed.withColumn("dimensions", F.size("content"))
     cells = placed.groupBy("dimensions", "pivot").agg(F.max("distance"), F.ceil(F.count("*") / block_vectors)).toArrow()
     dimensions, pivot, radius, blocks = (column.to_numpy() for column in cells.columns)
     lasts = np.cumsum(blocks) - 1
@@ -81,12 +83,16 @@ def _trees(nodes: DataFrame, count: int, min_cosine: float, block_vectors: int)
         alike, centres = np.flatnonzero(dimensions == dimensions[cell]), pivots(dimensions[cell])
         gaps = chord(centres[pivot[alike]] @ centres[pivot[cell]]) - radius[alike] - radius[cell]
         near = alike[gaps <= chord(min_cosine) + SLACK]
-        return pa.table({"block": members["block"][:1], "tree": [tree.to_bytes()], "firsts": [firsts[near]], "lasts": [lasts[near]]})
+        partners = {"firsts": [firsts[near]], "lasts": [lasts[near]]}
+        return pa.table({"block": members["block"][:1], "tree": [tree.to_bytes()], **partners})
 
-    layout = {"dimensions": dimensions, "pivot": pivot, "cell": np.arange(len(cells)), "first": firsts, "blocks": blocks}
+    layout = cells.select(["dimensions", "pivot"]).to_pydict()
+    layout |= {"cell": np.arange(len(cells)), "first": firsts, "blocks": blocks}
     seated = placed.join(F.broadcast(nodes.sparkSession.createDataFrame(pa.table(layout))), ["dimensions", "pivot"])
     seated = seated.selectExpr("node", "copies", "content", "cell", "first + pmod(xxhash64(node), blocks) AS block")
-    return seated.groupBy("block").applyInArrow(grow_tree, "block long, tree binary, firsts array<long>, lasts array<long>")
+    return seated.groupBy("block").applyInArrow(
+        grow_tree, "block long, tree binary, firsts array<long>, lasts array<long>"
+    )
 
 
 def _traversed(trees: DataFrame, visit: Visit, schema: str) -> DataFrame:
@@ -97,7 +103,8 @@ def _traversed(trees: DataFrame, visit: Visit, schema: str) -> DataFrame:
         if len(met) == len(set(key)):
             yield from visit(met[0], met[-1])
 
-    meetings = trees.selectExpr("block", "tree", "explode(flatten(zip_with(firsts, lasts, (a, b) -> sequence(a, b)))) AS met")
+    met = "explode(flatten(zip_with(firsts, lasts, (first, last) -> sequence(first, last)))) AS met"
+    meetings = trees.selectExpr("block", "tree", met)
     pairs = meetings.selectExpr("least(block, met) AS low", "greatest(block, met) AS high", "tree")
     return pairs.groupBy("low", "high").applyInArrow(visit_pair, schema)
 
@@ -116,7 +123,8 @@ def _link_summary(ours: CoverTree, theirs: CoverTree, min_cosine: float) -> Iter
     for one, other in close_nodes(ours, theirs, min_cosine):
         start = np.stack([ours.start[one], theirs.start[other] + shift])
         stop = np.stack([ours.stop[one], theirs.stop[other] + shift])
-        reached += _added_over(start.ravel(), stop.ravel(), (rows_before[stop] - rows_before[start])[::-1].ravel(), len(node))
+        opposite_rows = (rows_before[stop] - rows_before[start])[::-1]
+        reached += _added_over(start.ravel(), stop.ravel(), opposite_rows.ravel(), len(node))
         chained = np.flatnonzero(_added_over(start.ravel(), stop.ravel() - 1, None, len(node)))
         root = least_connected(len(node), *np.hstack([start, [chained, chained + 1], [place, root]]))
     if ours is theirs:
@@ -142,12 +150,16 @@ def _rows(embeddings: DataFrame) -> DataFrame:
 
 
 def _nodes(rows: DataFrame) -> tuple[DataFrame, int]:
-    distinct = rows.where(IS_USABLE).groupBy("content").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = rows.where(IS_USABLE).groupBy("content").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    )
     nodes, count = staged_with(distinct.withColumn("node", F.monotonically_increasing_id()))
     return nodes, count or 1
 
 
-def duplicate_classes(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+def duplicate_classes(
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vectors: int = BLOCK_VECTORS
+) -> DataFrame:
     """For every row with a `vec_id` and an `embedding`: `n_links`, `component_id` and whether it is `kept`.
 
     Two rows are linked if their cosine, in double precision, is at least `min_cosine`. The component id is the least
@@ -158,7 +170,8 @@ def duplicate_classes(embeddings: DataFrame, min_cosine: float = MIN_COSINE, blo
     rows = _rows(embeddings)
     nodes, count = _nodes(rows)
     trees = _trees(nodes, count, min_cosine, block_vectors)
-    found = staged(_traversed(trees, lambda *pair: _link_summary(*pair, min_cosine), "node long, reached long, root long"))
+    summarise = partial(_link_summary, min_cosine=min_cosine)
+    found = staged(_traversed(trees, summarise, "node long, reached long, root long"))
     classified = with_class(nodes, connected_components(found.selectExpr("node AS one", "root AS other")))
     counted = classified.join(found.groupBy("node").agg(F.sum("reached").alias("reached")), "node", "left")
     return rows.join(counted, "content", "left").selectExpr(
@@ -176,7 +189,7 @@ def close_pairs(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vec
     """
     nodes, count = _nodes(_rows(embeddings))
     trees = _trees(nodes, count, min_cosine, block_vectors)
-    pairs = _traversed(trees, lambda *pair: _listed_pairs(*pair, min_cosine), "one long, other long, cosine double")
+    pairs = _traversed(trees, partial(_listed_pairs, min_cosine=min_cosine), "one long, other long, cosine double")
     for end in ("one", "other"):
         pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
     return pairs.selectExpr("least(one_id, other_id) AS vec_id", "greatest(one_id, other_id) AS other_id", "cosine")

@@ -131,7 +131,8 @@ class LanguageModel:
         runs = run_bounds(text_of, label)
         first, last = runs[:-1], runs[1:] - 1
         data, bounds = flat_bytes(texts)
-        origin, *ends = _in_code_points(data, np.stack([bounds[text_of[first]], words.starts[first], words.stops[last]]))
+        offsets = np.stack([bounds[text_of[first]], words.starts[first], words.stops[last]])
+        origin, *ends = _in_code_points(data, offsets)
         fields = [*((end - origin).astype(np.int32) for end in ends), names.take(label[first])]
         segments = pa.ListArray.from_arrays(
             bounds_of(np.bincount(text_of[first], minlength=len(texts))),

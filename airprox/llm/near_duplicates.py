@@ -33,7 +33,9 @@ from airprox.operators.staging import staged
 # A document weighs one unit for every UNIT_BYTES begun, so a block is bounded in both rows and bytes.
 UNIT_BYTES = 8192
 SEAT = ("block", "node", "class", "first_id", "content", "sketch")
-SEATS = "tile long, band int, low int, high int, block int, node long, class long, first_id long, content binary, sketch binary"
+SEATS = """
+    tile long, band int, low int, high int,
+    block int, node long, class long, first_id long, content binary, sketch binary"""
 PAIRS_PER_STEP = 1 << 13
 PORTION_BYTES = MB // 2
 
@@ -125,21 +127,26 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: S
     seats = members.join(nodes.drop("units"), "node").selectExpr("*", f"{block} AS block", f"{met} AS met")
     seats = seats.selectExpr("*", "least(block, met) AS low", "greatest(block, met) AS high", "bucket AS tile")
     needed = Lookup.of(_tiles(seats, *SEAT).mapInArrow(similarity.needed_seats, SEATS))
+
+    # Of a text's copies only the first is fetched. A missing id must match too.
     keys = {"first_id": F.coalesce("first_id", F.lit(0))}
-    filled = Lookup(needed.rows.withColumns(keys), needed.size_bytes).attach(texts.withColumns(keys), ["first_id", "content"])
-    return _tiles(filled, "block", "node", "class", "sketch", "text").mapInArrow(similarity.verified_links, "one long, other long")
+    wanted = Lookup(needed.rows.withColumns(keys), needed.size_bytes)
+    filled = wanted.attach(texts.withColumns(keys), ["first_id", "content"])
+    tiles = _tiles(filled, "block", "node", "class", "sketch", "text")
+    return tiles.mapInArrow(similarity.verified_links, "one long, other long")
 
 
 def _classified_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: its `content` digest, `first_id`, `class_id` and whether it `leads` the class."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), _text().alias("text"), _content().alias("content"))
+    texts = docs.select(F.col("doc_id").cast("long"), _text(), _content()).toDF("first_id", "text", "content")
     sketch = over_texts(lambda parts: map(similarity.sketch, parts), "text", "binary", PORTION_BYTES)
     signed = texts.withColumns({"sketch": sketch, "units": F.expr(f"octet_length(text) div {UNIT_BYTES} + 1")})
     distinct = signed.groupBy("content", "sketch", "units").agg(F.min("first_id").alias("first_id"))
     nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     size = similarity.band_size
-    keys = ", ".join(f"xxhash64({band}, substring(sketch, {band * size + 1}, {size}))" for band in range(similarity.bands))
+    bands = (f"{band}, substring(sketch, {band * size + 1}, {size})" for band in range(similarity.bands))
+    keys = ", ".join(f"xxhash64({band})" for band in bands)
     banded = nodes.selectExpr("node", "first_id", "units", f"posexplode(array({keys})) AS (band, bucket)")
 
     def blocks(units: Column) -> Column:
@@ -185,6 +192,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return F.concat_ws(":", F.hex(content), F.col(doc_id).cast("long"))
 
     key = unused_name(docs, "key")
-    leaders = _classified_nodes(docs, similarity).where("leads").select(row_key(F.col("content"), "first_id").alias(key))
+    leaders = _classified_nodes(docs, similarity).where("leads")
+    leaders = leaders.select(row_key(F.col("content"), "first_id").alias(key))
     once = docs.withColumn(key, row_key(_content(), "doc_id")).dropDuplicates([key])
     return once.join(leaders, key, "left_semi").drop(key)

@@ -32,7 +32,9 @@ def _load_byte_level(path: str | Path) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     by_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    are_plain = all(token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip) for token in added)
+    are_plain = all(
+        token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip) for token in added
+    )
     if not by_words or not are_plain or tokenizer.normalizer is not None:
         raise ValueError(f"{path} must be a byte-level tokenizer that splits at words and changes no text")
     tokenizer.no_truncation()
@@ -138,7 +140,7 @@ def place(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS) -> Dat
 
 
 def sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per `sequence_id`: its `ids` padded to `capacity`, `n_tokens` before padding and the pieces' `offsets`."""
+    """One row per `sequence_id`: `ids` padded to `capacity`, `n_tokens` before padding and the pieces' `offsets`."""
     gathered = placed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"), F.sum("length").alias("n_tokens")
     )

@@ -13,14 +13,29 @@ from airprox.llm.pii_spans import CUES, Span, iban_remainder
 
 # Formats that are personal data wherever they stand, unless a cue says otherwise.
 PERSONAL = {
-    "mailbox": ["~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~{at}~.~.de", "é~.##@~.~.com", "~ü~@~.fr", "~ @ ~.com"],
+    "mailbox": [
+        "~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~{at}~.~.de", "é~.##@~.~.com", "~ü~@~.fr", "~ @ ~.com"
+    ],
     "telephone": [
         "(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "0## #### ####", "0# ## ## ## ##",
         "0### #######", "0##/#######", "(0##) ### ####",
     ],
-    "account": ["################", "#### #### #### ####", "####-####-####-####", "3### ###### #####", "####.####.####.####", "IBAN"],
+    "account": [
+        "################",
+        "#### #### #### ####",
+        "####-####-####-####",
+        "3### ###### #####",
+        "####.####.####.####",
+        "IBAN",
+    ],
     "identity": ["###-##-####"],
-    "device": ["xx:xx:xx:xx:xx:xx", "xx-xx-xx-xx-xx-xx", "2001:xxx:xxxx::xxxx", "fe80::xxxx:xxx:xxxx:xxxx", "2xxx" + ":xxxx" * 7],
+    "device": [
+        "xx:xx:xx:xx:xx:xx",
+        "xx-xx-xx-xx-xx-xx",
+        "2001:xxx:xxxx::xxxx",
+        "fe80::xxxx:xxx:xxxx:xxxx",
+        "2xxx" + ":xxxx" * 7,
+    ],
     "secret": ["sk_" + "*" * 32, "*" * 40, "^^^^" + "^#" * 8],
 }
 # Formats that are personal data only after a cue.
@@ -31,13 +46,16 @@ CUED = {
 }
 IMPERSONAL = [
     "20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "19## 19## 20## 20##", "1#:##:##", "20##-1#-0# 0#:##:##",
-    "#.##.###", "##.##.##", "####.##", "#.########", "#.################", "# ### ###", "## ### ###", "###-###", "##-##-##",
-    "## ## ## ##", "#######", "########", "17###########", "978##########", "978-#-###-#####-#", "#####-####",
+    "#.##.###", "##.##.##", "####.##", "#.########", "#.################", "# ### ###", "## ### ###", "###-###",
+    "##-##-##", "## ## ## ##", "#######", "########", "17###########", "978##########", "978-#-###-#####-#",
+    "#####-####",
     "^^####-^^##", "^^## #### ####", "~ at ~.com", "~ at ~.~", "~-~-~-20##", "~_~_~_v#", "/~/20##/0#/~-~", "~/~/~#",
 ]
 JOINERS = [" ", ": ", " is ", " = ", "=", " no. ", " number ", " #", ' = "', ': "']
 ENDINGS = [" ", " ", " ", ". ", ", ", "\n", "!! ", ") ", "; "]
-ALPHABETS = {"#": string.digits, "x": "0123456789abcdef", "^": string.ascii_uppercase, "*": string.ascii_letters + string.digits}
+ALPHABETS = {
+    "#": string.digits, "x": "0123456789abcdef", "^": string.ascii_uppercase, "*": string.ascii_letters + string.digits
+}
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -74,6 +92,8 @@ def _filled(shape: str, chance: random.Random) -> str:
 
 
 def _iban(chance: random.Random) -> str:
-    country, number = _filled("^^", chance), _filled(chance.choice(["^^^^", "####"]) + "#" * chance.randint(10, 19), chance)
+    country, number = _filled("^^", chance), _filled(
+        chance.choice(["^^^^", "####"]) + "#" * chance.randint(10, 19), chance
+    )
     code = f"{country}{98 - iban_remainder(f'{country}00{number}'):02}{number}"
     return chance.choice(["", " "]).join(code[start : start + 4] for start in range(0, len(code), 4))

@@ -20,8 +20,14 @@ AT = r"(?:@| @ | ?[\[({]at[\])}] ?| at )"
 DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 # Generators of high recall and low precision. Several may propose overlapping spans.
 GENERATORS = [
-    ("mailbox", re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{AT}[\w-]{{1,63}}+(?:{DOT}[\w-]{{1,63}}+){{1,8}}", re.IGNORECASE)),
-    ("telephone", re.compile(r"[(0-9](?<![\w(].)[0-9]{0,11}+(?:(?:[ ./-]|\) ?| ?\()[0-9]{2,8}+){0,4}(?<=[0-9]{2})(?!\w)")),
+    (
+        "mailbox",
+        re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{AT}[\w-]{{1,63}}+(?:{DOT}[\w-]{{1,63}}+){{1,8}}", re.IGNORECASE),
+    ),
+    (
+        "telephone",
+        re.compile(r"[(0-9](?<![\w(].)[0-9]{0,11}+(?:(?:[ ./-]|\) ?| ?\()[0-9]{2,8}+){0,4}(?<=[0-9]{2})(?!\w)"),
+    ),
     ("account", re.compile(r"[0-9](?<!\w.)(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4,6}){2,3})(?!\w)")),
     ("account", re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)")),
     ("identity", re.compile(r"[0-9](?<!\w.)[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?!\w)")),
@@ -94,6 +100,10 @@ def candidate_spans(text: str, start: int, stop: int) -> Iterator[Span]:
                 yield kind, *found.span()
 
 
+def _neighbour_group(char: str) -> int:
+    return next((group for group, chars in enumerate(NEIGHBOURS) if char in chars), len(NEIGHBOURS))
+
+
 def features(text: str, span: Span) -> list[int]:
     """Small whole numbers that describe a candidate's format and its surroundings."""
     kind, start, end = span
@@ -105,7 +115,8 @@ def features(text: str, span: Span) -> list[int]:
     for closeness, word in enumerate(words, 5 - len(words)):
         if word in CUE_GROUP:
             nearness[CUE_GROUP[word]] = closeness
-    neighbours = (text[max(0, start - 1) : start], text[end : end + 1])
+    beyond = (text[max(0, start - 2) : start][::-1], text[end : end + 2])
+    neighbours = (outwards[:1] for outwards in beyond)
     return [
         MODEL_KINDS.index(kind),
         len(value),
@@ -119,7 +130,7 @@ def features(text: str, span: Span) -> list[int]:
         13 <= len(digits) <= 19 and passes_luhn(digits),
         15 <= len(code) <= 34 and iban_remainder(code) == 1,
         bool(DATE.match(value)),
-        *(next((group for group, chars in enumerate(NEIGHBOURS) if char in chars), len(NEIGHBOURS)) for char in neighbours),
-        *(bool(re.fullmatch(r"[.,:/-]\w", beyond)) for beyond in (text[max(0, start - 2) : start][::-1], text[end : end + 2])),
+        *map(_neighbour_group, neighbours),
+        *(bool(re.fullmatch(r"[.,:/-]\w", outwards)) for outwards in beyond),
         *nearness,
     ]

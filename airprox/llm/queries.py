@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airprox.llm import embeddings, language, near_duplicates, packing, pii, repeats, sentence_pieces, sharding, templates
+from airprox.llm import (
+    embeddings,
+    language,
+    near_duplicates,
+    packing,
+    pii,
+    repeats,
+    sentence_pieces,
+    sharding,
+    templates,
+)
 from airprox.llm.pii_spans import RULE_KINDS
 from airprox.llm.token_ids import tokenizer_file
 from airprox.operators.staging import staged

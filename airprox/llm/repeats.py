@@ -157,7 +157,8 @@ class _Search:
     def list_shared(sightings: np.ndarray) -> pa.RecordBatch:
         ordered = sightings[np.argsort(sightings["doc"])]
         bounds = arrays.run_bounds(ordered["doc"])
-        lists = (pa.ListArray.from_arrays(bounds, values) for values in (ordered["number"].astype("i4"), ordered["crowded"]))
+        columns = ordered["number"].astype(np.int32), ordered["crowded"]
+        lists = (pa.ListArray.from_arrays(bounds, values) for values in columns)
         return pa.record_batch([ordered["doc"][bounds[:-1]], *lists], ["doc_id", "numbers", "crowded"])
 
     def send_fragments(self, batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
@@ -185,7 +186,8 @@ class _Search:
         whole, is_known = cut(text, start[run], windows[run] + self.length - 1)
         split, plain = crowded & ~is_known, ~crowded & ~is_known
         sizes = windows[run[split]]
-        single, is_known_single = cut(np.repeat(text[split], sizes), arrays.ranges(start[run[split]], sizes), self.length)
+        every_window = arrays.ranges(start[run[split]], sizes)
+        single, is_known_single = cut(np.repeat(text[split], sizes), every_window, self.length)
         known = _merged(np.concatenate([whole[is_known], single[is_known_single]]))
         known["body"], single = 0, single[~is_known_single]
         contents = np.zeros(len(single), np.uint64)
@@ -257,7 +259,8 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
     buckets = max(at_least, math.ceil((count or 0) / FRAGMENTS_PER_BUCKET))
 
     # Both joins take the same rows and columns of the documents, so that Spark shuffles those once for the two.
-    suspects = docs.join(shared.select("doc_id", F.struct("numbers", "crowded").alias(joined)), "doc_id", "left").select(
+    listed = shared.select("doc_id", F.struct("numbers", "crowded").alias(joined))
+    suspects = docs.join(listed, "doc_id", "left").select(
         doc_id,
         "text",
         f"{joined}.*",

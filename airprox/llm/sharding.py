@@ -33,7 +33,8 @@ def _ranked(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
     partition, place = F.shiftright("rank", ROW_BITS).cast("int"), F.col("rank").bitwiseAND((1 << ROW_BITS) - 1)
     counts = dict(stored.groupBy(partition).count().collect())
     before = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0) + 1))]
-    return stored.withColumn("rank", F.from_json(F.lit(json.dumps(before)), "array<long>")[partition] + place), before[-1]
+    offsets = F.from_json(F.lit(json.dumps(before)), "array<long>")
+    return stored.withColumn("rank", offsets[partition] + place), before[-1]
 
 
 def _cell(values: DataFrame, axis: str, bits: int) -> Column:

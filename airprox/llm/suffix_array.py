@@ -53,7 +53,7 @@ def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
 
 
 def _sorted_directly(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Stage one: sort by the leading bytes, then each group of ties by as many further bytes as fit beside its number."""
+    """Stage one: sort by the leading bytes, then each group of ties by the next bytes that fit beside its number."""
     words, left = _words(text), bytes_left(text)
     tied, keys, depth = np.arange(len(suffixes)), words[suffixes], 8
     while len(tied):

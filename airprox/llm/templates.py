@@ -84,7 +84,8 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     distinct = hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
 
     # No hash is negative, so -1 stands for the page itself.
-    counts = distinct.selectExpr("host", "explode(array_append(subtrees, -1L)) AS subtree").groupBy("host", "subtree").count()
+    uses = distinct.selectExpr("host", "explode(array_append(subtrees, -1L)) AS subtree")
+    counts = uses.groupBy("host", "subtree").count()
     frequent = staged(counts.where(F.col("count") >= recurrence.min_pages))
     totals = frequent.where("subtree < 0").selectExpr("host", "count AS pages")
     shares = frequent.where("subtree >= 0").join(totals, "host").selectExpr("host", "subtree", "count / pages AS share")

@@ -17,7 +17,7 @@ from airprox.llm.expressions import let
 GRAM_WORDS = 5
 WINDOW = 4
 # Kana and Chinese characters, which are written without spaces and count as a word each.
-UNSPACED = r"぀-ヿ㐀-鿿"
+UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
 POSITIONS = (1 << 30) - 1
 
@@ -103,6 +103,8 @@ def shared_marks(fingerprinted: DataFrame) -> DataFrame:
     Each mark is paired with its first occurrence only, so a common passage gives a row per use and not per pair.
     """
     marks = fingerprinted.where("doc_id IS NOT NULL").select("doc_id", F.inline("fingerprint"))
-    spread = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last"))
+    spread = marks.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last")
+    )
     later = marks.join(spread.where("first.doc_id < last"), "hash").where("first.doc_id < doc_id")
     return later.selectExpr("doc_id", "position", "first.doc_id AS source_id", "first.position AS source_position")

@@ -16,8 +16,10 @@ CLASHING = """
 """.split()
 
 ODD_TEXTS = [
-    None, "", " ", "\n\t ", "x", "12 34 !?", " leading", "trailing ", "two  spaces   three    ", "tab\there\r\nnext \n line",
-    "é è  wide 　 gap", "mark ▁ inside▁ a▁▁ word", "日本語のテキストです", "🙂 🙂‍↔️", "nul\0byte", "it's <|endoftext|> <s> ",
+    None, "", " ", "\n\t ", "x", "12 34 !?", " leading", "trailing ", "two  spaces   three    ",
+    "tab\there\r\nnext \n line",
+    "é è  wide \u3000 gap", "mark ▁ inside▁ a▁▁ word", "日本語のテキストです", "🙂 🙂\u200d↔\ufe0f",
+    "nul\0byte", "it's <|endoftext|> <s> ",
     "a" * 3000, "ab " * 2000,
 ]
 
@@ -58,7 +60,10 @@ def plan_of(rows: DataFrame) -> str:
 def blank_mixtures(count: int) -> list[str]:
     """Short texts that put every kind of white space next to every other, where tokenizers are most fickle."""
     chance = random.Random(0)
-    parts = [" ", " ", " ", " ", "\n", "\r", "\t", "\x1c", "\x85", " ", " ", "　", "▁", "a", "é", "'s", "7", ".", "<|endoftext|>"]
+    parts = [
+        " ", " ", " ", " ", "\n", "\r", "\t", "\x1c", "\x85", " ", " ", "\u3000", "▁", "a", "é", "'s", "7", ".",
+        "<|endoftext|>",
+    ]
     return ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(count)]
 
 

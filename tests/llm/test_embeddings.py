@@ -19,7 +19,10 @@ def cloud(dimensions, count):
     """Scattered points, a tight and a loose cluster, and exact and scaled copies."""
     random = np.random.default_rng(dimensions)
     scattered = random.normal(size=(count, dimensions))
-    clusters = [scattered[seed] + spread * random.normal(size=(count // 2, dimensions)) for seed, spread in enumerate((0.01, 0.35))]
+    clusters = [
+        scattered[seed] + spread * random.normal(size=(count // 2, dimensions))
+        for seed, spread in enumerate((0.01, 0.35))
+    ]
     return random.permutation(np.concatenate([scattered, *clusters, scattered[:9], 3 * scattered[:9]]))
 
 
@@ -56,7 +59,14 @@ def test_links_and_components_equal_brute_force(spark, dimensions, min_cosine, b
 
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0]]
-    usable = [(20, [1e300, 1e300]), (21, [1e-320, 1e-320]), (21, [1e-320, 1e-320]), (None, [1.0, 1.1]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
+    usable = [
+        (20, [1e300, 1e300]),
+        (21, [1e-320, 1e-320]),
+        (21, [1e-320, 1e-320]),
+        (None, [1.0, 1.1]),
+        (22, [1.0, 1.0, 0.0]),
+        (23, [-1.0, -1.0]),
+    ]
     table = with_clashing_columns(spark.createDataFrame([*enumerate(unusable), *usable], SCHEMA))
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(len(unusable)), 22, 23)]
     linked = [(vec_id, 3, 20, vec_id == 20) for vec_id in (20, 21, 21, None)]

@@ -20,7 +20,9 @@ def model():
 @pytest.fixture
 def tiny():
     random = np.random.default_rng(0)
-    chains = Chains(np.array([2, 0, 4, 1]), random.integers(4, size=7), 4, np.repeat(np.arange(4), 2), random.integers(5, size=8))
+    chains = Chains(
+        np.array([2, 0, 4, 1]), random.integers(4, size=7), 4, np.repeat(np.arange(4), 2), random.integers(5, size=8)
+    )
     return Crf(random.normal(size=(3, 5)), random.normal(size=(3, 3))), chains
 
 
@@ -29,7 +31,9 @@ def all_labellings(crf, chains):
     scores = [crf.weights[:, chains.feature[chains.owner == token]].sum(axis=1) for token in chains.token]
     for start, stop in pairwise([0, *np.cumsum(chains.lengths)]):
         odds = {
-            labels: np.exp(sum(map(np.take, scores[start:stop], labels)) + sum(crf.transitions[step] for step in pairwise(labels)))
+            labels: np.exp(
+                sum(map(np.take, scores[start:stop], labels)) + sum(crf.transitions[step] for step in pairwise(labels))
+            )
             for labels in product(range(3), repeat=stop - start)
         }
         yield slice(start, stop), {labels: value / sum(odds.values()) for labels, value in odds.items()}
@@ -67,7 +71,8 @@ def test_code_switched_text_falls_into_segments(model):
 
 def test_an_ambiguous_word_follows_its_neighbours(model):
     texts = [f"{prose(1, 8, LETTERS[name])} aeiou {prose(2, 8, LETTERS[name])}" for name in ("north", "south")]
-    assert [[found["lang"] for found in verdict["segments"]] for verdict in model.judge(pa.array(texts)).to_pylist()] == [["north"], ["south"]]
+    segments = model.judge(pa.array(texts)).field("segments").to_pylist()
+    assert [[found["lang"] for found in own] for own in segments] == [["north"], ["south"]]
 
 
 def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, model):
@@ -75,7 +80,8 @@ def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, model):
     rows = language.with_language(docs, model).collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
-        assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or "")) == (row.score > 0) == bool(row.segments)
+        has_letter = any(map(str.isalpha, row.text or ""))
+        assert has_letter == (row.lang_pred != "und") == (row.score > 0) == bool(row.segments)
         assert row.score <= 1 and row.fields == "mine"
 
 
@@ -88,7 +94,8 @@ def test_the_filter_keeps_texts_of_one_main_language(spark, model):
 def test_without_labels_nothing_is_identified(spark):
     for rows in ([], [(1, "some words")]):
         docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
-        assert [row.lang_pred for row in language.with_language(docs, language.train(docs)).collect()] == ["und"] * len(rows)
+        judged = language.with_language(docs, language.train(docs))
+        assert [row.lang_pred for row in judged.collect()] == ["und"] * len(rows)
 
 
 def test_held_out_accuracy(spark, sample, sample_documents):

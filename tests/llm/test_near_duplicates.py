@@ -31,14 +31,21 @@ def brute_force(rows):
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1], [3]), ([5, 1, 1], [7, 1, 2]), ([1000, 3], [700, 900]), ([1] * 300, [1] * 200 + [2] * 100), ([2**20], [3 * 2**18])],
+    [
+        ([1], [3]),
+        ([5, 1, 1], [7, 1, 2]),
+        ([1000, 3], [700, 900]),
+        ([1] * 300, [1] * 200 + [2] * 100),
+        ([2**20], [3 * 2**18]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_bags_are_similar(one, other):
     trials, size = 200, 160
     elements = np.random.default_rng(0).integers(2**64, size=(trials, 1, len(one)), dtype=np.uint64).repeat(2, axis=1)
     bags = Bags(elements.ravel(), np.tile(one + other, trials), np.arange(2 * trials + 1) * len(one))
     signed = signatures(bags, size)
-    agreement, similarity = (signed[::2] == signed[1::2]).mean(axis=1), sum(map(min, one, other)) / sum(map(max, one, other))
+    agreement = (signed[::2] == signed[1::2]).mean(axis=1)
+    similarity = sum(map(min, one, other)) / sum(map(max, one, other))
     deviation = np.sqrt(similarity * (1 - similarity) / size)
     assert agreement.mean() == pytest.approx(similarity, abs=4 * deviation / np.sqrt(trials))
     assert agreement.std() == pytest.approx(deviation, rel=0.25)

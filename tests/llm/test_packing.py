@@ -58,14 +58,18 @@ def test_a_tokenizer_that_rewrites_text_is_refused(spark):
 
 
 def test_sequences_hold_every_id_of_odd_rows_once(spark, ids_of):
-    placed = packing.place(packing.cut(tokenized(spark, odd_rows()), 100).selectExpr("*", "1 AS lane", "2 AS turn"), 3, 100)
+    placed = packing.place(
+        packing.cut(tokenized(spark, odd_rows()), 100).selectExpr("*", "1 AS lane", "2 AS turn"), 3, 100
+    )
     pieces = placed.collect()
     cuts = [(doc_id, ids_of(text)) for doc_id, text in odd_rows()]
     expected = Counter((doc_id, at, *ids[at : at + 100]) for doc_id, ids in cuts for at in range(0, len(ids), 100))
     assert Counter((piece.doc_id, piece.start, *unpacked(piece.ids)) for piece in pieces) == expected
     assert {(piece.lane, piece.turn) for piece in pieces} == {(1, 2)}
 
-    joined = {number: unpacked(b"".join(piece.ids for piece in own)) for number, own in by_sequence(pieces, 100).items()}
+    joined = {
+        number: unpacked(b"".join(piece.ids for piece in own)) for number, own in by_sequence(pieces, 100).items()
+    }
     padded = {row.sequence_id: (unpacked(row.ids), row.n_tokens) for row in packing.sequences(placed, 7, 100).collect()}
     assert padded == {number: (ids + [7] * (100 - len(ids)), len(ids)) for number, ids in joined.items()}
 

@@ -20,7 +20,8 @@ def digits_of(value):
 
 def is_card(value):
     digits = digits_of(value)[::-1]
-    return 13 <= len(digits) <= 19 and sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
+    checksum = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
+    return 13 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 PLAIN_RULES = {
@@ -57,7 +58,10 @@ def test_boosted_trees_learn_an_interaction_and_are_calibrated():
 
 def test_rule_findings_equal_the_plain_patterns(model):
     chance = random.Random(0)
-    parts = ["a", "é", "@", "b.c", ".", ".", "-", "_", "+", " ", "\n", "(", ")", "1", "0255", "256", "1.2.3", "4111 1111", "11111111", "+1 555"]
+    parts = [
+        "a", "é", "@", "b.c", ".", ".", "-", "_", "+", " ", "\n", "(", ")", "1", "0255", "256", "1.2.3", "4111 1111",
+        "11111111", "+1 555",
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(6000)] + ["a@b.c_d@e.f+g@h.i"]
     expected = list(map(by_plain_rules, texts))
     assert {kind for spans in expected for kind, _, _ in spans} == set(PLAIN_RULES)
@@ -94,9 +98,13 @@ def test_held_out_precision_and_recall(model):
 
 def test_training_on_labelled_rows(spark):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    rows = [(f"badge {number}", [("telephone", 6, 14)] if number.startswith("0") else []) for number in (f"{n % 2}{n:07}" for n in range(300))]
+    rows = [
+        (f"badge {number}", [("telephone", 6, 14)] if number.startswith("0") else [])
+        for number in (f"{n % 2}{n:07}" for n in range(300))
+    ]
     trained = pii.train(spark.createDataFrame([*rows, (None, None)], schema), sample_rows=200)
-    assert trained.redact(pa.array(["badge 01234567", "badge 11234567"])).to_pylist() == ["badge [TELEPHONE]", "badge 11234567"]
+    redacted = trained.redact(pa.array(["badge 01234567", "badge 11234567"]))
+    assert redacted.to_pylist() == ["badge [TELEPHONE]", "badge 11234567"]
 
 
 def test_odd_rows_and_long_runs_are_left_alone(spark, model):
@@ -113,6 +121,10 @@ def test_the_sample(spark, sample, sample_documents):
         row, spans = found[document["doc_id"]], by_plain_rules(document["text"])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
+        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [
+            sum(span[0] == kind for span in spans) for kind in PLAIN_RULES
+        ]
         assert row.spans.split(",")[: len(listed)] == listed
-        assert bool(row.spans) == bool(spans or re.search(r'\b[0-9]{16}\b|token = "', document["text"])), document["doc_id"]
+        assert bool(row.spans) == bool(
+            spans or re.search(r'\b[0-9]{16}\b|token = "', document["text"])
+        ), document["doc_id"]

@@ -8,7 +8,11 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
 def labelled(spark, rows):
-    columns = {"lang": F.when(F.col("doc_id") != 2, "xx"), "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    columns = {
+        "lang": F.when(F.col("doc_id") != 2, "xx"),
+        "source": F.lit(None).cast("string"),
+        "n_chars": F.length("text").cast("long"),
+    }
     return documents(spark, rows).withColumns(columns)
 
 

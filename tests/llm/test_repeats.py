@@ -15,14 +15,19 @@ from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("ab", min_size=1, max_size=40) | st.text("aaaaaaabé", min_size=1, max_size=40), max_size=8), st.integers(1, 3))
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=40) | st.text("aaaaaaabé", min_size=1, max_size=40), max_size=8),
+    st.integers(1, 3),
+)
 def test_suffixes_are_sorted_with_their_common_prefixes(strings, copies):
     data = "".join(f"{string}\0" for string in strings * copies).encode()
     text = np.frombuffer(data, np.uint8)
     order = suffix_array(text)
     suffixes = [data[start : data.index(0, start)] for start in order]
     assert sorted(order) == list(range(len(data))) and suffixes == sorted(suffixes)
-    assert common_prefixes(text, order).tolist() == [len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+    assert common_prefixes(text, order).tolist() == [
+        len(commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)
+    ]
 
 
 def brute_force(rows, length=50):
@@ -61,7 +66,13 @@ def test_crowded_and_periodic_passages(spark, length):
 
 def test_small_portions_and_anchors_that_are_crowded_only_in_all(spark):
     rows = list(quilt(200))
-    limits = {"PORTION_BYTES": 2000, "CACHED_BYTES": 97, "CROWD_IN_BATCH": 3, "CROWD_IN_CORPUS": 5, "FRAGMENTS_PER_BUCKET": 100}
+    limits = {
+        "PORTION_BYTES": 2000,
+        "CACHED_BYTES": 97,
+        "CROWD_IN_BATCH": 3,
+        "CROWD_IN_CORPUS": 5,
+        "FRAGMENTS_PER_BUCKET": 100,
+    }
     with mock.patch.multiple(repeats, **limits):
         assert_matches_brute_force(documents(spark, rows), rows)
 
@@ -69,15 +80,21 @@ def test_small_portions_and_anchors_that_are_crowded_only_in_all(spark):
 def test_odd_rows_and_the_least_length(spark):
     passage = prose(9, 30, "abcdef")
     rows = [*odd_rows(), *((-doc_id if doc_id else 5, text) for doc_id, text in odd_rows())]
-    rows += [(10, passage), (11, f"<{passage[:49]}>"), (12, f"({passage[:50]})"), (13, passage[:25]), (14, passage[25:50])]
+    rows += [
+        (10, passage), (11, f"<{passage[:49]}>"), (12, f"({passage[:50]})"), (13, passage[:25]), (14, passage[25:50])
+    ]
     assert_matches_brute_force(with_clashing_columns(documents(spark, rows)), rows)
 
 
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     passage = prose(9, 30, "abcdef")
-    docs = with_clashing_columns(documents(spark, [(1, f"é{passage}é"), (2, f"<ĩ{passage}è>"), (3, None), (4, passage)]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, f"é{passage}é"), (2, f"<ĩ{passage}è>"), (3, None), (4, passage)])
+    )
     kept = repeats.remove_repeats(docs).select("doc_id", "text", "repeats")
-    assert sorted(kept.collect()) == [(1, f"é{passage}é", "mine"), (2, "<>", "mine"), (3, None, "mine"), (4, "", "mine")]
+    assert sorted(kept.collect()) == [
+        (1, f"é{passage}é", "mine"), (2, "<>", "mine"), (3, None, "mine"), (4, "", "mine")
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, None)], [(1, prose(1, 50)), (2, prose(2, 50))]])

@@ -26,14 +26,17 @@ def test_ids_and_decoded_texts_equal_the_library_s(spark, model, table_bytes):
 
 
 def test_the_table_has_each_frequent_word_once(spark, model):
-    table = sentence_pieces.chunk_table(documents(spark, enumerate(["the cat", "a cat", "the cat sat"])), model, min_uses=2)
+    table = sentence_pieces.chunk_table(
+        documents(spark, enumerate(["the cat", "a cat", "the cat sat"])), model, min_uses=2
+    )
     found = sorted((row.chunk, row.uses, unpacked(row.ids)) for row in table.collect())
     assert found == [(" cat", 3, model.processor().encode("cat")), (" the", 2, model.processor().encode("the"))]
 
 
 def test_no_documents(spark, model):
     docs = documents(spark, [])
-    assert sentence_pieces.decode(sentence_pieces.encode(docs, model, sentence_pieces.chunk_table(docs, model)), model).isEmpty()
+    encoded = sentence_pieces.encode(docs, model, sentence_pieces.chunk_table(docs, model))
+    assert sentence_pieces.decode(encoded, model).collect() == []
 
 
 def test_digests_of_the_sample(spark, model, sample, sample_documents):

@@ -28,7 +28,9 @@ def assert_even_runs(rows, shards):
 
 
 def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
-    rows = spark.range(4096).selectExpr("id AS doc_id", "format_string('site-%02d', id % 64) AS source", "date_add('2024-01-01', int(id div 64)) AS day")
+    rows = spark.range(4096).selectExpr(
+        "id AS doc_id", "format_string('site-%02d', id % 64) AS source", "date_add('2024-01-01', int(id div 64)) AS day"
+    )
     sharded = sharding.assign_shards(rows, ["source", "day"], 16)
     assert not re.search("Python|Arrow|Pandas", plan_of(sharded))
     sharding.write_shards(sharded, str(tmp_path / "shards"))
@@ -41,13 +43,18 @@ def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
 
 @pytest.mark.parametrize("count", [0, 3, 500])
 def test_nulls_ties_repeats_and_clashing_names(spark, count):
-    rows = spark.range(count).selectExpr("nullif(id % 5, 0) AS doc_id", "IF(id % 3 = 0, NULL, 'hot') AS source", "int(NULL) AS size")
+    rows = spark.range(count).selectExpr(
+        "nullif(id % 5, 0) AS doc_id", "IF(id % 3 = 0, NULL, 'hot') AS source", "int(NULL) AS size"
+    )
     sharded = sharding.assign_shards(with_clashing_columns(rows), ["source", "size"], 7).collect()
-    assert Counter((row.doc_id, row.source, row.rank) for row in sharded) == Counter((*row[:2], "mine") for row in rows.collect())
+    expected = Counter((*row[:2], "mine") for row in rows.collect())
+    assert Counter((row.doc_id, row.source, row.rank) for row in sharded) == expected
     assert_even_runs(sharded, 7)
 
 
 def test_the_sample(spark, sample, sample_documents):
     rows = queries.hilbert_shards(spark, sample.folder).collect()
-    assert {row.doc_id: row.size for row in rows} == {row["doc_id"]: len(row["text"].encode()) + 16 for row in sample_documents}
+    assert {row.doc_id: row.size for row in rows} == {
+        row["doc_id"]: len(row["text"].encode()) + 16 for row in sample_documents
+    }
     assert_even_runs(rows, 40)

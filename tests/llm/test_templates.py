@@ -18,10 +18,18 @@ from tests.llm.corpus import prose, with_clashing_columns
         ("plain &amp; simple", "plain & simple"),
         ("<P>a\n  b<b>c</b> &lt;p&gt; &#233;&nbsp;<p>d<br>e", "a bc <p> é\nd\ne"),
         ("<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no</p> --><p title='a>b'>1 < 2</p>", "1 < 2"),
-        ("<header>no</header><div>no</div><article><header><h1>T</h1></header><p>a<aside>no</aside>b</article>", "T\na\nb"),
-        ("<main><p>a <span class='ad-slot'>no</span>b<form><label>no</form><div id=comments><article>no</article></div></main>", "a b"),
+        (
+            "<header>no</header><div>no</div><article><header><h1>T</h1></header><p>a<aside>no</aside>b</article>",
+            "T\na\nb",
+        ),
+        ("<main><p>a <span class='ad-slot'>no</span>b<form><label>no</form></main>", "a b"),
+        ("<main><p>a<div id=comments><article>no</article></div></main>", "a"),
         ("<form><div class='with-sidebar'><main>a</main><div class=sidebar>no</div></div></form>", "a"),
-        ("<ul><li><a href=/>no</a><li><a href=/a>no</a></ul><p class=header-less hidden>no<p class=read>see <a href=/>this</a>", "see this"),
+        (
+            "<ul><li><a href=/>no</a><li><a href=/a>no</a></ul>"
+            "<p hidden>no<p class=read>see <a href=/>this</a>",
+            "see this",
+        ),
         ("<article>a</article>no<article>b</article>", "a\nb"),
         ("<table><tr><td class=nav>no<td>a<tr><td>b</table></div></b>", "a\nb"),
         ("<p>cut off <a href='x", "cut off"),
@@ -35,7 +43,8 @@ def test_a_page_on_its_own(html, text):
 def extracted(spark, rows):
     pages = with_clashing_columns(spark.createDataFrame(rows, "url string, html string, expected string"))
     found = templates.with_main_text(pages).collect()
-    assert Counter(row[:3] for row in found) == Counter(rows) and all(row.host == row.template == "mine" for row in found)
+    assert Counter(row[:3] for row in found) == Counter(rows)
+    assert all(row.host == row.template == "mine" for row in found)
     return found
 
 
@@ -54,7 +63,10 @@ def test_only_what_recurs_on_many_pages_of_a_host_is_deleted(spark):
         *((f"http://a.test?{number}", unmarked(prose(number, 9)), prose(number, 9)) for number in range(3, 6)),
         ("https://b.test/", unmarked("elsewhere"), f"{slogan}\nelsewhere"),
         *((f"https://c.test/{number}", marked(lines), "\n".join(lines)) for number, lines in enumerate(articles)),
-        *((f"https://d.test/{number}", f"<div class=ad>{number}</div><p>one story</p>", "one story") for number in range(9)),
+        *(
+            (f"https://d.test/{number}", f"<div class=ad>{number}</div><p>one story</p>", "one story")
+            for number in range(9)
+        ),
         *((None, unmarked(number), f"{slogan}\n{number}") for number in range(6)),
     ]
     assert [row for row in extracted(spark, rows) if row.text != row.expected] == []

@@ -29,7 +29,10 @@ def test_fingerprints_of_odd_rows_equal_brute_force(spark, k, window):
     rows = marked.collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
-        words = [xxh64_intdigest(word.encode(), 42) for word in regex.findall(f"(?V1){winnowing.WORD}", (row.text or "").lower())]
+        words = [
+            xxh64_intdigest(word.encode(), 42)
+            for word in regex.findall(f"(?V1){winnowing.WORD}", (row.text or "").lower())
+        ]
         words += [0] * (k - len(words) if words else 0)
         assert row.fingerprint == winnowed([rolled(words[at : at + k]) for at in range(len(words) - k + 1)], window)
 
@@ -37,7 +40,9 @@ def test_fingerprints_of_odd_rows_equal_brute_force(spark, k, window):
 def test_ties_go_to_the_right(spark):
     chance = random.Random(0)
     arrays = [([chance.randint(-1, 1) << 40 for _ in range(size)],) for size in range(30)]
-    rows = spark.createDataFrame(arrays, "hashes array<long>").select("hashes", winnowing.winnow(F.col("hashes"), 4)).collect()
+    rows = spark.createDataFrame(arrays, "hashes array<long>").select(
+        "hashes", winnowing.winnow(F.col("hashes"), 4)
+    ).collect()
     assert all(marks == winnowed(hashes, 4) for hashes, marks in rows)
 
 
@@ -45,15 +50,26 @@ def test_a_shared_run_of_the_guaranteed_length_is_always_located(spark):
     rows = []
     for pair in range(60):
         run = prose(pair, winnowing.WINDOW + winnowing.GRAM_WORDS - 1, "abcdefgh")
-        rows += [(pair, f"{prose(100 + pair, 9)} {run} {prose(200 + pair, 9)}"), (100 + pair, f"{prose(300 + pair, 20)}, {run.upper()}!")]
+        rows += [
+            (pair, f"{prose(100 + pair, 9)} {run} {prose(200 + pair, 9)}"),
+            (100 + pair, f"{prose(300 + pair, 20)}, {run.upper()}!"),
+        ]
     matches = winnowing.shared_marks(winnowing.with_fingerprint(documents(spark, rows))).collect()
     found = {(match.doc_id, match.source_id, match.position - match.source_position) for match in matches}
     assert found == {(100 + pair, pair, 11) for pair in range(60)}
 
 
 def test_likeness_follows_the_shared_part(spark):
-    pairs = [(prose(1, 900), prose(1, 900)), (prose(1, 900), f"{prose(1, 450)} {prose(2, 450)}"), (prose(1, 9), prose(2, 9)), (None, ""), ("", "x")]
-    rows = spark.createDataFrame(pairs, "one string, other string").select(*(winnowing.fingerprint(F.col(name)).alias(name) for name in ("one", "other")))
+    pairs = [
+        (prose(1, 900), prose(1, 900)),
+        (prose(1, 900), f"{prose(1, 450)} {prose(2, 450)}"),
+        (prose(1, 9), prose(2, 9)),
+        (None, ""),
+        ("", "x"),
+    ]
+    rows = spark.createDataFrame(pairs, "one string, other string").select(
+        *(winnowing.fingerprint(F.col(name)).alias(name) for name in ("one", "other"))
+    )
     scores = [score for (score,) in rows.select(winnowing.likeness(rows.one, rows.other)).collect()]
     assert scores == [1, pytest.approx(1 / 3, abs=0.04), 0, 1, 0]
 
