@@ -11,8 +11,6 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Otherwise a key that occurs twice in one object makes a whole feed response or map unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream compiles the same few hundred classes for every batch; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small batch does.

@@ -4,6 +4,9 @@ Spark's parsers accept single quotes, NaN and anything after the first value. To
 the text is parsed as the first element of an array whose second element is a marker: the marker is found
 in its place only if the text was exactly one well-formed value. Spark also carries on after a fault within
 a field, be it a wrong type or broken syntax. Only such texts are scanned again, to tell which it was.
+
+Of a key that an object has twice, the last counts. Spark reads that from a setting of the session and would
+otherwise reject the whole document, so the readers switch it on.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from airprox.operators.staging import computed_once
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _MARKER = "airprox_end_of_text"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def with_json_object(rows: DataFrame, text: str, fields: str, into: str) -> DataFrame:
@@ -34,6 +38,7 @@ def with_json_array(rows: DataFrame, text: str, into: str) -> DataFrame:
 
 
 def _with_json(rows: DataFrame, text: str, kind: str, marker: str, marker_found: str, into: str) -> DataFrame:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     items = f"concat('[', {text}, ',{marker}]')"
     wrapped = f"""concat('{{"items":', {items}, '}}')"""
     parsed = computed_once(rows, f"from_json({wrapped}, 'items array<{kind}>, fault string', {_OPTIONS}) AS {into}")
@@ -43,6 +48,12 @@ def _with_json(rows: DataFrame, text: str, kind: str, marker: str, marker_found:
     )
 
 
+def with_numbers_quoted(text: str, keys: Iterable[str]) -> str:
+    """SQL for JSON text in which the numbers under some keys are strings. Spark would respell them: 4e2 as 400.0."""
+    member = rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+    return f"""regexp_replace({text}, r'{member}', '$1"$2"')"""
+
+
 def members(variant: str, keys: Iterable[str]) -> str:
     """SQL for a struct of some members of a JSON object, each a variant; null if the value is no object."""
     return f"try_cast({variant} AS struct<{', '.join(f'{key}: variant' for key in keys)}>)"
