@@ -1,55 +1,166 @@
-"""Douglas-Peucker line thinning. Its recursion has no SQL form, so it runs on Arrow batches of lines."""
+"""Thinning lines to at most twice the fewest points that a tolerance allows. It runs on Arrow batches of lines.
+
+Douglas-Peucker thins all lines of a batch at once, but guarantees nothing. Its result stands where the bends that it
+found prove it to be within the bound. Any other line is thinned by a shortest path over all allowed shortcuts.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROUNDS = 100
+_LOOK_AHEAD = 64
+_CHECKS_PER_STEP = 1 << 18
+_DIRECTIONS = np.exp(1j * np.pi * np.arange(4) / 4)[:, None]
+
 
 def thinned(rows: DataFrame, line: str, tolerance: float, at_least: int = 2) -> Column:
     """What is left of the column `line`, a non-empty array of structs with `longitude` and `latitude`.
 
     Both ends stay, and `at_least` so many points in all. A dropped point lies within `tolerance` degrees of
     the segment between the kept points around it. If the structs have `seconds`, it lies that close to where
-    one would be at its time, moving evenly along that segment.
+    one would be at its time, moving evenly along that segment, and both ends of a step across longitude 180 stay.
     """
 
     def thin(lines: pa.Array) -> pa.Array:
         points, ends = lines.flatten(), np.asarray(lines.offsets) - lines.offsets[0].as_py()
         place = np.asarray(points.field("longitude")) + 1j * np.asarray(points.field("latitude"))
         seconds = np.asarray(points.field("seconds")) if "seconds" in points.type.names else None
-        first, last, kept = ends[:-1], ends[1:] - 1, np.zeros(len(points), bool)
-        kept[first] = kept[last] = True
-        _split_until_close(kept, place, seconds, tolerance)
-        for extra in range(1, at_least - 1):
-            too_few = np.add.reduceat(kept, first) < at_least
-            kept[(first + (last - first) * extra // (at_least - 1))[too_few]] = True
-        _split_until_close(kept, place, seconds, tolerance)
-        chosen = np.flatnonzero(kept)
+        chosen = np.flatnonzero(_Lines(place, seconds, tolerance).kept(ends[:-1], ends[1:] - 1, at_least))
         return pa.ListArray.from_arrays(np.searchsorted(chosen, ends), points.take(chosen))
 
     return F.arrow_udf(thin, rows.schema.toNullable()[line].dataType)(line)
 
 
-def _split_until_close(kept: np.ndarray, place: np.ndarray, seconds: np.ndarray | None, tolerance: float) -> None:
-    """Keep the worst point of every stretch that strays too far, for all lines at once, until none does."""
-    undecided = np.flatnonzero(~kept)
-    while len(undecided):
-        anchors = np.flatnonzero(kept)
-        stretch = np.searchsorted(anchors, undecided)
-        start, end = anchors[stretch - 1], anchors[stretch]
-        span, offset = place[end] - place[start], place[undecided] - place[start]
-        if seconds is None:
+@dataclass(frozen=True)
+class _Lines:
+    """The points of many lines, end to end, as complex numbers."""
+
+    place: np.ndarray
+    seconds: np.ndarray | None
+    tolerance: float
+
+    def kept(self, first: np.ndarray, last: np.ndarray, at_least: int) -> np.ndarray:
+        kept = np.zeros(len(self.place), bool)
+        kept[first] = kept[last] = True
+        if self.seconds is not None:
+            inner = np.flatnonzero(~kept)
+            kept[inner[self._is_bent(inner - 1, inner, inner + 1)]] = True
+            wraps = np.flatnonzero(np.abs(np.diff(self.place.real)) > 180)
+            kept[wraps] = kept[wraps + 1] = True
+
+        # Every thinning keeps the points so far, so the stretches between them are separate problems.
+        forced = np.flatnonzero(kept)
+        self._split_until_close(kept)
+        for extra in range(1, at_least - 1):
+            too_few = np.add.reduceat(kept, first) < at_least
+            kept[(first + (last - first) * extra // (at_least - 1))[too_few]] = True
+        self._split_until_close(kept)
+        for stretch in np.flatnonzero(~self._is_proven(np.flatnonzero(kept), forced, at_least)):
+            start, end = forced[stretch], forced[stretch + 1]
+            kept[start:end] = False
+            kept[self._fewest(start, end, at_least)] = True
+        return kept
+
+    def _error(self, start: np.ndarray, point: np.ndarray, end: np.ndarray) -> np.ndarray:
+        span, offset = self.place[end] - self.place[start], self.place[point] - self.place[start]
+        if self.seconds is None:
             share = np.clip((offset * span.conj()).real / np.maximum(np.abs(span) ** 2, 1e-300), 0, 1)
         else:
-            share = (seconds[undecided] - seconds[start]) / (seconds[end] - seconds[start])
-        error = np.abs(offset - share * span)
-
-        worst = np.zeros(len(anchors))
-        np.maximum.at(worst, stretch, error)
-        strays = worst[stretch] > tolerance * (1 - 1e-9)
-        peaks = np.flatnonzero(strays & (error == worst[stretch]))
-        kept[undecided[peaks[np.diff(stretch[peaks], prepend=-1) > 0]]] = True
-        undecided = undecided[strays & ~kept[undecided]]
+            share = (self.seconds[point] - self.seconds[start]) / (self.seconds[end] - self.seconds[start])
+        return np.abs(offset - share * span)
+
+    def _is_bent(self, start: np.ndarray, point: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether no single shortcut passes close to all three points, so that one between the outer two must stay."""
+        bend = self._error(start, point, end)
+        if self.seconds is None:
+            bend = np.minimum(bend, np.minimum(self._error(point, start, end), self._error(start, end, point)))
+        return bend > 2 * self.tolerance
+
+    def _split_until_close(self, kept: np.ndarray) -> None:
+        """Keep the worst point of every stretch that strays too far, for all lines at once, until none does.
+
+        A zigzag would take a round per point. What is still open after `_ROUNDS` is kept, and so left to the search.
+        """
+        undecided = np.flatnonzero(~kept)
+        for _ in range(_ROUNDS):
+            if not len(undecided):
+                break
+            anchors = np.flatnonzero(kept)
+            stretch = np.searchsorted(anchors, undecided)
+            error = self._error(anchors[stretch - 1], undecided, anchors[stretch])
+            worst = np.zeros(len(anchors))
+            np.maximum.at(worst, stretch, error)
+            strays = worst[stretch] > self._limit
+            peaks = np.flatnonzero(strays & (error == worst[stretch]))
+            kept[undecided[peaks[np.diff(stretch[peaks], prepend=-1) > 0]]] = True
+            undecided = undecided[strays & ~kept[undecided]]
+        kept[undecided] = True
+
+    @property
+    def _limit(self) -> float:
+        return self.tolerance * (1 - 1e-9)
+
+    def _is_proven(self, anchors: np.ndarray, forced: np.ndarray, at_least: int) -> np.ndarray:
+        """For each stretch between forced points, whether it has at most twice the segments that its bends need."""
+        opening = np.searchsorted(anchors, forced)
+        segments = np.diff(opening)
+        stretch = np.repeat(np.arange(len(segments)), segments)
+        number = np.arange(len(stretch)) - opening[stretch]
+        middle = np.flatnonzero(number % 2 == 1)
+        bent = middle[self._is_bent(anchors[middle - 1], anchors[middle], anchors[middle + 1])]
+        return segments <= 2 * np.maximum(np.bincount(stretch[bent], minlength=len(segments)) + 1, at_least - 1)
+
+    def _fewest(self, start: int, end: int, at_least: int) -> list[int]:
+        """The fewest points from `start` to `end`, by breadth-first search."""
+        levels: list[dict[int, int]] = [{start: start}]
+        while end not in levels[-1]:
+            # Until the path is long enough it may not end, and points that a shorter one reached count as new.
+            if len(levels) < max(at_least - 1, 2):
+                is_new = np.ones(end - start + 1, bool)
+            is_new[-1], reached = len(levels) >= at_least - 1, {}
+            for point in sorted(levels[-1], reverse=True):
+                targets = self._shortcuts(point, end, is_new[point - start :])
+                is_new[targets - start] = False
+                reached |= dict.fromkeys(targets.tolist(), point)
+                if end in reached:
+                    break
+            levels.append(reached)
+        path = [end]
+        for level in reversed(levels[1:]):
+            path.append(level[path[-1]])
+        return path
+
+    def _shortcuts(self, start: int, end: int, is_wanted: np.ndarray) -> np.ndarray:
+        """The wanted points to which one may go straight from `start`.
+
+        Each point on the way confines the direction or, with times, the velocity. The search stops where none is left.
+        """
+        ahead, is_open = 0, True
+        while is_open and start + ahead < end:
+            ahead = min(max(4 * ahead, _LOOK_AHEAD), end - start)
+            later = np.arange(start + 1, start + ahead + 1)
+            value, leeway = self._confinement(start, later)
+            low, high = np.maximum.accumulate(value - leeway, axis=1), np.minimum.accumulate(value + leeway, axis=1)
+            is_open = (low[:, -1] <= high[:, -1]).all()
+        targets = later[is_wanted[later - start] & ((low <= value) & (value <= high)).all(axis=0)]
+
+        allowed = []
+        for some in np.array_split(targets[:, None], 1 + len(targets) * ahead // _CHECKS_PER_STEP):
+            passed = np.minimum(np.arange(start + 1, some.max(initial=start) + 1), some)
+            allowed.append(some[(self._error(start, passed, some) <= self._limit).all(axis=1), 0])
+        return np.concatenate(allowed)
+
+    def _confinement(self, start: int, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offset = self.place[later] - self.place[start]
+        if self.seconds is not None:
+            elapsed = self.seconds[later] - self.seconds[start]
+            return (offset * _DIRECTIONS).real / elapsed, self.tolerance / elapsed
+        is_far = (distance := np.abs(offset)) > self.tolerance
+        leeway = np.where(is_far, np.arcsin(self.tolerance / np.maximum(distance, self.tolerance)), np.inf)
+        return np.angle(offset * offset[is_far.argmax()].conj())[None], leeway

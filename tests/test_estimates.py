@@ -6,8 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from airprox.analytics.tracks import PIECE_FIXES, simplify_tracks
 from airprox.jobs import zone_sketches
-from tests.support import assert_same_rows
+from tests.rows import feature, flight, map_file
+from tests.support import World, assert_same_rows, frame
 
 TOLERANCE = 0.02
 
@@ -75,10 +77,13 @@ def can_skip(line, seconds, first, last):
 
 
 def fewest_points(line, seconds):
-    fewest = [1]
+    """By trying every shortcut. Testing its middle point first only saves time."""
+    fewest = np.ones(len(line), int)
     for last in range(1, len(line)):
-        firsts = sorted(range(last), key=fewest.__getitem__)
-        fewest.append(1 + next(fewest[first] for first in firsts if can_skip(line, seconds, first, last)))
+        firsts = np.argsort(fewest[:last], kind="stable")
+        spans, middles = line[last] - line[firsts], line[(firsts + last) // 2] - line[firsts]
+        firsts = firsts[np.abs((middles * spans.conj()).imag) <= 1.01 * TOLERANCE * np.abs(spans)]
+        fewest[last] += next(fewest[first] for first in firsts if can_skip(line, seconds, first, last))
     return fewest[-1]
 
 
@@ -88,25 +93,30 @@ def assert_thinned(line, seconds, kept):
 
 
 def test_thinned_rings(world):
+    check_thinned_rings(world)
+
+
+def check_thinned_rings(world):
     kept = defaultdict(dict)
     for *ring, vertex_no, longitude, latitude in world.run("border_simplify").collect():
         kept[tuple(ring)][vertex_no] = [longitude, latitude]
     rings = """
         WITH country_borders AS {{map_features}}
         SELECT (file_id, feature_no, polygon_no, ring_no), ring FROM {{border_rings}}"""
-    used = needed = 0
     for key, ring in world.sql(rings).fetchall():
         line, own = np.array([complex(*vertex) for vertex in ring]), kept.pop(key)
         assert len(own) >= min(4, len(ring)) and all(ring[no] == vertex for no, vertex in own.items())
         assert_thinned(line, None, sorted(own))
-        # Finding the fewest points by brute force takes cubic time, so only the shorter rings are compared.
-        if len(ring) <= 200:
-            used, needed = used + len(own), needed + max(fewest_points(line, None), min(4, len(ring)))
-    assert not kept and used <= 2 * needed
+        assert len(own) <= 2 * max(fewest_points(line, None), min(4, len(ring)))
+    assert not kept
 
 
 def test_thinned_tracks(world):
-    kept = set(world.run("track_simplify").collect())
+    check_thinned_tracks(world, world.run("track_simplify"))
+
+
+def check_thinned_tracks(world, thinned, is_whole=True):
+    kept = set(thinned.collect())
     tracks = world.sql("""
         WITH marked AS (
             SELECT *, created_at - lag(created_at) OVER track > INTERVAL 2 MINUTE
@@ -116,11 +126,47 @@ def test_thinned_tracks(world):
         SELECT list((icao24, created_at, latitude, longitude) ORDER BY created_at)
         FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY icao24 ORDER BY created_at) AS track FROM marked)
         GROUP BY icao24, track""")
-    used = needed = 0
+    used = 0
     for (fixes,) in tracks.fetchall():
         line = np.array([complex(longitude, latitude) for _, _, latitude, longitude in fixes])
         seconds = np.array([(fix[1] - fixes[0][1]).total_seconds() for fix in fixes])
         own = [no for no, fix in enumerate(fixes) if fix in kept]
         assert_thinned(line, seconds, own)
-        used, needed = used + len(own), needed + fewest_points(line, seconds)
-    assert len(kept) == used <= 2 * needed
+        assert not is_whole or len(own) <= 2 * fewest_points(line, seconds)
+        used += len(own)
+    assert len(kept) == used
+
+
+def test_zigzags_and_noise_are_thinned_within_the_bound(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    wobbles = [
+        0.015 * (-1) ** np.arange(size) for size in (63, 64, 700)
+    ] + [rng.uniform(-0.019, 0.019, 150) for _ in range(12)]
+    lines = [
+        [(-0.1, 0.0), *((0.1 * no, side) for no, side in enumerate(wobble)), (0.1 * len(wobble), 0.0)]
+        for wobble in wobbles
+    ]
+    lines = [[(-0.15, -0.03), *line, (line[-1][0] + 0.05, 0.03), (line[-1][0], 5), (0, 5)] for line in lines]
+    world = World.of(
+        spark,
+        tmp_path,
+        border_files=[map_file(1, *(feature("Zigzag", [[*line, line[0]]]) for line in lines))],
+        flights=[
+            flight(str(track), lat, lon, 30 * no)
+            for track, line in enumerate(lines)
+            for no, (lon, lat) in enumerate(line)
+        ],
+    )
+    check_thinned_rings(world)
+    check_thinned_tracks(world, world.run("track_simplify"))
+    check_thinned_tracks(world, simplify_tracks(world.inputs.flights, piece_fixes=100), is_whole=False)
+
+
+@pytest.mark.parametrize("piece_fixes", [500, PIECE_FIXES])
+def test_a_straight_track_of_two_days_keeps_its_ends_and_a_bent_one_its_bend(spark, piece_fixes):
+    straight = [flight("straight", no / 100, no / 50, 30 * no) for no in range(5761)]
+    bent = [flight("bent", abs(no - 3210) / 100, no / 50, 30 * no) for no in range(5761)]
+    kept = simplify_tracks(frame(spark, "flights", straight + bent), piece_fixes=piece_fixes).collect()
+    assert sorted((row.icao24, round(50 * row.longitude)) for row in kept) == [
+        ("bent", 0), ("bent", 3210), ("bent", 5760), ("straight", 0), ("straight", 5760)
+    ]
