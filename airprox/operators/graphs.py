@@ -64,7 +64,7 @@ def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[str]) -> DataFrame
     """
     schema = nodes.withColumn("hops", F.lit(0)).schema.toNullable()
     order = F.expr(f"xxhash64({', '.join(neighbourhood)})")
-    together = staged(nodes).repartitionByRange(order, "label").sortWithinPartitions(order)
+    together = staged(nodes).repartitionByRange(order, "label").sortWithinPartitions(order, "label")
     climbed, waiting = staged_with(together.mapInArrow(_climb_batches, schema), "count(parent)")
     if waiting:
         relays = climbed.join(climbed.selectExpr("parent AS node").distinct(), "node", "left_semi")

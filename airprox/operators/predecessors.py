@@ -1,8 +1,11 @@
 """An exact nearest-neighbour join in space and time that stays linear where reports crowd together.
 
 Points seek a predecessor in their own cube of space, and offer themselves to the cubes within range. Cubes
-need no care at the poles or at longitude 180. A cube with many seekers is split, and each part keeps only the
-offers that can still be the nearest to some point in it. So no offer meets more than a few seekers in a cube.
+need no care at the poles or at longitude 180. A cube with many seekers and many offers is split, and each part keeps
+only the offers that can still be the nearest to some point in it. So in every cube one side of the join is small.
+
+No split can part the reports from one and the same place. They make a single offer for each short slot of time, and
+an ordered window then picks the report within the offer that won.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ _SPLIT = 4
 _SMALLEST_CUBE = 1e-9
 
 _BUCKET = ["cube", "icao24", "moment"]
+_SITE = ["icao24", "latitude", "longitude", "slot"]
 _CUBE = "xxhash64(icao24, moment, cube_x, cube_y, cube_z) AS cube"
 _MILES = sphere.miles_between("offer.latitude", "offer.longitude", "latitude", "longitude")
 
@@ -42,10 +46,14 @@ class Range:
     def radians(self) -> float:
         return self.miles / sphere.EARTH_RADIUS_MILES
 
+    @property
+    def leeway(self) -> timedelta:
+        return self.most_earlier - self.least_earlier
+
     def is_timely(self, old_enough_at: str = "created_at", young_enough_at: str = "created_at") -> str:
-        """SQL for whether an `offer` has the right age."""
+        """SQL for whether an `offer`, which spans less than the leeway, holds a report of the right age."""
         least, most = clock.interval(self.least_earlier), clock.interval(self.most_earlier)
-        return f"{old_enough_at} - offer.created_at >= {least} AND {young_enough_at} - offer.created_at <= {most}"
+        return f"{old_enough_at} - offer.created_at >= {least} AND {young_enough_at} - offer.last_at <= {most}"
 
 
 def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
@@ -56,11 +64,17 @@ def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
     size, slot = within.radians * _RANGES_PER_CUBE, within.least_earlier + within.most_earlier
     placed = computed_once(points, *sphere.unit_vector(""))
     seekers = _in_own_cube(placed, clock.slot_no("created_at", slot), size)
-    offers = _in_cubes_around(placed, within, slot, size)
+    slotted = points.selectExpr("*", f"{clock.slot_no('created_at', within.leeway)} AS slot")
+    sites = slotted.groupBy(*_SITE).agg(
+        F.min("created_at").alias("created_at"), F.max("created_at").alias("last_at"), F.min_by(
+            "node", "created_at"
+        ).alias("node")
+    )
+    offers = _in_cubes_around(computed_once(staged(sites), *sphere.unit_vector("")), within, slot, size)
 
     found = []
     while size > _SMALLEST_CUBE:
-        crowded, any_crowded = staged_with(seekers.groupBy("cube").count().where(F.col("count") > CROWD))
+        crowded, any_crowded = staged_with(_crowded(seekers, offers))
         if not any_crowded:
             break
         found.append(_matched(*(side.join(crowded, "cube", "left_anti") for side in (seekers, offers)), within))
@@ -72,8 +86,19 @@ def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
             F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
         )
         offers = staged(_unbeaten(offers.join(parts, ["whole", "icao24"]), within, size))
-    linked = (part.select(*points.columns, "parent") for part in [*found, _matched(seekers, offers, within)])
-    return reduce(DataFrame.union, linked)
+    found.append(_matched(seekers, offers, within))
+    nearest = (part.select(*points.columns, "offer", "is_settled") for part in found)
+    nearest, any_open = staged_with(reduce(DataFrame.union, nearest), "count_if(NOT is_settled)")
+    settled = nearest.where("is_settled").selectExpr(*points.columns, "offer.node AS parent")
+    if not any_open:
+        return settled
+    return settled.union(_within_offers(nearest.where("NOT is_settled"), slotted, within).select(*settled.columns))
+
+
+def _crowded(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    both = seekers.selectExpr("cube", "true AS seeks").union(offers.selectExpr("cube", "false"))
+    sides = both.groupBy("cube").agg(F.expr("least(count_if(seeks), count_if(NOT seeks)) AS smaller"))
+    return sides.where(F.col("smaller") > CROWD).select("cube")
 
 
 def _in_own_cube(placed: DataFrame, moment: str, size: float) -> DataFrame:
@@ -87,15 +112,40 @@ def _in_cubes_around(placed: DataFrame, within: Range, slot: timedelta, size: fl
     for axis in "xyz":
         ends = ", ".join(f"floor(({axis} {sign} {within.radians}D) / {size}D)" for sign in "-+")
         placed = placed.selectExpr("*", f"explode(sequence({ends})) AS cube_{axis}")
-    return placed.selectExpr(_CUBE, "icao24", "moment", "struct(created_at, latitude, longitude, node) AS offer")
+    offer = "struct(created_at, latitude, longitude, node, last_at) AS offer"
+    return placed.selectExpr(_CUBE, "icao24", "moment", offer)
 
 
 def _matched(seekers: DataFrame, offers: DataFrame, within: Range) -> DataFrame:
+    """Each seeker with its best `offer` if that one's first report is timely, or else with all that are as near."""
     tests = [f"own.{name} = other.{name}" for name in _BUCKET]
     tests += [f"abs(latitude - offer.latitude) <= {math.degrees(within.radians) * 1.01}D", within.is_timely()]
     in_range = F.expr(" AND ".join([*tests, f"{_MILES} <= {within.miles}"]))
     pairs = seekers.alias("own").join(offers.alias("other"), in_range, "left").select("own.*", "offer")
-    return first_per(pairs, ["node", *_BUCKET], [_MILES, "offer"]).selectExpr("*", "offer.node AS parent")
+    own = f"PARTITION BY node, {', '.join(_BUCKET)}"
+    tied = pairs.selectExpr("*", f"rank() OVER ({own} ORDER BY {_MILES}) AS place").where("place = 1")
+    too_old = f"created_at - best.created_at > {clock.interval(within.most_earlier)}"
+    compared = tied.selectExpr("*", f"min(offer) OVER ({own}) AS best")
+    judged = compared.selectExpr("*", f"({too_old}) IS NOT TRUE AS is_settled")
+    return judged.where("offer <=> best OR NOT is_settled")
+
+
+def _within_offers(seekers: DataFrame, slotted: DataFrame, within: Range) -> DataFrame:
+    """An as-of join. A seeker's `parent` is the first report, in any of its offers, that is not too old."""
+    asked = seekers.selectExpr(
+        "icao24",
+        "offer.latitude",
+        "offer.longitude",
+        f"{clock.slot_no('offer.created_at', within.leeway)} AS slot",
+        f"created_at - {clock.interval(within.most_earlier)} AS created_at",
+        "struct(*) AS seeker",
+    )
+    reports = slotted.selectExpr(*_SITE, "created_at", "struct(created_at, latitude, longitude, node) AS report")
+    backwards = f"PARTITION BY {', '.join(_SITE)} ORDER BY created_at DESC, report IS NULL ROWS UNBOUNDED PRECEDING"
+    merged = asked.unionByName(reports.join(asked.select(*_SITE).distinct(), _SITE), allowMissingColumns=True)
+    following = f"last(report, true) OVER ({backwards}) AS report"
+    answered = merged.selectExpr("seeker", following).where("seeker IS NOT NULL")
+    return first_per(answered.selectExpr("seeker.*", "report", "report.node AS parent"), ["node"], ["report"])
 
 
 def _unbeaten(offers: DataFrame, within: Range, size: float) -> DataFrame:
