@@ -4,32 +4,28 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.analytics.closed_airspace import closed_borders, entering_positions
 from airprox.analytics.risk import PLACE
-from airprox.functions import sphere
-from airprox.operators import containment
+from airprox.functions import plane, sphere
 from airprox.operators.containment import BorderMap
 from airprox.operators.crossings import clear_segments
-from airprox.operators.grid import CELL, with_cell
+from airprox.operators.grid import CELL, cover_segment, with_cell
 from airprox.operators.lookup import Lookup
-from airprox.operators.staging import computed_once, spread, staged, staged_with
-from airprox.operators.wavefront import Maze, WorldGrid
+from airprox.operators.rings import outline_edges
+from airprox.operators.staging import computed_once, concurrently, spread, staged, staged_with
+from airprox.operators.wavefront import MOVES, OBSTACLE, SOLID, Maze, WorldGrid
 
 AIRFIELD_GRID = WorldGrid(1.0)
 
 # A cell is an airfield if it has this share of the positions on the ground, so there are at most 200 of them.
 AIRFIELD_IF_ONE_IN = 200
 
-ROUTE_GRID = WorldGrid(containment.CELL_DEGREES)
-
-# An aircraft may join the grid this many cells from where it is.
-_JOINING_CELLS = 2
-
-# Past the entry, the course is probed for clear air at growing distances, up to about the far side of the earth.
-_FIRST_PROBE_MILES, _PROBE_GROWTH, _PROBES = 40, 1.2, 32
+ROUTE_CELL_DEGREES = 0.5
+JOINING_CELLS = 2
 
 
 def airfield_detours(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> DataFrame:
@@ -42,8 +38,8 @@ def airfield_detours(flights: DataFrame, zones: DataFrame, borders: DataFrame) -
     lat, lon = grid.centre("cell")
     cells = spark.range(grid.rows * grid.columns).toDF("cell")
     centres = cells.selectExpr("cell", f"{lat} AS latitude", f"{lon} AS longitude")
-    maze = Maze(grid, _cell_numbers(BorderMap.build(closed_borders(zones, borders)).inside(centres, "zones")))
-    targets = _cell_numbers(airfields)
+    closed = _cell_numbers(BorderMap.build(closed_borders(zones, borders)).inside(centres, "zones"))
+    maze, targets = Maze(grid, closed, np.full(len(closed), SOLID)), _cell_numbers(airfields)
 
     def search(airfield: pd.DataFrame) -> pd.DataFrame:
         source = airfield.cell.iloc[0]
@@ -59,19 +55,33 @@ def airfield_detours(flights: DataFrame, zones: DataFrame, borders: DataFrame) -
     )
 
 
-def routes_around(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> DataFrame:
+def routes_around(
+    flights: DataFrame,
+    zones: DataFrame,
+    borders: DataFrame,
+    cell_degrees: float = ROUTE_CELL_DEGREES,
+    joining_cells: int = JOINING_CELLS,
+) -> DataFrame:
     """For each position that is about to enter closed airspace: a route to where its course is clear again.
 
-    The route's legs are straight in the longitude/latitude plane. The first crosses no closed border, and the
-    others touch no grid cell that has any closed airspace in it. The `outcome` says if there is none: because
-    the aircraft is already in closed airspace or hemmed in by it, or because the far side is cut off.
+    The route joins a grid of `cell_degrees`, which must divide 90, within `joining_cells` of the aircraft. Its legs are
+    straight in the longitude/latitude plane, and a move is barred only if it meets a closed border itself. So every
+    gap is found that is wider than a cell's diagonal. Compared with the shortest way that keeps that distance from
+    closed airspace, a route is longer by at most a diagonal at either end and per turn, and by 9 percent at the
+    equator, 18 percent at latitude 60 and never over 42 percent.
+
+    Without a route, the `outcome` is 'no_way_out' if the aircraft is in closed airspace already or cannot reach the
+    grid, and 'no_way_around' if no gap leads to any clear cell in the half of the globe ahead.
     """
-    grid, closed = ROUTE_GRID, closed_borders(zones, borders)
-    closed_map = BorderMap.build(closed)
+    if not (90 / cell_degrees).is_integer():
+        raise ValueError("cell_degrees must divide 90")
+    grid, closed = WorldGrid(cell_degrees), closed_borders(zones, borders)
+    closed_map, maze = concurrently(flights.sparkSession, lambda: BorderMap.build(closed), lambda: _maze(grid, closed))
     warned = entering_positions(flights, closed_map).groupBy(*PLACE, "heading", "velocity")
     warned = spread(warned.agg(F.expr("min(struct(minute, restricted_zone)) AS entry")), *PLACE)
-    requests = staged(_with_start(_with_goal(warned, closed_map), closed_map, closed))
-    maze = Maze(grid, _cell_numbers(closed_map.cells.rows.selectExpr(f"{grid.number} AS cell")))
+    open_cells = _open_cells(maze, closed_map)
+    started = _with_start(warned, grid, joining_cells, open_cells, closed_map, closed)
+    requests = staged(_with_goal(started, grid, open_cells))
 
     def search(asked: pd.DataFrame) -> pd.DataFrame:
         return asked.assign(turns=maze.shortest_routes(asked.start.to_numpy(), asked.goal.iloc[0]))
@@ -102,31 +112,71 @@ def _cell_numbers(cells: DataFrame) -> np.ndarray:
     return np.sort(np.array(cells.agg(F.collect_set("cell")).first()[0], np.int32))
 
 
-def _with_goal(warned: DataFrame, closed_map: BorderMap) -> DataFrame:
-    """Add `goal`: the first cell on the course, past the entry, that is free of closed airspace."""
-    beyond = f"{_FIRST_PROBE_MILES / sphere.EARTH_RADIUS_MILES}D * pow({_PROBE_GROWTH}, probe)"
-    ahead = warned.selectExpr("*", f"explode(sequence(0, {_PROBES - 1})) AS probe")
-    ahead = computed_once(ahead, f"{sphere.radians_flown('velocity', 'entry.minute')} + {beyond} AS flown")
-    lat, lon = sphere.destination("latitude", "longitude", "heading", "flown")
-    probed = _with_open_cell(with_cell(ahead, ROUTE_GRID.degrees, lat, lon), closed_map)
-    return probed.groupBy(*warned.columns).agg(F.expr("min_by(cell, IF(cell IS NULL, NULL, probe)) AS goal"))
-
-
-def _with_start(warned: DataFrame, closed_map: BorderMap, closed: DataFrame) -> DataFrame:
-    """Add `start`: the nearest free cell whose centre the aircraft can reach without crossing a closed border."""
-    around = with_cell(warned, ROUTE_GRID.degrees)
+def _maze(grid: WorldGrid, closed: DataFrame) -> Maze:
+    """Bars each move that meets a closed border, and marks the cells that one runs through. The grid bounds it."""
+    size = f"{grid.degrees}D"
+    around = cover_segment(outline_edges(closed), size, plane.segment())
     for axis in CELL:
-        nearby = F.sequence(F.col(axis) - _JOINING_CELLS, F.col(axis) + _JOINING_CELLS)
-        around = around.withColumn(axis, F.explode(nearby))
-    lat, lon = ROUTE_GRID.centre("cell")
-    legs = _with_open_cell(around, closed_map).selectExpr(
-        *warned.columns, "cell", "longitude AS lon1", "latitude AS lat1", f"{lon} AS lon2", f"{lat} AS lat2"
+        around = around.withColumn(f"from_{axis}", F.explode(F.lit([-1, 0, 1])))
+        around = around.withColumn(axis, F.expr(f"{axis} + from_{axis}"))
+
+    def is_barred(north: int, east: int) -> str:
+        """The ends are put in order, so that rounding treats both directions alike."""
+        offsets = sorted([(0.5, 0.5), (east + 0.5, north + 0.5)])
+        ends = ((f"((cell_x + {x}D) * {size})", f"((cell_y + {y}D) * {size})") for x, y in offsets)
+        return plane.meets(tuple(ends), plane.segment())
+
+    bits = [f"IF({is_barred(*move)}, {1 << no}, 0)" for no, move in enumerate(MOVES)]
+    bits.append(f"IF(from_cell_x = 0 AND from_cell_y = 0, {OBSTACLE}, 0)")
+    wrapped = f"pmod(cell_x + {grid.rows}, {grid.columns}) - {grid.rows} AS cell_x"
+    walled = around.selectExpr(f"{' | '.join(bits)} AS walls", wrapped, "cell_y")
+    walled = walled.selectExpr(f"{grid.number} AS cell", "walls")
+    cells, walls = walled.dropna().groupBy("cell").agg(F.bit_or("walls")).toArrow().columns
+    return Maze(grid, cells.to_numpy(), walls.to_numpy())
+
+
+def _open_cells(maze: Maze, closed_map: BorderMap) -> Lookup:
+    """Each `cell` whose centre is open: its `region`, numbered from the largest, and whether it is `all_open`."""
+    _, region, sizes = np.unique(maze.regions(), return_inverse=True, return_counts=True)
+    cell, by_size = np.arange(len(region), dtype=np.int32), np.argsort(np.argsort(-sizes, kind="stable"))
+    all_open = ~np.isin(cell, maze.cells[maze.walls & OBSTACLE > 0])
+    table = pa.table({"cell": cell, "region": by_size[region], "all_open": all_open})
+    lat, lon = maze.grid.centre("cell")
+    cells = closed_map.cells.rows.sparkSession.createDataFrame(table)
+    centres = cells.selectExpr("*", f"{lat} AS latitude", f"{lon} AS longitude")
+    return Lookup.of(closed_map.locate(centres, "zones").where("size(zones) = 0").select(*table.column_names))
+
+
+def _with_start(
+    warned: DataFrame, grid: WorldGrid, reach: int, open_cells: Lookup, closed_map: BorderMap, closed: DataFrame
+) -> DataFrame:
+    """Add `start` and its `own_region`: of the centres in sight of the aircraft, the nearest in the largest region."""
+    around = with_cell(closed_map.locate(warned, "zones"), grid.degrees)
+    for axis in CELL:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - reach, F.col(axis) + reach)))
+    numbered = around.selectExpr("*", f"IF(size(zones) = 0, {grid.number}, NULL) AS cell")
+    around = open_cells.attach(numbered, ["cell"], "left")
+    lat, lon = grid.centre("IF(region IS NULL, NULL, cell)")
+    # The leg is tested from just after its start, since the aircraft may be right on a border.
+    ends = {"lon": ("longitude", lon), "lat": ("latitude", lat)}
+    legs = around.selectExpr(
+        *warned.columns,
+        "cell",
+        "region",
+        *(f"{own} + 1e-9 * ({centre} - {own}) AS {axis}1" for axis, (own, centre) in ends.items()),
+        *(f"{centre} AS {axis}2" for axis, (_, centre) in ends.items()),
     )
-    choice = f"IF(is_clear, struct({sphere.miles_between('lat1', 'lon1', 'lat2', 'lon2')}, cell), NULL)"
-    return clear_segments(legs, closed).groupBy(*warned.columns).agg(F.expr(f"min({choice}).cell AS start"))
+    choice = f"min(IF(is_clear, struct(region, {sphere.miles_between('lat1', 'lon1', 'lat2', 'lon2')}, cell), NULL))"
+    chosen = clear_segments(legs, closed).groupBy(*warned.columns).agg(F.expr(f"{choice} AS choice"))
+    return chosen.selectExpr(*warned.columns, "choice.cell AS start", "choice.region AS own_region")
 
 
-def _with_open_cell(placed: DataFrame, closed_map: BorderMap) -> DataFrame:
-    """Add `cell`, the number of the row's cell, or null if that has any closed airspace in it."""
-    joined = closed_map.cells.attach(placed, CELL, "left")
-    return joined.selectExpr(*placed.columns, f"IF(pieces IS NULL, {ROUTE_GRID.number}, NULL) AS cell")
+def _with_goal(started: DataFrame, grid: WorldGrid, open_cells: Lookup) -> DataFrame:
+    """Add `goal`: the first cell on the course, past the entry, that is all open and has a way to the start."""
+    ahead = started.selectExpr("*", f"explode(sequence(1, IF(start IS NULL, 1, {grid.rows}))) AS probe")
+    flown = f"{sphere.radians_flown('velocity', 'entry.minute')} + probe * radians({grid.degrees}D) AS flown"
+    lat, lon = sphere.destination("latitude", "longitude", "heading", "flown")
+    points = computed_once(computed_once(ahead, flown), f"{lat} AS lat", f"{lon} AS lon")
+    placed = with_cell(points, grid.degrees, "lat", "lon").selectExpr("*", f"{grid.number} AS cell")
+    probed = open_cells.attach(placed, ["cell"], "left", "all_open AND region = own_region")
+    return probed.groupBy(*started.columns).agg(F.expr("min_by(cell, IF(all_open, probe, NULL)) AS goal"))

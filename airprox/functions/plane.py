@@ -45,6 +45,15 @@ def crosses(one: Segment, other: Segment) -> str:
     )
 
 
+def meets(one: Segment, other: Segment) -> str:
+    """Whether two segments have any point in common."""
+    tests = []
+    for line, (start, end) in ((one, other), (other, one)):
+        tests.append(f"sign({side(line, start)}) * sign({side(line, end)}) <= 0")
+        tests += [f"least({a}, {b}) <= greatest({c}, {d})" for a, b, c, d in zip(*line, start, end)]
+    return f"({' AND '.join(tests)})"
+
+
 def box_sides(margin: float = 0.0, box: str = "") -> Rectangle:
     """The sides of a box that is widened by `margin` degrees per side."""
     return (

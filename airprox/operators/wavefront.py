@@ -1,4 +1,4 @@
-"""Shortest ways over a grid of the globe in which some cells are blocked.
+"""Shortest ways over a grid of the globe in which some moves are barred.
 
 A search takes hundreds of steps over an array whose size the grid fixes, whatever the traffic. So Spark
 shares out the searches, and each runs within one task.
@@ -7,7 +7,6 @@ shares out the searches, and each runs within one task.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +16,9 @@ from airprox.operators.graphs import least_connected
 
 # Moves as rows and columns.
 STRAIGHT = ((1, 0), (-1, 0), (0, 1), (0, -1))
-DIAGONAL = ((1, 1), (1, -1), (-1, 1), (-1, -1))
+MOVES = (*STRAIGHT, (1, 1), (1, -1), (-1, 1), (-1, -1))
+OBSTACLE = 1 << len(MOVES)
+SOLID = 2 * OBSTACLE - 1
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,29 @@ class WorldGrid:
 
 @dataclass(frozen=True)
 class Maze:
-    """A grid and the numbers of its blocked cells. It travels small, and each task unpacks it once."""
+    """A grid with `walls` in some of its `cells`: bit `n` bars `MOVES[n]`, and `OBSTACLE` marks one that is not clear.
+
+    It travels small, and each task unpacks it once.
+    """
 
     grid: WorldGrid
-    blocked_cells: Sequence[int]
+    cells: np.ndarray
+    walls: np.ndarray
 
     def step_counts(self, source: int, targets: np.ndarray) -> np.ndarray:
-        """The fewest straight moves to each target that touch no blocked cell; infinite if there is no way."""
-        return self._spread(source, targets, STRAIGHT, np.ones((self.grid.rows, len(STRAIGHT))))[0][targets]
+        """The fewest straight moves to each target; infinite if there is no way or the target is not clear."""
+        steps, _ = self._spread(source, targets, np.ones((self.grid.rows, len(STRAIGHT))))
+        return np.where(self._walls[targets] & OBSTACLE, np.inf, steps[targets])
+
+    def regions(self) -> np.ndarray:
+        """For every cell, a number that is equal for those with a way between them."""
+        cell, move = np.nonzero(self._walls[:, None] >> np.arange(len(MOVES)) & 1 == 0)
+        (row, column), (north, east) = np.divmod(cell, self.grid.columns), np.transpose(MOVES)
+        return least_connected(len(self._walls), cell, self.grid.at(row + north[move], column + east[move]))
 
-    def shortest_routes(self, starts: np.ndarray, goal: int) -> list[list[int] | None]:
-        """For each start, the cells at which a short route to the goal turns, with both ends; None without a way."""
-        is_linked = self._regions[starts] == self._regions[goal]
-        _, towards = self._spread(goal, np.append(starts[is_linked], goal), STRAIGHT + DIAGONAL, self._true_lengths)
+    def shortest_routes(self, starts: np.ndarray, goal: int) -> list[list[int]]:
+        """For each start in the goal's region, the cells at which a short route to the goal turns, with both ends."""
+        _, towards = self._spread(goal, starts, self._true_lengths)
 
         def route(start: int) -> list[int]:
             way = [start]
@@ -72,42 +83,28 @@ class Maze:
                 way.append(towards[way[-1]])
             return self._pulled_tight(np.array(way))
 
-        return [route(start) if linked else None for start, linked in zip(starts, is_linked)]
-
-    @cached_property
-    def _blocked(self) -> np.ndarray:
-        return np.isin(np.arange(self.grid.rows * self.grid.columns), self.blocked_cells)
+        return list(map(route, starts))
 
     @cached_property
-    def _regions(self) -> np.ndarray:
-        """Equal for cells with a way between them. This spares a search of the whole globe for an enclosed one."""
-        free = np.flatnonzero(~self._blocked)
-        row, column = np.divmod(free, self.grid.columns)
-        one, other = np.tile(free, 2), np.append(self.grid.at(row + 1, column), self.grid.at(row, column + 1))
-        return least_connected(len(self._blocked), one[~self._blocked[other]], other[~self._blocked[other]])
+    def _walls(self) -> np.ndarray:
+        return np.bincount(self.cells, self.walls, self.grid.rows * self.grid.columns).astype(np.int16)
 
     @cached_property
     def _true_lengths(self) -> np.ndarray:
-        north, east = np.transpose(STRAIGHT + DIAGONAL)
+        north, east = np.transpose(MOVES)
         latitude = (np.arange(self.grid.rows)[:, None] + 0.5 + north / 2) * self.grid.degrees - 90
         return np.hypot(north, east * np.cos(np.radians(latitude)))
 
-    def _spread(
-        self, source: int, targets: np.ndarray, moves: Sequence[tuple[int, int]], lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _spread(self, source: int, targets: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cost of reaching each cell and the cell it is reached from, final at least for the targets."""
-        blocked, at, (north, east) = self._blocked, self.grid.at, np.transpose(moves)
-        cost, came_from = np.full(len(blocked), np.inf), np.empty(len(blocked), np.int32)
-        front = np.array([] if blocked[source] else [source], int)
-        cost[front] = 0
+        moves, (north, east) = np.arange(lengths.shape[1]), np.transpose(MOVES[: lengths.shape[1]])
+        cost, came_from = np.full(len(self._walls), np.inf), np.empty(len(self._walls), np.int32)
+        front, cost[source] = np.array([source]), 0
         while len(front):
             row, column = np.divmod(front, self.grid.columns)
-            onward, offer = at(row[:, None] + north, column[:, None] + east), cost[front, None] + lengths[row]
-            origin, move = np.nonzero(offer < cost[onward] - 1e-9)
+            onward, offer = self.grid.at(row[:, None] + north, column[:, None] + east), cost[front, None] + lengths[row]
+            origin, move = np.nonzero((offer < cost[onward] - 1e-9) & (self._walls[front, None] >> moves & 1 == 0))
             onward, offer, origin = onward[origin, move], offer[origin, move], front[origin]
-            # A diagonal move must not cut the corner of a blocked cell either.
-            sideways = onward % self.grid.columns - origin % self.grid.columns
-            offer[blocked[onward] | blocked[origin + sideways] | blocked[onward - sideways]] = np.inf
             np.minimum.at(cost, onward, offer)
             won = offer == cost[onward]
             came_from[onward[won]] = origin[won]
@@ -122,7 +119,8 @@ class Maze:
         def is_hidden(no: int) -> bool:
             line = place[turns[-1]] + (place[no] - place[turns[-1]]) * np.arange(no + 2) / (no + 1)
             row, column = np.floor(line.real).astype(int) * columns, np.floor(line.imag).astype(int) % columns
-            return self._blocked[np.concatenate([row + column, row[1:] + column[:-1], row[:-1] + column[1:]])].any()
+            passed = np.concatenate([row + column, row[1:] + column[:-1], row[:-1] + column[1:]])
+            return (self._walls[passed] & OBSTACLE).any()
 
         turns = [0]
         while turns[-1] < len(way) - 1:

@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from airprox.analytics.rerouting import routes_around
 from tests.rows import border, flight, square, zone
-from tests.support import World, assert_same_rows
+from tests.support import World, assert_same_rows, frame
 
 
 def steps_from(source, closed):
@@ -57,7 +58,8 @@ def test_routes_answer_every_warning_and_stay_out_of_closed_airspace(world, tmp_
     held = "WITH points AS (FROM flights) SELECT latitude, longitude FROM {{zone_holders}} WHERE is_closed"
     trapped = set(world.sql(held).fetchall())
     routed = [row for row in rows if row.route]
-    assert len(routed) >= 0.8 * sum(row[2:4] not in trapped for row in rows)
+    assert all(row.outcome == "no_way_out" for row in rows if row[2:4] in trapped)
+    assert len(routed) >= 0.95 * sum(row[2:4] not in trapped for row in rows)
     assert all(row.route_miles >= row.direct_miles - 1e-6 for row in routed)
 
     pd.concat(points_along(row.route) for row in routed).to_parquet(tmp_path / "points.parquet")
@@ -81,3 +83,30 @@ def test_a_route_takes_the_shorter_side_also_across_longitude_180(spark, tmp_pat
     goal = complex(outside.rejoin_longitude + 360, outside.rejoin_latitude)
     taut = np.abs(np.diff([175.25 + 0.25j, 176.1 + 1.9j, 181.9 + 1.9j, goal])).sum() * 69.09
     assert outside.route_miles == pytest.approx(taut * 1.08, rel=0.08)
+
+
+@pytest.mark.parametrize("cell_degrees", [0.5, 0.25])
+def test_a_route_takes_any_gap_wider_than_a_cell_and_keeps_its_length_bound(spark, cell_degrees):
+    def yard(west, gate):
+        """A wall around a yard, with a gate of so many degrees in its western side."""
+        upper = [(0, gate / 2), (1, gate / 2), (1, 2), (5, 2)]
+        inner = [*upper, *((x, -y) for x, y in reversed(upper))]
+        return [[[west + x, y] for x, y in [*inner, (0, -3), (6, -3), (6, 3), (0, 3), inner[0]]]]
+
+    borders = [
+        border("Closed", [square(10.1, 0.4, 13.9, 11)], [square(10.1, -11, 13.9, -0.4)]),
+        border("Closed", yard(40, 1.5 * cell_degrees), [square(60, -3, 66, 3), square(60.01, -2.99, 65.99, 2.99)]),
+    ]
+    flights = [flight("corridor", 0.6, 9.6), flight("gate", 0, 44.5), flight("sealed", 0, 65.995 - 400 / 60 / 60.04)]
+    tables = {
+        "flights": flights, "restricted_airspace": [zone("Closed", "CLOSED", 0, 0, 1, 1)], "country_borders": borders
+    }
+    corridor, gate, sealed = sorted(
+        routes_around(*(frame(spark, *table) for table in tables.items()), cell_degrees).collect()
+    )
+    assert (corridor.outcome, gate.outcome, sealed.outcome) == ("routed", "routed", "no_way_around")
+    ways = {corridor: [10.1 + 0.4j, 13.9 + 0.4j], gate: [40 + 0.75j * cell_degrees, 40 + 3j, 46 + 3j]}
+    for row, turns in ways.items():
+        ends = complex(row.longitude, row.latitude), complex(row.rejoin_longitude, row.rejoin_latitude)
+        shortest = np.abs(np.diff([ends[0], *turns, ends[1]])).sum()
+        assert 0.97 * shortest <= row.route_miles / 69.09 <= 1.09 * shortest + (len(turns) + 2) * cell_degrees * 2**0.5
