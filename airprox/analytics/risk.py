@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airprox.functions import classes, clock, plane
 from airprox.operators.boxes import join_boxes
 from airprox.operators.ordered import first_per
-from airprox.operators.zone_index import BAND_DEGREES, ZoneIndex
+from airprox.operators.zone_index import BAND_DEGREES, Reach, ZoneIndex
 
 RECENT = timedelta(minutes=2)
 
@@ -46,7 +46,13 @@ class Outside(Enum):
     MEASURE = f"miles_from_zone <= {classes.APPROACHING_MILES}"
     EXCLUDE = "coalesce(contained, miles_from_zone < 999)"
 
+    @property
+    def reach(self) -> Reach:
+        """The least that an index must measure for this rule."""
+        return Reach.FULL if self is Outside.MEASURE else Reach.BOXES_ONLY
 
+
+FORMS = {"distance": Outside.MEASURE, "exclude": Outside.EXCLUDE}
 VIEW_NAMES = {Outside.MEASURE: "flight_risk_analytics", Outside.EXCLUDE: "flight_risk_analytics_exclude"}
 
 
@@ -106,15 +112,16 @@ def _assessment() -> dict[str, str]:
 
 def is_recent(flights: DataFrame, now: datetime | None = None) -> Column:
     """Whether a row was stored no earlier than two minutes before `now`, by default the time of the latest batch."""
-    return F.col("created_at") >= (F.expr(clock.moment(now)) if now else _latest_time(flights)) - F.lit(RECENT)
+    return F.col("created_at") >= _given_or_latest(flights, now) - F.lit(RECENT)
 
 
-def latest_batch(flights: DataFrame) -> DataFrame:
-    return flights.where(F.col("created_at") == _latest_time(flights))
+def latest_batch(flights: DataFrame, time: datetime | None = None) -> DataFrame:
+    """The rows of the latest batch. Passing its `time`, if known, saves a scan."""
+    return flights.where(F.col("created_at") == _given_or_latest(flights, time))
 
 
-def _latest_time(flights: DataFrame) -> Column:
-    return flights.agg(F.max("created_at")).scalar()
+def _given_or_latest(flights: DataFrame, time: datetime | None) -> Column:
+    return F.expr(clock.moment(time)) if time else flights.agg(F.max("created_at")).scalar()
 
 
 def risk_view(

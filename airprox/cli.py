@@ -10,13 +10,15 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airprox.jobs import borders, monitor, registry, retention, snapshot, zones
+from airprox.analytics import risk
+from airprox.jobs import borders, export, monitor, registry, retention, snapshot, zones
+from airprox.jobs.live_views import LiveViews
 from airprox.plans.catalog import QUERIES
 from airprox.session import build_session
 from airprox.sources import feed, layouts
 from airprox.sources.geojson import read_geojson_files
 from airprox.sources.store import Store
-from airprox.sources.tables import SCHEMAS, Tables, newest_files, read_table
+from airprox.sources.tables import SCHEMAS, Daily, FlightFolder, Tables, latest_time, read_table
 from airprox.sources.topics import read_topic, stream_parquet
 from airprox.streaming import contact, ingest, live, publish, scoring
 from airprox.streaming.runner import StreamRun
@@ -28,17 +30,21 @@ OPTIONS = {
     "store": {"help": "the folder of the monitor's tables"},
     "inputs": {"help": "a folder with one <table>.parquet per input table"},
     "topic": {"help": "kafka://host:port/name, or a folder of Parquet messages"},
-    "target": {"help": "the folder to append to"},
+    "target": {"help": "the folder to write to"},
     "checkpoint": {"help": "where the stream keeps its progress"},
     "polls": {"help": "a table of feed responses"},
     "reports": {"help": "a table of research answers"},
-    "bounds": {"help": "a table of trusted boxes"},
+    "bounds": {"help": "a table of trusted boxes; by default, boxes around the stored borders", "default": None},
     "map": {"help": "GeoJSON files, such as 'maps/*.geojson', or a table of their texts"},
     "overrides": {"help": "a table of names to change"},
     "aliases": {"help": "a table of regions that borrow a border"},
     "flights": {"help": "a table of positions; by default the store's own", "default": None},
     "output": {"help": "a new folder to write to, instead of showing the first rows", "default": None},
     "extended": {"help": "publish the 19-field record", "action": "store_true", "default": False},
+    "repair": {"help": "make every border a valid polygon", "action": "store_true", "default": False},
+    "form": {
+        "help": "whether to measure or exclude aircraft outside a border", "choices": risk.FORMS, "default": "distance"
+    },
     "every": {
         "help": "keep running, with this many seconds between micro-batches",
         "type": lambda seconds: timedelta(seconds=float(seconds)),
@@ -70,17 +76,21 @@ def run_monitor(spark: SparkSession, args: Namespace) -> None:
 
 @command("map", "overrides", "aliases", "store")
 def load_borders(spark: SparkSession, args: Namespace) -> None:
-    """Replace the polygon and border tables by a downloaded map."""
+    """Replace the polygon and border tables by a downloaded map. A map without any usable feature is refused."""
     is_table = not args.map.endswith("json")
     files = read_table(spark, "border_files", args.map) if is_table else read_geojson_files(spark, args.map)
-    overrides = read_table(spark, "name_overrides", args.overrides)
-    borders.load_borders(files, overrides, read_table(spark, "region_aliases", args.aliases), args.store)
+    names = read_table(spark, "name_overrides", args.overrides), read_table(spark, "region_aliases", args.aliases)
+    try:
+        borders.load_borders(files, *names, args.store, repair=args.repair, allow_empty=False)
+    except borders.EmptyMap as error:
+        raise SystemExit(str(error)) from None
 
 
 @command("reports", "bounds", "store")
 def refresh_zones(spark: SparkSession, args: Namespace) -> None:
     """Replace the zone table by the latest good research answer, and update the zones' history."""
-    reports, bounds = read_table(spark, "zone_reports", args.reports), read_table(spark, "country_bounds", args.bounds)
+    reports = read_table(spark, "zone_reports", args.reports)
+    bounds = read_table(spark, "country_bounds", args.bounds) if args.bounds else zones.stored_bounds(args.store)
     zones.refresh_zones(reports, bounds, args.store)
     zones.merge_history(reports, bounds, args.store)
 
@@ -126,14 +136,14 @@ def raise_escalations(spark: SparkSession, args: Namespace) -> None:
 @command("store", "flights")
 def rebuild_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Publish the snapshot of the latest batch."""
-    latest = newest_files(_flights(spark, args), "created_at", timedelta(0))
-    snapshot.publish_snapshot(latest, live.CurrentZones.stored_in(args.store).index(), args.store)
+    snapshot.rebuild_snapshot(_flights(spark, args), live.CurrentZones.stored_in(args.store).index(), args.store)
 
 
 @command("store", "flights")
 def backfill_history(spark: SparkSession, args: Namespace) -> None:
     """Store the snapshot of every batch."""
-    snapshot.backfill_history(_flights(spark, args), live.CurrentZones.stored_in(args.store).index(), args.store)
+    flights, index = _flights(spark, args), live.CurrentZones.stored_in(args.store).index()
+    snapshot.backfill_history(flights.read(flights.partitions()), index, args.store)
 
 
 @command("polls", "store")
@@ -156,10 +166,33 @@ def expire_flights(spark: SparkSession, args: Namespace) -> None:
 
 @command("store")
 def list_unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that purges, expiry and reloads have taken out of the core tables, for you to delete."""
-    for layout in layouts.CORE:
-        for folder in args.store[layout].unused_folders():
-            print(folder)
+    """List the files and folders that no table uses any more, for you to delete while no job is writing."""
+    for path in retention.unused_files(args.store):
+        print(path)
+
+
+@command("store", "now")
+def reclaim_space(spark: SparkSession, args: Namespace) -> None:
+    """Expire and purge the positions, free what this run left unused, and list what earlier runs did."""
+    expire_flights(spark, args)
+    purge_flights(spark, args)
+    for path in retention.reclaim_space(args.store):
+        print(path)
+
+
+@command("store", "form", "now", "output")
+def show_risk(spark: SparkSession, args: Namespace) -> None:
+    """Show the risk view of the store's current positions and zones. By default, now is the latest batch."""
+    form = risk.FORMS[args.form]
+    _deliver(LiveViews(args.store, [form], args.now).sql(f"FROM {risk.VIEW_NAMES[form]}"), args)
+
+
+@command("store", "target")
+def export_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the snapshot, the zones and all panels as plain Parquet files, in place of the last export."""
+    dashboard = snapshot.Dashboard.open(args.store)
+    time = dashboard.snapshot.selectExpr("max(snapshot_time)").first()[0] or latest_time(args.store[layouts.FLIGHTS])
+    export.export_dashboard(dashboard, args.target, time)
 
 
 @command("store")
@@ -173,15 +206,18 @@ def show_dashboard(spark: SparkSession, args: Namespace) -> None:
 @command("name", "inputs", "output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[args.name](spark, args.inputs)
+    _deliver(QUERIES[args.name](spark, args.inputs), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
-def _flights(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_table(spark, "flights", args.flights) if args.flights else args.store[layouts.FLIGHTS].read()
+def _flights(spark: SparkSession, args: Namespace) -> Daily:
+    return FlightFolder(spark, args.flights) if args.flights else args.store[layouts.FLIGHTS]
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -83,6 +83,13 @@ def destination(lat: str, lon: str, heading: str, radians: str) -> tuple[str, st
     )
 
 
+def bearing(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The heading at which the great circle from the first place to the second starts."""
+    east = f"sin(radians({lon2} - {lon1})) * cos(radians({lat2}))"
+    towards = f"cos(radians({lon2} - {lon1})) * cos(radians({lat2}))"
+    return f"degrees(atan2({east}, cos(radians({lat1})) * sin(radians({lat2})) - sin(radians({lat1})) * {towards}))"
+
+
 def turn(from_heading: str, to_heading: str) -> str:
     """The signed change of heading, between -180 and 180 degrees."""
     return f"(pmod({to_heading} - {from_heading} + 180, 360) - 180)"

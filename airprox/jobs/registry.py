@@ -17,47 +17,61 @@ DETAILS = ("registration", "aircraft_type", "description", "category")
 _SEEN = "first_seen timestamp_ntz, last_seen timestamp_ntz, reports bigint"
 _REPORT_ORDER = "polled_at, poll_id, entry_no"
 _DATED = "struct<polled_at: timestamp_ntz, poll_id: bigint, entry_no: int, value: string>"
+_TOTALS = ("min(first_seen) AS first_seen", "max(last_seen) AS last_seen", "sum(reports) AS reports")
+_POLL = "poll_id bigint NOT NULL, polled_at timestamp_ntz NOT NULL"
+_WRITER = "polls"
+
+
+def _summed(sightings: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in DETAILS)
+    return sightings.groupBy("icao24", "seen_as").agg(*latest, *map(F.expr, _TOTALS))
 
-REGISTER = Layout(
-    "aircraft_register",
-    f"icao24 string NOT NULL, {', '.join(f'{name} string' for name in DETAILS)}, {_SEEN}, registrations bigint",
-)
 
 # One row per address and registration, so that no row grows with the aircraft that share an address.
-SIGHTINGS = Layout(
-    "aircraft_sightings",
+REGISTER = Layout(
+    "aircraft_register",
     f"icao24 string NOT NULL, seen_as string, {', '.join(f'{name} {_DATED}' for name in DETAILS)}, {_SEEN}",
+    merge=_summed,
 )
 
-# A load's polls count as merged once the sightings carry its number.
-MERGED_POLLS = Layout("merged_polls", "poll_id bigint NOT NULL, load_no int NOT NULL", partition_by="load_no")
+# The new polls of the last load, which count as merged as soon as the register carries that load's number.
+PENDING_POLLS = Layout("pending_polls", _POLL)
+MERGED_POLLS = Layout("merged_polls", _POLL, partition_by="to_date(polled_at)")
 
 
 def merge_polls(polls: DataFrame, store: Store) -> int:
-    """Merge polls into the register and return its size. Their order does not matter, and none counts twice."""
-    sightings, load = store[SIGHTINGS], store[SIGHTINGS].next_load("polls")
-    fresh = polls.join(store[MERGED_POLLS].read(range(load.number)), "poll_id", "left_anti")
-    store[MERGED_POLLS].replace_partitions(fresh.withColumn("load_no", F.lit(load.number)), also=[load.number])
-
-    seen = feed.extended_records(fresh).where("icao24 != ''").selectExpr(
-        "icao24",
-        "nullif(registration, '') AS seen_as",
-        *(f"IF({name} != '', struct({_REPORT_ORDER}, {name} AS value), NULL) AS {name}" for name in DETAILS),
-        "polled_at AS first_seen",
-        "polled_at AS last_seen",
-        "1L AS reports",
-    )
-    totals = [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("reports").alias("reports"),
-    ]
-    merged = sightings.read().unionByName(seen).groupBy("icao24", "seen_as")
-    sightings.replace(merged.agg(*(F.max(name).alias(name) for name in DETAILS), *totals), load)
-
-    register = sightings.read().groupBy("icao24").agg(
-        *(F.max(name)["value"].alias(name) for name in DETAILS), *totals, F.count("seen_as").alias("registrations")
-    )
-    count = store[REGISTER].replace(register).rows
-    log.info("the register holds %d aircraft", count)
+    """Merge polls into the register and return how many were new. Their order does not matter, and none counts twice.
+
+    Only the aircraft of the new polls are written, and only the load's own days are searched for known polls.
+    """
+    _note_merged_polls(store)
+    days = [day for (day,) in polls.selectExpr(MERGED_POLLS.partition_by).distinct().collect()]
+    fresh = polls.join(store[MERGED_POLLS].read(days), "poll_id", "left_anti")
+    count = store[PENDING_POLLS].replace(fresh).rows
+    if count:
+        seen = feed.extended_records(fresh).where("icao24 != ''").selectExpr(
+            "icao24",
+            "nullif(registration, '') AS seen_as",
+            *(f"IF({name} != '', struct({_REPORT_ORDER}, {name} AS value), NULL) AS {name}" for name in DETAILS),
+            "polled_at AS first_seen",
+            "polled_at AS last_seen",
+            "1L AS reports",
+        )
+        store[REGISTER].append(_summed(seen), store[REGISTER].next_load(_WRITER))
+        _note_merged_polls(store)
+    log.info("merged %d new polls into the register", count)
     return count
+
+
+def _note_merged_polls(store: Store) -> None:
+    """Finish the last load if the register has it, also after a stop."""
+    load = store[MERGED_POLLS].next_load(_WRITER)
+    if load != store[REGISTER].next_load(_WRITER):
+        store[MERGED_POLLS].append(store[PENDING_POLLS].read(), load)
+
+
+def read_register(store: Store) -> DataFrame:
+    """One row per address, with the latest known value of each detail."""
+    latest = (F.max(name)["value"].alias(name) for name in DETAILS)
+    aircraft = store[REGISTER].read().groupBy("icao24")
+    return aircraft.agg(*latest, *map(F.expr, _TOTALS), F.count("seen_as").alias("registrations"))

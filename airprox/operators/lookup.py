@@ -13,7 +13,6 @@ from airprox.operators.staging import staged_with
 
 BROADCAST_LIMIT_SETTING = "spark.airprox.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-MAX_SALTS = 256
 
 
 def _is_fixed_width(kind: DataType) -> bool:
@@ -39,7 +38,8 @@ class Lookup:
     """Rows that are computed once and weighed, to be joined to any amount of traffic.
 
     Up to the limit in `spark.airprox.broadcastLimitBytes` they are broadcast and the traffic stays where
-    it is. Beyond it both sides are shuffled, with a salt so that a busy key is shared between tasks.
+    it is. Beyond it both sides are shuffled once. Adaptive execution then shares out the traffic of a busy key
+    between tasks, and repeats only the rows of that key's partition for them.
     """
 
     rows: DataFrame
@@ -60,11 +60,10 @@ class Lookup:
         """Join `facts` to the rows that agree on some columns and meet a condition. `how` is inner or a left join."""
         rows, keys, strategy = self.rows, list(on), "broadcast"
         if not self.fits_broadcast:
-            salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
-            facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS join_salt")
-            rows = rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS join_salt")
-            keys, strategy = [*keys, "join_salt"], "merge"
+            # Spark splits no partition that a later step relies on. None can rely on a key that only this join has.
+            facts, rows = (side.selectExpr("*", f"hash({', '.join(keys)}) AS own_key") for side in (facts, rows))
+            keys, strategy = [*keys, "own_key"], "merge"
         theirs = {key: f"lookup_{key}" for key in keys}
         condition = " AND ".join([*(f"{key} = {theirs[key]}" for key in keys), f"({where})"])
         joined = facts.join(rows.withColumnsRenamed(theirs).hint(strategy), F.expr(condition), how)
-        return joined.drop("join_salt", *theirs.values())
+        return joined.drop("own_key", *theirs.values())

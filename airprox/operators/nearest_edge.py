@@ -47,13 +47,14 @@ class EdgeIndex:
         area: Rectangle = WHOLE_GLOBE,
         cell_degrees: float = 1.0,
         carried: Sequence[str] = (),
+        with_places: bool = False,
     ) -> EdgeIndex:
         """Index the edges of closed rings by their numeric `shape`, for points in the rectangle `area`.
 
         Distances are exact up to the shape's `reach`, in degrees of arc. The `carried` columns of the nearest
-        edge show up in `measure`.
+        edge show up in `measure`. Only an index `with_places`, which is a third larger, can list its `cells`.
         """
-        ends = shortlisted(edges, cell_degrees, area).selectExpr(
+        ends = shortlisted(edges.where("reach > 0"), cell_degrees, area).selectExpr(
             "*", *sphere.unit_vector("start_", "lat1", "lon1"), *sphere.unit_vector("end_", "lat2", "lon2")
         )
         halves = ends.selectExpr(
@@ -66,7 +67,7 @@ class EdgeIndex:
             f"greatest(sqrt({sphere.dot('along_', 'along_')}), 1e-300) AS sin_half",
         )
         arcs = halves.selectExpr(
-            "struct(shape, cell_x, cell_y) AS place",
+            *["struct(shape, cell_x, cell_y) AS place"] * with_places,
             "xxhash64(shape, cell_x, cell_y) AS shortlist",
             "monotonically_increasing_id() AS arc_no",
             *(f"coalesce(middle_{axis} / cos_half, 0) AS middle_{axis}" for axis in "xyz"),

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,13 @@ def staged_with(rows: DataFrame, total: str = "count(*)") -> tuple[DataFrame, An
     return stored, observation.get.get("total")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    columns = StructType.fromDDL(schema)
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def computed_once(rows: DataFrame, *items: str | Column) -> DataFrame:
     """Add aliased expressions, evaluated exactly once per row.
 

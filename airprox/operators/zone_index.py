@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,27 @@ BAND_DEGREES = 2.0
 # How far borders are measured, in degrees of arc: just past 138 miles.
 REACH_DEGREES = 2.01
 
-# Cell sizes in degrees. Fine cells double the index and halve the work per position, which pays from some millions.
-COARSE_CELLS, FINE_CELLS = 1.0, 0.5
+# A distance of less than 0.05 miles is rounded to 0, and so counts as inside.
+ROUNDING_DEGREES = 0.001
+
+# Half this size doubles the index and halves the work per position. It must be a power of two.
+CELL_DEGREES = 1.0
 
 # Zones with the same name and box have one shape, which is indexed once.
 _SHAPE = "xxhash64(lower(country), min_lat, max_lat, min_lon, max_lon) AS shape"
 _OUTLINE = ["shape", *plane.BOX, "has_border"]
 
 
+class Reach(Enum):
+    """How far distances to borders and to boxes are measured, in degrees of arc. Less makes a much smaller index."""
+
+    FULL = REACH_DEGREES, ANY_DISTANCE
+    NEARBY = REACH_DEGREES, REACH_DEGREES
+    BOXES_ONLY = 0, ANY_DISTANCE
+    INSIDE = ROUNDING_DEGREES, ROUNDING_DEGREES
+    NONE = 0, 0
+
+
 @dataclass(frozen=True)
 class ZoneIndex:
     """Zones and their outlines, laid out by grid cell. Build it once and measure any number of positions.
@@ -46,9 +60,11 @@ class ZoneIndex:
     pairs_if: str
 
     @classmethod
-    def build(cls, zones: DataFrame, borders: DataFrame, cell_degrees: float = COARSE_CELLS) -> ZoneIndex:
-        """Index `zones` for the positions in their bands. A box is measured however far away it is."""
-        shapes = _shapes(zones, borders, box_reach=ANY_DISTANCE)
+    def build(
+        cls, zones: DataFrame, borders: DataFrame, reach: Reach = Reach.FULL, cell_degrees: float = CELL_DEGREES
+    ) -> ZoneIndex:
+        """Index `zones` for the positions in their bands."""
+        shapes = _shapes(zones, borders, reach)
         listed, bands, outlines = concurrently(
             zones.sparkSession,
             lambda: Lookup.of(zones.selectExpr("*", _SHAPE)),
@@ -60,11 +76,11 @@ class ZoneIndex:
     @classmethod
     def beyond_bands(cls, zones: DataFrame, borders: DataFrame) -> ZoneIndex:
         """Index `zones` for the positions that are in reach of them although outside their bands."""
-        shapes = _shapes(zones, borders, box_reach=REACH_DEGREES)
+        shapes = _shapes(zones, borders, Reach.NEARBY)
         listed, (pieces, edges) = concurrently(
             zones.sparkSession,
             lambda: Lookup.of(zones.selectExpr("*", _SHAPE)),
-            lambda: _index_outlines(shapes, WHOLE_GLOBE, COARSE_CELLS),
+            lambda: _index_outlines(shapes, WHOLE_GLOBE, CELL_DEGREES, with_places=True),
         )
         covered = _in_box_grid(pieces.rows, containment.CELL_DEGREES)
         columns = covered.union(_in_box_grid(edges.cells(), edges.cell_degrees)).groupBy("shape", "cell_x")
@@ -77,7 +93,7 @@ class ZoneIndex:
     ) -> DataFrame:
         """Pair positions with zones: the columns of both, `contained` and `miles_from_zone`.
 
-        `contained` is null for a zone without a border. Beyond the reach of a border, the distance is null or
+        `contained` is null for a zone without a border. Beyond the reach of the index, the distance is null or
         too large. A position must meet `where` and agree with the zone on the `matching` columns. With
         `keep_all`, every position appears at least once, and rows that are no pair have nulls.
         """
@@ -98,19 +114,22 @@ class ZoneIndex:
         )
 
 
-def _shapes(zones: DataFrame, borders: DataFrame, box_reach: float) -> DataFrame:
+def _shapes(zones: DataFrame, borders: DataFrame, reach: Reach) -> DataFrame:
     """Each distinct name and box with every `border` of that name, compared lower-cased, or else with the box."""
+    border_reach, box_reach = reach.value
     distinct = spread(zones.selectExpr(_SHAPE, "lower(country) AS name", *plane.BOX), "shape").distinct()
     return distinct.join(borders, F.expr("name = lower(country_name)"), "left").selectExpr(
         "shape",
         *plane.BOX,
         "border IS NOT NULL AS has_border",
-        f"IF(border IS NULL, {box_reach}D, {REACH_DEGREES}D) AS reach",
+        f"IF(border IS NULL, {box_reach}D, {border_reach}D) AS reach",
         f"coalesce(border, {BOX_AS_BORDER}) AS border",
     )
 
 
-def _index_outlines(shapes: DataFrame, area: Rectangle, cell_degrees: float) -> tuple[Lookup, EdgeIndex]:
+def _index_outlines(
+    shapes: DataFrame, area: Rectangle, cell_degrees: float, with_places: bool = False
+) -> tuple[Lookup, EdgeIndex]:
     edges = staged(outline_edges(shapes))
 
     def border_pieces() -> Lookup:
@@ -118,7 +137,10 @@ def _index_outlines(shapes: DataFrame, area: Rectangle, cell_degrees: float) ->
         pieces = F.expr("collect_list(struct(edges, odd_gates)) AS pieces")
         return Lookup.of(cells.agg(F.expr("any(edges IS NULL) AS is_covered"), pieces))
 
-    return concurrently(shapes.sparkSession, border_pieces, lambda: EdgeIndex.build(edges, area, cell_degrees))
+    def nearest_edges() -> EdgeIndex:
+        return EdgeIndex.build(edges, area, cell_degrees, with_places=with_places)
+
+    return concurrently(shapes.sparkSession, border_pieces, nearest_edges)
 
 
 def _in_box_grid(cells: DataFrame, size: float) -> DataFrame:

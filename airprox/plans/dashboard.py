@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airprox.analytics import panels
-from airprox.jobs.snapshot import Dashboard, publish_snapshot
+from airprox.functions import clock
+from airprox.jobs import export
+from airprox.jobs.snapshot import Dashboard, rebuild_snapshot
+from airprox.operators.staging import scratch_folder
 from airprox.plans.inputs import Inputs
 from airprox.sources.store import Store
+from airprox.sources.tables import latest_time
+
+# The columns that a listing of exported rows shows beside each whole record.
+_LISTED = {
+    "icao24": "string", "country": "string", "restricted_zone": "string", "risk_score": "int", "flight_count": "bigint"
+}
+_WHOLE_RECORDS = """map("ignoreNullFields", "false", "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 
 def _published(spark: SparkSession, data_dir: str) -> Dashboard:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    publish_snapshot(*inputs.present(), store)
+    rebuild_snapshot(inputs.flights_by_day, inputs.zone_index(), store)
     return Dashboard.open(store, inputs.zones)
 
 
@@ -55,3 +67,23 @@ def panel_zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_zone_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the restricted zones by severity."""
     return panels.zone_list(Inputs(spark, data_dir).zones)
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the snapshot, the zones and all panels as plain tables, and list the rows that an outside tool finds."""
+    target = scratch_folder(spark, "export")
+    export.export_dashboard(_published(spark, data_dir), target, latest_time(Inputs(spark, data_dir).flights_by_day))
+    tables, time = export.read_export(spark, target)
+    listings = (
+        rows.selectExpr(
+            f"'{name}' AS table_name",
+            f"CAST({clock.moment(time) if time else 'NULL'} AS timestamp_ntz) AS snapshot_time",
+            *(
+                f"CAST({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
+                for column, kind in _LISTED.items()
+            ),
+            f"to_json(struct(*), {_WHOLE_RECORDS}) AS record",
+        )
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, listings)

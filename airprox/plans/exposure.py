@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airprox.analytics import exposure, rerouting
 from airprox.jobs import zone_sketches
 from airprox.operators.staging import concurrently
+from airprox.operators.zone_index import Reach
 from airprox.plans.inputs import Inputs
 from airprox.sources.store import Store
 
@@ -14,19 +15,19 @@ from airprox.sources.store import Store
 def risk_kpi_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dashboard's headline numbers for every stored batch."""
     inputs = Inputs(spark, data_dir)
-    return exposure.kpi_timeline(inputs.traffic, inputs.zone_index())
+    return exposure.kpi_timeline(inputs.flights, inputs.zone_index())
 
 
 def operator_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each operator's traffic is inside or near restricted airspace."""
     inputs = Inputs(spark, data_dir)
-    return exposure.operator_exposure(inputs["flights"], inputs.zone_index())
+    return exposure.operator_exposure(inputs.flights, inputs.zone_index())
 
 
 def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make map tiles of density and risk, by one-degree cell and hour."""
     inputs = Inputs(spark, data_dir)
-    return exposure.risk_heatmap(inputs["flights"], inputs.zone_index())
+    return exposure.risk_heatmap(inputs.flights, inputs.zone_index())
 
 
 def zone_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +50,13 @@ def approx_zone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def restricted_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group touching zones into the blocks that traffic has to fly around, and count the aircraft inside each."""
     inputs = Inputs(spark, data_dir)
-    blocks, pairs = concurrently(spark, lambda: exposure.zone_blocks(inputs.zones, inputs.borders), inputs.risk_pairs)
+    blocks, pairs = concurrently(
+        spark, lambda: exposure.zone_blocks(inputs.zones, inputs.borders), lambda: inputs.risk_pairs(Reach.INSIDE)
+    )
     return exposure.block_traffic(blocks, pairs)
 
 
 def reroute_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much longer each connection between airfields gets when it avoids closed airspace."""
     inputs = Inputs(spark, data_dir)
-    return rerouting.airfield_detours(inputs["flights"], inputs.zones, inputs.borders)
+    return rerouting.airfield_detours(inputs.flights, inputs.zones, inputs.borders)

@@ -33,17 +33,17 @@ def _published(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> D
 
 def feed_poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every poll: whether it worked, and what became of the aircraft that it listed."""
-    return feed.audit_polls(Inputs(spark, data_dir).dealt_out("feed_polls"))
+    return feed.audit_polls(Inputs(spark, data_dir)["feed_polls"])
 
 
 def emergency_near_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports that signal an emergency, each with the nearest zone in reach."""
     inputs = Inputs(spark, data_dir)
-    return emergencies(feed.extended_records(inputs.dealt_out("feed_polls")), inputs.zone_index())
+    return emergencies(feed.extended_records(inputs["feed_polls"]), inputs.zone_index())
 
 
 def aircraft_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the polls into a register that holds each aircraft's latest known details."""
     store = Store.scratch(spark)
-    registry.merge_polls(Inputs(spark, data_dir).dealt_out("feed_polls"), store)
-    return store[registry.REGISTER].read()
+    registry.merge_polls(Inputs(spark, data_dir)["feed_polls"], store)
+    return registry.read_register(store)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airprox.analytics import closed_airspace, incidents, rerouting
+from airprox.analytics import closed_airspace, incidents, rerouting, screening
+from airprox.operators.zone_index import Reach
 from airprox.plans.inputs import Inputs
 
 
 def zone_incursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group single alerts into incidents: each stay of an aircraft inside a zone."""
-    return incidents.zone_incursions(Inputs(spark, data_dir).risk_pairs())
+    return incidents.zone_incursions(Inputs(spark, data_dir).risk_pairs(Reach.INSIDE))
 
 
 def closest_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,22 +22,28 @@ def closest_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def dark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the aircraft that fell silent inside or near a zone and came back later."""
     inputs = Inputs(spark, data_dir)
-    return incidents.dark_gaps(inputs.traffic, inputs.zone_index())
+    return incidents.dark_gaps(inputs.flights, inputs.zone_index())
 
 
 def unseen_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the aircraft that cut through a zone between two reports."""
     inputs = Inputs(spark, data_dir)
-    return incidents.unseen_crossings(inputs["flights"], inputs.zones, inputs.borders)
+    return incidents.unseen_crossings(inputs.flights, inputs.zones, inputs.borders)
 
 
 def entry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of the aircraft whose present course leads into closed airspace within ten minutes."""
     inputs = Inputs(spark, data_dir)
-    return closed_airspace.entry_forecast(inputs.traffic, inputs.zones, inputs.borders)
+    return closed_airspace.entry_forecast(inputs.flights, inputs.zones, inputs.borders)
+
+
+def flight_plan_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every filed route: which zones it passes through, how soon and for how many miles."""
+    inputs = Inputs(spark, data_dir)
+    return screening.screen_plans(inputs["flight_plans"], inputs.zones, inputs.borders)
 
 
 def reroute_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a short route around closed airspace for each aircraft that is heading into it."""
     inputs = Inputs(spark, data_dir)
-    return rerouting.routes_around(inputs.traffic, inputs.zones, inputs.borders)
+    return rerouting.routes_around(inputs.flights, inputs.zones, inputs.borders)

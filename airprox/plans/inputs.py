@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from airprox.analytics import risk
-from airprox.operators.zone_index import COARSE_CELLS, FINE_CELLS, ZoneIndex
-from airprox.sources.tables import Tables, newest_files
-
-LARGE_TRAFFIC_BYTES = 64 * 1024 * 1024
+from airprox.operators.zone_index import Reach, ZoneIndex
+from airprox.sources.tables import FlightFolder, Tables
 
 
 class Inputs(Tables):
@@ -21,18 +19,15 @@ class Inputs(Tables):
         return self["country_borders"]
 
     @property
-    def traffic(self) -> DataFrame:
-        """All stored positions, ready for a spatial join."""
-        return self.dealt_out("flights")
+    def flights(self) -> DataFrame:
+        return self["flights"]
 
-    def zone_index(self) -> ZoneIndex:
-        """An index for measuring all stored positions."""
-        is_large = self.size_bytes("flights") > LARGE_TRAFFIC_BYTES
-        return ZoneIndex.build(self.zones, self.borders, FINE_CELLS if is_large else COARSE_CELLS)
+    @property
+    def flights_by_day(self) -> FlightFolder:
+        return FlightFolder(self.spark, self.path("flights"))
 
-    def risk_pairs(self) -> DataFrame:
-        return risk.risk_pairs(self.traffic, self.zone_index())
+    def zone_index(self, reach: Reach = Reach.FULL) -> ZoneIndex:
+        return ZoneIndex.build(self.zones, self.borders, reach)
 
-    def present(self) -> tuple[DataFrame, ZoneIndex]:
-        """The part of the stored positions that holds all recent ones, and an index for measuring it."""
-        return newest_files(self["flights"], "created_at", risk.RECENT), ZoneIndex.build(self.zones, self.borders)
+    def risk_pairs(self, reach: Reach = Reach.FULL) -> DataFrame:
+        return risk.risk_pairs(self.flights, self.zone_index(reach))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airprox import schemas
 from airprox.analytics import closed_airspace, impact, risk
 from airprox.functions import sphere
+from airprox.operators.staging import no_rows
 from airprox.operators.zone_index import ZoneIndex
 from airprox.plans.inputs import Inputs
 
@@ -13,19 +15,20 @@ from airprox.plans.inputs import Inputs
 def zone_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each position's distance to every nearby zone, by real border or else by box."""
     inputs = Inputs(spark, data_dir)
-    return risk.zone_distances(inputs.traffic, inputs.zone_index())
+    return risk.zone_distances(inputs.flights, inputs.zone_index())
 
 
 def zone_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every airborne position within two degrees of a zone's box."""
     inputs = Inputs(spark, data_dir)
-    return risk.zone_candidates(inputs["flights"], inputs.zones)
+    return risk.zone_candidates(inputs.flights, inputs.zones)
 
 
 def box_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each position's distance to nearby zones as if no border were known."""
     inputs = Inputs(spark, data_dir)
-    pairs = risk.zone_distances(inputs.traffic, ZoneIndex.build(inputs.zones, inputs.borders.limit(0)), within=None)
+    index = ZoneIndex.build(inputs.zones, no_rows(spark, schemas.BORDERS))
+    pairs = risk.zone_distances(inputs.flights, index, within=None)
     return pairs.selectExpr(*risk.PLACE, "restricted_zone", "miles_from_zone AS miles_from_box")
 
 
@@ -33,22 +36,22 @@ def band_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the positions within 138 miles of a zone that the two-degree band hides."""
     inputs = Inputs(spark, data_dir)
     index = ZoneIndex.beyond_bands(inputs.zones, inputs.borders)
-    return risk.zone_distances(inputs.traffic.where(sphere.on_globe()), index)
+    return risk.zone_distances(inputs.flights.where(sphere.on_globe()), index)
 
 
 def box_false_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each zone the positions that its box flags wrongly, and those that it misses."""
     inputs = Inputs(spark, data_dir)
-    return impact.box_false_positives(inputs.traffic, inputs.zones, inputs.borders)
+    return impact.box_false_positives(inputs.flights, inputs.zones, inputs.borders)
 
 
 def incursion_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how deep inside closed airspace each position is, to tell grazes from violations."""
     inputs = Inputs(spark, data_dir)
-    return closed_airspace.incursion_depths(inputs["flights"], inputs.zones, inputs.borders)
+    return closed_airspace.incursion_depths(inputs.flights, inputs.zones, inputs.borders)
 
 
 def approx_nearest_closed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every position on earth its distance to the nearest closed airspace."""
     inputs = Inputs(spark, data_dir)
-    return closed_airspace.nearest_closed_zone(inputs.traffic, inputs.zones, inputs.borders)
+    return closed_airspace.nearest_closed_zone(inputs.flights, inputs.zones, inputs.borders)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airprox.jobs import retention
+from airprox.jobs import retention, snapshot
+from airprox.operators.staging import staged
 from airprox.plans.inputs import Inputs
-from airprox.sources.layouts import FLIGHTS
+from airprox.sources.layouts import FLIGHTS, SNAPSHOT
 from airprox.sources.store import Store
+from airprox.sources.tables import latest_time
 
 
 def _stored_copy(flights: DataFrame) -> Store:
@@ -21,16 +24,16 @@ def _stored_copy(flights: DataFrame) -> Store:
 
 def flights_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete all positions but those of the latest batch."""
-    store = _stored_copy(Inputs(spark, data_dir)["flights"])
+    store = _stored_copy(Inputs(spark, data_dir).flights)
     retention.purge_flights(store)
     return store[FLIGHTS].read()
 
 
 def flights_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the days that are past the retention as of the latest batch, and count each day's rows before and after."""
-    flights = Inputs(spark, data_dir)["flights"]
+    flights = Inputs(spark, data_dir).flights
     store = _stored_copy(flights)
-    expired = retention.expire_flights(store, now=flights.agg(F.max("created_at")).first()[0] or datetime.max)
+    expired = retention.expire_flights(store, now=latest_time(store[FLIGHTS]) or datetime.max)
     before, after = flights.select("created_at"), store[FLIGHTS].read().select("created_at")
     rows = before.withColumn("remains", F.lit(False)).union(after.withColumn("remains", F.lit(True)))
     days = rows.groupBy(F.to_date("created_at").alias("partition_date")).agg(
@@ -38,3 +41,27 @@ def flights_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_expired = F.col("partition_date").isin(expired).alias("expired")
     return days.select("partition_date", "rows_before", is_expired, "rows_after")
+
+
+def store_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, expire and purge the positions, freeing the unused space each time, and compare live and stored rows."""
+    inputs = Inputs(spark, data_dir)
+    store, index = _stored_copy(inputs.flights), inputs.zone_index()
+
+    def finished(stage: str) -> DataFrame:
+        snapshot.rebuild_snapshot(store[FLIGHTS], index, store)
+        retention.reclaim_space(store)
+        measured = (
+            store[layout].read()
+            .agg(F.count("*").alias("live_rows"), F.min("created_at").alias("oldest_at"))
+            .withColumn("space", retention.space_used(store, layout).select(F.struct("*")).scalar())
+            .selectExpr(f"'{stage}' AS stage", f"'{name}' AS table_name", "live_rows", "oldest_at", "space.*")
+            for name, layout in {"flights": FLIGHTS, "snapshot": SNAPSHOT}.items()
+        )
+        return staged(reduce(DataFrame.union, measured))
+
+    loaded = finished("loaded")
+    retention.expire_flights(store, now=latest_time(store[FLIGHTS]) or datetime.max)
+    expired = finished("expired")
+    retention.purge_flights(store)
+    return loaded.union(expired).union(finished("purged"))

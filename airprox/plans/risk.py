@@ -2,22 +2,62 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airprox.analytics import impact, risk, zone_runs
-from airprox.jobs import snapshot
+from airprox.functions import clock
+from airprox.jobs import borders, snapshot, zones
+from airprox.jobs.live_views import LiveViews
+from airprox.operators.staging import concurrently
 from airprox.plans.inputs import Inputs
+from airprox.sources import layouts
 from airprox.sources.store import Store
+from airprox.sources.tables import latest_time, recent_days
 
 
 def risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each aircraft of the last two minutes with its worst nearby zone, scored and labelled."""
-    return risk.register_risk_view(*Inputs(spark, data_dir).present())
+    return _present_view(Inputs(spark, data_dir), risk.Outside.MEASURE)
 
 
 def risk_view_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the older form of the risk view, which drops aircraft outside a known border."""
-    return risk.register_risk_view(*Inputs(spark, data_dir).present(), outside=risk.Outside.EXCLUDE)
+    return _present_view(Inputs(spark, data_dir), risk.Outside.EXCLUDE)
+
+
+def _present_view(inputs: Inputs, outside: risk.Outside) -> DataFrame:
+    (flights, now), index = concurrently(
+        inputs.spark, lambda: recent_days(inputs.flights_by_day, risk.RECENT), lambda: inputs.zone_index(outside.reach)
+    )
+    return risk.register_risk_view(flights, index, now, outside)
+
+
+def live_risk_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define both risk views over a store once, and read them before and after its last batch and a zone reload."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    last_batch = f"created_at = {clock.moment(latest_time(inputs.flights_by_day) or datetime.max)}"
+    concurrently(
+        spark,
+        lambda: store[layouts.FLIGHTS].append(inputs.flights.where(f"NOT {last_batch}")),
+        lambda: store[layouts.ZONES].replace(inputs.zones.selectExpr("0 AS entry_no", "*")),
+        lambda: borders.import_borders(inputs.borders, store),
+    )
+    views = LiveViews(store)
+
+    def readings(stage: str) -> list[DataFrame]:
+        shown = {name: views.sql(f"FROM {risk.VIEW_NAMES[form]}") for name, form in risk.FORMS.items()}
+        as_of = f"{clock.moment(views.as_of)} AS as_of"
+        labels = {name: (f"'{stage}' AS stage", f"'{name}' AS view_form", as_of) for name in shown}
+        return [rows.selectExpr(*labels[name], "*") for name, rows in shown.items()]
+
+    initial = readings("initial")
+    store[layouts.FLIGHTS].append(inputs.flights.where(last_batch))
+    appended = readings("appended")
+    zones.refresh_zones(inputs["zone_reports"], inputs["country_bounds"], store)
+    return reduce(DataFrame.union, [*initial, *appended, *readings("reloaded")])
 
 
 def risk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,24 +67,24 @@ def risk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every position by phase, speed, altitude and direction, and say whether the view considers it."""
-    return risk.position_classes(Inputs(spark, data_dir)["flights"])
+    return risk.position_classes(Inputs(spark, data_dir).flights)
 
 
 def risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the snapshot of every stored batch."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    snapshot.backfill_history(inputs.traffic, inputs.zone_index(), store)
+    snapshot.backfill_history(inputs.flights, inputs.zone_index(), store)
     return store[snapshot.HISTORY].read()
 
 
 def risk_as_of_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score stored traffic by the zone list that was in force at the time."""
     inputs = Inputs(spark, data_dir)
-    timeline = zone_runs.ZoneTimeline.covering(inputs["flights"], inputs["zone_reports"], inputs["country_bounds"])
-    return zone_runs.risk_as_of(inputs.traffic, timeline, inputs.borders)
+    timeline = zone_runs.ZoneTimeline.covering(inputs.flights, inputs["zone_reports"], inputs["country_bounds"])
+    return zone_runs.risk_as_of(inputs.flights, timeline, inputs.borders)
 
 
 def view_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how scores shift between the older and the current form of the risk view."""
     inputs = Inputs(spark, data_dir)
-    return impact.view_version_diff(inputs.traffic, inputs.zone_index())
+    return impact.view_version_diff(inputs.flights, inputs.zone_index())

@@ -1,11 +1,11 @@
-WITH extents AS (
-    SELECT lower(country_name) AS name, side, max(country_name) AS country, greatest(min(lat1), -85) AS min_lat,
-           least(max(lat1), 85) AS max_lat, min(lon1) AS min_lon, max(lon1) AS max_lon
-    FROM {{border_segments}}, unnest(['both', 'west', 'east']) AS sides(side)
-    WHERE side IN ('both', if(lon1 >= 0, 'east', 'west'))
-    GROUP BY ALL
+WITH positions AS (
+    SELECT country_name, border_no, polygon_no, unnest(ring)[1] AS lon, unnest(ring)[2] AS lat FROM {{border_rings}}
+), parted AS (
+    SELECT lat, lon, min(country_name) OVER named AS country,
+           CASE WHEN max(lon) OVER named - min(lon) OVER named < 180 THEN 'whole'
+                WHEN min(lon) OVER (PARTITION BY border_no, polygon_no) < 0 THEN 'west' ELSE 'east' END AS part
+    FROM positions WINDOW named AS (PARTITION BY lower(country_name))
 )
-SELECT DISTINCT ON (name) country, min_lat, max_lat, min_lon, max_lon
-FROM extents
-WHERE min_lat < max_lat AND min_lon < max_lon AND max_lon - min_lon < 180
-ORDER BY max_lon - min_lon DESC, side != 'both', side DESC
+SELECT country, part, min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon
+FROM parted
+GROUP BY ALL

@@ -11,40 +11,40 @@ from airprox.plans.inputs import Inputs
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the country under every position."""
     inputs = Inputs(spark, data_dir)
-    return traffic.country_lookup(inputs.traffic, traffic.world_map(inputs.borders))
+    return traffic.country_lookup(inputs.flights, traffic.world_map(inputs.borders))
 
 
 def country_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the border crossings between each pair of countries."""
     inputs = Inputs(spark, data_dir)
-    return traffic.country_flows(inputs["flights"], traffic.world_map(inputs.borders))
+    return traffic.country_flows(inputs.flights, traffic.world_map(inputs.borders))
 
 
 def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the half-degree cells that each hold at least a thousandth of all traffic."""
-    return traffic.busy_cells(Inputs(spark, data_dir)["flights"])
+    return traffic.busy_cells(Inputs(spark, data_dir).flights)
 
 
 def traffic_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hubs and corridors as connected areas of dense traffic."""
-    return traffic.hotspots(Inputs(spark, data_dir)["flights"])
+    return traffic.hotspots(Inputs(spark, data_dir).flights)
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group positions into legs, one for each spell in which an aircraft was tracked."""
-    return tracks.flight_legs(Inputs(spark, data_dir)["flights"])
+    return tracks.flight_legs(Inputs(spark, data_dir).flights)
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag impossible moves, which point to spoofed or garbled positions."""
-    return tracks.position_jumps(Inputs(spark, data_dir)["flights"])
+    return tracks.position_jumps(Inputs(spark, data_dir).flights)
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress tracks for storage and replay, to within 0.02 degrees."""
-    return tracks.simplify_tracks(Inputs(spark, data_dir)["flights"])
+    return tracks.simplify_tracks(Inputs(spark, data_dir).flights)
 
 
 def track_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain nearby reports into physical tracks, which tells apart the aircraft that share an address."""
-    return tracks.stitch_tracks(Inputs(spark, data_dir)["flights"])
+    return tracks.stitch_tracks(Inputs(spark, data_dir).flights)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airprox.analytics import impact, maps
-from airprox.jobs import zones
+from airprox.functions import plane
+from airprox.jobs import borders, zones
 from airprox.plans.inputs import Inputs
 from airprox.sources import layouts, zone_reports
 from airprox.sources.store import Store
@@ -18,6 +19,16 @@ def zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[layouts.ZONES].read()
 
 
+def zone_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the zone table without any hand-made box, taking every box from the stored borders."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    borders.import_borders(inputs.borders, store)
+    bounds = zones.stored_bounds(store)
+    zones.refresh_zones(inputs["zone_reports"], bounds, store)
+    loaded = store[layouts.ZONES].read()
+    return loaded.join(bounds, ["country", *plane.BOX]).select("entry_no", "part", *loaded.columns[1:])
+
+
 def zone_report_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every research answer, and mark the one that each run used."""
     return zone_reports.audit_attempts(Inputs(spark, data_dir)["zone_reports"])
@@ -47,4 +58,4 @@ def zone_border_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored aircraft and batches whose score the next zone reload would change."""
     inputs = Inputs(spark, data_dir)
-    return impact.zone_refresh_impact(inputs.traffic, inputs.zones, zone_refresh(spark, data_dir), inputs.borders)
+    return impact.zone_refresh_impact(inputs.flights, inputs.zones, zone_refresh(spark, data_dir), inputs.borders)

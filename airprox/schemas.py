@@ -20,6 +20,10 @@ REJECTED_MESSAGES = "message_id bigint NOT NULL, logged_at timestamp_ntz NOT NUL
 
 FLIGHTS = f"{_STATE_VECTOR}, reported_at string, created_at timestamp_ntz NOT NULL"
 
+FLIGHT_PLANS = """
+    plan_id bigint NOT NULL, icao24 string NOT NULL, callsign string, filed_at timestamp_ntz NOT NULL,
+    waypoints array<struct<latitude: double, longitude: double>>"""
+
 INGESTED_POSITIONS = f"message_id bigint NOT NULL, {FLIGHTS}"
 
 ZONE_REPORTS = "report_id bigint NOT NULL, run_at timestamp_ntz NOT NULL, attempt int NOT NULL, response string"

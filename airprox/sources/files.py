@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_BUFFER_BYTES = 1 << 16
 
 
 class Folder:
@@ -12,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
         self._system = self._path_class(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str):
@@ -21,8 +25,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._system.isFile(self._at(name))
 
-    def size_bytes(self) -> int:
-        return self._system.getContentSummary(self._at("")).getLength()
+    def stamp(self) -> tuple[int, int]:
+        """The time of the last change and the length, which tell a file from an earlier one of the same name."""
+        status = self._system.getFileStatus(self._at(""))
+        return status.getModificationTime(), status.getLen()
 
     def names_in(self, name: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it does not exist."""
@@ -50,5 +56,16 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def copy_file(self, source: str, target: str) -> None:
+        """Write a file's content to another file, which may exist. A folder in its place is an error."""
+        streams = self._system.open(self._at(source)), self._system.create(self._at(target), True)
+        self._hadoop.io.IOUtils.copyBytes(*streams, _BUFFER_BYTES, True)
+
     def remove(self, name: str) -> None:
         self._system.delete(self._at(name), True)
+
+
+def edition(rows: DataFrame) -> tuple:
+    """Equal for two readings of a small table if nothing changed in between. No row is read."""
+    stamps = {path: Folder(rows.sparkSession, unquote(path)).stamp() for path in rows.inputFiles()}
+    return rows.semanticHash(), stamps

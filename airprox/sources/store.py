@@ -13,25 +13,33 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airprox.operators.staging import scratch_folder
+from airprox.operators.staging import no_rows, scratch_folder
 from airprox.sources.files import Folder
 
 _WHOLE = ""
 
+# Appends may leave this many folders beyond one per partition. Then the partitions that have several are rewritten.
+LOOSE_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class Layout:
-    """The declaration of a table. `partition_by` is SQL over its columns, such as `to_date(created_at)`."""
+    """The declaration of a table. `partition_by` is SQL over its columns, such as `to_date(created_at)`.
+
+    A table that is updated by key only appends the new rows. Its `merge` reduces them on reading and on compaction.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Load(NamedTuple):
@@ -60,24 +68,36 @@ class _Version:
 
     def needs(self) -> set[str]:
         """Its own file, and the folder of every write that it draws on."""
-        return {self.file, *("/".join(name.split("/")[:2]) for names in self.folders.values() for name in names)}
+        return {self.file, *(_write_of(name) for names in self.folders.values() for name in names)}
+
+
+def _write_of(name: str) -> str:
+    return "/".join(name.split("/")[:2])
 
 
 class Table:
     """One stored table.
 
     Folders that this object wrote are deleted once they have been out of the table for `grace`, which
-    gives running readers time to finish. It deletes nothing else: see `unused_folders`.
+    gives running readers time to finish. It deletes nothing else: see `unused_files`.
+    The `watchers` are called after each change.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, grace: timedelta):
         self.spark, self.layout = spark, layout
-        self.schema = StructType.fromDDL(layout.schema)
+        self.watchers: list[Callable[[], None]] = []
         self._root, self._grace = Folder(spark, path), grace
         self._own_files_last_used: dict[str, float] = {}
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.layout.schema)
+
+    def version(self) -> int:
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
 
     def partitions(self) -> list[str]:
         return sorted(self._current().folders)
@@ -91,10 +111,8 @@ class Table:
         folders = self._current().folders
         wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         paths = [f"{self._root.path}/{name}" for partition in sorted(wanted) for name in folders[partition]]
-        if not paths:
-            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.layout.schema)
+        return self.layout.merge(rows) if self.layout.merge else rows
 
     def create(self) -> None:
         """Make the table exist, empty, unless it does."""
@@ -102,6 +120,9 @@ class Table:
             self._publish(_Version(), {}, {})
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
+        loose = {partition: len(names) - 1 for partition, names in self._current().folders.items() if len(names) > 1}
+        if sum(loose.values()) >= LOOSE_FOLDERS:
+            self.replace_partitions(self.read(loose), also=loose)
         return self._change(rows, load, stays=lambda partition, written: True)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> Written:
@@ -118,11 +139,27 @@ class Table:
         if dropped & base.folders.keys():
             self._publish(base, {key: names for key, names in base.folders.items() if key not in dropped}, {})
 
-    def unused_folders(self) -> list[str]:
-        """Data that is no longer part of the table, for the operator or a storage lifecycle rule to remove."""
-        used = {name for names in self._current().folders.values() for name in names}
-        stored = (name for write in self._root.names_in("data") for name in self._folders_of(f"data/{write}").values())
-        return [f"{self._root.path}/{name}" for name in stored if name not in used]
+    def unused_files(self) -> list[str]:
+        """Old versions and the data that only they hold, for the operator or a storage lifecycle rule to remove.
+
+        A write that is still under way looks unused too, so stop the table's writer first.
+        """
+        return [f"{self._root.path}/{name}" for name in self._unused()]
+
+    def reclaim(self) -> int:
+        """Remove, without waiting for readers, the unused files that this object wrote. Returns their number."""
+        own = [name for name in self._unused() if _write_of(name) in self._own_files_last_used]
+        for name in own:
+            self._root.remove(name)
+        return len(own)
+
+    def _unused(self) -> list[str]:
+        current = self._current()
+        used = current.needs().union(*current.folders.values())
+        stored = [f"{top}/{name}" for top in ("data", "versions") for name in self._root.names_in(top)]
+        split = current.needs() - {current.file, *current.folders.get(_WHOLE, ())}
+        stored += [f"{write}/{name}" for write in sorted(split) for name in self._root.names_in(write)]
+        return [name for name in stored if name not in used]
 
     def _current(self) -> _Version:
         names = self._root.names_in("versions")
@@ -172,6 +209,8 @@ class Table:
             if now - self._own_files_last_used[name] >= self._grace.total_seconds():
                 self._root.remove(name)
                 del self._own_files_last_used[name]
+        for watcher in self.watchers:
+            watcher()
 
 
 class Store:
@@ -188,9 +227,18 @@ class Store:
 
     def __getitem__(self, layout: Layout) -> Table:
         if layout.name not in self._tables:
-            self._tables[layout.name] = Table(self.spark, f"{self.root}/{layout.name}", layout, self._grace)
+            self._tables[layout.name] = self._open(layout)
         return self._tables[layout.name]
 
+    def tables(self) -> list[Table]:
+        """Every table in the store. One that was not opened with its layout can tell its files but not its rows."""
+        root = Folder(self.spark, self.root)
+        names = (name for name in root.names_in("") if root.names_in(f"{name}/versions"))
+        return [self._tables.get(name) or self._open(Layout(name, "")) for name in names]
+
+    def _open(self, layout: Layout) -> Table:
+        return Table(self.spark, f"{self.root}/{layout.name}", layout, self._grace)
+
     def checkpoint(self, job: str) -> str:
         """Where a stream that writes to this store keeps its progress."""
         return f"{self.root}/checkpoints/{job}"

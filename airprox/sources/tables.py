@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airprox import schemas
-from airprox.operators.staging import spread
+from airprox.functions import clock
 from airprox.sources.files import Folder
 from airprox.sources.topics import stream_parquet
 
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-WORTH_A_SHUFFLE_BYTES = 1024 * 1024
-
 SCHEMAS = {
     "flights": schemas.FLIGHTS,
+    "flight_plans": schemas.FLIGHT_PLANS,
     "position_messages": schemas.POSITION_MESSAGES,
     "feed_polls": schemas.FEED_POLLS,
     "restricted_airspace": schemas.ZONES,
@@ -38,17 +40,43 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def newest_files(table: DataFrame, time: str, span: timedelta) -> DataFrame:
-    """The files of a table that have a row within `span` of its greatest `time`. Finding them reads one column.
+class Daily(Protocol):
+    """Positions that can be read by day: a stored table, or a `FlightFolder`."""
+
+    def partitions(self) -> list[str]: ...
+
+    def read(self, partitions: Iterable[str]) -> DataFrame: ...
+
 
-    Spark cannot skip Parquet data by a timestamp without a zone, so a plain filter would read the whole table.
+class FlightFolder:
+    """A table of positions. Subfolders like `date=2025-01-31` are taken to hold that day of `created_at`.
+
+    A table without such folders may hold any day, so it counts as one partition that is never too old.
     """
-    if len(table.inputFiles()) < 2:
-        return table
-    path = F.col("_metadata.file_path")
-    files = table.groupBy(path.alias("path")).agg(F.max(time).alias("last"))
-    newest = files.where(F.col("last") >= files.agg(F.max("last")).scalar() - F.lit(span))
-    return table.where(path.isin([file.path for file in newest.collect()]))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._rows = read_table(spark, "flights", path)
+        named = (re.fullmatch(r"(\w+)=(\d{4}-\d\d-\d\d)", name) for name in Folder(spark, path).names_in(""))
+        self._days = {found[2]: found[1] for found in named if found}
+
+    def partitions(self) -> list[str]:
+        return sorted(self._days) or [str(date.max)]
+
+    def read(self, partitions: Iterable[str]) -> DataFrame:
+        is_wanted = F.col(min(self._days.values())).isin(*map(date.fromisoformat, partitions)) if self._days else "true"
+        return self._rows.where(is_wanted).select(*StructType.fromDDL(schemas.FLIGHTS).names)
+
+
+def latest_time(flights: Daily) -> datetime | None:
+    """The time of the latest batch, if there is any. Only the last day that has rows is read."""
+    times = (flights.read([day]).agg(F.max("created_at")).first()[0] for day in reversed(flights.partitions()))
+    return next(filter(None, times), None)
+
+
+def recent_days(flights: Daily, span: timedelta, now: datetime | None = None) -> tuple[DataFrame, datetime]:
+    """The days that can hold rows from `span` before `now` on, and `now`: by default the `latest_time`."""
+    now = clock.naive_utc(now) if now else latest_time(flights) or datetime.max
+    return flights.read(day for day in flights.partitions() if day >= str((now - span).date())), now
 
 
 @dataclass(frozen=True)
@@ -59,22 +87,10 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, self._path(name))
-
-    def dealt_out(self, name: str) -> DataFrame:
-        """The table for costly row-by-row work. One too small to split into a task per core is shuffled first."""
-        return self._on_all_cores(self[name], name)
+        return read_table(self.spark, name, self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        return self._on_all_cores(stream_parquet(self.spark, self._path(name), SCHEMAS[name]), name)
-
-    def size_bytes(self, name: str) -> int:
-        return Folder(self.spark, self._path(name)).size_bytes()
-
-    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
-        size = self.size_bytes(name)
-        too_few_splits = size < SMALLEST_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
-        return spread(rows, *rows.columns[:3]) if too_few_splits and size > WORTH_A_SHUFFLE_BYTES else rows
+        return stream_parquet(self.spark, self.path(name), SCHEMAS[name])
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"

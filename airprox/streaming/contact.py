@@ -44,6 +44,7 @@ HEALTH = Summary(
     Layout("ingest_health_partials", f"{_SLOT}, icao24 string, {_DELAYS}", slice_of("slot_start")),
     Layout("ingest_health", f"{_SLOT}, rejected bigint, aircraft bigint, {_DELAYS}", slice_of("slot_start")),
     _health_by_slot,
+    "slot_start",
 )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airprox import schemas
 from airprox.functions import clock
 from airprox.operators.ordered import first_per
-from airprox.operators.staging import computed_once, staged_with
+from airprox.operators.staging import computed_once
 from airprox.sources import messages as decoding
 from airprox.sources.store import Layout, Load, Store
 from airprox.streaming.runner import StreamRun
@@ -18,20 +18,21 @@ from airprox.streaming.slices import slice_of
 
 REJECT_REASONS = ("empty", "malformed", "no_latitude", "no_longitude", "no_icao24")
 
-# Copies carry the same stamp, so they meet in one partition however far apart they were logged. The modulus
-# keeps garbled stamps from making ever more partitions.
+# Partitions follow the time of arrival, so that no stuck or unreadable stamp can make one of them grow for ever.
 DISTINCT_POSITIONS = Layout(
     "distinct_positions",
-    f"{schemas.INGESTED_POSITIONS}, logged_at timestamp_ntz, event_time timestamp_ntz, digest binary NOT NULL",
-    partition_by=f"coalesce({slice_of('event_time')} % 4096, -1)",
+    f"{schemas.INGESTED_POSITIONS}, logged_at timestamp_ntz NOT NULL, digest binary NOT NULL",
+    partition_by=slice_of("logged_at"),
+    merge=lambda copies: first_per(copies, ["digest"], ["logged_at", "message_id"]),
 )
 
+_LATEST_BY = ["event_time", "latitude", "longitude", "altitude", "callsign", "from_stream"]
 LAST_POSITIONS = Layout(
     "last_positions",
     """icao24 string NOT NULL, event_time timestamp_ntz NOT NULL, latitude double, longitude double, altitude double,
        callsign string, from_stream boolean""",
+    merge=lambda reports: first_per(reports, ["icao24"], [f"{name} DESC" for name in _LATEST_BY]),
 )
-_LATEST_BY = ["event_time", "latitude", "longitude", "altitude", "callsign", "from_stream"]
 
 
 def ingest_positions(messages: DataFrame, target: str, run: StreamRun) -> int:
@@ -58,17 +59,14 @@ def read_rejects(spark: SparkSession, target: str) -> DataFrame:
 
 
 def keep_distinct_positions(messages: DataFrame, store: Store, run: StreamRun) -> None:
-    """Keep the earliest copy of each payload, even if a later copy arrives first."""
-    table = store[DISTINCT_POSITIONS]
-
-    def merge(batch: DataFrame, load: Load) -> None:
-        batch, touched = staged_with(batch, f"collect_set({DISTINCT_POSITIONS.partition_by})")
-        if touched:
-            copies = table.read(touched).union(batch)
-            table.replace_partitions(first_per(copies, ["digest"], ["logged_at", "message_id"]), load=load)
+    """Keep the earliest copy of each payload, even if a later copy arrives first.
 
+    A micro-batch writes its own distinct payloads and reads nothing. Copies from different micro-batches are
+    removed when their partitions are compacted together, and otherwise when the table is read.
+    """
+    table = store[DISTINCT_POSITIONS]
     kept = decoding.kept_messages(messages).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    run.each_batch(kept.select(*table.schema.names), merge)
+    run.each_batch(kept.select(*table.schema.names), lambda batch, load: table.append(table.layout.merge(batch), load))
 
 
 def keep_last_positions(messages: DataFrame, flights: DataFrame, store: Store, run: StreamRun) -> None:
@@ -76,8 +74,7 @@ def keep_last_positions(messages: DataFrame, flights: DataFrame, store: Store, r
     table = store[LAST_POSITIONS]
 
     def upsert(reports: DataFrame, load: Load) -> None:
-        stamped = reports.where("event_time IS NOT NULL").select(*table.schema.names)
-        table.replace(first_per(table.read().union(stamped), ["icao24"], [f"{name} DESC" for name in _LATEST_BY]), load)
+        table.append(table.layout.merge(reports.where("event_time IS NOT NULL").select(*table.schema.names)), load)
 
     seed = computed_once(flights, f"{clock.from_iso('reported_at')} AS event_time", "false AS from_stream")
     upsert(seed, Load("seed", 0))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from airprox.analytics.zone_runs import ZoneTimeline
 from airprox.functions import classes
 from airprox.operators.lookup import Lookup
 from airprox.operators.ordered import first_per, with_previous
-from airprox.operators.staging import staged
+from airprox.operators.staging import staged_with
+from airprox.operators.zone_index import ZoneIndex
+from airprox.sources.files import edition
 from airprox.sources.messages import clean_positions, timely_messages
 from airprox.sources.store import Layout, Load, Store
-from airprox.streaming.live import CurrentZones, IndexCache
+from airprox.streaming.live import CurrentZones, Memo
 from airprox.streaming.runner import StreamRun
 from airprox.streaming.slices import Summary, slice_of
 
@@ -55,6 +57,7 @@ ZONE_WINDOWS = Summary(
         slice_of("window_start"),
     ),
     _window_counts,
+    "window_start",
 )
 
 
@@ -87,7 +90,8 @@ ESCALATIONS = Summary(
     Layout("aircraft_scores", f"{_MOMENT}, {_WORST}", slice_of("created_at")),
     Layout("risk_escalations", f"{_MOMENT}, previous_score int, {_WORST}", slice_of("created_at")),
     _escalations,
-    looks_back=1,
+    "created_at",
+    looks_back=CONTACT_GAP,
 )
 
 
@@ -122,6 +126,7 @@ BATCH_HEADLINES = Summary(
         slice_of("created_at"),
     ),
     _batch_headlines,
+    "created_at",
 )
 
 
@@ -135,18 +140,26 @@ def score_across_reloads(
 ) -> None:
     """Keep each batch's headline numbers, by the zone list in force at its time.
 
-    The research answers are read afresh for every micro-batch, so a new run takes effect without a restart,
-    and a failed one leaves the earlier list in force.
+    The research answers are looked up for every micro-batch, so a new run takes effect without a restart, and a
+    failed one leaves the earlier list in force. They are parsed again only if they or the batch's days have changed.
     """
-    cache = IndexCache()
+    memo = Memo()
+
+    def prepared(reports: DataFrame, first: date, last: date) -> tuple[ZoneTimeline, ZoneIndex, Lookup]:
+        timeline = ZoneTimeline.between(
+            reports, bounds, datetime.combine(first, time.min), datetime.combine(last, time.max)
+        )
+        sizes = timeline.zones.groupBy("zones_as_of").agg(F.countDistinct("country").alias("zones"))
+        return timeline, ZoneIndex.build(timeline.zones, borders), Lookup.of(sizes)
 
     def add(batch: DataFrame, load: Load) -> None:
-        positions = staged(batch)
-        timeline = ZoneTimeline.covering(positions, read_reports(), bounds)
-        index = cache.index_for(timeline.zones, borders)
+        positions, days = staged_with(batch, "collect_set(to_date(created_at))")
+        if not days:
+            return
+        reports, span = read_reports(), (min(days), max(days))
+        timeline, index, sizes = memo.get((edition(reports), span), lambda: prepared(reports, *span))
         scored = risk.scored_positions(timeline.with_run(positions), index, matching=["zones_as_of"])
         worst = scored.groupBy(*risk.MOMENT, "zones_as_of").agg(F.max("risk_score").alias("risk_score"))
-        sizes = Lookup.of(timeline.zones.groupBy("zones_as_of").agg(F.countDistinct("country").alias("zones")))
         sized = sizes.attach(worst, ["zones_as_of"], "left").fillna({"zones": 0})
         BATCH_HEADLINES.add(sized.withColumn("list", F.struct("zones_as_of", "zones")), store, load)
 

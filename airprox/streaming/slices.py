@@ -1,4 +1,4 @@
-"""Keeping a summary table up to date, one slice of time at a time."""
+"""Keeping a summary table up to date, by reworking only the times that a micro-batch touches."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airprox.functions import clock
+from airprox.operators.staging import staged_with
 from airprox.sources.store import Layout, Load, Store
 
 SLICE = timedelta(minutes=10)
@@ -22,24 +22,30 @@ def slice_of(time: str) -> str:
 
 @dataclass(frozen=True)
 class Summary:
-    """A `result` table that `summarise` derives from a table of `partials`. Both are partitioned by slice.
+    """A `result` table that `summarise` derives from a table of `partials`. Both are cut into slices of `time`.
 
     Partials are micro-batches reduced as far as they can be while still mergeable, for example to one row per
-    group and aircraft where the result counts distinct aircraft. A result may also rest on the slices before
-    its own, up to `looks_back` of them.
+    group and aircraft where the result counts distinct aircraft. A result may also rest on the partials from
+    `looks_back` before its own time, which is at most a slice.
     """
 
     partials: Layout
     result: Layout
     summarise: Callable[[DataFrame], DataFrame]
-    looks_back: int = 0
+    time: str
+    looks_back: timedelta = timedelta(0)
 
     def add(self, partials: DataFrame, store: Store, load: Load) -> None:
         """Take in a micro-batch. After a stop at any point, doing it again gives the same tables."""
+        partials, span = staged_with(partials, f"array(min({self.time}), max({self.time}))::array<string>")
         touched = {int(no) for no in store[self.partials].append(partials, load).partitions}
-        if touched:
-            changed = {no + ahead for no in touched for ahead in range(self.looks_back + 1)}
-            needed = {no - back for no in changed for back in range(self.looks_back + 1)}
-            results = self.summarise(store[self.partials].read(needed))
-            is_changed = F.expr(self.result.partition_by).isin(*changed)
-            store[self.result].replace_partitions(results.where(is_changed), also=changed)
+        if not touched:
+            return
+        (first, last), margin = (f"TIMESTAMP_NTZ '{time}'" for time in span), clock.interval(self.looks_back)
+        changed = touched | {no + 1 for no in touched if self.looks_back}
+        needed = store[self.partials].read(changed | {no - 1 for no in touched if self.looks_back})
+        results = self.summarise(needed.where(f"{self.time} BETWEEN {first} - {margin} AND {last} + {margin}"))
+        in_span = f"{self.time} BETWEEN {first} AND {last} + {margin}"
+        unchanged = store[self.result].read(changed).where(f"NOT ({in_span})")
+        renewed = results.where(f"{in_span} AND {slice_of(self.time)} IN ({', '.join(map(str, changed))})")
+        store[self.result].replace_partitions(unchanged.union(renewed.select(*unchanged.columns)), also=changed)

@@ -6,7 +6,7 @@ import json
 import math
 import random
 
-from tests.rows import at, border, box, feature, flight, map_file, message, poll, report, square, zone
+from tests.rows import at, border, box, feature, flight, map_file, message, plan, poll, report, square, zone
 
 DAY = 86400
 SHARED = "000000"
@@ -38,6 +38,7 @@ def tables() -> dict[str, list[dict]]:
             *{row["country"].lower().strip(): row for row in zones[::-1]}.values(), box("Far", 1, 1, 2, 2)
         ],
         "flights": _tracks(rng) + _odd_positions(rng),
+        "flight_plans": _plans(random.Random(12)),
         "position_messages": _messages(rng),
         "feed_polls": _polls(rng),
         "zone_reports": _reports(),
@@ -52,6 +53,17 @@ def tables() -> dict[str, list[dict]]:
     }
 
 
+def _plans(rng: random.Random) -> list[dict]:
+    def near(lat: float, lon: float) -> tuple[float, float]:
+        return max(-90, min(90, lat + rng.uniform(-4, 4))), (lon + rng.uniform(-6, 6) + 180) % 360 - 180
+
+    routes = [[near(*hub) for _ in range(3)] for hub in HUBS]
+    there_and_back = [(10.5, 9), (None, 1), (10.5, 9), (10.5, 17), (91, 0), (10.5, 9)]
+    over_the_pole = [(78, 0), (78, 180)]
+    routes += [there_and_back, over_the_pole, [(12.5, 12.5)], []]
+    return [*(plan(no, *route) for no, route in enumerate(routes)), {**plan(99), "waypoints": None}]
+
+
 def _borders(rng: random.Random) -> list[dict]:
     elbow = [ELBOW, square(11, 11, 12, 12)], [square(14, 14, 15.5, 15.5)[::-1]]
     return [

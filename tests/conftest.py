@@ -4,7 +4,7 @@ from unittest import mock
 
 import pytest
 
-from airprox.operators.zone_index import COARSE_CELLS, ZoneIndex
+from airprox.operators.zone_index import CELL_DEGREES, Reach, ZoneIndex
 from airprox.session import build_session
 from airprox.sources.store import Store
 from tests import awkward_world
@@ -31,12 +31,12 @@ def shared_zone_indexes():
     """Most tests index the same zones and borders, so each distinct index is built only once."""
     build, built = ZoneIndex.build, []
 
-    def build_once(zones, borders, cell_degrees=COARSE_CELLS):
-        for their_zones, their_borders, index in built:
+    def build_once(zones, borders, reach=Reach.FULL, cell_degrees=CELL_DEGREES):
+        for their_zones, their_borders, options, index in built:
             is_same = zones.sameSemantics(their_zones) and borders.sameSemantics(their_borders)
-            if is_same and index.edges.cell_degrees == cell_degrees:
+            if is_same and options == (reach, cell_degrees):
                 return index
-        built.append((zones, borders, build(zones, borders, cell_degrees)))
+        built.append((zones, borders, (reach, cell_degrees), build(zones, borders, reach, cell_degrees)))
         return built[-1][-1]
 
     with mock.patch.object(ZoneIndex, "build", build_once):
@@ -45,6 +45,8 @@ def shared_zone_indexes():
 
 @pytest.fixture(scope="session")
 def sample(spark):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return World(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

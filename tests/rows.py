@@ -43,6 +43,11 @@ def flight(icao24: str, latitude: float, longitude: float, seconds: float = 0, *
     return state(icao24, latitude, longitude, **{"created_at": at(seconds), **others})
 
 
+def plan(plan_id: int, *route: tuple[float | None, float | None]) -> dict:
+    waypoints = [{"latitude": latitude, "longitude": longitude} for latitude, longitude in route]
+    return {"plan_id": plan_id, "icao24": f"{plan_id:06x}", "filed_at": NOON, "waypoints": waypoints}
+
+
 def message(message_id: int, seconds: float, icao24: str, latitude: float, longitude: float, **others) -> dict:
     fields = state(icao24, latitude, longitude, **{"timestamp": f"{at(seconds).isoformat()}+00:00", **others})
     return {"message_id": message_id, "logged_at": at(seconds), "payload": json.dumps(fields)}

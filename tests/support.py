@@ -44,6 +44,10 @@ class World:
     def sql(self, text: str) -> duckdb.DuckDBPyRelation:
         return self._duckdb.sql(brute_force.expanded(text))
 
+    def register(self, name: str, rows: DataFrame) -> None:
+        """Let `sql` read these rows too."""
+        self._duckdb.register(name, rows.toArrow())
+
     def expected(self, query: str) -> list[tuple]:
         return self.sql(brute_force.statement(query)).fetchall()
 

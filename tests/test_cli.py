@@ -1,16 +1,21 @@
 """The command line, stage by stage."""
 
+import os
+
+import duckdb
 import pytest
 
 from airprox.cli import main
+from airprox.jobs.borders import import_borders
 from airprox.plans.catalog import QUERIES
 from airprox.sources import layouts
+from tests.awkward_world import BOW_TIE
 from tests.rows import feature, map_file, square
 from tests.support import assert_same_rows
 
 
-def run(command, **options):
-    main([command, *(text for name, value in options.items() for text in (f"--{name}", str(value)))])
+def run(*words, **options):
+    main([*words, *(text for name, value in options.items() for text in (f"--{name}", str(value)))])
 
 
 def test_the_stages_one_by_one_give_the_monitors_snapshot(awkward, store, tmp_path, capsys):
@@ -45,6 +50,52 @@ def test_borders_load_from_plain_geojson_and_csv_files(store, tmp_path):
     assert sorted(row.country_name for row in store[layouts.BORDERS].read().collect()) == ["Square", "Square (North)"]
 
 
+def test_borders_can_be_repaired_and_an_empty_map_is_refused(awkward, store, tmp_path):
+    names = {
+        "overrides": f"{awkward.folder}/name_overrides.parquet", "aliases": f"{awkward.folder}/region_aliases.parquet"
+    }
+    text = map_file(1, feature("Twisted", [BOW_TIE]))["geojson"]
+    (tmp_path / "whole.geojson").write_text(text)
+    (tmp_path / "cut.geojson").write_text(text[:-5])
+    run("load-borders", "--repair", map=tmp_path / "whole.geojson", **names, store=store.root)
+    with pytest.raises(SystemExit, match="no readable feature"):
+        run("load-borders", map=tmp_path / "cut.geojson", **names, store=store.root)
+    assert store[layouts.BORDERS].read().select("country_name", "polygon_count").collect() == [("Twisted", 2)]
+
+
+def test_a_store_without_boxes_is_viewed_exported_and_reclaimed(awkward, store, tmp_path, capsys):
+    import_borders(awkward.inputs.borders, store)
+    store[layouts.FLIGHTS].replace(awkward.inputs.flights)
+    run("refresh-zones", reports=f"{awkward.folder}/zone_reports.parquet", store=store.root)
+    assert_same_rows(
+        store[layouts.ZONES].read().collect(), [(row[0], *row[2:]) for row in awkward.expected("zone_bootstrap")]
+    )
+
+    def as_stored(query):
+        zones = "SELECT * EXCLUDE (entry_no, part) FROM {{zone_bootstrap}}"
+        return awkward.sql(f"WITH restricted_airspace AS MATERIALIZED ({zones}) {query}").fetchall()
+
+    run("show-risk", store=store.root, form="exclude", output=tmp_path / "view")
+    assert_same_rows(
+        awkward.spark.read.parquet(str(tmp_path / "view")).collect(), as_stored("FROM {{risk_view_exclude}}")
+    )
+
+    target = tmp_path / "export"
+    run("export-dashboard", store=store.root, target=target)
+    assert duckdb.sql(f"SELECT icao24, risk_score FROM '{target}/panel_geomap.parquet'").fetchall() == []
+    (target / "notes.txt").write_text("someone else's")
+    run("rebuild-snapshot", store=store.root)
+    run("export-dashboard", store=store.root, target=target)
+    assert_same_rows(duckdb.sql(f"FROM '{target}/panel_geomap.parquet'").fetchall(), as_stored("FROM {{panel_geomap}}"))
+    assert len(list(target.glob("[!.]*"))) == 9 + 2
+
+    capsys.readouterr()
+    run("reclaim-space", store=store.root, now="2025-03-09T13:00")
+    assert_same_rows(store[layouts.FLIGHTS].read().collect(), awkward.expected("flights_purge"))
+    listed = capsys.readouterr().out.split()
+    assert any("/flights/data/" in path for path in listed) and all(map(os.path.exists, listed))
+
+
 def test_queries_are_listed_and_run(awkward, tmp_path, capsys):
     run("list-queries")
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -1,16 +1,19 @@
 """Batch jobs: what they report, and that stops and reruns do no harm."""
 
 import json
+from collections import defaultdict
 from datetime import UTC, date, datetime
 
 import pytest
 
+from airprox.analytics.risk import Outside
 from airprox.jobs import borders, monitor, retention, snapshot, zones
+from airprox.jobs.live_views import LiveViews
 from airprox.sources import layouts
 from airprox.sources.store import Store
 from tests.awkward_world import DAY
-from tests.rows import at, flight
-from tests.support import Stopped, assert_same_rows, frame, stopping_at
+from tests.rows import at, flight, zone
+from tests.support import Stopped, World, assert_same_rows, frame, stopping_at, write_table
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +123,76 @@ def test_the_monitor_finishes_after_a_stop_without_doubling_rows(spark, awkward,
     monitor.run_monitor(awkward.inputs, Store(spark, store.root))
     assert store[layouts.FLIGHTS].read().count() == positions
     assert_same_rows(store[layouts.SNAPSHOT].read().collect(), awkward.expected("monitor_end_to_end"))
+
+
+def test_recent_reads_leave_old_days_alone_also_across_midnight(spark, tmp_path):
+    world = World.of(spark, tmp_path, restricted_airspace=[zone("Square", "CLOSED", 0, 0, 2, 2)])
+    (tmp_path / "flights.parquet").unlink()
+    for seconds in (-DAY, DAY / 2 - 100, DAY / 2 - 60, DAY / 2 + 30):
+        file = tmp_path / f"flights.parquet/date={at(seconds).date()}/{seconds}.parquet"
+        write_table([flight(str(at(seconds).time()), 1, 1, seconds)], "flights", file)
+        if seconds < 0:
+            file.write_text("unreadable on purpose")
+    assert sorted(row.icao24 for row in world.run("risk_view").collect()) == ["00:00:30", "23:59:00"]
+    assert [row.icao24 for row in world.run("snapshot_rebuild").collect()] == ["00:00:30"]
+
+
+def test_live_views_follow_this_process_and_others(spark, store):
+    def set_zone(writer, severity):
+        rows = frame(spark, "restricted_airspace", [zone("Square", severity, 0, 0, 2, 2)])
+        writer[layouts.ZONES].replace(rows.selectExpr("0 AS entry_no", "*"))
+
+    views = LiveViews(store, [Outside.MEASURE], now=at(0))
+    query = "SELECT icao24, risk_score FROM flight_risk_analytics"
+    assert spark.sql(query).collect() == []
+    set_zone(store, "RESTRICTED")
+    store[layouts.FLIGHTS].append(frame(spark, "flights", [flight("old", 1, 1, -121), flight("new", 1, 1, -120)]))
+    assert spark.sql(query).collect() == [("new", 5)]
+    set_zone(Store(spark, store.root), "CLOSED")
+    assert views.sql(query).collect() == [("new", 10)]
+
+
+def test_reclaimed_tables_store_just_their_live_rows(awkward):
+    kept_days = """
+        FROM flights WHERE created_at::DATE IN (SELECT partition_date FROM {{flights_expiry}} WHERE NOT expired)"""
+    stages = {"loaded": "FROM flights", "expired": kept_days, "purged": "FROM {{flights_purge}}"}
+    expected = [
+        (stage, name, *awkward.sql(f"SELECT count(*), min(created_at), count(*) {rows}").fetchall()[0])
+        for stage, flights in stages.items()
+        for name, rows in (("flights", flights), ("snapshot", "FROM {{snapshot_rebuild}}"))
+    ]
+    rows = awkward.run("store_reclaim").collect()
+    assert_same_rows([row[:-1] for row in rows], expected)
+    sizes = {row.stage: row.stored_bytes for row in rows if row.table_name == "flights"}
+    assert sizes["loaded"] >= sizes["expired"] > sizes["purged"] > 0
+
+
+def test_the_export_lists_every_row_of_every_table(awkward):
+    listed = defaultdict(list)
+    for row in awkward.run("dashboard_export").collect():
+        record = json.loads(row.record)
+        assert all(
+            row[name] == record.get(name)
+            for name in ("icao24", "country", "restricted_zone", "risk_score", "flight_count")
+        )
+        listed[row.table_name, row.snapshot_time].append(record)
+    assert len(listed) == 9 and {time for _, time in listed} == {awkward.expected("snapshot_rebuild")[0][-1]}
+    for (name, _), records in listed.items():
+        expected = awkward.sql(f"FROM {name}" if name == "restricted_airspace" else f"FROM {{{{{name}}}}}")
+        assert list(records[0]) == expected.columns
+        assert_same_rows((record.values() for record in records), (map(as_json, row) for row in expected.fetchall()))
+
+
+def as_json(value):
+    if isinstance(value, datetime):
+        return value.isoformat(timespec="microseconds")
+    return value.isoformat() if isinstance(value, date) else value
+
+
+def test_derived_boxes_hold_every_vertex(world):
+    world.register("boxes", world.run("border_bounds"))
+    outside = """
+        FROM {{border_segments}} ANTI JOIN boxes
+        ON lower(country) = lower(country_name)
+        AND lat1 BETWEEN min_lat AND max_lat AND lon1 BETWEEN min_lon AND max_lon"""
+    assert world.sql(outside).fetchall() == []

@@ -3,7 +3,6 @@
 import json
 import random
 from contextlib import contextmanager
-from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -11,11 +10,11 @@ import pytest
 from airprox.analytics.risk import zone_distances
 from airprox.operators import graphs, staging
 from airprox.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from airprox.operators.zone_index import FINE_CELLS, ZoneIndex
+from airprox.operators.zone_index import Reach, ZoneIndex
 from airprox.sources.documents import with_json_array, with_json_object
-from airprox.sources.tables import newest_files, read_table
+from tests.awkward_world import tables
 from tests.rows import flight
-from tests.support import assert_same_rows, write_table
+from tests.support import World, assert_same_rows
 from tests.test_queries import check_query
 
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
@@ -64,7 +63,7 @@ def test_results_are_the_same_when_no_group_fits_a_batch(awkward, name):
 
 
 def test_fine_cells_give_the_same_distances(awkward):
-    index = ZoneIndex.build(awkward.inputs.zones, awkward.inputs.borders, FINE_CELLS)
+    index = ZoneIndex.build(awkward.inputs.zones, awkward.inputs.borders, cell_degrees=0.5)
     assert_same_rows(zone_distances(awkward.inputs["flights"], index).collect(), awkward.expected("zone_distances"))
 
 
@@ -83,13 +82,49 @@ def test_roots_of_a_chain_that_leaves_every_neighbourhood(spark):
     assert sorted(found) == [(no, "0", no) for no in range(300)]
 
 
-def test_only_files_with_recent_rows_are_read_again(spark, tmp_path):
-    folder = tmp_path / "odd name%"
-    for name, seconds in {"old": [0, 79], "mixed": [10, 80], "new": [200]}.items():
-        write_table([flight(name, 0, 0, second) for second in seconds], "flights", folder / f"{name}.parquet")
-    recent = newest_files(read_table(spark, "flights", str(folder)), "created_at", timedelta(minutes=2))
-    (folder / "old.parquet").write_text("unreadable")
-    assert sorted(row.icao24 for row in recent.collect()) == ["mixed", "mixed", "new"]
+def test_beyond_the_broadcast_limit_only_a_busy_key_is_split_and_repeated(spark):
+    lookup = Lookup.of(spark.range(100).selectExpr("id AS key", "id AS value"))
+    facts = spark.range(60_000, numPartitions=12).selectExpr(
+        "IF(id % 3 = 0, id % 100, 7) AS key", "xxhash64(id) AS load"
+    )
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", **small}):
+        twice = lookup.attach(lookup.attach(facts, ["key"], "left").drop("value"), ["key"], "left_anti", "value > 7")
+        assert len(twice.collect()) == facts.where("key <= 7").count()
+    plan = twice._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("skew=true") == 2 and "Generate" not in plan
+
+
+def test_a_lesser_reach_indexes_fewer_arcs(awkward):
+    arcs = {reach: awkward.inputs.zone_index(reach).edges.arcs.size_bytes for reach in (Reach.FULL, Reach.INSIDE)}
+    assert arcs[Reach.INSIDE] < arcs[Reach.FULL]
+    bordered = awkward.inputs.zones.where("country = 'Elbow'")
+    assert ZoneIndex.build(bordered, awkward.inputs.borders, Reach.BOXES_ONLY).edges.arcs.size_bytes == 0
+
+
+def test_stitching_of_many_reports_from_the_same_places_equals_brute_force(spark, tmp_path):
+    rng = random.Random(2)
+    places = [(0, 0)] * 6 + [(0, 0.01), (0, -0.01), (0.01, 0.01)]
+    stuck = [flight("000000", *rng.choice(places), rng.randrange(400) / 4) for _ in range(500)]
+    between = [flight("000000", 0.001 * no, 0, rng.randrange(140)) for no in range(80)]
+    tied = [flight("tie", 0, rng.choice([-0.01, 0.01]), second) for second in range(60)] + [flight("tie", 0, 0, 53)]
+    check_query(World.of(spark, tmp_path, flights=stuck + between + tied), "track_stitching")
+
+
+def test_a_repeated_key_loses_no_row_on_a_session_made_elsewhere(awkward, tmp_path):
+    changed = tables()
+    for table, column, key in (
+        ("feed_polls", "body", "lat"), ("zone_reports", "response", "country"), ("border_files", "geojson", "ADMIN")
+    ):
+        for row in changed[table]:
+            row[column] = row[column] and row[column].replace(f'"{key}":', f'"spare": 1, "spare": 2, "{key}":')
+    for name in ("feed_poll_audit", "zone_report_attempts", "border_ring_audit"):
+        plain = awkward.spark.newSession()
+        plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+        assert_same_rows(World.of(plain, tmp_path, **changed).run(name).collect(), awkward.expected(name))
 
 
 def test_a_cluster_must_name_its_shared_folder():

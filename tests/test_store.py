@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from airprox.jobs import retention
 from airprox.sources.store import Layout, Load, Store
 from tests.support import Stopped, stopping_at
 
@@ -59,5 +61,29 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, store):
     table = Store(spark, store.root, grace=timedelta(0))[NUMBERS]
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    assert table.unused_folders() == [f"{foreign}/part=0"]
+    assert table.reclaim() == 0
+    assert table.unused_files() == [str(foreign), f"{store.root}/numbers/versions/000000000001.json"]
     assert ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_reclaiming_frees_dropped_partitions_and_old_versions_of_every_table(spark, store):
+    whole = Layout("whole", "id bigint")
+    for layout in (NUMBERS, whole, whole):
+        store[layout].replace(spark.range(0, 30, 10))
+    store[NUMBERS].drop_partitions(["1"])
+    stray = Path(store.root, "whole/data/notes.txt")
+    stray.write_text("not written by the store")
+    assert len(retention.unused_files(Store(spark, store.root))) == 5
+    assert retention.reclaim_space(store) == [str(stray)]
+    assert [table.reclaim() for table in store.tables()] == [0, 0]
+    assert (ids(store[NUMBERS].read()), ids(store[whole].read())) == ([0, 20], [0, 10, 20])
+    assert retention.space_used(store, NUMBERS).first().stored_rows == 2
+
+
+def test_appended_rows_are_merged_on_reading_and_compacted_now_and_then(spark, store):
+    table = store[Layout("distinct", "id bigint", "id div 10", merge=lambda rows: rows.distinct())]
+    with mock.patch("airprox.sources.store.LOOSE_FOLDERS", 3):
+        for number in range(8):
+            assert table.append(spark.range(number, number + 2).coalesce(1), Load("stream", number)).rows == 2
+            assert len(table.read().inputFiles()) <= 4
+    assert ids(table.read()) == list(range(9))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +14,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from airprox.jobs.zones import refresh_zones
-from airprox.sources import layouts, topics
+from airprox.sources import layouts, topics, zone_reports
+from airprox.sources.messages import clean_positions
 from airprox.sources.store import Store
 from airprox.sources.tables import read_table
 from airprox.streaming import contact, ingest, live, scoring
 from airprox.streaming.runner import StreamRun
 from tests.rows import at, box, message, report
-from tests.support import assert_same_rows, frame, stopping_at, write_table
+from tests.support import World, assert_same_rows, frame, stopping_at, write_table
 
 
 @dataclass
@@ -180,6 +182,39 @@ def test_new_research_answers_take_effect_within_one_run(awkward, topic):
     )
 
 
+@pytest.mark.parametrize("name", ["stream_dedup", "stream_last_position_upsert"])
+def test_a_batch_writes_its_own_rows_only_even_with_stuck_and_unreadable_stamps(spark, topic, name):
+    keep, arguments, result = stateful_jobs(World.of(spark, topic.folder / "empty").inputs)[name]
+    stamps = ["garbled", "2025-01-01T00:00:00+00:00"]
+    for batch in range(6):
+        topic.send(
+            [
+                message(2 * batch + no, 30 * batch, f"{batch}-{no}", 1, 1, timestamp=stamp)
+                for no, stamp in enumerate(stamps)
+            ]
+        )
+    store = topic.drain(lambda stream, store, run: keep(stream, *arguments, store, run))
+    written = sum(pq.read_metadata(path).num_rows for path in Path(store.root, result.name).rglob("*.parquet"))
+    assert written == store[result].read().count() >= 6
+
+
+def test_research_answers_are_parsed_once_while_they_stay_the_same(awkward, topic):
+    keep, arguments, _ = stateful_jobs(awkward.inputs)["stream_zone_refresh"]
+    for no in range(3):
+        topic.send([message(no, 30 * no, "a", 12.5, 12.5)])
+    with mock.patch.object(zone_reports, "parse_attempts", wraps=zone_reports.parse_attempts) as parsing:
+        topic.drain(lambda stream, store, run: keep(stream, *arguments, store, run))
+    assert parsing.call_count == 1
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    tokens = ["400e12", "4e1234", "1.50", "-0", "1E+2", "123456789012345678901234567890", "true"]
+    payload = '{{"note": "\\"icao24\\": 1,", "icao24" : {0} ,"latitude": 1, "longitude": 2e0, "callsign":{0}}}'
+    rows = [{**message(no, 0, "", 0, 0), "payload": payload.format(token)} for no, token in enumerate([*tokens, "007"])]
+    cleaned = sorted(clean_positions(frame(spark, "position_messages", rows)).collect())
+    assert [(row.icao24, row.callsign, row.longitude) for row in cleaned] == [(token, token, 2) for token in tokens]
+
+
 def test_kafka_records_become_messages(spark):
     record = spark.sql("SELECT 1 AS partition, 5L AS offset, timestamp_seconds(60) AS timestamp, binary('{}') AS value")
     assert topics.from_kafka(record).collect() == [(2**48 + 5, datetime(1970, 1, 1, 0, 1), "{}")]
