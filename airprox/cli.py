@@ -74,7 +74,7 @@ def run_monitor(spark: SparkSession, args: Namespace) -> None:
     monitor.run_monitor(Tables(spark, args.inputs), args.store)
 
 
-@command("map", "overrides", "aliases", "store")
+@command("map", "overrides", "aliases", "store", "repair")
 def load_borders(spark: SparkSession, args: Namespace) -> None:
     """Replace the polygon and border tables by a downloaded map. A map without any usable feature is refused."""
     is_table = not args.map.endswith("json")
