@@ -48,8 +48,8 @@ IMPERSONAL = [
     "20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "19## 19## 20## 20##", "1#:##:##", "20##-1#-0# 0#:##:##",
     "#.##.###", "##.##.##", "####.##", "#.########", "#.################", "# ### ###", "## ### ###", "###-###",
     "##-##-##", "## ## ## ##", "#######", "########", "17###########", "978##########", "978-#-###-#####-#",
-    "#####-####",
-    "^^####-^^##", "^^## #### ####", "~ at ~.com", "~ at ~.~", "~-~-~-20##", "~_~_~_v#", "/~/20##/0#/~-~", "~/~/~#",
+    "#####-####", "^^####-^^##", "^^## #### ####", "~ at ~.com", "~ at ~.~",
+    "~-~-~-20##", "~_~_~_v#", "/~/20##/0#/~-~", "~/~/~#",
 ]
 JOINERS = [" ", ": ", " is ", " = ", "=", " no. ", " number ", " #", ' = "', ': "']
 ENDINGS = [" ", " ", " ", ". ", ", ", "\n", "!! ", ") ", "; "]
