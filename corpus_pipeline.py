@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airprox.llm import language, near_duplicates, pii, queries, repeats
 from airprox.operators.staging import scratch_folder
+from airprox.sources.files import Folder
 
 
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -55,10 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. The tables between them stay under `spark.checkpoint.dir`."""
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    """Apply all stages to the folder's documents.
+
+    Each result is written to a new folder under `spark.checkpoint.dir` and read back. Only the last one stays there.
+    """
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), Folder(spark, scratch_folder(spark, "corpus"))
+    previous = None
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result.write.parquet(f"{folder.path}/{name}")
+        if previous:
+            folder.remove(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/{name}"), name
     return docs
