@@ -42,11 +42,12 @@ def kpi_timeline(flights: DataFrame, index: ZoneIndex) -> DataFrame:
 def operator_exposure(flights: DataFrame, index: ZoneIndex) -> DataFrame:
     """Per operator: how many positions and aircraft were at high risk or inside closed airspace."""
     code = f"nullif(upper(regexp_extract(callsign, '{OPERATOR_PATTERN}')), '') AS operator_code"
-    scored = risk.with_worst_score(flights, index, ["icao24", "callsign"]).selectExpr("*", code)
-    aircraft = scored.groupBy("operator_code", "icao24").agg(
-        F.sum("repeats").alias("positions"),
-        F.expr(f"sum(IF(risk_score >= {classes.HIGH_SCORE}, repeats, 0)) AS high_risk"),
-        F.expr(f"sum(IF(risk_score = {classes.TOP_SCORE}, repeats, 0)) AS closed"),
+    coded, keys = flights.selectExpr("*", code), ["operator_code", "icao24"]
+    scored = risk.worst_scores(coded, index, keys, at_least=classes.HIGH_SCORE)
+    aircraft = coded.select(*keys).unionByName(scored, allowMissingColumns=True).groupBy(*keys).agg(
+        F.expr("count_if(risk_score IS NULL) AS positions"),
+        F.count("risk_score").alias("high_risk"),
+        F.expr(f"count_if(risk_score = {classes.TOP_SCORE}) AS closed"),
     )
     return aircraft.groupBy("operator_code").agg(
         F.sum("positions").alias("positions"),
@@ -60,17 +61,19 @@ def operator_exposure(flights: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def risk_heatmap(flights: DataFrame, index: ZoneIndex) -> DataFrame:
     """Density and risk in each one-degree cell and hour."""
-    scored = risk.with_worst_score(flights.where(sphere.on_globe()), index, [*risk.PLACE, "altitude"])
-    return scored.groupBy(
-        F.expr(f"{clock.slot_start('created_at', timedelta(hours=1))} AS hour_start"),
-        F.expr("int(floor(latitude)) AS cell_lat"),
-        F.expr("int(floor(longitude)) AS cell_lon"),
-    ).agg(
-        F.sum("repeats").alias("positions"),
+    tile = {
+        "hour_start": F.expr(clock.slot_start("created_at", timedelta(hours=1))),
+        "cell_lat": F.expr("int(floor(latitude))"),
+        "cell_lon": F.expr("int(floor(longitude))"),
+    }
+    placed = flights.where(sphere.on_globe()).withColumns(tile)
+    scored = risk.worst_scores(placed, index, list(tile))
+    return placed.select(*tile, "icao24", "altitude").unionByName(scored, allowMissingColumns=True).groupBy(*tile).agg(
+        F.count("icao24").alias("positions"),
         F.countDistinct("icao24").alias("aircraft"),
-        F.expr("sum(altitude * repeats) / sum(IF(altitude IS NULL, NULL, repeats)) AS mean_altitude"),
-        F.max("risk_score").alias("max_risk_score"),
-        F.expr("sum(risk_score * repeats) / sum(repeats) AS mean_risk_score"),
+        F.avg("altitude").alias("mean_altitude"),
+        F.expr("coalesce(max(risk_score), 0) AS max_risk_score"),
+        F.expr("coalesce(sum(risk_score), 0) / count(icao24) AS mean_risk_score"),
     )
 
 

@@ -87,15 +87,14 @@ def scored_positions(positions: DataFrame, index: ZoneIndex, matching: Sequence[
     return measured.selectExpr(*positions.columns, *assessment).fillna({"risk_score": 0})
 
 
-def with_worst_score(positions: DataFrame, index: ZoneIndex, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of each position and its highest `risk_score`. Equal ones are merged into `repeats`.
+def worst_scores(positions: DataFrame, index: ZoneIndex, keep: Sequence[str], at_least: int = 0) -> DataFrame:
+    """The `keep` columns and the highest `risk_score` of each position that has a pair with `at_least` that score.
 
-    Positions are grouped before they are paired, so that bringing the pairs together takes no second shuffle.
+    Only those positions are shuffled, each as one narrow row. They must come in a repeatable order, as from a scan.
     """
-    columns = list(dict.fromkeys([*keep, "latitude", "longitude", "altitude", "velocity", "heading"]))
-    distinct = positions.groupBy(*columns).agg(F.count("*").alias("repeats"))
-    worst = scored_positions(distinct, index).groupBy(*distinct.columns).agg(F.max("risk_score").alias("risk_score"))
-    return worst.select(*keep, "repeats", "risk_score")
+    numbered = positions.where(classes.IS_ELIGIBLE).withColumn("row_no", F.monotonically_increasing_id())
+    pairs = risk_pairs(numbered, index).where(F.col("risk_score") >= at_least)
+    return pairs.groupBy("row_no", *keep).agg(F.max("risk_score").alias("risk_score")).drop("row_no")
 
 
 def _assessment() -> dict[str, str]:
