@@ -8,6 +8,7 @@ offer, so most later pieces find one that they complete. Lanes of bounded size a
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -52,6 +53,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFr
     token_bytes = np.array([len(loaded.id_to_token(token) or "") for token in range(loaded.get_vocab_size())])
 
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         for texts in parts:
             chunks = Chunks.of(texts)
@@ -64,8 +67,8 @@ def _chunk_ids(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array)
     """The packed ids of each chunk. Many go into one call, and the bytes that the ids cover tell them apart again."""
     words = chunks.to_numpy(zero_copy_only=False).tolist()
     calls = (words[start : start + CHUNKS_PER_CALL] for start in range(0, len(words), CHUNKS_PER_CALL))
-    encodings = (tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-    ids, _ = flat_bytes(packed([encoding.ids for encoding in encodings]))
+    encodings = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
+    ids, _ = flat_bytes(packed([encoding.ids for (encoding,) in encodings]))
     covered = bounds_of(token_bytes[ids.view(ID)])
     return cut_bytes(ids, np.searchsorted(covered, flat_bytes(chunks)[1]) * ID.itemsize)
 
@@ -87,35 +90,37 @@ def cut(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def lanes_for(docs: DataFrame, lane_documents: int = LANE_DOCUMENTS) -> int:
-    """Each lane ends with a few hundred open sequences, so larger lanes pad less but need more memory."""
+    """Each lane ends with a few hundred open sequences, so larger lanes pad less but make larger tasks."""
     return max(1, math.ceil(docs.count() / lane_documents))
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """For each length in turn, its sequence and its offset there. A tie goes to the fullest sequence."""
-    open_at = np.zeros(capacity + 1, np.int64)
-    waiting, opened, sequences, offsets = defaultdict(list), 0, [], []
-    for length in lengths:
-        if not 0 < length <= capacity:
-            raise ValueError(f"a piece of {length} tokens does not suit sequences of {capacity}")
+class Lane:
+    """The open sequences of one lane. `open_at[level]` counts those that are filled to that level."""
+
+    def __init__(self, capacity: int):
+        self.capacity, self.opened = capacity, 0
+        self.open_at, self._waiting = np.zeros(capacity + 1, np.int64), defaultdict(list)
+
+    def place(self, length: int) -> tuple[int, int]:
+        """The sequence for the next piece, and its offset there. A tie goes to the fullest sequence."""
+        if not 0 < length <= self.capacity:
+            raise ValueError(f"a piece of {length} tokens does not suit sequences of {self.capacity}")
         # What moving a sequence up from each level adds to the sum. Empty and full ones are not counted.
-        sources = open_at[: capacity - length + 1]
-        growth = 2 * (open_at[length:] - sources + 1)
+        sources = self.open_at[: self.capacity - length + 1]
+        growth = 2 * (self.open_at[length:] - sources + 1)
         growth[0] -= 1
         growth[-1] -= 1
         growth[1:][sources[1:] == 0] = np.iinfo(np.int64).max
         level = len(growth) - 1 - int(growth[::-1].argmin())
         if level:
-            sequence = waiting[level].pop()
-            open_at[level] -= 1
+            sequence = self._waiting[level].pop()
+            self.open_at[level] -= 1
         else:
-            sequence, opened = opened, opened + 1
-        if level + length < capacity:
-            waiting[level + length].append(sequence)
-            open_at[level + length] += 1
-        sequences.append(sequence)
-        offsets.append(level)
-    return sequences, offsets
+            sequence, self.opened = self.opened, self.opened + 1
+        if level + length < self.capacity:
+            self._waiting[level + length].append(sequence)
+            self.open_at[level + length] += 1
+        return sequence, level
 
 
 def place(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -123,20 +128,26 @@ def place(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS) -> Dat
 
     A hash of the row decides its lane and its turn, so a repeated task packs alike. Repeated rows and rows without
     an id are packed like any other; the input partition is hashed too, so that their copies do not crowd one lane.
+    Pieces stream through their lane, and only its open sequences are held in memory.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    turn, lane = unused_name(pieces, "turn"), unused_name(pieces, "lane")
+    turn, lane_no = unused_name(pieces, "turn"), unused_name(pieces, "lane")
     schema = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
 
-    def pack_lane(arrived: pa.Table) -> pa.Table:
-        ordered = arrived.sort_by(turn).drop_columns([turn, lane])
-        sequences, offsets = map(np.array, sum_of_squares(ordered["length"].to_pylist(), capacity))
-        identified = ordered.append_column("sequence_id", pa.array(sequences * lanes + arrived[lane][0].as_py()))
-        return identified.append_column("offset", pa.array(offsets))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = lane = None
+        for batch in batches:
+            sequence_ids, offsets = np.empty((2, len(batch)), np.int64)
+            for row, (number, length) in enumerate(zip(batch[lane_no].to_pylist(), batch["length"].to_pylist())):
+                if number != current:
+                    current, lane = number, Lane(capacity)
+                sequence, offsets[row] = lane.place(length)
+                sequence_ids[row] = sequence * lanes + number
+            yield pa.record_batch([*batch.drop_columns([turn, lane_no]).columns, sequence_ids, offsets], schema.names)
 
     dealt = pieces.withColumn(turn, F.xxhash64("*"))
-    dealt = dealt.withColumn(lane, F.pmod(F.xxhash64(turn, F.spark_partition_id()), F.lit(lanes)))
-    return dealt.groupBy(lane).applyInArrow(pack_lane, schema)
+    dealt = dealt.withColumn(lane_no, F.pmod(F.xxhash64(turn, F.spark_partition_id()), F.lit(lanes)))
+    return dealt.repartition(lane_no).sortWithinPartitions(lane_no, turn).mapInArrow(pack, schema)
 
 
 def sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

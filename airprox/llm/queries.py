@@ -103,13 +103,13 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(read_table(spark, folder, "documents"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.cut(packing.tokenize(docs, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT))
-    described = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return packing.place(described, packing.lanes_for(docs))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, cut to fit into training sequences."""
+    return packing.cut(packing.tokenize(docs, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    docs = read_table(spark, folder, "documents")
+    described = token_pieces(docs).selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.place(described, packing.lanes_for(docs))

@@ -40,7 +40,7 @@ def test_every_placement_leaves_the_least_sum_of_squares():
         levels = Counter((fills + Counter({sequence: length})).values())
         return sum(count**2 for level, count in levels.items() if level < capacity)
 
-    for length, sequence, offset in zip(lengths, *packing.sum_of_squares(lengths, capacity)):
+    for length, (sequence, offset) in zip(lengths, map(packing.Lane(capacity).place, lengths)):
         options = [other for other in [*fills, len(fills)] if fills[other] + length <= capacity]
         assert (squares(sequence, length), -offset) == min((squares(other, length), -fills[other]) for other in options)
         assert offset == fills[sequence]
@@ -75,7 +75,8 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, ids_of):
 
 
 def test_no_documents(spark):
-    assert queries.packing_plan(documents(spark, [])).collect() == []
+    docs = documents(spark, [])
+    assert packing.place(queries.token_pieces(docs), packing.lanes_for(docs)).collect() == []
 
 
 def test_the_sample_is_packed_with_little_padding(spark, sample, sample_documents, ids_of):
