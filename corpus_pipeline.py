@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to token ids that are packed into training sequences.
 
 Every stage is a function of the session, the documents that the stage before kept, and the input folder. All but the
 last return the columns that they were given, with `n_chars` brought up to date. No documents give no rows.
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airprox.llm import language, near_duplicates, pii, queries, repeats
+from airprox.llm import language, near_duplicates, packing, pii, queries, repeats
 from airprox.operators.staging import scratch_folder
 from airprox.sources.files import Folder
 
@@ -42,8 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its offset there."""
-    return queries.packing_plan(docs)
+    """One row per piece of a document, with its token ids, their checksum, its sequence and its offset there."""
+    return packing.place(queries.token_pieces(docs), packing.lanes_for(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
