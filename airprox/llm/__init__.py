@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training.
 
-Documents are rows with a `doc_id` and a `text`. An operator that adds columns replaces those of the same name and
-leaves all others alone. Nothing else in the library imports this package.
+Documents are rows with an integer `doc_id` and a `text`. An operator that adds columns replaces those of the same
+name and leaves all others alone. Nothing else in the library imports this package.
 """

@@ -74,17 +74,18 @@ class Crf:
         slot = steps[position] + np.repeat(np.argsort(np.argsort(-chains.lengths)), chains.lengths)
         factor = np.empty_like(emission)
         factor[slot] = emission
-        links = [
-            (slice(first, first + stop - start), slice(start, stop))
-            for first, start, stop in zip(steps.tolist(), steps[1:].tolist(), steps[2:].tolist())
-        ]
+        edges, followed = steps.tolist(), range(len(steps) - 2)
+
+        def link(number: int) -> tuple[slice, slice]:
+            first, start, stop = edges[number : number + 3]
+            return slice(first, first + stop - start), slice(start, stop)
 
         step, total = np.exp(self.transitions), np.ones((len(self.transitions), 1))
         forward, backward = factor.copy(), np.ones_like(factor)
-        for earlier, later in links:
+        for earlier, later in map(link, followed):
             message = forward[earlier].dot(step) * factor[later]
             forward[later] = message / message.dot(total)
-        for earlier, later in reversed(links):
+        for earlier, later in map(link, reversed(followed)):
             message = (backward[later] * factor[later]).dot(step.T)
             backward[earlier] = message / message.dot(total)
         return emission, forward.take(slot, axis=0), backward.take(slot, axis=0)
