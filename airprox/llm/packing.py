@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from airprox.llm.arrays import bounds_of, cut_bytes, flat_bytes
-from airprox.llm.frames import MB, over_texts, unused_name
-from airprox.llm.token_ids import ID, packed
+from airprox.llm.frames import MB, over_texts, unused_name, with_fields
+from airprox.llm.token_ids import ID
 from airprox.llm.words import Chunks
 
 SEQUENCE_TOKENS = 2048
@@ -58,19 +58,21 @@ def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFr
         tokenizer = Tokenizer.from_str(definition)
         for texts in parts:
             chunks = Chunks.of(texts)
-            yield chunks.joined(_chunk_ids(tokenizer, token_bytes, chunks.distinct))
+            yield from chunks.joined(_chunk_ids(tokenizer, token_bytes, chunks.distinct))
 
     return docs.withColumn("ids", F.concat(over_texts(encode, "text", "binary", 16 * MB), F.lit(end)))
 
 
 def _chunk_ids(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.Array:
     """The packed ids of each chunk. Many go into one call, and the bytes that the ids cover tell them apart again."""
-    words = chunks.to_numpy(zero_copy_only=False).tolist()
-    calls = (words[start : start + CHUNKS_PER_CALL] for start in range(0, len(words), CHUNKS_PER_CALL))
-    encodings = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
-    ids, _ = flat_bytes(packed([encoding.ids for (encoding,) in encodings]))
-    covered = bounds_of(token_bytes[ids.view(ID)])
-    return cut_bytes(ids, np.searchsorted(covered, flat_bytes(chunks)[1]) * ID.itemsize)
+    parts = [np.zeros(0, ID)]
+    for start in range(0, len(chunks), CHUNKS_PER_CALL):
+        words = chunks[start : start + CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        (encoding,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        parts.append(np.array(encoding.ids, ID))
+    ids = np.concatenate(parts)
+    bounds = np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(chunks)[1])
+    return cut_bytes(ids.view(np.uint8), bounds * ID.itemsize)
 
 
 def cut(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -130,24 +132,25 @@ def place(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS) -> Dat
     an id are packed like any other; the input partition is hashed too, so that their copies do not crowd one lane.
     Pieces stream through their lane, and only its open sequences are held in memory.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    turn, lane_no = unused_name(pieces, "turn"), unused_name(pieces, "lane")
-    schema = pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset").schema
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = lane = None
-        for batch in batches:
-            sequence_ids, offsets = np.empty((2, len(batch)), np.int64)
-            for row, (number, length) in enumerate(zip(batch[lane_no].to_pylist(), batch["length"].to_pylist())):
+        for numbers, lengths in batches:
+            sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
+            for row, (number, length) in enumerate(zip(numbers.to_pylist(), lengths.to_pylist())):
                 if number != current:
                     current, lane = number, Lane(capacity)
                 sequence, offsets[row] = lane.place(length)
                 sequence_ids[row] = sequence * lanes + number
-            yield pa.record_batch([*batch.drop_columns([turn, lane_no]).columns, sequence_ids, offsets], schema.names)
+            yield pa.StructArray.from_arrays([sequence_ids, offsets], ["sequence_id", "offset"])
 
+    turn, lane_no = unused_name(pieces, "turn"), unused_name(pieces, "lane")
     dealt = pieces.withColumn(turn, F.xxhash64("*"))
     dealt = dealt.withColumn(lane_no, F.pmod(F.xxhash64(turn, F.spark_partition_id()), F.lit(lanes)))
-    return dealt.repartition(lane_no).sortWithinPartitions(lane_no, turn).mapInArrow(pack, schema)
+    in_turn = dealt.repartition(lane_no).sortWithinPartitions(lane_no, turn)
+    # The result depends on the order of the rows. Spark keeps that only for a function that is nondeterministic.
+    seat = F.arrow_udf(pack, "sequence_id long, offset long").asNondeterministic()
+    return with_fields(in_turn, seat(lane_no, "length")).drop(turn, lane_no)
 
 
 def sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -103,7 +103,8 @@ def encode(docs: DataFrame, model: PieceModel, table: DataFrame, table_bytes: in
             rare = np.flatnonzero(entry < 0)
             entry[rare] = len(known_ids) + np.arange(len(rare))
             ids = pa.concat_arrays([known_ids.cast(pa.binary()), _segmented(processor, chunks.distinct.take(rare))])
-            yield pc.binary_join_element_wise(begin, chunks.joined(ids.take(entry)), end, b"")
+            for joined in chunks.joined(ids.take(entry)):
+                yield pc.binary_join_element_wise(begin, joined, end, b"")
 
     encoded = docs.withColumn("ids", over_texts(join_ids, "text", "binary", 8 * MB))
     return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) div {ID.itemsize}"))

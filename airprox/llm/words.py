@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from airprox.llm.arrays import cut_bytes, flat_bytes, numbered
+from airprox.llm.arrays import cut_bytes, flat_bytes, numbered, portions
 
 SPACE = 32
 WORD_MARK = "▁"
@@ -15,6 +15,9 @@ WORD_MARK = "▁"
 WIDE_BLANKS = [chr(point) for point in range(0x80, 0x3001) if chr(point).isspace()] + [WORD_MARK]
 WIDE_BLANK_ENDINGS = [int.from_bytes(blank.encode()[-2:]) for blank in WIDE_BLANKS]
 
+# Bytes or chunks that are handled at once, to keep temporary arrays small.
+STEP = 1 << 18
+
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of flat texts start and stop. Spaces, line ends and other ASCII controls part words."""
@@ -37,17 +40,20 @@ class Chunks:
     def of(cls, texts: pa.Array) -> Chunks:
         """A single space at the end of a text stays with its last word."""
         data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero((data[1:] == SPACE) & (data[:-1] > SPACE)) + 1
-        endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~np.isin(endings, WIDE_BLANK_ENDINGS, kind="table")]] = True
+        for start in range(1, len(data), STEP):
+            spaces = start + np.flatnonzero(data[start : start + STEP] == SPACE)
+            endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+            is_cut[spaces] = (data[spaces - 1] > SPACE) & ~np.isin(endings, WIDE_BLANK_ENDINGS, kind="table")
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         distinct, at = numbered(cut_bytes(data, cuts))
         return cls(distinct.cast(pa.string()), at, np.searchsorted(cuts, bounds))
 
-    def joined(self, values: pa.Array) -> pa.Array:
-        """Given a binary for each distinct chunk: for each text, those of its chunks in order."""
-        data, bounds = flat_bytes(values.take(self.at))
-        return cut_bytes(data, bounds[self.bounds]).cast(pa.binary())
+    def joined(self, values: pa.Array) -> Iterator[pa.Array]:
+        """Given a binary for each distinct chunk: for each text, those of its chunks in order; some texts at a time."""
+        for texts in portions(np.diff(self.bounds), STEP):
+            own = self.bounds[texts.start : texts.stop + 1]
+            data, bounds = flat_bytes(values.take(self.at[own[0] : own[-1]]))
+            yield cut_bytes(data, bounds[own - own[0]]).cast(pa.binary())
