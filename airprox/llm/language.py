@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airprox.llm.arrays import SpanHashes, bounds_of, cut_bytes, flat_bytes, mixed, numbered, owners, run_bounds
@@ -20,7 +20,7 @@ from airprox.llm.frames import MB, bounded_sample, over_texts, unused_name, with
 from airprox.llm.words import word_spans
 
 UNDETERMINED = "und"
-VERDICT = "lang_pred string, score double, segments array<struct<start: int, end: int, lang: string>>"
+PREDICTION = "lang_pred string, score double, segments array<struct<start: int, end: int, lang: string>>"
 
 NGRAM_SIZES = (1, 2, 3)
 AFFIX_SIZES = (1, 2, 3, 4)
@@ -118,8 +118,8 @@ class LanguageModel:
         batches = [(Words.of(texts).chains(lexicons), truth) for texts, truth in spliced]
         return cls(tuple(streams), lexicons, Crf.fit(batches, len(streams), (1 << FEATURE_BITS) + len(streams), EPOCHS))
 
-    def judge(self, texts: pa.Array) -> pa.Array:
-        """A `VERDICT` for each text."""
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """A `PREDICTION` for each text."""
         words = Words.of(texts if self.languages else pa.nulls(len(texts), pa.string()))
         names, worded = pa.array([*self.languages, UNDETERMINED]), words.per_text > 0
         belief = self.crf.marginals(words.chains(self.lexicons)) if worded.any() else np.zeros((0, 1))
@@ -182,9 +182,9 @@ def train(
     return LanguageModel.fit({lang: [row["text"] for row in sample if row["lang"] == lang] for lang, _ in counts})
 
 
-def _verdict(model: LanguageModel):
-    portion_bytes = 12 * MB // max(len(model.languages), 4)
-    return over_texts(lambda parts: map(model.judge, parts), "text", VERDICT, portion_bytes)
+def _prediction(model: LanguageModel) -> Column:
+    portion_bytes = 6 * MB // max(len(model.languages), 4)
+    return over_texts(lambda parts: map(model.predict, parts), "text", PREDICTION, portion_bytes)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -194,11 +194,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the runs of words with one most probable language, in code points with the end excluded. A text that is null or
     has no letter, and any text if the model knows no language, is `und` with score 0 and no segments.
     """
-    return with_fields(docs, _verdict(model))
+    return with_fields(docs, _prediction(model))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents, unchanged, in which one known language holds at least `min_score` of the words."""
     score = unused_name(docs, "score")
-    scored = docs.withColumn(score, _verdict(model)["score"])
+    scored = docs.withColumn(score, _prediction(model)["score"])
     return scored.where((F.col(score) > 0) & (F.col(score) >= min_score)).drop(score)

@@ -64,14 +64,14 @@ def test_gradients_equal_finite_differences(tiny):
 def test_code_switched_text_falls_into_segments(model):
     parts = [(name, prose(7, words, LETTERS[name])) for name, words in (("east", 10), ("north", 40), ("south", 15))]
     text = "\n12 ".join(part for _, part in parts)
-    _, verdict = model.judge(pa.array(["ñé", text])).to_pylist()
-    assert [(found["lang"], text[found["start"] : found["end"]]) for found in verdict["segments"]] == parts
-    assert (verdict["lang_pred"], verdict["score"]) == ("north", pytest.approx(40 / 65, abs=0.03))
+    _, prediction = model.predict(pa.array(["ñé", text])).to_pylist()
+    assert [(found["lang"], text[found["start"] : found["end"]]) for found in prediction["segments"]] == parts
+    assert (prediction["lang_pred"], prediction["score"]) == ("north", pytest.approx(40 / 65, abs=0.03))
 
 
 def test_an_ambiguous_word_follows_its_neighbours(model):
     texts = [f"{prose(1, 8, LETTERS[name])} aeiou {prose(2, 8, LETTERS[name])}" for name in ("north", "south")]
-    segments = model.judge(pa.array(texts)).field("segments").to_pylist()
+    segments = model.predict(pa.array(texts)).field("segments").to_pylist()
     assert [[found["lang"] for found in own] for own in segments] == [["north"], ["south"]]
 
 
@@ -94,8 +94,8 @@ def test_the_filter_keeps_texts_of_one_main_language(spark, model):
 def test_without_labels_nothing_is_identified(spark):
     for rows in ([], [(1, "some words")]):
         docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
-        judged = language.with_language(docs, language.train(docs))
-        assert [row.lang_pred for row in judged.collect()] == ["und"] * len(rows)
+        labelled = language.with_language(docs, language.train(docs))
+        assert [row.lang_pred for row in labelled.collect()] == ["und"] * len(rows)
 
 
 def test_held_out_accuracy(spark, sample, sample_documents):
