@@ -43,8 +43,7 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     docs = read_table(spark, folder, "documents")
     model = sentence_pieces.PieceModel.load(tokenizer_file(PIECE_MODEL))
-    encoded = sentence_pieces.encode(docs, model, sentence_pieces.chunk_table(docs, model))
-    return sentence_pieces.decode(encoded, model).selectExpr(
+    return sentence_pieces.round_trip(docs, model, sentence_pieces.chunk_table(docs, model)).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

@@ -7,7 +7,7 @@ The join runs where the texts lie: shuffling a row per word would move ten times
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airprox.llm.frames import MB, over_texts
+from airprox.llm.arrays import text_portions
+from airprox.llm.frames import MB, over_texts, with_fields
 from airprox.llm.token_ids import ID, packed, unpacked
 from airprox.llm.words import WORD_MARK, Chunks
 from airprox.operators.staging import staged
 
+PORTION_BYTES = 8 * MB
 TABLE_BYTES = 24 * MB
 ENTRY_OVERHEAD_BYTES = 8
 
@@ -57,8 +59,9 @@ def _segmented(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        chunks = _marked_chunks(batch["text"])
-        yield pa.record_batch({"chunk": chunks.distinct, "uses": np.bincount(chunks.at)})
+        for part in text_portions(batch["text"], 2 * PORTION_BYTES):
+            chunks = _marked_chunks(batch["text"][part])
+            yield pa.record_batch({"chunk": chunks.distinct, "uses": np.bincount(chunks.at)})
 
 
 def chunk_table(docs: DataFrame, model: PieceModel, min_uses: int = 3) -> DataFrame:
@@ -83,31 +86,47 @@ def _most_used(table: DataFrame, limit_bytes: int) -> pa.Table:
     return table.where(tier.isin(fitting)).select("chunk", "ids").toArrow()
 
 
+def _encoder(table: DataFrame, table_bytes: int) -> Callable[[SentencePieceProcessor, pa.Array], Iterator[pa.Array]]:
+    """A function for tasks that gives the packed ids of texts, with the most used part of the table broadcast."""
+    entries = _most_used(table, table_bytes)
+    shared = table.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+
+    def join_ids(processor: SentencePieceProcessor, texts: pa.Array) -> Iterator[pa.Array]:
+        chunks, (known_chunks, known_ids) = _marked_chunks(texts), shared.value
+        place = pc.index_in(known_chunks, chunks.distinct).fill_null(-1).to_numpy()
+        entry = np.full(len(chunks.distinct), -1)
+        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
+        rare = np.flatnonzero(entry < 0)
+        entry[rare] = len(known_ids) + np.arange(len(rare))
+        ids = pa.concat_arrays([known_ids.cast(pa.binary()), _segmented(processor, chunks.distinct.take(rare))])
+        begin, end = packed([[mark] if mark >= 0 else [] for mark in (processor.bos_id(), processor.eos_id())])
+        for joined in chunks.joined(ids.take(entry)):
+            yield pc.binary_join_element_wise(begin, joined, end, b"")
+
+    return join_ids
+
+
+def _decoded(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    return pa.array([processor.decode(unpacked(own)) if own else "" for own in ids.to_pylist()], pa.string())
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) div {ID.itemsize}"))
+
+
 def encode(docs: DataFrame, model: PieceModel, table: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Add `ids`, packed and between the begin and end ids, and their number `n_tokens`. A null text is empty.
 
     The most used `table_bytes` of the `chunk_table` are broadcast. A chunk beyond them is segmented once per batch
     that has it, so the ids equal the library's whatever the table holds.
     """
-    entries = _most_used(table, table_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
+    join_ids = _encoder(table, table_bytes)
 
-    def join_ids(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor, (known_chunks, known_ids) = model.processor(), shared.value
-        begin, end = packed([[mark] if mark >= 0 else [] for mark in (processor.bos_id(), processor.eos_id())])
-        for texts in parts:
-            chunks = _marked_chunks(texts)
-            place = pc.index_in(known_chunks, chunks.distinct).fill_null(-1).to_numpy()
-            entry = np.full(len(chunks.distinct), -1)
-            entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-            rare = np.flatnonzero(entry < 0)
-            entry[rare] = len(known_ids) + np.arange(len(rare))
-            ids = pa.concat_arrays([known_ids.cast(pa.binary()), _segmented(processor, chunks.distinct.take(rare))])
-            for joined in chunks.joined(ids.take(entry)):
-                yield pc.binary_join_element_wise(begin, joined, end, b"")
-
-    encoded = docs.withColumn("ids", over_texts(join_ids, "text", "binary", 8 * MB))
-    return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) div {ID.itemsize}"))
+    def to_ids(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = model.processor()
+        return (ids for texts in parts for ids in join_ids(processor, texts))
+
+    return _counted(docs.withColumn("ids", over_texts(to_ids, "text", "binary", PORTION_BYTES)))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -115,7 +134,19 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def to_texts(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
-        for part in parts:
-            yield pa.array([processor.decode(unpacked(ids)) if ids else "" for ids in part.to_pylist()], pa.string())
+        return (_decoded(processor, ids) for ids in parts)
+
+    return encoded.withColumn("decoded", over_texts(to_texts, "ids", "string", MB))
+
+
+def round_trip(docs: DataFrame, model: PieceModel, table: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task where the two in a row would take two."""
+    join_ids = _encoder(table, table_bytes)
+
+    def there_and_back(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = model.processor()
+        for texts in parts:
+            for ids in join_ids(processor, texts):
+                yield pa.StructArray.from_arrays([ids, _decoded(processor, ids)], ["ids", "decoded"])
 
-    return encoded.withColumn("decoded", over_texts(to_texts, "ids", "string", 4 * MB))
+    return _counted(with_fields(docs, over_texts(there_and_back, "text", "ids binary, decoded string", PORTION_BYTES)))
