@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airprox.llm.frames import join_totals
+
 
 def with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Give each `node`, an item whose copies have the least id `first_id`, its `class_id` and whether it `leads`.
@@ -14,7 +16,7 @@ def with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """
     rank = F.struct(F.isnull("first_id"), "first_id", F.xxhash64("content"), "node")
     heads = nodes.join(components, "node").groupBy("component").agg(F.min(rank).alias("head"))
-    headed = nodes.join(components.join(heads, "component"), "node", "left")
+    headed = nodes.join(join_totals(components, heads, "component"), "node", "left")
     return headed.selectExpr(
         *nodes.columns, "coalesce(head.first_id, first_id) AS class_id", "coalesce(head.node = node, true) AS leads"
     )
