@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from airprox.operators.staging import staged, staged_with
 
 MIN_COSINE = 0.9
 BLOCK_VECTORS = 4096
+PANEL_BLOCKS = 8
 MAX_PIVOTS = 1024
 SAMPLED_PER_PIVOT = 8
 IS_USABLE = "forall(content, x -> coalesce(abs(x) < double('inf'), false)) AND exists(content, x -> x != 0)"
@@ -52,8 +54,8 @@ def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def _trees(nodes: DataFrame, count: int, min_cosine: float, block_vectors: int) -> DataFrame:
-    """One row per `block`: its `tree` and, as ranges of blocks from `firsts` to `lasts`, those that it must meet."""
+def _trees(nodes: DataFrame, count: int, min_cosine: float, block_vectors: int) -> tuple[DataFrame, int]:
+    """Each `block` with its `tree` and the blocks that it must meet, from `firsts` to `lasts`; and their number."""
     wanted = min(MAX_PIVOTS, math.ceil(1.25 * count / block_vectors))
     sample = bounded_sample(nodes.select("content"), 2 * SAMPLED_PER_PIVOT * wanted / count, SAMPLED_PER_PIVOT * wanted)
     sampled = {points.shape[1]: _far_apart(points, wanted) for _, points in _unit_vectors(sample[0].combine_chunks())}
@@ -90,23 +92,33 @@ def _trees(nodes: DataFrame, count: int, min_cosine: float, block_vectors: int)
     layout |= {"cell": np.arange(len(cells)), "first": firsts, "blocks": blocks}
     seated = placed.join(F.broadcast(nodes.sparkSession.createDataFrame(pa.table(layout))), ["dimensions", "pivot"])
     seated = seated.selectExpr("node", "copies", "content", "cell", "first + pmod(xxhash64(node), blocks) AS block")
-    return seated.groupBy("block").applyInArrow(
-        grow_tree, "block long, tree binary, firsts array<long>, lasts array<long>"
-    )
-
+    schema = "block long, tree binary, firsts array<long>, lasts array<long>"
+    return seated.groupBy("block").applyInArrow(grow_tree, schema), int(blocks.sum())
 
-def _traversed(trees: DataFrame, visit: Visit, schema: str) -> DataFrame:
-    """Apply `visit` once to each pair of trees that must meet. A tree that meets itself is passed twice."""
 
-    def visit_pair(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = [CoverTree.from_bytes(stored) for batch in batches for stored in batch["tree"].to_pylist()]
-        if len(met) == len(set(key)):
-            yield from visit(met[0], met[-1])
+def _traversed(trees: DataFrame, blocks: int, visit: Visit, schema: str) -> DataFrame:
+    """Apply `visit` once to each pair of trees that must meet. A tree that meets itself is passed twice.
 
-    met = "explode(flatten(zip_with(firsts, lasts, (first, last) -> sequence(first, last)))) AS met"
-    meetings = trees.selectExpr("block", "tree", met)
-    pairs = meetings.selectExpr("least(block, met) AS low", "greatest(block, met) AS high", "tree")
-    return pairs.groupBy("low", "high").applyInArrow(visit_pair, schema)
+    Consecutive blocks form panels, and a task takes two panels. So a tree travels once per panel and not per partner.
+    """
+    enough_panels = 2 * math.sqrt(trees.sparkSession.sparkContext.defaultParallelism)
+    panel_blocks = min(PANEL_BLOCKS, math.ceil(max(blocks, 1) / enough_panels))
+
+    def visit_panels(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["block"])
+        met = {row["block"]: CoverTree.from_bytes(row.pop("tree")) for row in rows}
+        low, high = (panel.as_py() for panel in key)
+        for row, other in product(rows, met):
+            is_due = row["block"] <= other and (row["block"] // panel_blocks, other // panel_blocks) == (low, high)
+            if is_due and any(first <= other <= last for first, last in zip(row["firsts"], row["lasts"])):
+                yield from visit(met[row["block"]], met[other])
+
+    panels = f"zip_with(firsts, lasts, (first, last) -> sequence(first div {panel_blocks}, last div {panel_blocks}))"
+    meetings = trees.selectExpr(
+        "*", f"block div {panel_blocks} AS own", f"explode(array_distinct(flatten({panels}))) AS met"
+    )
+    pairs = meetings.selectExpr(*trees.columns, "least(own, met) AS low", "greatest(own, met) AS high")
+    return pairs.groupBy("low", "high").applyInArrow(visit_panels, schema)
 
 
 def _added_over(start: np.ndarray, stop: np.ndarray, amounts: np.ndarray | None, size: int) -> np.ndarray:
@@ -169,9 +181,9 @@ def duplicate_classes(
     """
     rows = _rows(embeddings)
     nodes, count = _nodes(rows)
-    trees = _trees(nodes, count, min_cosine, block_vectors)
+    trees, blocks = _trees(nodes, count, min_cosine, block_vectors)
     summarise = partial(_link_summary, min_cosine=min_cosine)
-    found = staged(_traversed(trees, summarise, "node long, reached long, root long"))
+    found = staged(_traversed(trees, blocks, summarise, "node long, reached long, root long"))
     classified = with_class(nodes, connected_components(found.selectExpr("node AS one", "root AS other")))
     counted = classified.join(found.groupBy("node").agg(F.sum("reached").alias("reached")), "node", "left")
     return rows.join(counted, "content", "left").selectExpr(
@@ -188,8 +200,9 @@ def close_pairs(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vec
     A cluster of n vectors has about n * n / 2 links. `duplicate_classes` never lists them.
     """
     nodes, count = _nodes(_rows(embeddings))
-    trees = _trees(nodes, count, min_cosine, block_vectors)
-    pairs = _traversed(trees, partial(_listed_pairs, min_cosine=min_cosine), "one long, other long, cosine double")
+    trees, blocks = _trees(nodes, count, min_cosine, block_vectors)
+    listed = partial(_listed_pairs, min_cosine=min_cosine)
+    pairs = _traversed(trees, blocks, listed, "one long, other long, cosine double")
     for end in ("one", "other"):
         pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
     return pairs.selectExpr("least(one_id, other_id) AS vec_id", "greatest(one_id, other_id) AS other_id", "cosine")
