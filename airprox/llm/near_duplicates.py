@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from airprox.llm import arrays
 from airprox.llm.bagminhash import Bags, sketches
 from airprox.llm.classes import with_class
-from airprox.llm.frames import MB, over_texts, unused_name
+from airprox.llm.frames import MB, join_totals, over_texts, unused_name
 from airprox.operators.graphs import connected_components, least_connected
 from airprox.operators.lookup import Lookup
 from airprox.operators.staging import staged
@@ -157,7 +157,7 @@ def _classified_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.min_by("node", F.coalesce("first_id", F.lit(0))).alias("leader"),
         blocks(F.sum("units")).alias("rest_blocks"),
     )
-    members = staged(banded.drop("first_id").join(buckets.where("members > 1").drop("members"), "bucket"))
+    members = staged(join_totals(banded.drop("first_id"), buckets.where("members > 1").drop("members"), "bucket"))
     around_leaders = members.selectExpr("*", "node AS class", "node = leader AS probes", "1 AS probe_blocks")
     early = connected_components(_links(around_leaders, nodes, texts, similarity))
 
@@ -170,7 +170,8 @@ def _classified_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         blocks(F.sum("units") - F.max("units")).alias("probe_blocks"),
         blocks(F.max("units")).alias("rest_blocks"),
     )
-    outsiders = classed.join(divided.where("probe_blocks > 0"), "bucket").selectExpr("*", "class != largest AS probes")
+    outsiders = join_totals(classed, divided.where("probe_blocks > 0"), "bucket")
+    outsiders = outsiders.selectExpr("*", "class != largest AS probes")
     components = connected_components(_links(outsiders, nodes, texts, similarity).union(early))
     return with_class(nodes.select("node", "content", "first_id"), components)
 
