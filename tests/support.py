@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airprox.operators.lookup import BROADCAST_LIMIT_SETTING
 from airprox.plans import brute_force
 from airprox.plans.catalog import QUERIES
 from airprox.plans.inputs import Inputs
@@ -21,6 +23,24 @@ from airprox.sources.files import Folder
 from airprox.sources.store import Layout
 from airprox.sources.tables import SCHEMAS
 
+# Settings under which small tables get the plans of large ones.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+EARLY_SPLITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
 
 class World:
     """One folder of input tables, as seen by Spark and by DuckDB."""

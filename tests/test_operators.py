@@ -2,7 +2,6 @@
 
 import json
 import random
-from contextlib import contextmanager
 from unittest import mock
 
 import pytest
@@ -14,23 +13,12 @@ from airprox.operators.zone_index import Reach, ZoneIndex
 from airprox.sources.documents import with_json_array, with_json_object
 from tests.awkward_world import tables
 from tests.rows import flight
-from tests.support import World, assert_same_rows
+from tests.support import EARLY_SPLITS, NO_BROADCASTS, World, assert_same_rows, settings
 from tests.test_queries import check_query
 
 TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
 
 
-@contextmanager
-def settings(spark, values):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
@@ -52,7 +40,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, capsys):
 
 @pytest.mark.parametrize("name", ["zone_distances", "operator_exposure", "country_lookup"])
 def test_results_are_the_same_without_broadcasts(awkward, name):
-    with settings(awkward.spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(awkward.spark, NO_BROADCASTS):
         check_query(awkward, name)
 
 
@@ -87,11 +75,7 @@ def test_beyond_the_broadcast_limit_only_a_busy_key_is_split_and_repeated(spark)
     facts = spark.range(60_000, numPartitions=12).selectExpr(
         "IF(id % 3 = 0, id % 100, 7) AS key", "xxhash64(id) AS load"
     )
-    small = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", **small}):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", **EARLY_SPLITS}):
         twice = lookup.attach(lookup.attach(facts, ["key"], "left").drop("value"), ["key"], "left_anti", "value > 7")
         assert len(twice.collect()) == facts.where("key <= 7").count()
     plan = twice._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
