@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airprox.llm.frames import join_totals
+from airprox.llm.expressions import join_totals
 
 
 def with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,18 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airprox.llm.arrays import text_portions
+from airprox.llm.expressions import unused_name
 
 MB = 1 << 20
 DRAW_RANGE = 1 << 40
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any with the same names."""
     name = unused_name(rows, "fields")
@@ -43,15 +37,6 @@ def over_texts(
     return F.arrow_udf(apply, returns).asNondeterministic()(texts)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """Join rows to an aggregate by `key`, in such a way that Spark can split a key that holds many of them.
-
-    It does not split a join that reuses the aggregate's partitions, and a second key keeps it from reusing them.
-    """
-    second = unused_name(rows, "second_key")
-    return rows.withColumn(second, F.hash(key)).join(totals.withColumn(second, F.hash(key)), [key, second]).drop(second)
-
-
 def bounded_sample(rows: DataFrame, share: Column | float, limit: int) -> pa.Table:
     """About `share` of the distinct rows and never more than `limit`, chosen and ordered by their content alone."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(DRAW_RANGE)) / DRAW_RANGE

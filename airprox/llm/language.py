@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from airprox.llm.arrays import SpanHashes, bounds_of, cut_bytes, flat_bytes, mixed, numbered, owners, run_bounds
 from airprox.llm.crf import Chains, Crf
-from airprox.llm.frames import MB, bounded_sample, over_texts, unused_name, with_fields
+from airprox.llm.expressions import unused_name
+from airprox.llm.frames import MB, bounded_sample, over_texts, with_fields
 from airprox.llm.words import word_spans
 
 UNDETERMINED = "und"

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from airprox.llm import arrays
 from airprox.llm.bagminhash import Bags, sketches
 from airprox.llm.classes import with_class
-from airprox.llm.frames import MB, join_totals, over_texts, unused_name
+from airprox.llm.expressions import join_totals, unused_name
+from airprox.llm.frames import MB, over_texts
 from airprox.operators.graphs import connected_components, least_connected
 from airprox.operators.lookup import Lookup
 from airprox.operators.staging import staged

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from airprox.llm.arrays import bounds_of, cut_bytes, flat_bytes
-from airprox.llm.frames import MB, over_texts, unused_name, with_fields
+from airprox.llm.expressions import unused_name
+from airprox.llm.frames import MB, over_texts, with_fields
 from airprox.llm.token_ids import ID
 from airprox.llm.words import Chunks
 

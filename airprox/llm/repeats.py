@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airprox.llm import arrays
-from airprox.llm.expressions import let
-from airprox.llm.frames import MB, unused_name
+from airprox.llm.expressions import let, unused_name
+from airprox.llm.frames import MB
 from airprox.llm.parcels import PARCELS, parcelled, per_bucket
 from airprox.llm.suffix_array import bytes_left, common_prefixes, suffix_array
 from airprox.operators.staging import staged_with

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from airprox.llm.frames import unused_name
+from airprox.llm.expressions import unused_name
 from airprox.llm.html_tree import BREAK, Element, Page
 from airprox.operators.lookup import Lookup
 from airprox.operators.staging import staged

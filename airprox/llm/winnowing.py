@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airprox.llm.expressions import let
+from airprox.llm.expressions import join_totals, let
 
 GRAM_WORDS = 5
 WINDOW = 4
@@ -101,10 +101,11 @@ def shared_marks(fingerprinted: DataFrame) -> DataFrame:
     """Where documents match earlier ones: `doc_id` and `position`, with `source_id` and `source_position`.
 
     Each mark is paired with its first occurrence only, so a common passage gives a row per use and not per pair.
+    Rows without an id match nothing, and rows that share an id do not match each other.
     """
     marks = fingerprinted.where("doc_id IS NOT NULL").select("doc_id", F.inline("fingerprint"))
     spread = marks.groupBy("hash").agg(
         F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last")
     )
-    later = marks.join(spread.where("first.doc_id < last"), "hash").where("first.doc_id < doc_id")
+    later = join_totals(marks, spread.where("first.doc_id < last"), "hash").where("first.doc_id < doc_id")
     return later.selectExpr("doc_id", "position", "first.doc_id AS source_id", "first.position AS source_position")

@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from airprox.llm import winnowing
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
+from tests.support import EARLY_SPLITS, NO_BROADCASTS, settings
 
 
 def rolled(hashes):
@@ -59,6 +60,16 @@ def test_a_shared_run_of_the_guaranteed_length_is_always_located(spark):
     assert found == {(100 + pair, pair, 11) for pair in range(60)}
 
 
+def test_a_passage_that_most_documents_have_is_shared_out_between_tasks(spark):
+    texts = spark.range(9000, numPartitions=12).selectExpr(
+        "id AS doc_id", "IF(id % 90 = 1, concat('only ', id), 'all of us say this') AS text"
+    )
+    with settings(spark, NO_BROADCASTS | EARLY_SPLITS):
+        matches = winnowing.shared_marks(winnowing.with_fingerprint(texts))
+        assert sorted(matches.collect()) == [(doc_id, 0, 0, 0) for doc_id in range(1, 9000) if doc_id % 90 != 1]
+    assert "skew=true" in plan_of(matches)
+
+
 def test_likeness_follows_the_shared_part(spark):
     pairs = [
         (prose(1, 900), prose(1, 900)),
