@@ -27,6 +27,7 @@ from airprox.llm.words import Chunks
 
 SEQUENCE_TOKENS = 2048
 LANE_DOCUMENTS = 16_384
+LANE_TEXT_BYTES = 64 * MB
 CHUNKS_PER_CALL = 100
 
 
@@ -92,9 +93,13 @@ def cut(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def lanes_for(docs: DataFrame, lane_documents: int = LANE_DOCUMENTS) -> int:
-    """Each lane ends with a few hundred open sequences, so larger lanes pad less but make larger tasks."""
-    return max(1, math.ceil(docs.count() / lane_documents))
+def lanes_for(docs: DataFrame, lane_documents: int = LANE_DOCUMENTS, lane_bytes: int = LANE_TEXT_BYTES) -> int:
+    """Enough lanes for each to get about `lane_documents` and `lane_bytes` of text at most, and at least one.
+
+    Each lane ends with a few hundred open sequences, so larger lanes pad less but make larger tasks.
+    """
+    documents, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, math.ceil(documents / lane_documents), math.ceil((text_bytes or 0) / lane_bytes))
 
 
 class Lane:

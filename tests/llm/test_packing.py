@@ -74,6 +74,12 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, ids_of):
     assert padded == {number: (ids + [7] * (100 - len(ids)), len(ids)) for number, ids in joined.items()}
 
 
+def test_long_texts_get_more_lanes_than_their_number_asks_for(spark):
+    docs = documents(spark, [(0, None), *((number, "é" * 500) for number in range(1, 11))])
+    assert packing.lanes_for(docs, lane_documents=4, lane_bytes=10_000) == 3
+    assert packing.lanes_for(docs, lane_documents=4, lane_bytes=2_000) == 5
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert packing.place(queries.token_pieces(docs), packing.lanes_for(docs)).collect() == []
