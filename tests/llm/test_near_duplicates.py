@@ -10,6 +10,7 @@ from airprox.llm import near_duplicates, queries
 from airprox.llm.bagminhash import Bags, signatures
 from airprox.llm.near_duplicates import Similarity
 from tests.llm.corpus import documents, least_reachable, odd_rows, prose, with_clashing_columns
+from tests.support import NO_BROADCASTS, settings
 
 
 def shingles(text):
@@ -91,6 +92,8 @@ def test_no_documents(spark):
     assert near_duplicates.duplicate_classes(documents(spark, [])).collect() == []
 
 
-def test_the_sample(spark, sample, sample_documents):
-    found = {row.doc_id: row.class_id for row in queries.text_duplicates(spark, sample.folder).collect()}
+@pytest.mark.parametrize("plan", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_the_sample(spark, sample, sample_documents, plan):
+    with settings(spark, plan):
+        found = {row.doc_id: row.class_id for row in queries.text_duplicates(spark, sample.folder).collect()}
     assert found == brute_force((row["doc_id"], row["text"]) for row in sample_documents)

@@ -10,6 +10,7 @@ import pytest
 from airprox.llm import queries, templates
 from airprox.llm.html_tree import Page
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,8 @@ def extracted(spark, rows):
     return found
 
 
-def test_only_what_recurs_on_many_pages_of_a_host_is_deleted(spark):
+@pytest.mark.parametrize("plan", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_only_what_recurs_on_many_pages_of_a_host_is_deleted(spark, plan):
     slogan, plea, quote = "Fresh news every day", "Tell a friend", "A much quoted line"
 
     def unmarked(body):
@@ -69,7 +71,8 @@ def test_only_what_recurs_on_many_pages_of_a_host_is_deleted(spark):
         ),
         *((None, unmarked(number), f"{slogan}\n{number}") for number in range(6)),
     ]
-    assert [row for row in extracted(spark, rows) if row.text != row.expected] == []
+    with settings(spark, plan):
+        assert [row for row in extracted(spark, rows) if row.text != row.expected] == []
 
 
 def test_odd_and_no_pages(spark):
