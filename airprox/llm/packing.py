@@ -136,7 +136,8 @@ def place(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS) -> Dat
 
     A hash of the row decides its lane and its turn, so a repeated task packs alike. Repeated rows and rows without
     an id are packed like any other; the input partition is hashed too, so that their copies do not crowd one lane.
-    Pieces stream through their lane, and only its open sequences are held in memory.
+    Each lane is a task, whatever the session's number of shuffle partitions. Pieces stream through it, and only its
+    open sequences are held in memory.
     """
 
     def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -152,8 +153,8 @@ def place(pieces: DataFrame, lanes: int, capacity: int = SEQUENCE_TOKENS) -> Dat
 
     turn, lane_no = unused_name(pieces, "turn"), unused_name(pieces, "lane")
     dealt = pieces.withColumn(turn, F.xxhash64("*"))
-    dealt = dealt.withColumn(lane_no, F.pmod(F.xxhash64(turn, F.spark_partition_id()), F.lit(lanes)))
-    in_turn = dealt.repartition(lane_no).sortWithinPartitions(lane_no, turn)
+    dealt = dealt.withColumn(lane_no, F.pmod(F.xxhash64(turn, F.spark_partition_id()), F.lit(lanes)).cast("int"))
+    in_turn = dealt.repartitionById(lanes, lane_no).sortWithinPartitions(lane_no, turn)
     # The result depends on the order of the rows. Spark keeps that only for a function that is nondeterministic.
     seat = F.arrow_udf(pack, "sequence_id long, offset long").asNondeterministic()
     return with_fields(in_turn, seat(lane_no, "length")).drop(turn, lane_no)
