@@ -8,7 +8,6 @@ offer, so most later pieces find one that they complete. Lanes of bounded size a
 from __future__ import annotations
 
 import math
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -17,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
-from airprox.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from airprox.llm.byte_bpe import ByteBpe
 from airprox.llm.expressions import unused_name
 from airprox.llm.frames import MB, over_texts, with_fields
 from airprox.llm.token_ids import ID
@@ -28,21 +26,7 @@ from airprox.llm.words import Chunks
 SEQUENCE_TOKENS = 2048
 LANE_DOCUMENTS = 16_384
 LANE_TEXT_BYTES = 64 * MB
-CHUNKS_PER_CALL = 100
-
-
-def _load_byte_level(path: str | Path) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(str(path))
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    by_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    are_plain = all(
-        token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip) for token in added
-    )
-    if not by_words or not are_plain or tokenizer.normalizer is not None:
-        raise ValueError(f"{path} must be a byte-level tokenizer that splits at words and changes no text")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+PORTION_BYTES = 8 * MB
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFrame:
@@ -50,31 +34,14 @@ def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFr
 
     Each distinct word of a batch is encoded once, which gives the same ids as encoding the texts.
     """
-    loaded = _load_byte_level(tokenizer_path)
-    definition, end = loaded.to_str(), np.array([end_id], ID).tobytes()
-    token_bytes = np.array([len(loaded.id_to_token(token) or "") for token in range(loaded.get_vocab_size())])
+    tokenizer, end = ByteBpe.load(tokenizer_path), np.array([end_id], ID).tobytes()
 
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
         for texts in parts:
             chunks = Chunks.of(texts)
-            yield from chunks.joined(_chunk_ids(tokenizer, token_bytes, chunks.distinct))
-
-    return docs.withColumn("ids", F.concat(over_texts(encode, "text", "binary", 16 * MB), F.lit(end)))
-
+            yield from chunks.joined(tokenizer.encode(chunks.distinct))
 
-def _chunk_ids(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.Array:
-    """The packed ids of each chunk. Many go into one call, and the bytes that the ids cover tell them apart again."""
-    parts = [np.zeros(0, ID)]
-    for start in range(0, len(chunks), CHUNKS_PER_CALL):
-        words = chunks[start : start + CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        parts.append(np.array(encoding.ids, ID))
-    ids = np.concatenate(parts)
-    bounds = np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(chunks)[1])
-    return cut_bytes(ids.view(np.uint8), bounds * ID.itemsize)
+    return docs.withColumn("ids", F.concat(over_texts(encode, "text", "binary", PORTION_BYTES), F.lit(end)))
 
 
 def cut(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
