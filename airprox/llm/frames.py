@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airprox.llm.arrays import text_portions
 from airprox.llm.expressions import unused_name
+from airprox.llm.memory import release_unused
 
 MB = 1 << 20
 DRAW_RANGE = 1 << 40
@@ -32,7 +33,8 @@ def over_texts(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batch[part] for batch in batches for part in text_portions(batch, portion_bytes))
+        yield from function(batch[part] for batch in batches for part in text_portions(batch, portion_bytes))
+        release_unused()
 
     return F.arrow_udf(apply, returns).asNondeterministic()(texts)
 

@@ -27,6 +27,7 @@ from airprox.llm.bagminhash import Bags, sketches
 from airprox.llm.classes import with_class
 from airprox.llm.expressions import join_totals, unused_name
 from airprox.llm.frames import MB, over_texts
+from airprox.llm.memory import releasing
 from airprox.operators.graphs import connected_components, least_connected
 from airprox.operators.lookup import Lookup
 from airprox.operators.staging import staged
@@ -127,14 +128,14 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: S
     met = "explode(sequence(0, int(probe_blocks + IF(probes, rest_blocks, 0)) - 1))"
     seats = members.join(nodes.drop("units"), "node").selectExpr("*", f"{block} AS block", f"{met} AS met")
     seats = seats.selectExpr("*", "least(block, met) AS low", "greatest(block, met) AS high", "bucket AS tile")
-    needed = Lookup.of(_tiles(seats, *SEAT).mapInArrow(similarity.needed_seats, SEATS))
+    needed = Lookup.of(_tiles(seats, *SEAT).mapInArrow(releasing(similarity.needed_seats), SEATS))
 
     # Of a text's copies only the first is fetched. A missing id must match too.
     keys = {"first_id": F.coalesce("first_id", F.lit(0))}
     wanted = Lookup(needed.rows.withColumns(keys), needed.size_bytes)
     filled = wanted.attach(texts.withColumns(keys), ["first_id", "content"])
     tiles = _tiles(filled, "block", "node", "class", "sketch", "text")
-    return tiles.mapInArrow(similarity.verified_links, "one long, other long")
+    return tiles.mapInArrow(releasing(similarity.verified_links), "one long, other long")
 
 
 def _classified_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:

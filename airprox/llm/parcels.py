@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from airprox.llm.arrays import groups
+from airprox.llm.memory import release_unused
 
 PARCELS = "bucket int, numbers binary, body binary"
 
@@ -42,13 +43,18 @@ def per_bucket(
     """Apply `function` to the records of each bucket, which come in no fixed order."""
     split = _number_bytes(kind)
 
-    def unpack_and_apply(bucket: pa.Table) -> pa.Table:
+    def unpack(bucket: pa.Table) -> np.ndarray:
         expand = zstandard.ZstdDecompressor().decompress
         planes = [np.frombuffer(expand(part), np.uint8).reshape(split, -1) for part in bucket["numbers"].to_pylist()]
         numbers = np.concatenate(planes, axis=1).T
         bodies = np.frombuffer(b"".join(map(expand, bucket["body"].to_pylist())), np.uint8)
         raw = np.empty((len(numbers), kind.itemsize), np.uint8)
         raw[:, :split], raw[:, split:] = numbers, bodies.reshape(len(numbers), kind.itemsize - split)
-        return pa.Table.from_batches([function(raw.view(kind).ravel())])
+        return raw.view(kind).ravel()
+
+    def unpack_and_apply(bucket: pa.Table) -> pa.Table:
+        result = function(unpack(bucket))
+        release_unused()
+        return pa.Table.from_batches([result])
 
     return parcels.groupBy("bucket").applyInArrow(unpack_and_apply, schema)

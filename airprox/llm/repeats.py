@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from airprox.llm import arrays
 from airprox.llm.expressions import let, unused_name
 from airprox.llm.frames import MB
+from airprox.llm.memory import releasing
 from airprox.llm.parcels import PARCELS, parcelled, per_bucket
 from airprox.llm.suffix_array import bytes_left, common_prefixes, suffix_array
 from airprox.operators.staging import staged_with
@@ -242,7 +243,7 @@ def _sent(rows: DataFrame, send) -> DataFrame:
     def send_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (send(batch[part]) for batch in batches for part in arrays.text_portions(batch["text"], PORTION_BYTES))
 
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(send_portions, PARCELS)
+    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(releasing(send_portions), PARCELS)
 
 
 def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:

@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from airprox.llm.arrays import text_portions
 from airprox.llm.frames import MB, over_texts, with_fields
+from airprox.llm.memory import releasing
 from airprox.llm.token_ids import ID, packed, unpacked
 from airprox.llm.words import WORD_MARK, Chunks
 from airprox.operators.staging import staged
@@ -71,7 +72,7 @@ def chunk_table(docs: DataFrame, model: PieceModel, min_uses: int = 3) -> DataFr
         processor = model.processor()
         return (_segmented(processor, chunks) for chunks in parts)
 
-    counted = docs.select("text").mapInArrow(_count_chunks, "chunk string, uses long")
+    counted = docs.select("text").mapInArrow(releasing(_count_chunks), "chunk string, uses long")
     frequent = counted.groupBy("chunk").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_uses)
     return staged(frequent.withColumn("ids", over_texts(segment, "chunk", "binary", MB)))
 
