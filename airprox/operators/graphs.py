@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return centre
 
 
-def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[str]) -> DataFrame:
+def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[str], links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Replace each row's `label` by that of the root of its chain of parents, and add the `hops` to get there.
 
     `node` is unique, and `parent` is a node or null. Rows of one `neighbourhood` are processed together,
@@ -65,7 +66,8 @@ def follow_to_roots(nodes: DataFrame, neighbourhood: Sequence[str]) -> DataFrame
     schema = nodes.withColumn("hops", F.lit(0)).schema.toNullable()
     order = F.expr(f"xxhash64({', '.join(neighbourhood)})")
     together = staged(nodes).repartitionByRange(order, "label").sortWithinPartitions(order, "label")
-    climbed, waiting = staged_with(together.mapInArrow(_climb_batches, schema), "count(parent)")
+    climb = partial(_climb_batches, rows=links_per_task)
+    climbed, waiting = staged_with(together.mapInArrow(climb, schema), "count(parent)")
     if waiting:
         relays = climbed.join(climbed.selectExpr("parent AS node").distinct(), "node", "left_semi")
         relays, waiting = staged_with(relays.select("node", "parent", "label", "hops"), "count(parent)")
@@ -84,9 +86,24 @@ def _jump(rows: DataFrame, relays: DataFrame) -> DataFrame:
     return rows.where("parent IS NULL").unionByName(moved.drop("ahead"))
 
 
-def _climb_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row the parent and label of its highest ancestor within the batch."""
+def _merged(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    share, count = [], 0
     for batch in batches:
+        share.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(share)
+            share, count = [], 0
+    if share:
+        yield pa.concat_batches(share)
+
+
+def _climb_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Give each row the parent and label of its highest ancestor within a batch of about so many `rows`.
+
+    Spark's own batches are too small for that: nearly all links of a busy neighbourhood would leave them.
+    """
+    for batch in _merged(batches, rows):
         found = np.asarray(pc.index_in(batch["parent"], batch["node"]).fill_null(-1))
         top, hops = np.where(found < 0, np.arange(len(batch)), found), (found >= 0).astype(np.int32)
         while (top[top] != top).any():

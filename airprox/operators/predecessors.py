@@ -1,8 +1,12 @@
 """An exact nearest-neighbour join in space and time that stays linear where reports crowd together.
 
-Points seek a predecessor in their own cube of space, and offer themselves to the cubes within range. Cubes
-need no care at the poles or at longitude 180. A cube with many seekers and many offers is split, and each part keeps
-only the offers that can still be the nearest to some point in it. So in every cube one side of the join is small.
+A region is a large cube of space, for one address and a stretch of time. Cubes need no care at the poles or at
+longitude 180. Points seek a predecessor in their own region, and also visit the other regions within range. Each
+region is searched within a task, so a point is shuffled little more than once, however dense the traffic is.
+
+A region too full for a task is joined in smaller cubes instead, to which the points within range offer themselves.
+A cube with many seekers and many offers is split, and each part keeps only the offers that can still be the nearest
+to some point in it. So in every cube one side of the join is small.
 
 No split can part the reports from one and the same place. They make a single offer for each short slot of time, and
 an ordered window then picks the report within the offer that won.
@@ -11,23 +15,33 @@ an ordered window then picks the report within the offer that won.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airprox.functions import clock, sphere
 from airprox.operators.ordered import first_per
+from airprox.operators.report_trees import nearest_earlier
 from airprox.operators.staging import computed_once, staged, staged_with
 
+REPORTS_PER_REGION = 500_000
 CROWD = 32
 
+_RANGES_PER_REGION = 48
+_AGES_PER_REGION = 15
 _RANGES_PER_CUBE = 12
 _SPLIT = 4
 _SMALLEST_CUBE = 1e-9
 
+_REPORT = ["icao24", "created_at", "latitude", "longitude"]
+_TREE_ORDER = ["slot", "latitude", "longitude", "created_at"]
 _BUCKET = ["cube", "icao24", "moment"]
 _SITE = ["icao24", "latitude", "longitude", "slot"]
 _CUBE = "xxhash64(icao24, moment, cube_x, cube_y, cube_z) AS cube"
@@ -56,15 +70,72 @@ class Range:
         return f"{old_enough_at} - offer.created_at >= {least} AND {young_enough_at} - offer.last_at <= {most}"
 
 
-def with_predecessor(points: DataFrame, within: Range) -> DataFrame:
+def with_predecessor(points: DataFrame, within: Range, reports_per_region: int = REPORTS_PER_REGION) -> DataFrame:
     """Add `parent`: the `node` of the nearest position of the same address within range, or null.
 
     Ties go to the least time, latitude and longitude. `points` is read several times and should be staged.
     """
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _REPORT))
+    found = [points.where(~is_complete).withColumn("parent", F.lit(None))]
+    visits = _in_regions_around(points.where(is_complete), within)
+    overfull, any_overfull = staged_with(visits.groupBy("region").count().where(F.col("count") > reports_per_region))
+    if any_overfull:
+        packed = staged(visits.join(F.broadcast(overfull), "region", "left_semi"))
+        found.append(_joined_in_cubes(packed.where("seeks").select(*points.columns), packed, within))
+        visits = visits.join(F.broadcast(overfull), "region", "left_anti")
+    return reduce(DataFrame.unionByName, found, _searched_in_regions(visits, within))
+
+
+def _in_regions_around(points: DataFrame, within: Range) -> DataFrame:
+    """A row for each `region` in which a point may be a predecessor, and for its own, in which it `seeks`."""
+    size, stretch = within.radians * _RANGES_PER_REGION, within.most_earlier * _AGES_PER_REGION
+    now = clock.slot_no("created_at", stretch)
+    later = clock.slot_no(f"created_at + {clock.interval(within.most_earlier)}", stretch)
+    visits = computed_once(points, *sphere.unit_vector(""))
+    visits = _with_cubes_around(visits.selectExpr("*", f"explode(sequence({now}, {later})) AS moment"), within, size)
+    is_own = " AND ".join([f"moment = {now}", *(f"cube_{axis} = floor({axis} / {size}D)" for axis in "xyz")])
+    region = "hash(icao24, moment, cube_x, cube_y, cube_z) AS region"
+    return visits.selectExpr(*points.columns, region, f"{is_own} AS seeks")
+
+
+def _searched_in_regions(visits: DataFrame, within: Range) -> DataFrame:
+    schema = visits.drop("region", "seeks").withColumn("parent", F.col("node")).schema.toNullable()
+    slotted = visits.repartition("region").selectExpr("*", f"{clock.slot_no('created_at', within.leeway)} AS slot")
+    in_order = slotted.sortWithinPartitions("region", "icao24", *_TREE_ORDER)
+    return in_order.mapInArrow(partial(_search_batches, within=within), schema)
+
+
+def _search_batches(batches: Iterator[pa.RecordBatch], within: Range) -> Iterator[pa.RecordBatch]:
+    ages = np.timedelta64(within.least_earlier), np.timedelta64(within.most_earlier)
+    for rows in _whole_regions(batches):
+        # Regions of different addresses can have the same hash.
+        opens_group = pc.or_(*(pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("region", "icao24")))
+        group, seekers = np.cumsum(np.r_[False, opens_group]), np.flatnonzero(rows["seeks"])
+        nearest = nearest_earlier(group, *(np.asarray(rows[name]) for name in _TREE_ORDER), seekers, within.miles, ages)
+        parents = rows["node"].take(pa.array(nearest, mask=nearest < 0))
+        yield rows.drop_columns(["region", "seeks", "slot"]).take(seekers).append_column("parent", parents)
+
+
+def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that none ends inside a region."""
+    held = []
+    for batch in batches:
+        last = batch["region"][-1]
+        start = batch["region"].index(last).as_py()
+        if start or (held and held[-1]["region"][-1] != last):
+            yield pa.concat_batches([*held, batch[:start]])
+            held = []
+        held.append(batch[start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _joined_in_cubes(points: DataFrame, reports: DataFrame, within: Range) -> DataFrame:
+    """Add each point's `parent` among the `reports`, which may repeat."""
     size, slot = within.radians * _RANGES_PER_CUBE, within.least_earlier + within.most_earlier
     placed = computed_once(points, *sphere.unit_vector(""))
     seekers = _in_own_cube(placed, clock.slot_no("created_at", slot), size)
-    slotted = points.selectExpr("*", f"{clock.slot_no('created_at', within.leeway)} AS slot")
+    slotted = reports.selectExpr("*", f"{clock.slot_no('created_at', within.leeway)} AS slot")
     sites = slotted.groupBy(*_SITE).agg(
         F.min("created_at").alias("created_at"), F.max("created_at").alias("last_at"), F.min_by(
             "node", "created_at"
@@ -109,11 +180,15 @@ def _in_own_cube(placed: DataFrame, moment: str, size: float) -> DataFrame:
 def _in_cubes_around(placed: DataFrame, within: Range, slot: timedelta, size: float) -> DataFrame:
     later = (f"created_at + {clock.interval(span)}" for span in (within.least_earlier, within.most_earlier))
     placed = placed.selectExpr("*", f"explode(sequence({', '.join(clock.slot_no(t, slot) for t in later)})) AS moment")
+    offer = "struct(created_at, latitude, longitude, node, last_at) AS offer"
+    return _with_cubes_around(placed, within, size).selectExpr(_CUBE, "icao24", "moment", offer)
+
+
+def _with_cubes_around(placed: DataFrame, within: Range, size: float) -> DataFrame:
     for axis in "xyz":
         ends = ", ".join(f"floor(({axis} {sign} {within.radians}D) / {size}D)" for sign in "-+")
         placed = placed.selectExpr("*", f"explode(sequence({ends})) AS cube_{axis}")
-    offer = "struct(created_at, latitude, longitude, node, last_at) AS offer"
-    return placed.selectExpr(_CUBE, "icao24", "moment", offer)
+    return placed
 
 
 def _matched(seekers: DataFrame, offers: DataFrame, within: Range) -> DataFrame:
