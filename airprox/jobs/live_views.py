Share one pass over recent positions between the live risk views

Symptom: live_risk_views read its positions more than eight times over to show their last two minutes.
Evidence: The store's last day was scanned nine times, three for the latest time and once for each of six readings, and both forms of the view measured the same positions against the same zones.
Fix: LiveViews sets the last two minutes aside when the positions change, keeps them across zone reloads, and measures them once for both forms. That work now happens at each change and not at each reading; views with a fixed present still read the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 580 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.29 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 394 -> 369 MB; at 6 GB of input CPU 1582 -> 1792 s, shuffle 1.90 -> 1.90 GB, spill 0.34 -> 0.52 GB, read 25.31 -> 13.94 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1269 -> 906 MB; with hot keys, at 1 GB of input CPU 524 -> 564 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.26 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 394 -> 369 MB.

@@ -9,10 +9,24 @@ from pyspark.sql import DataFrame
 
 from airprox.analytics import risk
 from airprox.analytics.risk import Outside
+from airprox.functions import classes
+from airprox.operators.staging import staged
+from airprox.operators.zone_index import ZoneIndex
 from airprox.sources import layouts
 from airprox.sources.store import Store
 from airprox.sources.tables import recent_days
-from airprox.streaming.live import CurrentZones
+from airprox.streaming.live import CurrentZones, Memo
+
+
+class _SharedIndex:
+    """A zone index that measures the same positions once, however many forms of the view ask for them."""
+
+    def __init__(self, index: ZoneIndex):
+        self._index, self._pairs = index, Memo()
+
+    def measure(self, positions: DataFrame, **options: object) -> DataFrame:
+        request = positions.semanticHash(), options
+        return self._pairs.get(request, lambda: staged(self._index.measure(positions, **options)))
 
 
 class LiveViews:
@@ -20,13 +34,18 @@ class LiveViews:
 
     Spark ties a view to the files that exist when it is defined. So the views are tied anew whenever positions, zones
     or borders change through this `store`, and `sql` also notices what other processes have changed. The zone index is
-    rebuilt only for new zones or borders. Without `now`, the present is the time of the latest batch.
+    rebuilt only for new zones or borders.
+
+    Without `now`, the present is the time of the latest batch. The last two minutes are then set aside and measured at
+    each change, once for all forms and readings. With a fixed `now` all later rows count as well. They could be the
+    whole table, so they stay in the store and each reading goes through them.
     """
 
     def __init__(self, store: Store, forms: Sequence[Outside] = tuple(Outside), now: datetime | None = None):
         self._store, self._forms, self._now = store, forms, now
         self._zones = CurrentZones.stored_in(store, max((form.reach for form in forms), key=lambda reach: reach.value))
         self._tables = [store[layout] for layout in (layouts.FLIGHTS, layouts.ZONES, layouts.BORDERS)]
+        self._recent = Memo()
         self._versions = self._as_of = None
         for table in self._tables:
             table.watchers.append(self._follow)
@@ -43,9 +62,20 @@ class LiveViews:
         return self._as_of
 
     def _follow(self) -> None:
-        versions = [table.version() for table in self._tables]
+        versions = {table.layout.name: table.version() for table in self._tables}
         if versions != self._versions:
-            flights, self._as_of = recent_days(self._store[layouts.FLIGHTS], risk.RECENT, self._now)
+            flights, self._as_of = self._recent.get(versions[layouts.FLIGHTS.name], self._recent_positions)
+            index = self._zones.index()
+            if len(self._forms) > 1 and not self._now:
+                index = _SharedIndex(index)
             for form in self._forms:
-                risk.register_risk_view(flights, self._zones.index(), self._as_of, form)
+                risk.register_risk_view(flights, index, self._as_of, form)
             self._versions = versions
+
+    def _recent_positions(self) -> tuple[DataFrame, datetime]:
+        """The positions that the views draw on, and the present time."""
+        flights, now = recent_days(self._store[layouts.FLIGHTS], risk.RECENT, self._now)
+        if self._now:
+            return flights, now
+        recent = flights.where(risk.is_recent(flights, now)).where(classes.IS_ELIGIBLE)
+        return staged(recent.select(*risk.STATE)), now

@@ -3,12 +3,14 @@
 import json
 from collections import defaultdict
 from datetime import UTC, date, datetime
+from unittest import mock
 
 import pytest
 
-from airprox.analytics.risk import Outside
+from airprox.analytics.risk import VIEW_NAMES, Outside
 from airprox.jobs import borders, monitor, retention, snapshot, zones
 from airprox.jobs.live_views import LiveViews
+from airprox.operators.zone_index import ZoneIndex
 from airprox.sources import layouts
 from airprox.sources.store import Store
 from tests.awkward_world import DAY
@@ -152,6 +154,44 @@ def test_live_views_follow_this_process_and_others(spark, store):
     assert views.sql(query).collect() == [("new", 10)]
 
 
+def set_square(store, severity):
+    rows = frame(store.spark, "restricted_airspace", [zone("Square", severity, 0, 0, 2, 2)])
+    store[layouts.ZONES].replace(rows.selectExpr("0 AS entry_no", "*"))
+
+
+def test_live_views_scan_nothing_after_a_zone_reload_and_measure_once_for_both_forms(spark, store):
+    flights = store[layouts.FLIGHTS]
+    flights.append(frame(spark, "flights", [flight("old", 1, 1, -121), flight("new", 1, 1)]))
+    views = LiveViews(store)
+    with (
+        mock.patch.object(flights, "read", wraps=flights.read) as read,
+        mock.patch.object(ZoneIndex, "measure", autospec=True, side_effect=ZoneIndex.measure) as measure,
+    ):
+        set_square(store, "CLOSED")
+        for name in VIEW_NAMES.values():
+            reading = views.sql(f"SELECT icao24, risk_score FROM {name}")
+            assert reading.collect() == [("new", 10)]
+            assert reading.inputFiles() == []
+    assert (read.call_count, measure.call_count) == (0, 1)
+
+
+def test_live_views_follow_odd_rows_and_a_present_that_moves_either_way(spark, store):
+    set_square(store, "CLOSED")
+    flights, views = store[layouts.FLIGHTS], LiveViews(store, [Outside.MEASURE])
+    query = "SELECT icao24, callsign FROM flight_risk_analytics"
+    first = [flight("a", 1, 1, callsign=None)] * 2 + [flight("", 1, 1, -120, callsign="")]
+    empty = views.sql(query)
+    flights.append(frame(spark, "flights", first))
+    initial = views.sql(query)
+    # A position that no view shows still moves the present.
+    flights.append(frame(spark, "flights", [flight("b", 1, 1, 120, altitude=None)]))
+    assert spark.sql(query).collect() == [("a", None)] and views.as_of == at(120)
+    Store(spark, store.root)[layouts.FLIGHTS].replace(frame(spark, "flights", first[-1:]))
+    assert views.sql(query).collect() == [("", "")] and views.as_of == at(-120)
+    assert empty.collect() == []
+    assert_same_rows(initial.collect(), [("a", None), ("", "")])
+
+
 def test_reclaimed_tables_store_just_their_live_rows(awkward):
     kept_days = """
         FROM flights WHERE created_at::DATE IN (SELECT partition_date FROM {{flights_expiry}} WHERE NOT expired)"""
