Find fixes and steps in one shuffle for unseen_crossings

Symptom: unseen_crossings shuffled 150 MB for a 69 MB table of 2.4 million positions.
Evidence: Nearly every position moved twice: 61 MB by address and time to find the fixes, then 84 MB by address and block of time to link them, with copies for the earlier block that no step needs.
Fix: fixes can now lay out its rows by address and block, so that steps reuses the same shuffle and sort. Crowded addresses, found by a count and listed up to 1,000, are still reduced to their fixes first, so they do not fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 389 -> 383 s, shuffle 1.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.99 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 276 -> 242 MB; at 6 GB of input CPU 1238 -> 1225 s, shuffle 9.59 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 5.94 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 369 -> 376 MB; with hot keys, at 1 GB of input CPU 367 -> 372 s, shuffle 1.32 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 276 -> 208 MB.

@@ -71,7 +71,7 @@ def dark_gaps(flights: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def unseen_crossings(flights: DataFrame, zones: DataFrame, borders: DataFrame) -> DataFrame:
     """The steps that cut through a zone although neither of their ends is inside it."""
-    segments = steps(fixes(flights), LONGEST_SILENCE).selectExpr(
+    segments = steps(fixes(flights, for_steps_within=LONGEST_SILENCE), LONGEST_SILENCE).selectExpr(
         "icao24",
         "previous.created_at AS from_at",
         "created_at AS to_at",

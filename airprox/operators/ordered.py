@@ -26,18 +26,24 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.selectExpr("*", f"{place} AS place_in_key").where("place_in_key = 1").drop("place_in_key")
 
 
+def in_blocks(rows: DataFrame, time: str, back: timedelta, ahead: timedelta = timedelta(0)) -> DataFrame:
+    """Put each row in its own `block` of time, and in those from which it is seen by looking `back` or `ahead`."""
+    first = clock.slot_no(f"{time} - {clock.interval(ahead)}", BLOCK)
+    last = clock.slot_no(f"{time} + {clock.interval(back)}", BLOCK)
+    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+
+
 def with_neighbourhood(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, **windowed: str) -> DataFrame:
     """Add columns, each given as a window function such as `lag`, over a key's rows in the order of time.
 
     Each block of time is ordered on its own, so a hot key's history is shared between tasks. A row near the
-    edge of its block also visits the next one, so the functions see at least all rows within `reach`.
+    edge of its block also visits the next one, so the functions see at least all rows within `reach`. Rows that
+    are `in_blocks` already stay where they are.
     """
-    first, last = (clock.slot_no(f"{time} {sign} {clock.interval(reach)}", BLOCK) for sign in "-+")
+    placed = rows if "block" in rows.columns else in_blocks(rows, time, reach, reach)
     in_block = f"{_per(*keys, 'block')} ORDER BY {time}"
-    visits = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").selectExpr(
-        "*", *(f"{function} OVER ({in_block}) AS {name}" for name, function in windowed.items())
-    )
-    return visits.where(f"block = {clock.slot_no(time, BLOCK)}").drop("block")
+    visits = placed.selectExpr("*", *(f"{function} OVER ({in_block}) AS {name}" for name, function in windowed.items()))
+    return visits.where(f"block = {clock.slot_no(time, BLOCK)}").select(*rows.columns, *windowed)
 
 
 def with_previous(

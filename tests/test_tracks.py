@@ -5,10 +5,12 @@ import re
 from unittest import mock
 
 import pyarrow as pa
+import pytest
 
 from airprox import schemas
 from airprox.analytics import tracks
-from tests.rows import at, flight
+from airprox.analytics.incidents import LONGEST_SILENCE
+from tests.rows import at, border, flight, square, zone
 from tests.support import World, assert_same_rows
 from tests.test_operators import plan_of
 from tests.test_queries import check_query
@@ -66,3 +68,55 @@ def test_legs_of_a_shared_address_with_many_callsigns_equal_brute_force(spark, t
         for _ in range(3000)
     ]
     assert len(check_query(World.of(spark, tmp_path, flights=rows), "flight_legs")) > 10
+
+
+def ordered_fixes(flights):
+    return tracks.fixes(flights, for_steps_within=LONGEST_SILENCE)
+
+
+def test_crossings_shuffle_ordinary_positions_once(awkward, capsys):
+    shuffles = shuffle_keys(awkward.run("unseen_crossings"), capsys)
+    assert [keys for keys in shuffles if "name" not in keys] == [["icao24", "block"]]
+
+
+def test_ordered_fixes_give_the_same_steps_for_odd_rows_and_across_blocks(spark):
+    rng = random.Random(5)
+    addresses, places = ["a", "A", "", None], [(1, 2)] * 4 + [(1, 3), (None, 2), (1, None), (91, 2), (1, -181)]
+    rows = [flight(rng.choice(addresses), *rng.choice(places), 300 * rng.randrange(-50, 50)) for _ in range(600)]
+    rows += [flight("a", 1, 2, created_at=None), *rows[:50]]
+    # A block of time starts at 0.
+    rows += [flight("reaches", 1, 2, seconds) for seconds in (-1200, 0)]
+    rows += [flight("too late", 1, 2, seconds) for seconds in (-1200.000001, 0)]
+    flights = unchecked(spark, rows).repartition(3)
+    columns = [*tracks.PLACE, "previous.created_at", "previous.latitude", "previous.longitude"]
+    ordered, grouped = (
+        tracks.steps(fixed, LONGEST_SILENCE).select(*columns).collect()
+        for fixed in (ordered_fixes(flights), tracks.fixes(flights))
+    )
+    assert_same_rows(ordered, grouped)
+    assert {row.icao24 for row in ordered} == {*addresses, "reaches"}
+    assert ordered_fixes(unchecked(spark, [])).collect() == []
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """Two addresses hop over a zone. In the batch between, thousands of aircraft use one of them."""
+    hops = [flight(address, 1, *fix) for address in ("shared", "alone") for fix in ((-1, -30), (3, 30))]
+    return World.of(
+        spark,
+        tmp_path_factory.mktemp("crowded"),
+        flights=hops + [flight("shared", no / 1000, 1) for no in range(5000)],
+        restricted_airspace=[zone("Square", "CLOSED", 0, 0, 2, 2)],
+        country_borders=[border("Square", [square(0, 0, 2, 2)])],
+    )
+
+
+def test_a_crowded_address_is_reduced_before_its_rows_meet_in_one_task(crowded):
+    with mock.patch.object(tracks, "in_blocks", wraps=tracks.in_blocks) as in_blocks:
+        assert len(check_query(crowded, "unseen_crossings")) == 2
+    assert in_blocks.call_args.args[0].count() == 4
+
+
+def test_crossings_are_the_same_for_a_crowded_address_that_is_not_listed(crowded):
+    with mock.patch.object(tracks, "_crowded_addresses", return_value=["alone"]):
+        assert len(check_query(crowded, "unseen_crossings")) == 2
